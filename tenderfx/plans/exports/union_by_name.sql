@@ -1,0 +1,3 @@
+SELECT row_id, source_file, ocid, release_date, buyer_id FROM tenders
+UNION ALL BY NAME
+SELECT file_id, release_date, ocid, source_file FROM ${scan_tender_files}
