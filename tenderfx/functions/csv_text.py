@@ -20,10 +20,13 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _CELL_CONTENT = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)[^,]*+'
 _UNFINISHED_LINE = rf'^(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
+# More records than fit into the longest string.
+_ALL = 2**30
 
-def records(text: Column | str) -> Column:
-    """All records of a file, header included, without byte order mark and empty lines."""
-    return F.regexp_extract_all(as_column(text), F.lit(_RECORD), 1)
+
+def records(text: Column | str, skip: Column | int = 0) -> Column:
+    """The records of a text after the first ``skip``, without byte order mark and empty lines."""
+    return F.slice(F.regexp_extract_all(as_column(text), F.lit(_RECORD), 1), skip + 1, _ALL)
 
 
 def first_record(text: Column | str) -> Column:

@@ -1,4 +1,6 @@
-"""Columns by name."""
+"""Columns from names and from Python values."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def named(name: str) -> Column:
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return named(column) if isinstance(column, str) else column
+
+
+def literal_map(mapping: Mapping) -> Column:
+    """A small dictionary as a constant map column."""
+    return F.create_map(*[F.lit(item) for pair in mapping.items() for item in pair])

@@ -1,5 +1,6 @@
 """Searching and normalising free text."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tenderfx.functions.names import as_column
 
+# Keywords that mean the same in lower case: Latin letters only, and no escapes, flags or ranges.
+_PLAIN_WORDS = re.compile(r"[A-Za-zÀ-ÿ0-9 '-]*")
+_PLAIN_PATTERN = re.compile(r"(?!.*\(\?)[A-Za-zÀ-ÿ0-9 '?+*.|()\[\]]*")
+
 
 def joined_text(columns: Sequence[Column | str]) -> Column:
     """The texts joined by single spaces; a null counts as empty and keeps its separator."""
@@ -16,17 +21,27 @@ def joined_text(columns: Sequence[Column | str]) -> Column:
 
 
 def matches_any(text: Column | str, keywords: Sequence[str]) -> Column:
-    """True if any keyword, a Java regular expression, matches anywhere in any letter case.
-
-    Keywords are searched together in one pass over the text. Those with escapes or inline flags
-    could change their neighbours' meaning, so they are searched on their own.
-    """
-    patterns = [keyword for keyword in keywords if "\\" in keyword or "(?" in keyword]
-    plain = [keyword for keyword in keywords if keyword not in patterns]
-    if plain:
-        patterns.insert(0, "|".join(plain))
-    searches = [as_column(text).rlike(f"(?iu){pattern}") for pattern in patterns]
-    return reduce(or_, searches, F.lit(False))
+    """True if any keyword, a Java regular expression, matches anywhere in any letter case."""
+
+    def search(keyword: str) -> Column:
+        needs_unicode = not keyword.isascii() or "\\" in keyword
+        return as_column(text).rlike(("(?iu)" if needs_unicode else "(?i)") + keyword)
+
+    return reduce(or_, map(search, keywords), F.lit(False))
+
+
+def lowered_matches_any(lowered: Column | str, keywords: Sequence[str]) -> Column:
+    """``matches_any`` for a text in lower case, which is several times faster per keyword."""
+    lowered = as_column(lowered)
+
+    def search(keyword: str) -> Column:
+        if _PLAIN_WORDS.fullmatch(keyword):
+            return lowered.contains(keyword.lower())
+        if _PLAIN_PATTERN.fullmatch(keyword):
+            return lowered.rlike(keyword.lower())
+        return matches_any(lowered, [keyword])
+
+    return reduce(or_, map(search, keywords), F.lit(False))
 
 
 def empty_to_null(text: Column | str) -> Column:

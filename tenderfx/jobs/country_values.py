@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.jobs.rates import rates_from_quotes
+from tenderfx.operators import stacking
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, count_currency_fills, with_source
 from tenderfx.operators.conversion import select_and_convert, value_tenders
 from tenderfx.operators.distributions import histogram, mean_by_group, summarize
+from tenderfx.operators.filters import keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.selection import FURNITURE, Selection
-from tenderfx.sources import exports
+from tenderfx.sources.exports import read_export_folder
 from tenderfx.sources.rate_files import read_long_rates
 from tenderfx.sources.storage import is_published, materialize
 from tenderfx.sources.tables import write_table
@@ -32,20 +34,16 @@ def analyse_exports(
     Writes ``means``, ``currency_fills`` and ``quarantine`` into ``output``. The exports are read
     once: of their texts, only whether they match is kept.
     """
-    needed = dict.fromkeys(
-        ["release_date", "tender_value_amount", *CURRENCY_COLUMNS, *selection.columns]
-    )
-    records = exports.read_export_folder(spark, export_folder).select(
-        "file_id", "source_file", "outcome", "rejected_record", *map(exports.cell, needed)
-    )
-    texts = set(selection.columns) - {"release_date", "tender_value_amount", *CURRENCY_COLUMNS}
-    facts = materialize(records.withColumn("is_match", selection.matches()).drop(*texts))
-    accepted = facts.where(F.col("outcome") == exports.ACCEPTED)
-    write_table(exports.quarantined_records(facts), f"{output}/quarantine")
-    write_table(count_currency_fills(accepted), f"{output}/currency_fills")
+    facts = ["release_date", "tender_value_amount", *CURRENCY_COLUMNS]
+    texts = sorted(set(selection.columns) - set(facts))
+    cells = stacking.read_cells(read_export_folder(spark, export_folder), [*facts, *texts])
+    records = materialize(cells.withColumn("is_match", selection.matches()).drop(*texts))
+    write_table(stacking.quarantined(records), f"{output}/quarantine")
+    write_table(count_currency_fills(stacking.accepted(records)), f"{output}/currency_fills")
 
-    valued = value_tenders(accepted.where("is_match"), legend, read_long_rates(spark, rate_file))
-    return write_table(mean_by_group(valued.where(selection.in_bounds())), f"{output}/means")
+    matching = stacking.accepted(records.where("is_match"))
+    valued = value_tenders(matching, legend, read_long_rates(spark, rate_file))
+    return write_table(mean_by_group(keep_where(valued, selection.in_bounds())), f"{output}/means")
 
 
 def write_value_report(

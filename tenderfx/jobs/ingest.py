@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, clean_tenders
 from tenderfx.operators.joins import lookup_join
+from tenderfx.operators.stacking import stack_exports
 from tenderfx.sources import exports
 from tenderfx.sources.batch_tables import BatchTable
 from tenderfx.sources.storage import materialize
@@ -29,9 +30,10 @@ def ingest_exports(spark: SparkSession, export_folder: str, output: str) -> Data
     It has every column of every header, as text except for the link and the amount. Records with
     surplus cells go to ``<output>/quarantine``.
     """
-    records = materialize(exports.read_export_folder(spark, export_folder))
-    write_table(exports.quarantined_records(records), f"{output}/quarantine")
-    return write_table(exports.stack_records(records, CORE_COLUMNS), f"{output}/tenders")
+    pieces = materialize(exports.read_export_folder(spark, export_folder))
+    stacked, quarantine = stack_exports(pieces, CORE_COLUMNS)
+    write_table(quarantine, f"{output}/quarantine")
+    return write_table(stacked, f"{output}/tenders")
 
 
 def write_clean_tenders(tenders: DataFrame, legend: DataFrame, output: str) -> DataFrame:
@@ -74,9 +76,9 @@ class ExportLoader:
 
         wanted = decisions.where(F.col("action") == "loaded").select("file_id")
         to_load = lookup_join(deliveries, wanted, ["file_id"], "left_semi")
-        records = materialize(exports.read_deliveries(to_load))
-        added = self._tenders.write(run, exports.stack_records(records, CORE_COLUMNS))
-        self._quarantine.write(run, exports.quarantined_records(records))
+        stacked, quarantine = stack_exports(materialize(exports.read_deliveries(to_load)), CORE_COLUMNS)
+        added = self._tenders.write(run, stacked)
+        self._quarantine.write(run, quarantine)
 
         counts = added.groupBy("file_id").agg(F.count("*").alias("n_added"))
         self._ledger.write(run, decisions.join(counts, "file_id", "left").fillna({"n_added": 0}))

@@ -1,14 +1,20 @@
 """Natural size bands of tender values: Lloyd's k-means on their logarithms."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tenderfx.functions.numbers import is_positive_finite
+from tenderfx.operators.filters import keep_where
 from tenderfx.sources.storage import materialize
 
+# Keeps floating-point error from deciding where a value midway between two centres goes.
+TIE_TOLERANCE = 1e-12
+
 
 def size_bands(valued: DataFrame, n_bands: int = 5, n_passes: int = 20) -> DataFrame:
     """The count, geometric mean and extremes of each band of the positive values.
@@ -16,33 +22,31 @@ def size_bands(valued: DataFrame, n_bands: int = 5, n_passes: int = 20) -> DataF
     Centres start evenly spread over the range, so the result involves no chance. Each pass is one
     aggregation that returns a row per band; passes end early once no value changes its band.
     """
-    positive = F.when(is_positive_finite("value_usd"), F.col("value_usd"))
-    stored = materialize(valued.select(positive.alias("value_usd"), F.log(positive).alias("log")))
-    values = stored.where(F.col("log").isNotNull())
+    positive = keep_where(valued, is_positive_finite("value_usd"))
+    values = materialize(positive.select("value_usd", F.log("value_usd").alias("log")))
 
     least, greatest = (bound or 0.0 for bound in values.agg(F.min("log"), F.max("log")).first())
     centres = [least + (greatest - least) * (n + 0.5) / n_bands for n in range(n_bands)]
-    # The mean of equal values must be that value, or they would wander to an idle centre.
-    mean = F.least(F.greatest(F.avg("log"), F.min("log")), F.max("log"))
     sizes = None
-    for _ in range(n_passes - 1):
-        bands = values.groupBy(_nearest(centres)).agg(mean, F.count("*")).collect()
+    for _ in range(n_passes - 1 if least < greatest else 0):
+        bands = _by_nearest(values, centres).agg(F.avg("log"), F.count("*")).collect()
         for band, centre, _ in bands:
             centres[band - 1] = centre
         earlier, sizes = sizes, {band: size for band, _, size in bands}
         if sizes == earlier:
             break
 
-    return values.groupBy(_nearest(centres).alias("band")).agg(
+    return _by_nearest(values, centres).agg(
         F.count("*").alias("n_values"),
-        F.exp(mean).alias("centre_usd"),
+        F.exp(F.avg("log")).alias("centre_usd"),
         F.min("value_usd").alias("min_value_usd"),
         F.max("value_usd").alias("max_value_usd"),
     )
 
 
-def _nearest(centres: Sequence[float]) -> Column:
-    """The number of the nearest of these ascending centres; a tie goes to the lower one."""
-    log = F.col("log")
-    is_beyond = [F.abs(log - low) > F.abs(log - high) for low, high in pairwise(centres)]
-    return sum((step.cast("int") for step in is_beyond), F.lit(1))
+def _by_nearest(values: DataFrame, centres: Sequence[float]) -> GroupedData:
+    """Group by ``band``: the number of the nearest centre, or of the lower one in a tie."""
+    borders = sorted({(low + high) / 2 + TIE_TOLERANCE for low, high in pairwise(centres)})
+    # With the borders in a Bucketizer and not in literals, all passes share their compiled code.
+    assigner = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="log", outputCol="below")
+    return assigner.transform(values).groupBy((F.col("below").cast("int") + 1).alias("band"))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderfx.functions.names import literal_map
 from tenderfx.operators.sizes import collect_bounded
 from tenderfx.sources.storage import materialize
 
@@ -50,9 +51,7 @@ def fit_source_and_year(values: DataFrame) -> DataFrame:
             "shares": F.map_from_entries(F.collect_list(F.struct("year", "share")).over(of_source)),
         }
     )
-    effects = _year_effects(centred)
-    by_year = F.create_map(*[F.lit(item) for pair in effects.items() for item in pair])
-    effect = by_year.cast("map<int, double>")[F.col("year")]
+    effect = literal_map(_year_effects(centred)).cast("map<int, double>")[F.col("year")]
     fitted = F.col("source_mean") + effect - F.sum(share * effect).over(of_source)
     return centred.select(
         "source",

@@ -9,6 +9,7 @@ after a number multiplies it by.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderfx.functions.names import literal_map
 from tenderfx.functions.numbers import finite
 from tenderfx.functions.text import empty_to_null
 from tenderfx.operators.cleaning import parse_tenders
@@ -148,8 +149,7 @@ def _likelier_mark() -> Column:
 
 def _learn_units(read: DataFrame) -> DataFrame:
     """Per publisher and unit word, the ``power`` of 1000 that best fits the publisher's values."""
-    known = F.create_map(*[F.lit(item) for pair in UNIT_POWERS.items() for item in pair])
-    usual_power = F.coalesce(known[F.col("unit")], F.lit(0))
+    usual_power = F.coalesce(literal_map(UNIT_POWERS)[F.col("unit")], F.lit(0))
 
     def candidate(power: int) -> Column:
         head_start = F.when(usual_power == power, EVIDENCE_TO_OVERRULE).otherwise(0.0)

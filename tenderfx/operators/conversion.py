@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tenderfx.functions.dates import utc_day
 from tenderfx.functions.numbers import is_positive_finite, nan_to_null
 from tenderfx.operators.cleaning import parse_tenders, with_source
+from tenderfx.operators.filters import keep_where
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.months import month_number
 from tenderfx.operators.selection import FURNITURE, Selection
@@ -63,7 +64,7 @@ def select_and_convert(
     Works on tables and streams alike, and shuffles nothing as long as the lookups are small.
     """
     matching = tenders.where(selection.matches())
-    return value_tenders(matching, legend, rates).where(selection.in_bounds())
+    return keep_where(value_tenders(matching, legend, rates), selection.in_bounds())
 
 
 def count_losses(valued: DataFrame, selection: Selection = FURNITURE) -> DataFrame:
@@ -123,6 +124,14 @@ def interpolate_rate_gaps(rates: DataFrame) -> DataFrame:
     return materialize(estimates.select("currency", "month", "estimated_rate"))
 
 
+def recover_rate_gaps(parsed: DataFrame, rates: DataFrame) -> DataFrame:
+    """The tenders that lack nothing but their month's rate, valued at an interpolated one."""
+    estimates = interpolate_rate_gaps(rates)
+    estimated = lookup_join(convert_to_usd(parsed, rates), estimates, ["currency", "month"])
+    is_recovered = (F.col("status") == "no_rate") & F.col("estimated_rate").isNotNull()
+    return keep_where(estimated, is_recovered).withColumn("value_usd", usd_value("estimated_rate"))
+
+
 def restate_means(
     parsed: DataFrame, before: DataFrame, after: DataFrame, selection: Selection = FURNITURE
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def usd_legs(quotes: DataFrame, ticker_map: DataFrame) -> DataFrame:
     candidates = mapped.where((F.col("currency") != BASE_CURRENCY) & (preference > 0))
     ranked = candidates.withColumn("best", F.min(preference).over(Window.partitionBy("currency")))
     chosen = ranked.where((preference == F.col("best")) & is_positive_finite(RATE))
-    return add_base_currency(materialize(chosen.drop("best")))
+    return materialize(add_base_currency(chosen))
 
 
 def _leg(legs: DataFrame, side: str) -> DataFrame:

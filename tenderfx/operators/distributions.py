@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderfx.functions.numbers import finite, nan_to_null
+from tenderfx.operators.filters import keep_complete
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.order_statistics import lower_hinge, order_statistics, quantile, upper_hinge
 from tenderfx.operators.ranking import top_per_group
@@ -96,7 +97,7 @@ def histogram(
 def count_points(rows: DataFrame, axes: Sequence[str], colour: str | None = None) -> DataFrame:
     """``n_points`` per distinct complete point: a bar chart on one axis, a scatter plot on two."""
     keys = [colour, *axes] if colour else list(axes)
-    return rows.dropna(subset=list(axes)).groupBy(*keys).agg(F.count("*").alias("n_points"))
+    return keep_complete(rows, axes).groupBy(*keys).agg(F.count("*").alias("n_points"))
 
 
 def with_box(rows: DataFrame, key: str = "source", value: str = "value_usd") -> DataFrame:

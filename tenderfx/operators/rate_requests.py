@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderfx.functions.dates import parse_date_key
 from tenderfx.operators.conversion import has_usable_rate
 from tenderfx.operators.cross_rates import PAIR, latest_cross_rates, with_cross_rate
+from tenderfx.operators.filters import keep_complete
 from tenderfx.operators.joins import lookup_join
 
 RATE_KEY = ("currency", "month")
@@ -13,17 +14,13 @@ RATE_KEY = ("currency", "month")
 
 def rate_keys(parsed: DataFrame) -> DataFrame:
     """The currency and month of each tender that has both."""
-    return parsed.select(*RATE_KEY).dropna()
+    return keep_complete(parsed.select(*RATE_KEY), RATE_KEY)
 
 
 def needed_rates(parsed: DataFrame) -> DataFrame:
     """The distinct complete pairs of currency and month, with the tenders and amount behind each."""
-    totals = parsed.groupBy(*RATE_KEY).agg(
-        F.count_if(F.col("currency").isNotNull() & F.col("month").isNotNull()).alias("n_tenders"),
-        F.sum("amount").alias("total_amount"),
-    )
-    # A filter on the keys would be pushed into the scan, and parse every date a second time.
-    return totals.where(F.col("n_tenders") > 0)
+    by_pair = keep_complete(parsed, RATE_KEY).groupBy(*RATE_KEY)
+    return by_pair.agg(F.count("*").alias("n_tenders"), F.sum("amount").alias("total_amount"))
 
 
 def count_requests(needed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderfx.operators.columns import union_by_name
+from tenderfx.functions.names import literal_map
 from tenderfx.operators.conversion import RATE
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.months import fill_month_gaps
@@ -49,17 +49,20 @@ def merge_fallback_series(mapped: DataFrame, ticker_map: DataFrame) -> DataFrame
 
     leading = PRIMARY if PRIMARY in origins.values() else FALLBACK
     calendar = mapped.where(F.col("origin") == leading).select("quote_date").distinct()
-    series = F.create_map(*[F.lit(name) for pair in origins.items() for name in pair])
-    each_series = F.explode(series.cast("map<string, string>")).alias("currency", "origin")
-    slots = calendar.select("quote_date", each_series)
+    series = literal_map(origins).cast("map<string, string>")
+    slots = calendar.select("quote_date", F.explode(series).alias("currency", "origin"))
     return slots.join(mapped, slots.columns, "left").select(*mapped.columns)
 
 
 def add_base_currency(daily: DataFrame) -> DataFrame:
     """Set the US dollar to 1.0 on every day of the table, replacing any series it had."""
-    constants = {"currency": F.lit(BASE_CURRENCY), RATE: F.lit(1.0), "origin": F.lit("base")}
-    base = daily.select("quote_date").distinct().withColumns(constants)
-    return union_by_name([daily.where(F.col("currency") != BASE_CURRENCY), base])
+    quoted = F.when(F.col("currency") != BASE_CURRENCY, F.struct("currency", RATE, "origin"))
+    base = F.struct(
+        F.lit(BASE_CURRENCY).alias("currency"), F.lit(1.0).alias(RATE), F.lit("base").alias("origin")
+    )
+    # A day holds one rate per mapped currency. Unlike a union, this reads the table only once.
+    days = daily.groupBy("quote_date").agg(F.collect_list(quoted).alias("rates"))
+    return days.select("quote_date", F.inline(F.array_append("rates", base)))
 
 
 def daily_rates(closes: DataFrame, ticker_map: DataFrame, include_usd: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderfx.functions.text import joined_text, matches_any
+from tenderfx.functions.text import joined_text, lowered_matches_any, matches_any
 from tenderfx.operators.sizes import collect_bounded
 
 log = logging.getLogger(__name__)
@@ -35,11 +35,8 @@ class Selection:
         return matches_any(joined_text(self.columns), self.keywords or [""])
 
     def in_bounds(self, value: str = "value_usd") -> Column:
-        """True if the value lies strictly between the bounds; false, not null, without a value."""
-        # As one conditional, the test cannot be split and pushed below the rate join, where
-        # Spark would parse each date and amount a second time.
-        is_inside = (F.col(value) > self.min_usd) & (F.col(value) < self.max_usd)
-        return F.when(is_inside, True).otherwise(False)
+        """True if the value lies strictly between the bounds."""
+        return (F.col(value) > self.min_usd) & (F.col(value) < self.max_usd)
 
 
 FURNITURE = Selection()
@@ -61,8 +58,8 @@ def with_topics(
         else:
             log.warning("ignoring invalid keyword %r of topic %r", keyword, topic)
 
-    hits = [F.when(matches_any("_text", terms), topic) for topic, terms in topics.items()]
-    searched = tenders.withColumn("_text", joined_text(columns))
+    hits = [F.when(lowered_matches_any("_text", terms), topic) for topic, terms in topics.items()]
+    searched = tenders.withColumn("_text", F.lower(joined_text(columns)))
     tagged = searched.withColumn("topic", F.explode(F.array(*hits).cast("array<string>")))
     return tagged.where(F.col("topic").isNotNull()).drop("_text")
 

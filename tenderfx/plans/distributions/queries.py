@@ -8,6 +8,7 @@ from tenderfx.models.bootstrap import mean_intervals
 from tenderfx.models.clipping import clipped_means
 from tenderfx.operators import distributions
 from tenderfx.operators.cleaning import count_per_source, tenderer_count
+from tenderfx.operators.filters import keep_complete
 from tenderfx.plans.inputs import Inputs
 
 
@@ -54,9 +55,10 @@ def value_tenderers_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair sample of 200 tenders per country, few enough to plot value against tenderers."""
     valued = Inputs(spark, data_dir).valued().withColumn("n_tenderers", tenderer_count())
-    points = valued.select("source", "row_id", "value_usd", "n_tenderers").dropna()
+    axes = ["value_usd", "n_tenderers"]
+    points = keep_complete(valued.select("source", "row_id", *axes), axes)
     sample = distributions.sample_per_group(points, "source", "row_id", size=200)
-    return sample.select("source", "position", "n_eligible", "row_id", "value_usd", "n_tenderers")
+    return sample.select("source", "position", "n_eligible", "row_id", *axes)
 
 
 def approx_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

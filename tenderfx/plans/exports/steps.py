@@ -1,18 +1,16 @@
 """Single stages of reading the exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderfx.jobs.ingest import CORE_COLUMNS
-from tenderfx.operators import columns
+from tenderfx.operators import columns, stacking
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import exports
 from tenderfx.sources.storage import scratch_folder
 
 
-def _cells(records: DataFrame, *names: str) -> DataFrame:
-    accepted = records.where(F.col("outcome") == exports.ACCEPTED)
-    return accepted.select("file_id", "source_file", *map(exports.cell, names))
+def _cells(pieces: DataFrame, *names: str) -> DataFrame:
+    return stacking.accepted(stacking.read_cells(pieces, names))
 
 
 def scan_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +22,8 @@ def scan_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported release's process, with the name of the file that it came in."""
-    records = exports.read_deliveries(Inputs(spark, data_dir).deliveries)
-    return columns.rename_column(_cells(records, "ocid"), "source_file", "source")
+    pieces = exports.read_deliveries(Inputs(spark, data_dir).deliveries)
+    return columns.rename_column(_cells(pieces, "ocid"), "source_file", "source")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

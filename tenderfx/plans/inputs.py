@@ -10,6 +10,7 @@ from tenderfx.operators.cleaning import parse_tenders, with_source
 from tenderfx.operators.columns import rename_column
 from tenderfx.operators.conversion import convert_to_usd, select_and_convert, value_tenders
 from tenderfx.operators.cross_rates import usd_legs
+from tenderfx.operators.filters import keep_complete, keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, standing_closes
 from tenderfx.operators.rate_series import monthly_rates
 from tenderfx.operators.selection import FURNITURE
@@ -96,11 +97,11 @@ class Inputs:
 
     def spending(self) -> DataFrame:
         """The tenders with a positive US-dollar value."""
-        return self.valued().where(F.col("value_usd") > 0)
+        return keep_where(self.valued(), F.col("value_usd") > 0)
 
     def all_furniture(self) -> DataFrame:
         """The furniture tenders that could be converted, whatever their value."""
-        return self.valued().where(FURNITURE.matches() & (F.col("status") == "converted"))
+        return keep_complete(self.valued().where(FURNITURE.matches()), ["value_usd"])
 
     def furniture(self) -> DataFrame:
         """The furniture tenders with a plausible US-dollar value."""

@@ -1,3 +1,3 @@
-SELECT ticker, quote_date, nullif(close_rate, CAST('NaN' AS DOUBLE)) AS close_rate
+SELECT ticker, quote_date, CASE WHEN NOT isnan(close_rate) THEN close_rate END AS close_rate
 FROM fx_quotes
 QUALIFY row_number() OVER (PARTITION BY ticker, quote_date ORDER BY fetched_at DESC) = 1

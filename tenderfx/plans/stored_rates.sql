@@ -1,3 +1,3 @@
 SELECT currency, rate_month AS month,
-    nullif(rate_units_per_usd, CAST('NaN' AS DOUBLE)) AS rate_units_per_usd
+    CASE WHEN NOT isnan(rate_units_per_usd) THEN rate_units_per_usd END AS rate_units_per_usd
 FROM monthly_rates

@@ -9,7 +9,6 @@ from tenderfx.jobs.ingest import write_clean_tenders
 from tenderfx.operators import conversion, processes
 from tenderfx.operators.conversion import RATE
 from tenderfx.operators.distributions import mean_by_group
-from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.rate_requests import with_month_start_rate
 from tenderfx.operators.rate_series import merge_monthly_rates
 from tenderfx.operators.selection import FURNITURE, with_topics
@@ -113,15 +112,8 @@ def tenders_usd_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_gap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenders lost to holes in the stored rates, valued at interpolated ones."""
     data = Inputs(spark, data_dir)
-    estimates = conversion.interpolate_rate_gaps(data.rates)
-    lost = data.converted().where(F.col("status") == "no_rate")
-    return lookup_join(lost, estimates, ["currency", "month"], "inner").select(
-        "row_id",
-        "currency",
-        "month",
-        "estimated_rate",
-        conversion.usd_value("estimated_rate").alias("value_usd"),
-    )
+    recovered = conversion.recover_rate_gaps(data.parsed(), data.rates)
+    return recovered.select("row_id", "currency", "month", "estimated_rate", "value_usd")
 
 
 def rate_revision_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tenderfx.functions import dates
 from tenderfx.operators import cleaning, columns, conversion
 from tenderfx.operators.conversion import RATE
+from tenderfx.operators.filters import keep_where
 from tenderfx.operators.selection import FURNITURE
+from tenderfx.operators.stacking import NUMERIC_COLUMNS
 from tenderfx.plans.inputs import Inputs
-from tenderfx.sources.exports import NUMERIC_COLUMNS
 
 
 def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +93,5 @@ def convert_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenders of any kind whose value lies strictly within the analysis's bounds."""
-    kept = Inputs(spark, data_dir).valued().where(FURNITURE.in_bounds())
+    kept = keep_where(Inputs(spark, data_dir).valued(), FURNITURE.in_bounds())
     return kept.select("row_id", "source", "value_usd")

@@ -1,20 +1,12 @@
 """Publishers' CSV exports, from a folder or from the archive table of deliveries.
 
-Every file is read under its own header, in one scan however many headers there are. Both readers
-return *records*, with these columns:
-
-``file_id``, ``source_file``
-    The delivery number, if there is one, and the file name.
-``columns``, ``cells``
-    The file's column names as the stacked table spells them, and the record's cells.
-``outcome``
-    ``accepted``, ``quarantined`` for a record with more cells than its header, or ``header`` for a
-    row without cells, which makes sure that the columns of a file without records are known too.
-``rejected_record``
-    The text of a quarantined record.
+Both readers return *pieces*: rows of ``file_id``, ``source_file``, the file's ``header`` and an
+array of its ``records``, all still as text. A small file is one piece and a large one many. Since
+every piece carries its own header, one scan serves any number of different headers;
+``operators.stacking`` turns pieces into a table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -24,31 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.functions import csv_text
-from tenderfx.operators.columns import conform_types, union_by_name
-from tenderfx.operators.sizes import collect_bounded
-from tenderfx.sources.large_csv import assemble_records
+from tenderfx.operators.sizes import planned_bytes
+from tenderfx.sources.large_csv import cut_into_pieces
 from tenderfx.sources.storage import make_folder
 
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
 DELIVERIES_PER_FOLDER = 10_000
 
-# The columns that hold numbers; all others stay text.
-NUMERIC_COLUMNS = ("x_link", "tender_value_amount")
-
-# Headers that the stacked table spells differently.
-RENAMED_HEADERS = {
-    "_link": "x_link",
-    "id": "release_id",
-    "date": "release_date",
-    "tag": "release_tag",
-}
-
-# Names that mean something else in the stacked table. Such a header is kept as export_<name>.
-RESERVED_NAMES = ("file_id", "source", "source_file", *RENAMED_HEADERS.values())
-
-ACCEPTED, QUARANTINED, HEADER = "accepted", "quarantined", "header"
-
 
 def is_main_export() -> Column:
     """True for a delivery that holds tenders, as opposed to awards, backups and the like."""
@@ -56,37 +31,41 @@ def is_main_export() -> Column:
 
 
 def read_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records of the main exports in a table or stream of whole delivered files."""
+    """The main exports in a table or stream of whole delivered files."""
     exports = deliveries.where(is_main_export())
-    return _split_files(exports.select("file_id", "file_name", "csv_text"))
+    return exports.select("file_id", F.col("file_name").alias("source_file"), *_piece("csv_text"))
 
 
 def read_export_folder(
     spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the main exports in a folder, or in the folders that match a glob.
+    """The main exports in a folder, or in the folders that match a glob.
 
     A file up to ``max_whole_file_bytes`` is read whole, without any shuffle. Larger files are split
-    over tasks. A name may start with ``<delivery number>~``, as ``unpack_deliveries`` writes it.
+    over tasks. A name may start with ``<file_id>~``, as ``unpack_deliveries`` writes it; otherwise
+    the id is null.
     """
-    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     pattern = f"*{EXPORT_SUFFIX}"
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
-    files = texts.select(*_identity(F.col("_metadata.file_path")), F.col("value").alias("csv_text"))
-    parts = [_split_files(files)]
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
+    whole = files.where(is_small).select(
+        F.col("_metadata.file_path").alias("path"), *_piece(F.col("content").cast("string"))
+    )
+    # Spark starts a task for every few files, however tiny, and each task would write a file.
+    n_tasks = planned_bytes(files) // MAX_WHOLE_FILE_BYTES + spark.sparkContext.defaultParallelism
+    pieces = whole.coalesce(n_tasks)
 
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(~is_small)
-    if not lines.isEmpty():
-        assembled = assemble_records(lines).select(*_identity(F.col("path")), "header", "record")
-        parts.append(_split_cells(_with_column_names(assembled)))
-    return union_by_name(parts)
+    if not files.where(~is_small).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+        pieces = pieces.unionByName(cut_into_pieces(lines.where(~is_small)))
+    return pieces.select(*_identity(F.col("path")), "header", "records")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     """Restore archived deliveries as files, and return the glob for ``read_export_folder``.
 
-    File names recur, so each is prefixed with its delivery number. Tasks write the files, each
-    under a temporary name first, so a task that is lost or run twice leaves nothing partial.
+    File names recur, so each is prefixed with its id. Tasks write the files, each under a hidden
+    name first, so a task that is lost or run twice leaves nothing partial to be read.
     """
     spark = deliveries.sparkSession
     make_folder(spark, f"{folder}/0")
@@ -95,88 +74,30 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for file_id, name, text in zip(*batch.columns):
-                parent = f"{root}/{file_id.as_py() // DELIVERIES_PER_FOLDER}"
-                unfinished = f"{parent}/.{uuid4().hex}"
+            ids, names = batch["file_id"].to_pylist(), batch["file_name"].to_pylist()
+            parents = [f"{root}/{file_id // DELIVERIES_PER_FOLDER}" for file_id in ids]
+            for parent in set(parents):
                 files.create_dir(parent)
+            for parent, file_id, name, text in zip(parents, ids, names, batch["csv_text"]):
+                unfinished = f"{parent}/.{uuid4().hex}"
                 with files.open_output_stream(unfinished) as stream:
                     stream.write(text.as_buffer())
-                files.move(unfinished, f"{parent}/{file_id}~{quote(name.as_py(), safe='')}")
+                files.move(unfinished, f"{parent}/{file_id}~{quote(name, safe='')}")
             yield batch.select(["file_id"])
 
     exports = deliveries.where(is_main_export()).select("file_id", "file_name", "csv_text")
-    exports.mapInArrow(write_files, "file_id long").count()
+    exports.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
     return f"{folder}/*"
 
 
-def cell(name: str) -> Column:
-    """A record's cell by stacked column name.
-
-    It is null if the file lacks the column or the cell is ``NA``, and empty if the record is short.
-    """
-    position = F.array_position("columns", name).cast("int")
-    text = F.when(position > 0, F.coalesce(F.get("cells", position - 1), F.lit("")))
-    return F.nullif(csv_text.unescape(text), F.lit("NA")).alias(name)
-
-
-def stack_records(records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The accepted records as one table, with the ``required`` columns and those of all headers.
-
-    ``records`` is read twice, so pass a stored table.
-    """
-    headers = records.where(F.col("outcome") == HEADER)
-    found = collect_bounded(headers.select(F.explode("columns")).distinct(), "export columns")
-    names = dict.fromkeys([*required, *sorted(name for (name,) in found)])
-    accepted = records.where(F.col("outcome") == ACCEPTED)
-    stacked = accepted.select("file_id", "source_file", *map(cell, names))
-    return conform_types(stacked, NUMERIC_COLUMNS, keep=["file_id"])
-
-
-def quarantined_records(records: DataFrame) -> DataFrame:
-    """The records with surplus cells, as written, with their file."""
-    quarantined = records.where(F.col("outcome") == QUARANTINED)
-    return quarantined.select("file_id", "source_file", "rejected_record")
+def _piece(text: Column | str) -> list[Column]:
+    return [csv_text.first_record(text).alias("header"), csv_text.records(text, 1).alias("records")]
 
 
 def _identity(path: Column) -> list[Column]:
-    """``file_id`` and ``file_name`` from a file's URI."""
+    """``file_id`` and ``source_file`` from a file's URI."""
     name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
     file_id = F.regexp_substr(name, F.lit(r"^-?\d+(?=~)")).try_cast("long")
     delivered_as = F.try_url_decode(F.regexp_replace(name, r"^-?\d+~", ""))
-    file_name = F.coalesce(F.when(file_id.isNotNull(), delivered_as), name)
-    return [file_id.alias("file_id"), file_name.alias("file_name")]
-
-
-def _split_files(files: DataFrame) -> DataFrame:
-    named = _with_column_names(files.withColumn("header", csv_text.first_record("csv_text")))
-    numbered = named.select("*", F.posexplode(csv_text.records("csv_text")).alias("n", "text"))
-    return _split_cells(numbered.withColumn("record", F.when(F.col("n") > 0, F.col("text"))))
-
-
-def _with_column_names(rows: DataFrame) -> DataFrame:
-    """Add ``columns`` from ``header``. An empty or repeated name gets its position appended."""
-    spelling = {**{name: f"export_{name}" for name in RESERVED_NAMES}, **RENAMED_HEADERS}
-    respelled = F.create_map(*[F.lit(name) for pair in spelling.items() for name in pair])
-
-    def stacked_name(name: Column) -> Column:
-        return F.coalesce(respelled[F.lower(name)], F.lower(name))
-
-    def unique_name(name: Column, index: Column) -> Column:
-        is_ambiguous = (name == "") | (F.array_position("columns", name) <= index)
-        return F.when(is_ambiguous, F.concat_ws("_", name, index + 1)).otherwise(name)
-
-    named = rows.withColumn("columns", F.transform(csv_text.header_names("header"), stacked_name))
-    return named.withColumn("columns", F.transform("columns", unique_name))
-
-
-def _split_cells(rows: DataFrame) -> DataFrame:
-    has_surplus = F.array_size("cells") > F.array_size("columns")
-    outcome = F.when(F.col("record").isNull(), HEADER).when(has_surplus, QUARANTINED)
-    return rows.withColumn("cells", csv_text.cells("record")).select(
-        "file_id",
-        F.col("file_name").alias("source_file"),
-        "columns",
-        "cells",
-        outcome.otherwise(ACCEPTED).alias("outcome"),
-        F.when(has_surplus, F.col("record")).alias("rejected_record"),
-    )
+    source_file = F.coalesce(F.when(file_id.isNotNull(), delivered_as), name)
+    return [file_id.alias("file_id"), source_file.alias("source_file")]

@@ -2,50 +2,39 @@
 
 Spark does not split such files, because a task that starts in the middle cannot know whether it
 is inside a quoted cell. Here every block of a file works out its record boundaries for both cases.
-One small row per block then settles which case applies, and only the lines of records that span
-several lines are brought together.
+One small row per block then settles which case applies, and the lines are regrouped into pieces
+that begin and end with a record.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenderfx.functions.csv_text import ends_inside_quotes
+from tenderfx.functions import csv_text
 from tenderfx.operators.joins import lookup_join
 from tenderfx.sources.storage import materialize
 
 OUTSIDE, INSIDE = 0, 1
 CASES = (OUTSIDE, INSIDE)
+LINES_PER_PIECE = 1000
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn a scan of text lines into ``path``, ``header`` and ``record``.
-
-    Each file with a header also gets one row whose record is null.
-    """
+def cut_into_pieces(lines: DataFrame) -> DataFrame:
+    """Turn a scan of text lines into rows of ``path``, ``header`` and some whole ``records``."""
     scanned = materialize(_scan_blocks(lines))
-    entry = F.col("entry")
-    settled = lookup_join(scanned, _block_entries(scanned), ["path", "block"], "inner").select(
-        "path",
-        "place",
-        "line",
-        F.coalesce(F.col("start")[entry], "carried_start").alias("start"),
-        (F.col("state")[entry] == OUTSIDE).alias("is_last"),
-    )
-    is_whole = (F.col("start") == F.col("place")) & F.col("is_last")
+    start = F.coalesce(F.col("start")[F.col("entry")], "carried_start")
+    piece = start.withField("number", F.floor(start["number"] / LINES_PER_PIECE))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    pieced = settled.where(~is_whole).groupBy("path", "start")
-    records = (
-        settled.where(is_whole)
-        .select("path", "start", "line")
-        .union(pieced.agg(F.array_join(in_order, "\n")))
-        .select("path", "start", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
-    headers = records.groupBy("path").agg(F.min(F.struct("start", "record")).alias("first"))
-    return lookup_join(records, materialize(headers), ["path"], "inner").select(
-        "path",
-        F.col("first.record").alias("header"),
-        F.when(F.col("start") != F.col("first.start"), F.col("record")).alias("record"),
+    # The scan has removed the byte order mark; the empty line keeps a later one from passing for it.
+    text = F.concat_ws("\n", F.lit(""), in_order, F.lit(""))
+    settled = lookup_join(scanned, _block_entries(scanned), ["path", "block"], "inner")
+    pieces = settled.groupBy("path", piece.alias("piece")).agg(text.alias("text"))
+
+    candidate = F.when(F.col("header").isNotNull(), F.struct("piece", "header"))
+    beginnings = pieces.withColumn("header", csv_text.first_record("text"))
+    headers = materialize(beginnings.groupBy("path").agg(F.min(candidate).alias("first")))
+    holds_header = (F.col("piece") == F.col("first.piece")).cast("int")
+    return lookup_join(pieces, headers, ["path"]).select(
+        "path", "first.header", csv_text.records("text", skip=holds_header).alias("records")
     )
 
 
@@ -70,7 +59,7 @@ def _with_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
 def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Per line and case, the state after it and the place in this block where its record starts."""
     block = F.col("_metadata.file_block_start").alias("block")
-    effects = [ends_inside_quotes("value", case == INSIDE).cast("int") for case in CASES]
+    effects = [csv_text.ends_inside_quotes("value", case == INSIDE).cast("int") for case in CASES]
     numbered = lines.select(
         F.col("_metadata.file_path").alias("path"),
         block,

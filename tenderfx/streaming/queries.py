@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.plans.inputs import Inputs
-from tenderfx.sources.exports import ACCEPTED
 from tenderfx.sources.storage import scratch_folder
 from tenderfx.streaming import rates, tenders
 from tenderfx.streaming.live_conversion import convert_live
@@ -14,7 +13,7 @@ def stream_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of all exports, ingested as they are delivered."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "deliveries")
     job = tenders.ingest_deliveries(data.stream("tender_files"), data.legend, folder)
-    accepted = job.result().where(F.col("outcome") == ACCEPTED)
+    accepted = job.result().where(F.col("outcome") == "accepted")
     return accepted.select("file_id", "source", "ocid", "released_at", "amount", "currency")
 
 

@@ -10,7 +10,8 @@ from tenderfx.operators.conversion import has_usable_rate, select_and_convert
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.rate_requests import RATE_KEY, rate_keys
 from tenderfx.operators.selection import FURNITURE, MAIN_TEXT_COLUMNS, Selection
-from tenderfx.sources import exports
+from tenderfx.operators.stacking import read_cells
+from tenderfx.sources.exports import read_deliveries
 from tenderfx.streaming.sinks import StreamJob, append_to_table, upsert_to_table
 from tenderfx.streaming.state import drop_repeats, state_on_disk
 
@@ -37,11 +38,9 @@ def ingest_deliveries(
     Records with surplus cells form the partition ``outcome=quarantined`` of the same table, beside
     ``outcome=accepted``, so that both are committed together.
     """
-    records = exports.read_deliveries(deliveries).where(F.col("outcome") != exports.HEADER)
-    cells = records.select(
-        "file_id", "source_file", "outcome", "rejected_record", *map(exports.cell, STREAMED_CELLS)
-    )
-    return append_to_table(clean_tenders(cells, legend), folder, every, partition_by=["outcome"])
+    cleaned = clean_tenders(read_cells(read_deliveries(deliveries), STREAMED_CELLS), legend)
+    outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("quarantined")
+    return append_to_table(cleaned.withColumn("outcome", outcome), folder, every, ["outcome"])
 
 
 def keep_country_values(

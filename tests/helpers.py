@@ -26,8 +26,10 @@ def as_arrow(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
+    """Order by exact values first, so that floating-point error only ever breaks ties."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact + [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact + [f"{value:.{digits}e}" for digits in (7, 16) for value in floats]
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
