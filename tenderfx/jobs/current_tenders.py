@@ -25,8 +25,8 @@ class CurrentTenders:
         return self._current.read()
 
     def quarantine(self) -> DataFrame:
-        """The rows that came without a process id."""
-        return self._quarantine.read()
+        """The rows of finished loads that came without a process id."""
+        return self._quarantine.read(self._current.batch_ids())
 
     def apply(self, load_id: int, tenders: DataFrame) -> None:
         """Merge one load. Ids must rise from load to load; the last one may be applied again."""
@@ -41,6 +41,6 @@ class CurrentTenders:
 
         A load's id is the last ``loaded_at`` it covers, so the table itself says where to resume.
         """
-        resume_at = self._current.last_batch_id()
+        resume_at = max(self._current.batch_ids(), default=None)
         for load_id, load in split_by_arrival(tenders, "loaded_at", n_loads, after=resume_at):
             self.apply(load_id, load)

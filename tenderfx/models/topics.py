@@ -2,71 +2,109 @@
 
 Clustering raw words mostly finds stock phrases and places. What a tender buys shows differently:
 it is what lets the title predict the *other* words of the description, as "laptops" does
-"printers". So words are placed along the main axes of the correlation between those two views, a
-tender lies at the sum of its words, and k-means groups the tenders.
+"printers". Spark measures that association over all texts, for a vocabulary of fixed size. Its main
+axes span the topics, one anchor word marks each (Arora et al., 2013), and every tender joins the
+topic towards which its words point.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderfx.functions.text import words
 from tenderfx.models import features
-from tenderfx.operators.ranking import top_per_group
 from tenderfx.sources.storage import materialize
 
 MAX_TOPICS = 30
-VOCABULARY_SIZE = 1500
-MIN_WORD_COUNT = 5
-MIN_WORD_SHARE = 0.001
 WORDS_PER_NAME = 5
-UNCLASSIFIED = 0
 TITLE_MARK = "^"
 
+# The vocabulary: the commonest words that are neither too rare to judge nor in nearly any text.
+MAX_WORDS = 1000
+MIN_COUNT = 5
+MIN_SHARE, MAX_SHARE = 0.001, 0.2
 
-def discover_topics(tenders: DataFrame, keep: Sequence[str], n_topics: int | None = None) -> DataFrame:
-    """Per tender the ``keep`` columns, its ``title_words`` and its ``topic``, numbered from 1.
+# An association counts as far as it exceeds this many standard errors.
+NOISE_LEVEL = 2.0
 
-    By default the number of topics is read from the data. A tender without any common word gets
-    topic 0, and so do all if the texts show no structure.
+# Added to each word's share, so that two rare words that go together are no topic yet.
+SHARE_SMOOTHING = 0.01
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """How strongly each word, a row of ``weights``, speaks for each topic, a column."""
+
+    vocabulary: list[str]
+    weights: np.ndarray
+
+    def names(self) -> list[str]:
+        """Each topic's most telling words."""
+        names = []
+        for weights in self.weights.T:
+            telling = [n for n in np.argsort(-weights) if weights[n] > weights.max() / 10]
+            names.append(", ".join(self.vocabulary[n] for n in telling[:WORDS_PER_NAME]))
+        return names
+
+    def topic_of(self, column: str) -> Column:
+        """The topic, from 1, of an array of tokens; 0 if none of them speaks for any."""
+        if not self.weights.size:
+            return F.lit(0)
+        # Only these two go into the closure, so that executors need not import this class.
+        vocabulary = pa.array(_both_views(self.vocabulary))
+        weights = np.vstack([self.weights, self.weights])
+
+        @F.arrow_udf("int")
+        def best_topic(tokens: pa.Array) -> pa.Array:
+            known = pc.index_in(pc.list_flatten(tokens), value_set=vocabulary)
+            rows = pc.list_parent_indices(tokens).filter(known.is_valid()).to_numpy()
+            found = known.drop_null().to_numpy()
+            scores = np.array([np.bincount(rows, topic[found], len(tokens)) for topic in weights.T])
+            best = np.where(scores.max(axis=0) > 1e-9, scores.argmax(axis=0) + 1, 0)
+            return pa.array(best, pa.int32())
+
+        return best_topic(column)
+
+
+def discover_topics(
+    tenders: DataFrame, keep: Sequence[str], n_topics: int | None = None
+) -> DataFrame:
+    """Per tender its ``topic``, that topic's ``topic_words`` and the ``keep`` columns.
+
+    By default the number of topics is read from the data. Topic 0 is ``unclassified``.
     """
     tokenized = materialize(_tokenize(tenders, keep))
     # Releases repeat their process's text, which would pass for evidence of a topic.
-    texts = materialize(tokenized.select("tokens").distinct())
-    vocabulary, places = _place_words(texts, n_topics)
-
-    if places.size == 0:
-        return tokenized.select(*keep, "title_words", F.lit(UNCLASSIFIED).alias("topic"))
-    position = _position(vocabulary, places)
-    is_placed = F.array_max("position") != F.array_min("position")
-    vector = array_to_vector(F.col("position")).alias("features")
-    training = materialize(texts.select(position)).where(is_placed).select(vector)
-    model = KMeans(k=places.shape[1], initSteps=3, seed=1).fit(training)
-    topic = F.when(is_placed, F.col("prediction") + 1).otherwise(UNCLASSIFIED)
-    assigned = model.transform(tokenized.select("*", position).select("*", vector))
-    return assigned.select(*keep, "title_words", topic.alias("topic"))
-
-
-def name_topics(assigned: DataFrame) -> DataFrame:
-    """``topic_words``: the title words that are both frequent in a topic and rare outside it."""
-    counts = assigned.select("topic", F.explode("title_words").alias("word")).groupBy("topic", "word")
-    # A word has at most one row per topic, so these groups are small.
-    by_word = counts.count().groupBy("word").agg(
-        F.max(F.struct("count", "topic")).alias("home"), F.sum("count").alias("total")
-    )
-    typical = F.col("home.count") * (F.col("home.count") / F.col("total")) ** 4
-    scored = by_word.select("home.topic", "word", typical.alias("score"))
-    best = top_per_group(scored, ["topic"], [F.desc("score"), "word"], WORDS_PER_NAME)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
+    model = fit_topics(materialize(tokenized.select("tokens").distinct()), n_topics)
+    names = F.lit(["unclassified", *model.names()])
+    assigned = tokenized.withColumn("topic", model.topic_of("tokens"))
+    return assigned.select("topic", names[F.col("topic")].alias("topic_words"), *keep)
+
+
+def fit_topics(texts: DataFrame, n_topics: int | None = None) -> TopicModel:
+    """Learn topics from the ``tokens`` of distinct texts. The result involves no chance."""
+    n_texts = texts.count()
+    vocabulary, shares = _vocabulary(texts, n_texts)
+    if not vocabulary:
+        return TopicModel([], np.empty((0, 0)))
+
+    # With opposite sign, the strongest axes come first.
+    opposite, axes = np.linalg.eigh(-_association(texts, n_texts, vocabulary, shares))
+    strengths = -opposite[opposite < -1e-9]
+    n_axes = min(n_topics or _count_topics(strengths), len(strengths))
+    places = axes[:, :n_axes] / np.sqrt(shares.sum(axis=0) + SHARE_SMOOTHING)[:, None]
+    return TopicModel(vocabulary, places @ _anchor_directions(places).T)
+
+
+def _both_views(vocabulary: list[str]) -> list[str]:
+    return [*(TITLE_MARK + word for word in vocabulary), *vocabulary]
 
 
 def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -75,43 +113,50 @@ def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
     further = F.array_except(features.description_words(), "title_words")
     title_words = F.array_distinct(words(features.folded_text("tender_title")))
     titled = tenders.withColumn("title_words", title_words)
-    return titled.select(*keep, "title_words", F.concat(marked, further).alias("tokens"))
+    return titled.select(*keep, F.concat(marked, further).alias("tokens"))
 
 
-def _place_words(texts: DataFrame, n_topics: int | None) -> tuple[list[str], np.ndarray]:
-    """The commonest tokens and their coordinates, with one axis per topic."""
-    n_texts = texts.count()
-    counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    is_common = F.col("count").between(max(MIN_WORD_COUNT, MIN_WORD_SHARE * n_texts), n_texts - 1)
-    common = counts.where(is_common).orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
-    vocabulary = [token for token, _ in common]
-    in_title = np.array([token.startswith(TITLE_MARK) for token in vocabulary], dtype=bool)
-    if min(in_title.sum(), (~in_title).sum()) < 2:
-        return [], np.empty((0, 0))
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "vector")
-    correlations = Correlation.corr(vectorizer.transform(texts), "vector").first()[0].toArray()
-    left, strengths, right = np.linalg.svd(correlations[in_title][:, ~in_title], full_matrices=False)
-    # k topics differ along k - 1 axes, after which the strengths drop the most.
-    n_topics = n_topics or int(np.argmax(-np.diff(strengths[:MAX_TOPICS]))) + 2
-
-    places = np.empty((len(vocabulary), len(strengths)))
-    places[in_title], places[~in_title] = left, right.T
-    shares = np.array([count / n_texts for _, count in common])
-    return vocabulary, (places * strengths / np.sqrt(shares)[:, None])[:, :n_topics]
-
-
-def _position(vocabulary: list[str], places: np.ndarray) -> Column:
-    """The direction of the sum of a row's token coordinates; all zeros without a known token."""
-
-    @F.arrow_udf("array<double>")
-    def position(tokens: pa.Array) -> pa.Array:
-        known = pc.index_in(pc.list_flatten(tokens), value_set=pa.array(vocabulary))
-        rows = pc.list_parent_indices(tokens).filter(known.is_valid()).to_numpy()
-        coordinates = places[known.drop_null().to_numpy()]
-        sums = np.column_stack([np.bincount(rows, axis, len(tokens)) for axis in coordinates.T])
-        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        offsets = np.arange(len(tokens) + 1, dtype=np.int32) * places.shape[1]
-        return pa.ListArray.from_arrays(offsets, directions.ravel())
-
-    return position("tokens").alias("position")
+def _vocabulary(texts: DataFrame, n_texts: int) -> tuple[list[str], np.ndarray]:
+    """The words worth judging, and their shares of the titles (row 0) and descriptions (row 1)."""
+    token = F.col("token")
+    counts = (
+        texts.select(F.explode("tokens").alias("token"))
+        .groupBy(F.ltrim(token, F.lit(TITLE_MARK)).alias("word"))
+        .agg(F.count_if(token.startswith(TITLE_MARK)).alias("n_titles"), F.count("*").alias("n"))
+        .where(F.col("n").between(max(MIN_COUNT, MIN_SHARE * n_texts), MAX_SHARE * n_texts))
+    )
+    common = counts.orderBy(F.desc("n"), "word").take(MAX_WORDS)
+    shares = [(n_titles / n_texts, (n - n_titles) / n_texts) for _, n_titles, n in common]
+    return [row.word for row in common], np.array(shares).T
+
+
+def _association(
+    texts: DataFrame, n_texts: int, vocabulary: list[str], shares: np.ndarray
+) -> np.ndarray:
+    """For each two words, how far beyond chance one is in the title when the other is further on."""
+    vectorizer = CountVectorizerModel.from_vocabulary(_both_views(vocabulary), "tokens", "vector")
+    correlation = Correlation.corr(vectorizer.transform(texts), "vector").first()[0].toArray()
+    across = np.nan_to_num(correlation[: len(vocabulary), len(vocabulary) :])
+    covariance = across * np.sqrt(np.outer(*(shares * (1 - shares))))
+    noise = NOISE_LEVEL * np.sqrt(np.outer(*shares) / n_texts)
+    association = np.maximum(covariance - noise, 0) / np.sqrt(np.outer(*(shares + SHARE_SMOOTHING)))
+    return association + association.T
+
+
+def _count_topics(strengths: np.ndarray) -> int:
+    """The number of axes, two at least, after which their strength falls most sharply."""
+    levels = np.append(strengths, [0, 0, 0])[: MAX_TOPICS + 1]
+    # The offset keeps the ratios between axes that are mere noise close to one.
+    levels += levels[0] / 10 + 1e-12
+    return int(np.argmax(levels[1:-1] / levels[2:])) + 2
+
+
+def _anchor_directions(places: np.ndarray) -> np.ndarray:
+    """One unit vector per topic: each time that of the word which earlier anchors explain least."""
+    directions, unexplained = np.empty((places.shape[1],) * 2), places.copy()
+    for topic in range(len(directions)):
+        anchor = np.argmax(np.linalg.norm(unexplained, axis=1))
+        directions[topic] = places[anchor] / np.linalg.norm(places[anchor])
+        new_axis = unexplained[anchor] / np.linalg.norm(unexplained[anchor])
+        unexplained -= np.outer(unexplained @ new_axis, new_axis)
+    return directions

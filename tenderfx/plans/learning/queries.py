@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tenderfx.models.classifier import classify_tenders
 from tenderfx.models.regression import fit_lines, fit_source_and_year
-from tenderfx.models.topics import discover_topics, name_topics
+from tenderfx.models.topics import discover_topics
 from tenderfx.models.value_estimates import estimate_values
 from tenderfx.operators.cleaning import tenderer_count, with_source
 from tenderfx.operators.keywords import associated_words, majority_labels, search_accuracy
 from tenderfx.plans.inputs import Inputs
-from tenderfx.sources.storage import materialize
 
 
 def value_tenderers_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +51,10 @@ def tender_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_tenders`` counts all of a group's rows; the mean is over the ``n_valued`` positive values.
     """
-    assigned = materialize(discover_topics(Inputs(spark, data_dir).valued(), ["source", "value_usd"]))
+    assigned = discover_topics(Inputs(spark, data_dir).valued(), ["source", "value_usd"])
     value = F.when(F.col("value_usd") > 0, F.col("value_usd"))
-    means = assigned.groupBy("topic", "source").agg(
+    return assigned.groupBy("topic", "topic_words", "source").agg(
         F.count("*").alias("n_tenders"),
         F.count(value).alias("n_valued"),
         F.avg(value).alias("mean_value_usd"),
     )
-    return name_topics(assigned).join(means, "topic", "right").fillna({"topic_words": ""})

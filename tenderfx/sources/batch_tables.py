@@ -64,9 +64,9 @@ class UpsertTable:
         self.order = [*order, "merged_in"]
         self.fold_at = fold_at
 
-    def last_batch_id(self, before: int | None = None) -> int | None:
-        """The number of the last finished merge, or None if there is none."""
-        return max(self.snapshots.batch_ids(before) + self.changes.batch_ids(before), default=None)
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The numbers of the finished merges, in ascending order."""
+        return sorted(self.snapshots.batch_ids(before) + self.changes.batch_ids(before))
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Merge rows with distinct keys. Batch numbers must rise; the last may be repeated."""

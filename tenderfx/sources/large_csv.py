@@ -32,7 +32,7 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     candidate = F.when(F.col("header").isNotNull(), F.struct("piece", "header"))
     beginnings = pieces.withColumn("header", csv_text.first_record("text"))
     headers = materialize(beginnings.groupBy("path").agg(F.min(candidate).alias("first")))
-    holds_header = (F.col("piece") == F.col("first.piece")).cast("int")
+    holds_header = F.col("piece").eqNullSafe(F.col("first.piece")).cast("int")
     return lookup_join(pieces, headers, ["path"]).select(
         "path", "first.header", csv_text.records("text", skip=holds_header).alias("records")
     )

@@ -65,7 +65,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, closes: UpsertTable, table: Up
     rates = closes.read().select(*CLOSE_KEY, usable.alias(RATE))
 
     changed = lookup_join(batch.select(*TENDER_COLUMNS).dropna(), rates, CLOSE_KEY)
-    if table.last_batch_id(before=batch_id) is not None:
+    if table.batch_ids(before=batch_id):
         changed = changed.unionByName(_revised(table.read(before=batch_id), fetched, rates))
     table.merge(batch_id, changed.withColumn("value_usd", usd_value()))
 
