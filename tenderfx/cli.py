@@ -12,6 +12,7 @@ from tenderfx.jobs import country_values, ingest, rate_requests, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.selection import FURNITURE, Selection
+from tenderfx.operators.stacking import NULL_CELLS
 from tenderfx.plans.inputs import Inputs
 from tenderfx.session import build_session
 from tenderfx.sources.rate_files import read_legend
@@ -26,13 +27,13 @@ def analyse_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mean value per country, from a folder of CSV exports and a long rate file."""
     legend = read_legend(spark, args.legend)
     return country_values.analyse_exports(
-        spark, args.exports, args.rates, legend, args.out, _selection(args)
+        spark, args.exports, args.rates, legend, args.out, _selection(args), args.null_cells
     )
 
 
 def stack_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stack a folder of CSV exports into one Parquet table."""
-    return ingest.ingest_exports(spark, args.exports, args.out)
+    return ingest.ingest_exports(spark, args.exports, args.out, args.null_cells)
 
 
 def load_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,6 +92,7 @@ def _build_parser() -> ArgumentParser:
     data, exports, out, selection, period = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
     exports.add_argument("--exports", required=True, help="folder with *main.csv files")
+    exports.add_argument("--null-cells", nargs="*", default=NULL_CELLS, help="read as missing")
     out.add_argument("--out", required=True, help="where to write")
     selection.add_argument("--keywords", nargs="*", default=FURNITURE.keywords, metavar="REGEX")
     selection.add_argument("--search-columns", nargs="+", default=FURNITURE.columns)
@@ -104,7 +106,8 @@ def _build_parser() -> ArgumentParser:
     commands.add_parser("list", help="Show the named queries.")
 
     def command(run, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.replace("_", "-"), parents=shared, help=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, parents=shared, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 

@@ -1,10 +1,12 @@
 """The main analysis: the mean US-dollar value of the selected tenders in each country."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderfx.jobs.parallel import run_together, write_tables
 from tenderfx.jobs.rates import rates_from_quotes
 from tenderfx.operators import stacking
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, count_currency_fills, with_source
@@ -28,6 +30,7 @@ def analyse_exports(
     legend: DataFrame,
     output: str,
     selection: Selection = FURNITURE,
+    null_cells: Sequence[str] = stacking.NULL_CELLS,
 ) -> DataFrame:
     """From raw exports and a long rate file to the means per country.
 
@@ -36,14 +39,16 @@ def analyse_exports(
     """
     facts = ["release_date", "tender_value_amount", *CURRENCY_COLUMNS]
     texts = sorted(set(selection.columns) - set(facts))
-    cells = stacking.read_cells(read_export_folder(spark, export_folder), [*facts, *texts])
+    pieces = read_export_folder(spark, export_folder)
+    cells = stacking.read_cells(pieces, [*facts, *texts], null_cells)
     records = materialize(cells.withColumn("is_match", selection.matches()).drop(*texts))
-    write_table(stacking.quarantined(records), f"{output}/quarantine")
-    write_table(count_currency_fills(stacking.accepted(records)), f"{output}/currency_fills")
 
+    fills = count_currency_fills(stacking.accepted(records))
     matching = stacking.accepted(records.where("is_match"))
     valued = value_tenders(matching, legend, read_long_rates(spark, rate_file))
-    return write_table(mean_by_group(keep_where(valued, selection.in_bounds())), f"{output}/means")
+    means = mean_by_group(keep_where(valued, selection.in_bounds()))
+    tables = {"means": means, "currency_fills": fills, "quarantine": stacking.quarantined(records)}
+    return write_tables(spark, tables, output)["means"]
 
 
 def write_value_report(
@@ -58,15 +63,23 @@ def write_value_report(
     Writes ``means``, ``currency_fills``, ``tender_counts``, ``summary`` and ``histogram`` into
     ``output``. The texts are scanned once; a second scan reads only file names and currencies.
     """
-    fills = write_table(count_currency_fills(tenders), f"{output}/currency_fills")
-    totals = with_source(fills, legend).groupBy("source").agg(F.sum("n_rows").alias("n_all_tenders"))
-    counts = write_table(totals, f"{output}/tender_counts")
-
-    kept = select_and_convert(tenders, legend, rates, selection)
-    values = materialize(kept.select("source", "value_usd"))
-    write_table(summarize(values), f"{output}/summary")
-    write_table(histogram(values), f"{output}/histogram")
-    return write_table(counts.join(mean_by_group(values), "source"), f"{output}/means")
+    spark = tenders.sparkSession
+    kept = select_and_convert(tenders, legend, rates, selection).select("source", "value_usd")
+    values, fills = run_together(
+        spark,
+        lambda: materialize(kept),
+        lambda: write_table(count_currency_fills(tenders), f"{output}/currency_fills"),
+    )
+    by_source = with_source(fills, legend).groupBy("source")
+    counts = by_source.agg(F.sum("n_rows").alias("n_all_tenders"))
+    means, *_ = run_together(
+        spark,
+        lambda: write_table(counts.join(mean_by_group(values), "source"), f"{output}/means"),
+        lambda: write_table(counts, f"{output}/tender_counts"),
+        lambda: write_table(summarize(values), f"{output}/summary"),
+        lambda: write_table(histogram(values), f"{output}/histogram"),
+    )
+    return means
 
 
 def quotes_to_values(

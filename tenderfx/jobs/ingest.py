@@ -1,11 +1,14 @@
 """Loading publishers' exports into one stacked table, at once or delivery by delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderfx.jobs.parallel import run_together, write_tables
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, clean_tenders
 from tenderfx.operators.joins import lookup_join
-from tenderfx.operators.stacking import stack_exports
+from tenderfx.operators.stacking import NULL_CELLS, stack_exports
 from tenderfx.sources import exports
 from tenderfx.sources.batch_tables import BatchTable
 from tenderfx.sources.storage import materialize
@@ -24,16 +27,17 @@ CORE_COLUMNS = (
 )
 
 
-def ingest_exports(spark: SparkSession, export_folder: str, output: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, export_folder: str, output: str, null_cells: Sequence[str] = NULL_CELLS
+) -> DataFrame:
     """Stack a folder's main exports into ``<output>/tenders`` and return that table.
 
     It has every column of every header, as text except for the link and the amount. Records with
     surplus cells go to ``<output>/quarantine``.
     """
     pieces = materialize(exports.read_export_folder(spark, export_folder))
-    stacked, quarantine = stack_exports(pieces, CORE_COLUMNS)
-    write_table(quarantine, f"{output}/quarantine")
-    return write_table(stacked, f"{output}/tenders")
+    stacked, quarantine = stack_exports(pieces, CORE_COLUMNS, null_cells)
+    return write_tables(spark, {"tenders": stacked, "quarantine": quarantine}, output)["tenders"]
 
 
 def write_clean_tenders(tenders: DataFrame, legend: DataFrame, output: str) -> DataFrame:
@@ -70,15 +74,26 @@ class ExportLoader:
     def load(self, deliveries: DataFrame) -> None:
         """Load the deliveries that are not in the ledger yet, except copies of earlier files."""
         run = len(self._ledger.batch_ids())
-        decisions = materialize(self._decide(deliveries, self.ledger() if run else None))
-        if run and decisions.isEmpty():
-            return
-
+        ledger = self.ledger() if run else None
+        if ledger is not None:
+            unseen = deliveries.join(ledger, "file_id", "left_anti")
+            (oldest,) = unseen.agg(F.unix_micros(F.min("delivered_at"))).first()
+            if oldest is None:
+                return
+            # Lets the scans below skip the part of the archive that is loaded already.
+            is_recent = F.col("delivered_at") >= F.timestamp_micros(F.lit(oldest))
+            deliveries = deliveries.where(is_recent)
+
+        decisions = materialize(self._decide(deliveries, ledger))
         wanted = decisions.where(F.col("action") == "loaded").select("file_id")
         to_load = lookup_join(deliveries, wanted, ["file_id"], "left_semi")
-        stacked, quarantine = stack_exports(materialize(exports.read_deliveries(to_load)), CORE_COLUMNS)
-        added = self._tenders.write(run, stacked)
-        self._quarantine.write(run, quarantine)
+        pieces = materialize(exports.read_deliveries(to_load))
+        stacked, quarantine = stack_exports(pieces, CORE_COLUMNS)
+        added, _ = run_together(
+            deliveries.sparkSession,
+            lambda: self._tenders.write(run, stacked),
+            lambda: self._quarantine.write(run, quarantine),
+        )
 
         counts = added.groupBy("file_id").agg(F.count("*").alias("n_added"))
         self._ledger.write(run, decisions.join(counts, "file_id", "left").fillna({"n_added": 0}))
@@ -86,15 +101,12 @@ class ExportLoader:
     def _decide(self, deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
         """What to do with each new file. Files are compared by digest, so no text is shuffled."""
         digest = F.when(exports.is_main_export(), F.sha2("csv_text", 256)).alias("digest")
-        new = deliveries.select("file_id", "file_name", "delivered_at", digest)
-        if ledger is not None:
-            new = new.join(ledger, "file_id", "left_anti")
-        new = materialize(new)
-
+        new = materialize(deliveries.select("file_id", "file_name", "delivered_at", digest))
         known = new.withColumn("is_new", F.lit(True))
         if ledger is not None:
-            loaded = ledger.where(F.col("action") == "loaded")
-            known = known.union(loaded.select(*new.columns, F.lit(False)))
+            loaded = ledger.where(F.col("action") == "loaded").select(*new.columns)
+            known = known.unionByName(loaded.withColumn("is_new", F.lit(False)))
+            new = new.join(ledger, "file_id", "left_anti")
         first_id = F.min_by("file_id", F.struct("is_new", "delivered_at", "file_id"))
         originals = known.groupBy(*self.CONTENT_KEY).agg(first_id.alias("original"))
 

@@ -22,13 +22,17 @@ MAX_GROUPS_IN_MEMORY = 1000
 SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
-PARTIAL_SUMS = "n long, total double, least double, greatest double, sums array<double>, sizes array<double>"
+# What a task reports per source: exact totals, and the sum and size of its part of each resample.
+PARTIAL_SUMS = (
+    "source string, n long, total double, least double, greatest double, "
+    "sums array<double>, sizes array<double>"
+)
 
 
 def mean_intervals(values: DataFrame, confidence: float = 0.95, seed: int = 0) -> DataFrame:
-    """Per ``source``, the exact count and mean of ``value_usd`` and a percentile interval for it."""
+    """Per ``source``, the exact count and mean of ``value_usd`` and its percentile interval."""
     seeded = values.select("source", "value_usd", F.xxhash64("row_id", F.lit(seed)).alias("seed"))
-    partial = seeded.mapInPandas(_resampler(), f"source string, {PARTIAL_SUMS}")
+    partial = seeded.mapInPandas(_resampler(), PARTIAL_SUMS)
     resamples = (
         partial.select("*", F.posexplode("sums").alias("resample", "sum"))
         .groupBy("source", "resample")

@@ -26,7 +26,7 @@ MAX_TOPICS = 30
 WORDS_PER_NAME = 5
 TITLE_MARK = "^"
 
-# The vocabulary: the commonest words that are neither too rare to judge nor in nearly any text.
+# The vocabulary: the commonest words that are neither too rare to assess nor in nearly any text.
 MAX_WORDS = 1000
 MIN_COUNT = 5
 MIN_SHARE, MAX_SHARE = 0.001, 0.2
@@ -117,7 +117,7 @@ def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _vocabulary(texts: DataFrame, n_texts: int) -> tuple[list[str], np.ndarray]:
-    """The words worth judging, and their shares of the titles (row 0) and descriptions (row 1)."""
+    """The words worth assessing, and their shares of the titles (row 0) and descriptions (row 1)."""
     token = F.col("token")
     counts = (
         texts.select(F.explode("tokens").alias("token"))
@@ -133,7 +133,7 @@ def _vocabulary(texts: DataFrame, n_texts: int) -> tuple[list[str], np.ndarray]:
 def _association(
     texts: DataFrame, n_texts: int, vocabulary: list[str], shares: np.ndarray
 ) -> np.ndarray:
-    """For each two words, how far beyond chance one is in the title when the other is further on."""
+    """For two words, how far beyond chance one is in a title and the other in its description."""
     vectorizer = CountVectorizerModel.from_vocabulary(_both_views(vocabulary), "tokens", "vector")
     correlation = Correlation.corr(vectorizer.transform(texts), "vector").first()[0].toArray()
     across = np.nan_to_num(correlation[: len(vocabulary), len(vocabulary) :])

@@ -1,5 +1,7 @@
 """Estimates of a tender's US-dollar value, for those whose amount, date or rate is missing."""
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,16 @@ MAX_ITERATIONS = 25
 # The ridge penalty, in units of one training row's loss.
 PENALTY = 20.0
 
+# The share of values at either end that is taken to lie outside the usual range.
+WILD_SHARE = 0.01
+
 
 def estimate_values(valued: DataFrame) -> DataFrame:
     """Give every converted or unconverted tender an ``estimated_usd``.
 
     The model is a ridge regression of log value on what a tender says besides its amount. Held-out
-    rows are not learned from. Estimates stay within the range of the training values, and are one
-    dollar if there are none.
+    rows are not learned from. Training values and estimates are both held to the usual range, so
+    that one junk amount cannot bend the model. Without any training value the estimate is 1.
     """
     known = F.when(F.col("value_usd") > 0, F.col("value_usd"))
     rows = materialize(
@@ -34,7 +39,13 @@ def estimate_values(valued: DataFrame) -> DataFrame:
         )
     )
     training = rows.where(~F.col("held_out") & F.col("label").isNotNull())
-    n_rows, least, greatest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    low, high = (F.percentile_approx("label", p) for p in (WILD_SHARE, 1 - WILD_SHARE))
+    n_rows, least, greatest = training.agg(F.count("*"), low, high).first()
+
+    def within_usual_range(log_value: str) -> Column:
+        # Whole numbers as limits keep the sketch's small errors out of the result.
+        floor, ceiling = math.floor(least or 0), math.ceil(greatest or 0)
+        return F.least(F.greatest(log_value, F.lit(floor)), F.lit(ceiling))
 
     if least == greatest:
         predicted = rows.withColumn("prediction", F.lit(least or 0.0))
@@ -42,8 +53,9 @@ def estimate_values(valued: DataFrame) -> DataFrame:
         learner = LinearRegression(
             regParam=PENALTY / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
         )
-        predicted = learner.fit(training).transform(rows)
-    estimate = F.exp(F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest)))
+        model = learner.fit(training.withColumn("label", within_usual_range("label")))
+        predicted = model.transform(rows)
+    estimate = F.exp(within_usual_range("prediction"))
     return predicted.select("row_id", "held_out", "value_usd", estimate.alias("estimated_usd"))
 
 

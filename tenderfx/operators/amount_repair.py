@@ -6,14 +6,15 @@ cases: whether ``6,750`` is nearly seven or nearly seven thousand, and what a wo
 after a number multiplies it by.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderfx.functions.names import literal_map
 from tenderfx.functions.numbers import finite
 from tenderfx.functions.text import empty_to_null
-from tenderfx.operators.cleaning import parse_tenders
-from tenderfx.operators.conversion import RATE, join_monthly_rates
+from tenderfx.operators.conversion import RATE
 from tenderfx.operators.joins import lookup_join
 from tenderfx.sources.storage import materialize
 
@@ -38,24 +39,27 @@ EVIDENCE_TO_OVERRULE = 10.0
 # A publisher's values are assumed to spread by at least this many powers of ten.
 MIN_SPREAD = 0.5
 
-_NUMBER = r"[.,]?\d[\d.,]*+"
-_AMOUNT = (
-    rf"(?is)^(\D*?)((?<!\p{{L}})[.,]\d++|\d[\d.,]*+)(e[+-]?\d++)?"
-    rf"(?:\h*+\p{{L}}*?\h*+(?:-|–|to)\h*+({_NUMBER}))?\h*+(\p{{L}}*+)\D*+\z"
-)
+# An amount is text, digits with an exponent, the upper end of a range, a unit word and more text.
+# A point that ends a word, as in "Ksh.500", is not part of the digits.
+_DIGITS = r"((?<!\p{L})[.,]\d++|\d[\d.,]*+)"
+_RANGE_SIGN = r"\h*+\p{L}*?\h*+(?:-|–|to)\h*+"
+_UNIT = r"\h*+(\p{L}*+)"
+_AMOUNT = rf"(?i)^(\D*?){_DIGITS}(e[+-]?\d++)?(?:{_RANGE_SIGN}{_DIGITS})?{_UNIT}\D*+\z"
+_NEGATING_PREFIX = r"^\h*\([^)]*\z|^\h*[-−]|[-−]\z"
 _SPACE_IN_NUMBER = r"(?<=\d)[\h'’](?=\d{3}(?!\d))"
 _EITHER_WAY = r"^[1-9]\d{0,2}[.,]\d{3}\z"
 _POINT_IS_DECIMAL = r"^(?:\d*+|[1-9]\d{0,2}(?:,\d{2,3})*,\d{3})(?:\.\d*+)?\z"
 _COMMA_IS_DECIMAL = r"^(?:\d*+|[1-9]\d{0,2}(?:\.\d{3})++)(?:,\d*+)?\z"
 
 
-def repair_amounts(tenders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per tender the plain ``amount``, the ``repaired_amount``, its dollar value and the ``repair``.
+def repair_amounts(rated: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The plain ``amount``, the ``repaired_amount``, its dollar value and the kind of ``repair``.
 
-    A range counts as its midpoint, and an amount in brackets as negative, as in accounting.
+    Takes parsed tenders with their rates, and carries the ``keep`` columns along. A range counts
+    as its midpoint, and an amount in brackets as negative, as in accounting.
     """
-    rated = join_monthly_rates(parse_tenders(tenders), rates)
-    parts = materialize(_split_amounts(rated))
+    carried = [*keep, "source_file", "tender_value_amount", "amount"]
+    parts = materialize(_split_amounts(rated.select(*carried, RATE)))
     habits = materialize(_learn_habits(parts))
     read = lookup_join(parts, habits, ["source_file"])
     read = read.withColumn("mark", F.coalesce("mark", _likelier_mark()))
@@ -65,10 +69,7 @@ def repair_amounts(tenders: DataFrame, rates: DataFrame) -> DataFrame:
     factor = F.col("sign") * F.pow(1000, F.coalesce("power", F.lit(0)))
     repaired = scaled.withColumn("repaired_amount", finite(F.col("number") * factor))
     return repaired.select(
-        "row_id",
-        "source_file",
-        "tender_value_amount",
-        "amount",
+        *carried,
         "repaired_amount",
         F.try_divide("repaired_amount", RATE).alias("value_usd"),
         _repair_kind().alias("repair"),
@@ -89,12 +90,8 @@ def _split_amounts(rated: DataFrame) -> DataFrame:
         rated.withColumn("compact", compact)
         .withColumn("groups", F.when(F.col("compact").rlike(_AMOUNT), groups))
         .select(
-            "row_id",
-            "source_file",
-            "tender_value_amount",
-            "amount",
-            RATE,
-            F.when(prefix.rlike(r"^\h*\([^)]*\z|^\h*[-−]|[-−]\z"), -1).otherwise(1).alias("sign"),
+            *rated.columns,
+            F.when(prefix.rlike(_NEGATING_PREFIX), -1).otherwise(1).alias("sign"),
             digits.alias("digits"),
             exponent.alias("exponent"),
             empty_to_null(range_end).alias("range_end"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderfx.functions.numbers import finite, nan_to_null
@@ -33,9 +33,35 @@ def mean_by_group(rows: DataFrame, key: str = "source", value: str = "value_usd"
     return means.where(F.col(key).isNotNull() & (F.col("n_tenders") > 0))
 
 
+def means_under_bounds(
+    rows: DataFrame, bounds: Sequence[tuple[float, float]], key: str = "source"
+) -> DataFrame:
+    """Per group and pair of exclusive bounds, the count, share and mean of the values between.
+
+    All pairs are aggregated side by side, so the rows are not repeated for each.
+    """
+
+    def between(low: float, high: float) -> Column:
+        value = F.col("value_usd")
+        kept = F.when((value > low) & (value < high), value)
+        return F.struct(
+            F.lit(float(low)).alias("min_usd"),
+            F.lit(float(high)).alias("max_usd"),
+            F.count(kept).alias("n_tenders"),
+            F.try_divide(F.count(kept), F.count(value)).alias("kept_share"),
+            F.avg(kept).alias("mean_value_usd"),
+        )
+
+    variants = F.array(*[between(*pair) for pair in bounds]).alias("variants")
+    return rows.groupBy(key).agg(variants).select(key, F.inline("variants"))
+
+
 def summarize(rows: DataFrame, value: str = "value_usd") -> DataFrame:
-    """One row with the count, extremes, mean, exact quartiles and number of missing values."""
-    values = materialize(rows.select(nan_to_null(value).alias(value)))
+    """One row with the count, extremes, mean, exact quartiles and number of missing values.
+
+    ``rows`` is read several times, so pass a stored table if it is expensive.
+    """
+    values = rows.select(nan_to_null(value).alias(value))
     n_missing = values.agg(F.count_if(F.col(value).isNull())).scalar()
     quartiles = {name: quantile(p) for name, p in QUARTILES.items()}
     summary = order_statistics(values, value, [], quartiles).withColumn("n_missing", n_missing)
@@ -76,11 +102,10 @@ def histogram(
     """Counts of the finite values per bin, empty bins included.
 
     A bin includes its upper edge, and the first one its lower edge too. Without ``edges``, tidy
-    ones are chosen; values outside given edges are in no bin.
+    ones are chosen, which reads ``rows`` a second time. Values outside given edges are in no bin.
     """
     values = rows.select(finite(value).alias(value))
     if edges is None:
-        values = materialize(values)
         n_values, least, greatest = values.agg(F.count(value), F.min(value), F.max(value)).first()
         edges = tidy_edges(n_values, least, greatest) if n_values else []
 
@@ -88,7 +113,7 @@ def histogram(
     for number, (lower, upper) in enumerate(pairwise(edges), start=1):
         slack = EDGE_TOLERANCE * (upper - lower)
         up_to = F.count_if(F.col(value).between(edges[0], upper + slack))
-        bins.append(F.struct(F.lit(number), F.lit(float(lower)), F.lit(float(upper)), up_to - below))
+        bins.append(F.struct(*map(F.lit, (number, float(lower), float(upper))), up_to - below))
         below = up_to
     layout = "array<struct<bin: int, lower_edge: double, upper_edge: double, n_values: bigint>>"
     return values.agg(F.array(*bins).cast(layout).alias("bins")).select(F.inline("bins"))

@@ -21,3 +21,11 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
 def keep_complete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``dropna`` for parsed values."""
     return keep_where(rows, reduce(and_, [F.col(name).isNotNull() for name in names]))
+
+
+def each_of(rows: DataFrame, array: str, element: str) -> DataFrame:
+    """``explode`` for a parsed array without nulls.
+
+    For a plain one, Spark adds a filter against empty arrays, which would parse the array again.
+    """
+    return rows.withColumn(element, F.explode_outer(array)).where(F.col(element).isNotNull())

@@ -17,7 +17,7 @@ Position = Callable[[Column], Column]
 
 BUCKETS_PER_DOUBLING = 16
 SPLITS_PER_BUCKET = 4096
-MAX_VALUES_PER_TASK = 1_000_000
+MAX_VALUES_PER_TASK = 100_000
 
 
 def quantile(p: float) -> Position:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.functions.numbers import nan_to_null
 from tenderfx.functions.text import empty_to_null
+from tenderfx.operators.filters import each_of
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.quotes import FALLBACK, PRIMARY, list_tickers
 from tenderfx.operators.ranking import latest_per_key
@@ -38,10 +39,9 @@ def extract_closes(panels: DataFrame) -> DataFrame:
     """One row per download, dated day and close column; a NaN or absent cell is a null close."""
     located = panels.withColumn("closes", _close_columns())
     days = located.select("download_id", "fetched_at", "closes", F.inline("day_rows"))
-    # A plain inline makes Spark add a filter that would locate the close columns again.
-    cells = days.select("*", F.inline_outer("closes")).dropna(subset=["quote_date", "ticker"])
-    close = nan_to_null(F.get("cells", F.col("position"))).alias("close_rate")
-    return cells.select("download_id", "fetched_at", "quote_date", "ticker", close)
+    cells = each_of(days.where(F.col("quote_date").isNotNull()), "closes", "column")
+    close = nan_to_null(F.get("cells", F.col("column.position"))).alias("close_rate")
+    return cells.select("download_id", "fetched_at", "quote_date", "column.ticker", close)
 
 
 def standing_panel_closes(closes: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderfx.functions.dates import utc_day
+from tenderfx.functions.dates import SECONDS_PER_DAY, utc_day
 from tenderfx.functions.text import empty_to_null, normalize_name
 from tenderfx.operators.joins import lookup_join
+from tenderfx.operators.order_statistics import order_statistics, quantile
 from tenderfx.operators.ranking import latest_per_key, with_previous
 from tenderfx.sources.storage import materialize
 
@@ -39,6 +40,24 @@ def amount_revisions(parsed: DataFrame) -> DataFrame:
     )
 
 
+def days_to_award(cleaned: DataFrame) -> DataFrame:
+    """Per source, the days from a process's first tender notice to its first award notice.
+
+    Processes that lack either notice, or whose award is dated first, are left out.
+    """
+    notices = cleaned.where(has_process_id() & F.col("release_tag").isin("tender", "award"))
+    tendered, awarded = (
+        F.unix_seconds(F.min(F.when(F.col("release_tag") == tag, F.col("released_at"))))
+        for tag in ("tender", "award")
+    )
+    days = ((awarded - tendered) / SECONDS_PER_DAY).alias("days")
+    spans = notices.groupBy("source", *PROCESS_KEY).agg(days)
+    waits = materialize(spans.where(F.col("days") >= 0).select("source", "days"))
+    positions = {"median_days": quantile(0.5), "p90_days": quantile(0.9)}
+    found = order_statistics(waits, "days", ["source"], positions)
+    return found.select("source", F.col("n_values").alias("n_processes"), *positions)
+
+
 def announced_by_several(cleaned: DataFrame) -> DataFrame:
     """The rows that agree with another publisher's in country, day, currency, amount and title.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderfx.functions.names import named
 from tenderfx.functions.numbers import clean_number
 from tenderfx.functions.text import empty_to_null
-from tenderfx.operators.cleaning import CURRENCY_COLUMNS, filled_currency, is_late
+from tenderfx.operators.cleaning import CURRENCY_COLUMNS, currency_code, filled_currency, is_late
 
 # 2^14 registers give a standard error of 0.8% in sketches of at most 16 KB.
 SKETCH_PRECISION = 14
@@ -50,7 +50,7 @@ def profile_amounts(tenders: DataFrame) -> DataFrame:
 
 
 def profile_release_dates(parsed: DataFrame) -> DataFrame:
-    """Per publisher, the dates that are missing, unreadable, in another UTC month, future or late."""
+    """Per publisher, dates that are missing, unreadable, in another UTC month, future or late."""
     is_missing = empty_to_null("release_date").isNull()
     written_month = F.when(F.col("month").isNotNull(), F.substring("release_date", 1, 7))
     return parsed.groupBy("source_file").agg(
@@ -63,11 +63,6 @@ def profile_release_dates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def currency_code(name: str) -> Column:
-    """A currency cell without outer spaces and in capitals; null if nothing is left."""
-    return empty_to_null(F.upper(F.trim(name)))
-
-
 def conflicting_currencies(tenders: DataFrame) -> DataFrame:
     """The tenders whose currency columns disagree, in ``spelling`` only or in substance."""
     chosen = filled_currency()

@@ -108,7 +108,7 @@ def stale_runs(closes: DataFrame, min_days: int = 2) -> DataFrame:
 
 
 def fallback_gaps(mapped: DataFrame) -> DataFrame:
-    """Per currency and month, how far the fallback ticker is off the primary one, relative to it."""
+    """Per currency and month, the fallback ticker's relative distance from the primary one."""
     sides = [
         F.max(F.when(F.col("origin") == role, F.col(RATE))).alias(role)
         for role in (PRIMARY, FALLBACK)
@@ -119,3 +119,17 @@ def fallback_gaps(mapped: DataFrame) -> DataFrame:
     return by_month.agg(
         F.count("*").alias("n_days"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap")
     )
+
+
+def despiked_means(closes: DataFrame) -> DataFrame:
+    """Per ticker and month the mean close with and without spikes, and the ratio of the two."""
+    plain, despiked = F.avg("close_rate"), F.avg(F.when(~F.col("is_spike"), F.col("close_rate")))
+    month = F.trunc("quote_date", "month").alias("month")
+    by_month = mark_close_spikes(closes).groupBy("ticker", month)
+    return by_month.agg(
+        F.count("*").alias("n_days"),
+        F.count_if("is_spike").alias("n_spikes"),
+        plain.alias("plain_mean"),
+        despiked.alias("despiked_mean"),
+        F.try_divide(plain, despiked).alias("distortion"),
+    )

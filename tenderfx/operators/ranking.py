@@ -9,7 +9,7 @@ from tenderfx.operators.joins import lookup_join
 from tenderfx.sources.storage import materialize
 
 TOP_ROW_SALTS = 1024
-CUTS_PER_TASK = 4
+MAX_CUTS_PER_TASK = 8
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,16 +47,19 @@ def with_previous(
     blocks, so that the larger a group is, the more blocks it gets. A cut row ends one block and
     is repeated at the start of the next, which makes each block's window complete on its own.
     The ``order`` columns must identify a row within its group, and the keys must not be null.
+    ``rows`` is read several times, so pass a stored table.
     """
-    n_cuts = CUTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = MAX_CUTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumn("_place", F.struct(*order))
-    picked = placed.select(*keys, "_place").orderBy(F.xxhash64(*keys, "_place")).limit(n_cuts)
+    # About half of max_cuts are picked. Which ones affects only the balance, never the result.
+    is_picked = F.xxhash64(*keys, "_place") % (2 * rows.count() // max_cuts + 1) == 0
+    picked = placed.where(is_picked).select(*keys, "_place").limit(max_cuts)
     cuts = picked.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
 
     # A row's block is the number of cuts before it, found by binary search.
     block = F.col("_block")
     blocks = lookup_join(placed, materialize(cuts), keys).withColumn("_block", F.lit(0))
-    for power in reversed(range(n_cuts.bit_length())):
+    for power in reversed(range(max_cuts.bit_length())):
         step = 2**power
         is_past = F.get("_cuts", block + (step - 1)) < F.col("_place")
         blocks = blocks.withColumn("_block", F.when(is_past, block + step).otherwise(block))

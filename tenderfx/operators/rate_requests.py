@@ -1,13 +1,14 @@
 """Which rates are needed, and the answers to such requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderfx.functions.dates import parse_date_key
-from tenderfx.operators.conversion import has_usable_rate
+from tenderfx.operators.conversion import RATE, has_usable_rate
 from tenderfx.operators.cross_rates import PAIR, latest_cross_rates, with_cross_rate
 from tenderfx.operators.filters import keep_complete
 from tenderfx.operators.joins import lookup_join
+from tenderfx.operators.quote_checks import mark_spikes
 
 RATE_KEY = ("currency", "month")
 
@@ -18,7 +19,7 @@ def rate_keys(parsed: DataFrame) -> DataFrame:
 
 
 def needed_rates(parsed: DataFrame) -> DataFrame:
-    """The distinct complete pairs of currency and month, with the tenders and amount behind each."""
+    """Each complete pair of currency and month, with the tenders and the amount behind it."""
     by_pair = keep_complete(parsed, RATE_KEY).groupBy(*RATE_KEY)
     return by_pair.agg(F.count("*").alias("n_tenders"), F.sum("amount").alias("total_amount"))
 
@@ -45,6 +46,23 @@ def unserved_rates(needed: DataFrame, rates: DataFrame) -> DataFrame:
     return explained.where(F.col("reason").isNotNull())
 
 
+def exposure_to_suspect_rates(needed: DataFrame, rates: DataFrame) -> DataFrame:
+    """The needed pairs whose usable rate is far off that of the months around it.
+
+    Such a rate converts without any error; the value at the local median shows the harm.
+    """
+    by_month = Window.partitionBy("currency").orderBy("month")
+    suspects = mark_spikes(rates.where(has_usable_rate()), RATE, by_month).where("is_spike")
+    return keep_complete(lookup_join(needed, suspects, RATE_KEY), [RATE]).select(
+        *RATE_KEY,
+        RATE,
+        "local_median",
+        "n_tenders",
+        F.try_divide("total_amount", RATE).alias("total_usd"),
+        F.try_divide("total_amount", "local_median").alias("total_usd_at_median"),
+    )
+
+
 def with_month_start_rate(rows: DataFrame, legs: DataFrame, dest: str = "EUR") -> DataFrame:
     """Add ``rate``: units of ``dest`` per unit of ``currency`` on the first day of ``month``."""
     asked = rows.withColumns(

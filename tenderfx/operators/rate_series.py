@@ -57,9 +57,8 @@ def merge_fallback_series(mapped: DataFrame, ticker_map: DataFrame) -> DataFrame
 def add_base_currency(daily: DataFrame) -> DataFrame:
     """Set the US dollar to 1.0 on every day of the table, replacing any series it had."""
     quoted = F.when(F.col("currency") != BASE_CURRENCY, F.struct("currency", RATE, "origin"))
-    base = F.struct(
-        F.lit(BASE_CURRENCY).alias("currency"), F.lit(1.0).alias(RATE), F.lit("base").alias("origin")
-    )
+    dollar = {"currency": BASE_CURRENCY, RATE: 1.0, "origin": "base"}
+    base = F.struct(*[F.lit(value).alias(name) for name, value in dollar.items()])
     # A day holds one rate per mapped currency. Unlike a union, this reads the table only once.
     days = daily.groupBy("quote_date").agg(F.collect_list(quoted).alias("rates"))
     return days.select("quote_date", F.inline(F.array_append("rates", base)))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tenderfx.functions import csv_text
 from tenderfx.functions.names import literal_map
 from tenderfx.operators.columns import conform_types
-from tenderfx.operators.filters import keep_where
+from tenderfx.operators.filters import each_of, keep_where
 from tenderfx.operators.sizes import collect_bounded
 
 # The columns that hold numbers; all others stay text.
 NUMERIC_COLUMNS = ("x_link", "tender_value_amount")
 
+# The cells that mean "missing". Add the empty string to have blank currencies filled as well.
+NULL_CELLS = ("NA",)
+
 # Column names are the headers in lower case, except for these.
 RENAMED_HEADERS = {
     "_link": "x_link",
@@ -26,16 +29,18 @@ RENAMED_HEADERS = {
 RESERVED_NAMES = ("file_id", "source", "source_file", "rejected_record", *RENAMED_HEADERS.values())
 
 
-def read_cells(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
+def read_cells(
+    pieces: DataFrame, names: Sequence[str], null_cells: Sequence[str] = NULL_CELLS
+) -> DataFrame:
     """One row per record, with its file, ``rejected_record`` and the named cells as text.
 
-    A cell is null if the file lacks the column or it says ``NA``, and empty if the record is too
-    short. ``rejected_record`` is the text of a record with surplus cells, and otherwise null.
+    A cell is null if the file lacks the column or it is one of ``null_cells``; short records are
+    padded with empty cells. ``rejected_record`` is the text of a record with surplus cells.
     """
 
     def value(position: Column) -> Column:
         text = F.coalesce(F.get("cells", position.cast("int") - 1), F.lit(""))
-        return F.when((position > 0) & (text != "NA"), csv_text.unescape(text))
+        return F.when((position > 0) & ~text.isin(list(null_cells)), csv_text.unescape(text))
 
     wanted = F.lit(list(names)).cast("array<string>")
     located = _with_column_names(pieces).withColumns(
@@ -45,8 +50,7 @@ def read_cells(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
         }
     )
     records = (
-        located.withColumn("record", F.explode_outer("records"))
-        .where(F.col("record").isNotNull())
+        each_of(located, "records", "record")
         .withColumn("cells", csv_text.cells("record"))
         .withColumn("values", F.transform("positions", value))
     )
@@ -69,21 +73,23 @@ def quarantined(records: DataFrame) -> DataFrame:
     return rejected.select("file_id", "source_file", "rejected_record")
 
 
-def stack_exports(pieces: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The stacked table, with the ``required`` columns and those of all headers, and its quarantine.
+def stack_exports(
+    pieces: DataFrame, required: Sequence[str] = (), null_cells: Sequence[str] = NULL_CELLS
+) -> tuple[DataFrame, DataFrame]:
+    """The stacked table, with ``required`` and the columns of all headers, and its quarantine.
 
     ``pieces`` is read several times, so pass a stored table.
     """
     headers = _with_column_names(pieces.select("header").distinct())
-    found = collect_bounded(headers.select(F.explode("columns")).distinct(), "export columns")
-    others = sorted({name for (name,) in found} - set(required))
-    records = read_cells(pieces, [*required, *others])
+    names = each_of(headers, "columns", "name").select("name").distinct()
+    others = sorted({name for (name,) in collect_bounded(names, "columns")} - set(required))
+    records = read_cells(pieces, [*required, *others], null_cells)
     return conform_types(accepted(records), NUMERIC_COLUMNS, ["file_id"]), quarantined(records)
 
 
 def _with_column_names(rows: DataFrame) -> DataFrame:
     """Add ``columns`` from ``header``. An empty or repeated name gets its position appended."""
-    respelled = literal_map({**{name: f"export_{name}" for name in RESERVED_NAMES}, **RENAMED_HEADERS})
+    respelled = literal_map({name: f"export_{name}" for name in RESERVED_NAMES} | RENAMED_HEADERS)
 
     def unique_name(name: Column, index: Column) -> Column:
         is_ambiguous = (name == "") | (F.array_position("columns", name) <= index)
@@ -91,4 +97,5 @@ def _with_column_names(rows: DataFrame) -> DataFrame:
 
     written = csv_text.header_names(F.lower("header"))
     names = F.transform(written, lambda name: F.coalesce(respelled[name], name))
-    return rows.withColumn("columns", names).withColumn("columns", F.transform("columns", unique_name))
+    named = rows.withColumn("columns", names)
+    return named.withColumn("columns", F.transform("columns", unique_name))

@@ -1,5 +1,7 @@
 """Summaries, chart tables and robust estimates of tender values."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from tenderfx.operators import distributions
 from tenderfx.operators.cleaning import count_per_source, tenderer_count
 from tenderfx.operators.filters import keep_complete
 from tenderfx.plans.inputs import Inputs
+from tenderfx.sources.storage import materialize
+
+
+def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(Inputs(spark, data_dir).furniture().select("value_usd"))
 
 
 def count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +27,12 @@ def count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes, exact quartiles and mean of the furniture values."""
-    return distributions.summarize(Inputs(spark, data_dir).furniture()).drop("n_missing")
+    return distributions.summarize(_stored_values(spark, data_dir)).drop("n_missing")
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of the furniture values, with tidy, automatically chosen bins."""
-    return distributions.histogram(Inputs(spark, data_dir).furniture())
+    return distributions.histogram(_stored_values(spark, data_dir))
 
 
 def value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def mean_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_mean_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean furniture value per country after repeated outlier clipping, without fixed bounds."""
+    """The mean furniture value per country with outliers clipped instead of fixed bounds."""
     clipped = clipped_means(Inputs(spark, data_dir).all_furniture())
     return clipped.select(
         "source",
@@ -88,3 +95,9 @@ def clipped_mean_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five natural size bands of tender value, as a guide for choosing bounds."""
     return size_bands(Inputs(spark, data_dir).converted())
+
+
+def value_bounds_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each country's mean furniture value depends on where the value bounds are set."""
+    bounds = list(product([10, 100, 1000], [5000, 10_000, 100_000, 1_000_000]))
+    return distributions.means_under_bounds(Inputs(spark, data_dir).all_furniture(), bounds)

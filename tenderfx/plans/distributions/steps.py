@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderfx.operators import distributions
 from tenderfx.operators.cleaning import tenderer_count
 from tenderfx.plans.inputs import Inputs
+from tenderfx.sources.storage import materialize
 
 
 def mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,8 @@ def mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes, exact quartiles and mean of the dollar values, and how many are missing."""
-    return distributions.summarize(Inputs(spark, data_dir).converted())
+    values = materialize(Inputs(spark, data_dir).converted().select("value_usd"))
+    return distributions.summarize(values)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

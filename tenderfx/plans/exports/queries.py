@@ -37,14 +37,15 @@ def tender_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tender_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after loading all deliveries in several runs: what became of each file."""
     loader = ExportLoader(spark, scratch_folder(spark, "incremental-load"))
-    for _, arrived in split_by_arrival(Inputs(spark, data_dir).deliveries, "delivered_at", N_LOADS):
+    deliveries = Inputs(spark, data_dir, heavy=True).deliveries
+    for _, arrived in split_by_arrival(deliveries, "delivered_at", N_LOADS):
         loader.load(arrived)
     return loader.ledger().select("file_id", "action", "duplicate_of", "n_added")
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file its kind, its record counts and the needed columns that it lacks."""
-    return audit_deliveries(Inputs(spark, data_dir).deliveries)
+    return audit_deliveries(Inputs(spark, data_dir, heavy=True).deliveries)
 
 
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,23 +14,39 @@ from tenderfx.operators.filters import keep_complete, keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, standing_closes
 from tenderfx.operators.rate_series import monthly_rates
 from tenderfx.operators.selection import FURNITURE
-from tenderfx.sources.tables import read_table, stream_table
+from tenderfx.sources.tables import may_leave_cores_idle, read_table, stream_table
+
+TEXT_TABLE_KEYS = {"tenders": "row_id", "tender_files": "file_id"}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one ``<name>.parquet`` per table. A table is opened when it is first used."""
+    """A folder with one ``<name>.parquet`` per table. A table is opened when it is first used.
+
+    Queries that do much work on each text set ``heavy``, so that all cores share that work even if
+    the tenders or deliveries are too few for their files to be split. Large tables are never
+    shuffled for this.
+    """
 
     spark: SparkSession
     data_dir: str
+    heavy: bool = False
 
     def table(self, name: str) -> DataFrame:
         """Any table, as stored."""
-        return read_table(self.spark, self.data_dir, name)
+        return self._dealt_out(read_table(self.spark, self.data_dir, name), name)
 
     def stream(self, name: str) -> DataFrame:
         """Any table, as a stream."""
-        return stream_table(self.spark, self.data_dir, name)
+        return self._dealt_out(stream_table(self.spark, self.data_dir, name), name)
+
+    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
+        if not self.heavy or name not in TEXT_TABLE_KEYS:
+            return rows
+        stored = read_table(self.spark, self.data_dir, name) if rows.isStreaming else rows
+        if not may_leave_cores_idle(stored):
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, TEXT_TABLE_KEYS[name])
 
     @cached_property
     def tenders(self) -> DataFrame:

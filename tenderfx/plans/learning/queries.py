@@ -25,12 +25,12 @@ def country_value_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated US-dollar value for every tender, beside the real one where that is known."""
-    return estimate_values(Inputs(spark, data_dir).valued())
+    return estimate_values(Inputs(spark, data_dir, heavy=True).valued())
 
 
 def furniture_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each tender is to buy furniture, learned from the hand-made labels."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, heavy=True)
     return classify_tenders(data.tenders, majority_labels(data.table("tender_labels")))
 
 
@@ -43,7 +43,7 @@ def keyword_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for further keywords: words that are common where furniture is mentioned."""
-    return associated_words(Inputs(spark, data_dir).tenders, "furniture")
+    return associated_words(Inputs(spark, data_dir, heavy=True).tenders, "furniture")
 
 
 def tender_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def tender_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_tenders`` counts all of a group's rows; the mean is over the ``n_valued`` positive values.
     """
-    assigned = discover_topics(Inputs(spark, data_dir).valued(), ["source", "value_usd"])
+    valued = Inputs(spark, data_dir, heavy=True).valued()
+    assigned = discover_topics(valued, ["source", "value_usd"])
     value = F.when(F.col("value_usd") > 0, F.col("value_usd"))
     return assigned.groupBy("topic", "topic_words", "source").agg(
         F.count("*").alias("n_tenders"),

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderfx.operators import profiles
+from tenderfx.operators import profiles, recovery
 from tenderfx.operators.amount_repair import repair_amounts
 from tenderfx.operators.cleaning import count_currency_fills
 from tenderfx.operators.conversion import count_losses
 from tenderfx.operators.date_repair import recover_release_times
 from tenderfx.operators.processes import announced_by_several
-from tenderfx.operators.rate_requests import needed_rates, unserved_rates
+from tenderfx.operators.rate_requests import exposure_to_suspect_rates, needed_rates, unserved_rates
 from tenderfx.plans.inputs import Inputs
 
 
@@ -54,7 +54,7 @@ def currency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_publisher_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenders that several publishers of a country announce, which its mean counts twice."""
-    return announced_by_several(Inputs(spark, data_dir).cleaned())
+    return announced_by_several(Inputs(spark, data_dir, heavy=True).cleaned())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,23 @@ def release_dates_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amounts_locale_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tender's amount, read with its publisher's separators, unit words and magnitudes."""
+    return repair_amounts(Inputs(spark, data_dir, heavy=True).converted())
+
+
+def currency_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenders with a blank, padded or lower-case currency, valued with the repaired code."""
+    data = Inputs(spark, data_dir)
+    repaired = recovery.repair_currencies(data.parsed(), data.rates)
+    return repaired.select("row_id", "source_file", "written_currency", "currency", "value_usd")
+
+
+def repaired_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's mean furniture value moves once all recoverable tenders are repaired."""
+    data = Inputs(spark, data_dir, heavy=True)
+    return recovery.compare_with_repairs(data.valued(), data.rates)
+
+
+def suspect_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The implausible stored rates that tenders are converted at, with the value that they bend."""
     data = Inputs(spark, data_dir)
-    return repair_amounts(data.tenders, data.rates)
+    return exposure_to_suspect_rates(needed_rates(data.parsed()), data.rates)

@@ -75,3 +75,8 @@ def fallback_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each currency's fallback ticker follows its primary one, per month."""
     data = Inputs(spark, data_dir)
     return quote_checks.fallback_gaps(mapped_closes(standing_closes(data.quotes), data.ticker_map))
+
+
+def despiked_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean closes without the spikes, and how far the spikes move the plain mean."""
+    return quote_checks.despiked_means(standing_closes(Inputs(spark, data_dir).quotes))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderfx.operators import buyers, spend
+from tenderfx.operators import buyers, processes, spend
 from tenderfx.operators.cleaning import with_source
 from tenderfx.operators.ranking import top_per_group
 from tenderfx.plans.inputs import Inputs
@@ -49,3 +49,8 @@ def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids under which one buyer appears across a country's exports and renamings."""
     data = Inputs(spark, data_dir)
     return buyers.identity_groups(with_source(data.tenders, data.legend))
+
+
+def award_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each country's processes take from the tender notice to the award."""
+    return processes.days_to_award(Inputs(spark, data_dir).cleaned())

@@ -22,7 +22,7 @@ N_LOADS = 3
 
 def tenders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tender with its country, numeric link and amount, UTC time and filled currency."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, heavy=True)
     clean = write_clean_tenders(data.tenders, data.legend, scratch_folder(spark, "clean"))
     return clean.select("row_id", "source", "x_link", "amount", "released_at", "month", "currency")
 
@@ -43,8 +43,8 @@ def furniture_tenders_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def furniture_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean furniture value per country, from the job that writes the full report."""
-    data = Inputs(spark, data_dir)
-    return write_value_report(data.tenders, data.legend, data.rates, scratch_folder(spark, "report"))
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "report")
+    return write_value_report(data.tenders, data.legend, data.rates, folder)
 
 
 def quotes_to_country_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def quotes_to_country_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main analysis for every topic of the keyword table at once."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, heavy=True)
     kept_value = F.when(FURNITURE.in_bounds(), F.col("value_usd"))
     tagged = with_topics(data.valued(), data.table("search_keywords"))
     return tagged.groupBy("topic", "source").agg(

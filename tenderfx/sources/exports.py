@@ -52,8 +52,8 @@ def read_export_folder(
         F.col("_metadata.file_path").alias("path"), *_piece(F.col("content").cast("string"))
     )
     # Spark starts a task for every few files, however tiny, and each task would write a file.
-    n_tasks = planned_bytes(files) // MAX_WHOLE_FILE_BYTES + spark.sparkContext.defaultParallelism
-    pieces = whole.coalesce(n_tasks)
+    n_full_tasks = planned_bytes(files) // MAX_WHOLE_FILE_BYTES
+    pieces = whole.coalesce(max(n_full_tasks, spark.sparkContext.defaultParallelism))
 
     if not files.where(~is_small).isEmpty():
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)

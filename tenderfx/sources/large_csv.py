@@ -24,7 +24,7 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     start = F.coalesce(F.col("start")[F.col("entry")], "carried_start")
     piece = start.withField("number", F.floor(start["number"] / LINES_PER_PIECE))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    # The scan has removed the byte order mark; the empty line keeps a later one from passing for it.
+    # The scan has dropped the byte order mark. After an empty line, no later one is taken for it.
     text = F.concat_ws("\n", F.lit(""), in_order, F.lit(""))
     settled = lookup_join(scanned, _block_entries(scanned), ["path", "block"], "inner")
     pieces = settled.groupBy("path", piece.alias("piece")).agg(text.alias("text"))

@@ -10,12 +10,11 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from tenderfx.operators.columns import rename_column
 from tenderfx.operators.rate_layouts import long_to_wide, sort_rates
-from tenderfx.sources.tables import CSV_DIALECT, read_csv, write_csv
+from tenderfx.sources.tables import CSV_DIALECT, SCHEMAS, read_csv, write_csv
 
-# The layouts of the long rate file, the request file and the legend.
+# The layouts of the long rate file and the request file.
 LONG_RATE_SCHEMA = "date date, currency string, rate_units_per_usd double"
 REQUEST_SCHEMA = "tender_value_currency string, month date"
-LEGEND_SCHEMA = "source_file string, country string"
 
 
 def in_file_layout(rates: DataFrame) -> DataFrame:
@@ -60,4 +59,4 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_legend(spark: SparkSession, path: str) -> DataFrame:
     """Read the table that gives each publisher's file its country."""
-    return read_csv(spark, path, LEGEND_SCHEMA)
+    return read_csv(spark, path, SCHEMAS["source_legend"])

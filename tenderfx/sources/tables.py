@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.storage import publish
 
 # Standard CSV: quotes are doubled, and white space is part of a cell.
@@ -13,12 +14,41 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The tables with a fixed layout. Tenders and rate sheets have whichever columns their files bring.
+SCHEMAS = {
+    "tender_files": "file_id bigint, file_name string, delivered_at timestamp, csv_text string",
+    "tender_labels": "row_id bigint, is_furniture boolean",
+    "fx_quotes": (
+        "ticker string, quote_date date, fetched_at timestamp, "
+        "open_rate double, high_rate double, low_rate double, close_rate double"
+    ),
+    "quote_panels": (
+        "download_id bigint, fetched_at timestamp, "
+        "column_labels array<string>, column_tickers array<string>, "
+        "day_rows array<struct<quote_date: date, cells: array<double>>>"
+    ),
+    "rate_requests": (
+        "request_id bigint, base_currency string, dest_currency string, request_date string"
+    ),
+    "monthly_rates": "rate_month date, currency string, rate_units_per_usd double",
+    "source_legend": "source_file string, country string",
+    "ticker_map": "ticker string, currency string, ticker_role string",
+    "search_keywords": "topic string, keyword string",
+}
+
 BYTES_PER_MICRO_BATCH = 64 * 1024**3
+ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
+
+
+def may_leave_cores_idle(table: DataFrame) -> bool:
+    """True if a stored table has too few files and bytes to be sure of work for half the cores."""
+    enough = table.sparkSession.sparkContext.defaultParallelism / 2
+    return planned_bytes(table) < enough * ROW_GROUP_BYTES and len(table.inputFiles()) < enough
 
 
 def stream_table(

@@ -11,7 +11,7 @@ from tenderfx.streaming.live_conversion import convert_live
 
 def stream_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of all exports, ingested as they are delivered."""
-    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "deliveries")
+    data, folder = Inputs(spark, data_dir, heavy=True), scratch_folder(spark, "deliveries")
     job = tenders.ingest_deliveries(data.stream("tender_files"), data.legend, folder)
     accepted = job.result().where(F.col("outcome") == "accepted")
     return accepted.select("file_id", "source", "ocid", "released_at", "amount", "currency")

@@ -29,9 +29,8 @@ def keep_monthly_rates(
     months = dated.groupBy("ticker", "month").agg(F.array_compact(F.array(*slots)).alias("closes"))
     n_days = F.array_size("closes").cast("long")
     total = F.aggregate("closes", F.lit(0.0), lambda so_far, close: so_far + close)
-    means = with_currency(months, ticker_map).select(
-        "ticker", "month", "currency", n_days.alias("n_days"), F.try_divide(total, n_days).alias(RATE)
-    )
+    named = with_currency(months, ticker_map)
+    means = named.withColumns({"n_days": n_days, RATE: F.try_divide(total, n_days)}).drop("closes")
     return upsert_to_table(means, ["ticker", "month"], folder, every)
 
 

@@ -90,7 +90,7 @@ def pass_releases_once(tenders: DataFrame, folder: str, every: str | None = None
 
 
 def keep_weekly_arrivals(tenders: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep each publisher's rows per week of arrival, and how many are undated, late or unpriced."""
+    """Count each publisher's rows per week of arrival, and the undated, late and unpriced ones."""
     arrivals = parse_tenders(tenders).withColumn("week_start", utc_week("loaded_at"))
     counts = arrivals.groupBy("source_file", "week_start").agg(
         F.count("*").alias("n_rows"),

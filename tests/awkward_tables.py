@@ -61,13 +61,13 @@ RECORD = "1,p1,2021-03-05T10:00:00Z,Furniture,500,USD"
 DELIVERIES = [
     ("1_main.csv", f"{HEADER}\n{RECORD}\n"),
     ("1_main.csv", f"{HEADER}\n{RECORD}\n"),
-    ("1_main.csv", f"﻿\r\n{HEADER.upper()}\r\n\r\n{RECORD}\r\n{RECORD},\r\n2,p2\r\n \r\n"),
+    ("1_main.csv", f"\ufeff\r\n{HEADER.upper()}\r\n\r\n{RECORD}\r\n{RECORD},\r\n2,p2\r\n \r\n"),
     ("1_main.csv", ""),
     ("1_main.csv", f'{HEADER},source\n"NA","",NA,"a ""b"", c\r\n\r\nfurniture\\", 7 ,NA ,x'),
     ("2_main.csv", f"{HEADER}\n{RECORD}\n"),
     ("2_main.csv", '"tender_title","a,""b""",x.y,`z`,,ocid,OCID,file_id\n"""",1,2,3,4,5,6,7\n'),
     ("2_main.csv", "release_date,x_link,only_in_header\n"),
-    ("2_main.csv", "﻿\n\r\n"),
+    ("2_main.csv", "\ufeff\n\r\n"),
     ("2_main.csv", 'ocid\n""\n#1\n,\nNA\n'),
     ("../é a+b%20:[1]~main.csv", f"{HEADER}\n{RECORD}"),
     ("_domain.csv", f"release_date,{HEADER}\nx,{RECORD}"),
@@ -111,11 +111,15 @@ def _tenders(random: Random) -> list[dict]:
                 "tender_title": mostly("Office FURNITURE", ODD_TITLES),
                 "tender_description": random.choice(ODD_TITLES),
                 "tender_status": random.choice([None, "", "active"]),
-                "tender_procurementmethod": random.choice([None, "", " ", "open", " Open", "\topen"]),
+                "tender_procurementmethod": random.choice(
+                    [None, "", " ", "open", " Open", "\topen"]
+                ),
                 "tender_mainprocurementcategory": random.choice([None, "", "unknown", "goods"]),
                 "tender_additionalprocurementcategory": mostly(None, ["goods"]),
                 "tender_value_amount": mostly(str(amount), ODD_AMOUNTS),
-                "tender_value_currency": mostly(random.choice(["USD", "NGN", "KES"]), ODD_CURRENCIES),
+                "tender_value_currency": mostly(
+                    random.choice(["USD", "NGN", "KES"]), ODD_CURRENCIES
+                ),
                 "tender_minvalue_currency": mostly(None, [*ODD_CURRENCIES, "NGN"]),
                 "planning_budget_amount_currency": mostly(None, [*ODD_CURRENCIES, "ZMW"]),
                 "tender_numberoftenderers": mostly(str(buyer % 4), [None, "03", "3+", "-1", "0.5"]),
@@ -155,13 +159,17 @@ def _panels(random: Random) -> list[tuple]:
     for n in range(80):
         tickers = random.choices([*QUOTED, None], k=random.randrange(6))
         if n % 2:
-            labels = random.choices(["Close", "Close", "Adj Close", "close", None], k=len(tickers) + 1)
+            labels = random.choices(
+                ["Close", "Close", "Adj Close", "close", None], k=len(tickers) + 1
+            )
         else:
             labels, tickers = [t and random.choice(flat).format(t) for t in tickers], None
         days = [
             {
                 "quote_date": random.choice([None, date(2019, 12, 31), *[_day(random)] * 4]),
-                "cells": random.choice([None, *[random.choices(PRICES, k=random.randrange(7))] * 5]),
+                "cells": random.choice(
+                    [None, *[random.choices(PRICES, k=random.randrange(7))] * 5]
+                ),
             }
             for _ in range(random.randrange(5))
         ]
@@ -174,8 +182,8 @@ def _requests(random: Random) -> list[tuple]:
     codes = [None, "", "eur", "KES", "GHS", *["USD", "NGN", "EUR", "ZMW"] * 3]
     layouts = [None, None, "", "{}", "{}", "{}T", "{} any\ntext", "{}x", "{}\n", "2021-02-30"]
     requests = [
-        (n, *random.choices(codes, k=2), (layout := random.choice(layouts)) and layout.format(_day(random)))
-        for n in range(300)
+        (n, *random.choices(codes, k=2), layout and layout.format(_day(random)))
+        for n, layout in enumerate(random.choices(layouts, k=300))
     ]
     return requests + requests[:20]
 
@@ -205,7 +213,9 @@ def _contents() -> dict[str, list]:
         "quote_panels": _panels(random),
         "rate_requests": _requests(random),
         "monthly_rates": _rates(),
-        "rate_sheet": [(date(2010, 1, 1), None, math.nan, math.inf, 0.0, -1.0, 1e7, 0.1 + 0.2, 1.0)],
+        "rate_sheet": [
+            (date(2010, 1, 1), None, math.nan, math.inf, 0.0, -1.0, 1e7, 0.1 + 0.2, 1.0)
+        ],
         "source_legend": [("1_main.csv", "Côte"), ("2_main.csv", "Côte"), ("3_main.csv", "Kenya")],
         "ticker_map": TICKER_MAP,
         "search_keywords": KEYWORDS,

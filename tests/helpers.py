@@ -78,7 +78,9 @@ def plan_of(result: DataFrame) -> str:
 
 def csv_lines(folder: Path | str) -> list[list[str]]:
     """The header and then the records of a folder of CSV parts, in the order of the parts."""
-    parts = [list(csv.reader(io.StringIO(p.read_text()))) for p in sorted(Path(folder).glob("*.csv"))]
+    parts = [
+        list(csv.reader(io.StringIO(p.read_text()))) for p in sorted(Path(folder).glob("*.csv"))
+    ]
     return [parts[0][0], *(record for part in parts for record in part[1:])]
 
 

@@ -15,7 +15,9 @@ VALUES = [1.0, 2.0, 3.0, 4.0, 5.0, 100.0, None, math.nan]
 
 
 def table(spark, values):
-    return spark.createDataFrame([("a", value) for value in values], "source string, value_usd double")
+    return spark.createDataFrame(
+        [("a", value) for value in values], "source string, value_usd double"
+    )
 
 
 def test_summary_interpolates_quartiles_and_counts_missing_values(spark):
@@ -24,7 +26,9 @@ def test_summary_interpolates_quartiles_and_counts_missing_values(spark):
 
 
 def test_box_plot_uses_hinges_and_not_quartiles(spark):
-    assert_rows(distributions.box_plots(table(spark, VALUES)), [("a", 6, 1.0, 2.0, 3.5, 5.0, 5.0, 1)])
+    assert_rows(
+        distributions.box_plots(table(spark, VALUES)), [("a", 6, 1.0, 2.0, 3.5, 5.0, 5.0, 1)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -96,7 +100,9 @@ def test_the_scatter_sample_is_fair_and_made_of_real_rows(request, spark, data):
         drawn = sample[sample.source == source]
         assert drawn.row_id.is_unique and set(drawn.n_eligible) == {len(group)}
         assert list(drawn.position) == list(range(1, min(200, len(group)) + 1))
-        gaps = [(drawn.value_usd <= v).mean() - (group.value_usd <= v).mean() for v in drawn.value_usd]
+        gaps = [
+            (drawn.value_usd <= v).mean() - (group.value_usd <= v).mean() for v in drawn.value_usd
+        ]
         assert np.abs(gaps).max() <= 0.17
 
 

@@ -26,7 +26,7 @@ def export_folder(tmp_path) -> str:
         tmp_path / "exports",
         {
             "1_main.csv": '_link,a,b,source\n7,007,"two\nlines ""x""",portal\n8,NA\n9,1,2,3,\n',
-            "2 +%_main.csv": '﻿B,A,lots.count,Tender_Value_Amount\r\nb2,"",3,"NGN 5,000"\r\n',
+            "2 +%_main.csv": '\ufeffB,A,lots.count,Tender_Value_Amount\r\nb2,"",3,"NGN 5,000"\r\n',
             "3_main.csv": "only in header,,a,A\n",
             "4_main.csv": "",
             "2_awards.csv": "a\nignored\n",
@@ -38,7 +38,9 @@ def export_folder(tmp_path) -> str:
 def test_files_are_stacked_by_the_names_in_their_own_headers(spark, export_folder, tmp_path):
     stacked = ingest_exports(spark, export_folder, str(tmp_path / "out"))
 
-    names = ["source_file", "x_link", "a", "b", "export_source", "lots.count", "tender_value_amount"]
+    names = [
+        "source_file", "x_link", "a", "b", "export_source", "lots.count", "tender_value_amount"
+    ]
     assert_rows(
         rows(stacked, *names),
         [
@@ -64,7 +66,7 @@ def test_deliveries_agree_with_the_standard_csv_reader(spark, sample_dir):
     names = ["ocid", "tender_title", "tender_description", "tender_minvalue_currency"]
     expected = []
     for delivery in pq.read_table(f"{sample_dir}/tender_files.parquet").to_pylist():
-        lines = io.StringIO(delivery["csv_text"].removeprefix("﻿"), newline="")
+        lines = io.StringIO(delivery["csv_text"].removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(lines) if record] or [[]]
         for record in records:
             if delivery["file_name"].endswith("main.csv") and len(record) <= len(header):
@@ -78,14 +80,16 @@ def test_deliveries_agree_with_the_standard_csv_reader(spark, sample_dir):
 
 def test_large_files_split_over_tasks_give_the_same_records(spark, tmp_path, monkeypatch):
     random = Random(1)
-    cells = ["plain", "", '"a,b"', '"x\ny"', '"""\n"",\r\n\n"', '"' + "long\n" * 400 + '"', '5" pipe']
+    cells = [
+        "plain", "", '"a,b"', '"x\ny"', '"""\n"",\r\n\n"', '"' + "long\n" * 400 + '"', '5" pipe'
+    ]
     records = [",".join(random.choices(cells, [9, 9, 9, 9, 9, 1, 3], k=3)) for _ in range(400)]
     folder = write_files(
         tmp_path / "exports",
         {
-            "1_main.csv": '﻿\n\na,"b\nb",c\n' + "\n".join(records),
+            "1_main.csv": '\ufeff\n\na,"b\nb",c\n' + "\n".join(records),
             "2_main.csv": "\r\n" * 900 + "c,a\r\n" + "\r\n\r\n".join(records) + "\r\n1,2\r\n",
-            "3_main.csv": "a,c\n" + "".join(random.choices('x,"\n\r﻿', k=9000)) + 'x"\n',
+            "3_main.csv": "a,c\n" + "".join(random.choices('x,"\n\r\ufeff', k=9000)) + 'x"\n',
             "4_main.csv": "\n" * 2000,
             "5_main.csv": "a\nsmall\n",
         },
@@ -112,3 +116,10 @@ def test_unpacking_keeps_every_file_inside_its_folder(spark, tmp_path):
     assert {path.parent for path in tmp_path.rglob("*.csv")} == {tmp_path / "deep/with space/0"}
     records = stacking.read_cells(exports.read_export_folder(spark, folder), ["a"])
     assert_rows(records, [(1, "../../1_main.csv", None, "x"), (2, "../../1_main.csv", None, "y")])
+
+
+def test_blank_cells_can_be_read_as_missing(spark, export_folder):
+    records = stacking.read_cells(
+        exports.read_export_folder(spark, export_folder), ["a"], ["NA", ""]
+    )
+    assert_rows(rows(stacking.accepted(records), "a"), [("007",), (None,), (None,)])

@@ -104,7 +104,7 @@ FILES = st.tuples(
     st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=5),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     st.sampled_from(["\n", "\r\n", "\n\r\n"]),
-    st.sampled_from(["", "﻿"]),
+    st.sampled_from(["", "\ufeff"]),
 )
 
 

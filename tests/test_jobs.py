@@ -54,7 +54,8 @@ def test_exports_are_analysed_with_the_given_keywords_and_bounds(spark, tmp_path
         "2021-03-02T01:00:00Z,desks,8000,KES,surplus\n",
         "2_main.csv": "tender_minValue_currency,tender_value_amount,tender_description,date\n"
         'KES,"4,000",a chair,2021-03-09 10:00:00\n',
-        "rates.csv": "date,currency,rate_units_per_usd\r\n2021-02-01,KES,100\r\n2021-03-01,KES,200\r\n",
+        "rates.csv": "date,currency,rate_units_per_usd\r\n"
+        "2021-02-01,KES,100\r\n2021-03-01,KES,200\r\n",
         "legend.csv": "source_file,country\n1_main.csv,Kenya\n",
     }
     for name, text in files.items():
@@ -67,7 +68,9 @@ def test_exports_are_analysed_with_the_given_keywords_and_bounds(spark, tmp_path
         return spark.read.parquet(f"{tmp_path}/out/{name}")
 
     assert_rows(output("means"), [("Kenya", 2, 35.0), ("2_main.csv", 1, 20.0)])
-    assert_rows(output("currency_fills"), [("1_main.csv", 4, 0, 0, 0, 0), ("2_main.csv", 1, 1, 1, 0, 0)])
+    assert_rows(
+        output("currency_fills"), [("1_main.csv", 4, 0, 0, 0, 0), ("2_main.csv", 1, 1, 1, 0, 0)]
+    )
     assert output("quarantine").count() == 1
 
 
@@ -98,8 +101,12 @@ def test_a_rerun_of_the_rate_job_replaces_both_files(spark, awkward_dir, tmp_pat
 
 
 def test_the_dollar_can_be_left_out(spark, sample_dir, tmp_path):
-    cli.main(f"monthly-rates --data {sample_dir} --out {tmp_path}/fx --no-usd --from-downloads".split())
-    assert csv_lines(tmp_path / "fx_wide")[0][1:] == ["GHS", "KES", "NGN", "RWF", "UGX", "ZAR", "ZMW"]
+    cli.main(
+        f"monthly-rates --data {sample_dir} --out {tmp_path}/fx --no-usd --from-downloads".split()
+    )
+    assert csv_lines(tmp_path / "fx_wide")[0][1:] == [
+        "GHS", "KES", "NGN", "RWF", "UGX", "ZAR", "ZMW"
+    ]
     assert "USD" not in {currency for _, currency, _ in csv_lines(tmp_path / "fx_long")}
 
 
@@ -148,7 +155,8 @@ def test_a_stopped_refresh_leaves_the_old_rates_and_a_second_changes_none(
     spark, data, awkward_dir, tmp_path, stop_at
 ):
     names = ["currency", "month", "rate_units_per_usd"]
-    history, fresh = rates.RateHistory(spark, str(tmp_path)), storage.materialize(data.fresh_rates())
+    fresh = storage.materialize(data.fresh_rates())
+    history = rates.RateHistory(spark, str(tmp_path))
     history.start_from(data.rates)
     stop_at("batch=1")
     with pytest.raises(Stopped):
@@ -205,11 +213,15 @@ def test_current_tenders_resume_after_a_stop_and_ignore_a_repeated_load(
 def test_loads_cover_every_row_once(data):
     loads = [load for _, load in split_by_arrival(data.deliveries, "delivered_at", 4)]
     assert len(loads) == 4
-    assert_rows([row for load in loads for row in rows(load, "file_id")], rows(data.deliveries, "file_id"))
+    assert_rows(
+        [row for load in loads for row in rows(load, "file_id")], rows(data.deliveries, "file_id")
+    )
 
 
 def test_any_named_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "count_by_source: Bar chart" in capsys.readouterr().out
     cli.main(["query", "count_by_source", "--data", awkward_dir, "--out", f"{tmp_path}/counts"])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/counts"), run_sql("count_by_source", awkward_dir))
+    assert_same_table(
+        spark.read.parquet(f"{tmp_path}/counts"), run_sql("count_by_source", awkward_dir)
+    )

@@ -42,7 +42,9 @@ def test_clipping_agrees_with_a_plain_loop(spark, data_dir):
         kept, n_passes = values.to_numpy(), 0
         while (outlying := abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std()).any():
             kept, n_passes = kept[~outlying], n_passes + 1
-        expected.append((source, len(values), len(kept), n_passes, min(kept), max(kept), kept.mean()))
+        expected.append(
+            (source, len(values), len(kept), n_passes, min(kept), max(kept), kept.mean())
+        )
     assert_rows(distributions.clipped_mean_by_country(spark, data_dir), expected)
 
 
@@ -54,7 +56,8 @@ def test_clipping_keeps_equal_values_and_those_exactly_on_the_limit(spark):
 
 
 def test_bands_agree_with_a_plain_loop(spark, data_dir):
-    values = run_sql("tenders_usd", data_dir).to_pandas().query("value_usd > 0").value_usd.to_numpy()
+    valued = run_sql("tenders_usd", data_dir).to_pandas()
+    values = valued.query("value_usd > 0").value_usd.to_numpy()
     logs = np.log(values)
     centres = logs.min() + np.ptp(logs) * (np.arange(5) + 0.5) / 5
     for _ in range(20):
@@ -110,7 +113,9 @@ def test_source_and_year_effects_agree_with_least_squares_on_the_rows(spark, dat
 
 def test_sources_without_a_common_year_are_fitted_exactly(spark):
     values = values_table(spark, {"a": [10.0, 30.0], "b": [500.0], "c": [7.0, 9.0]})
-    dated = values.withColumn("month", F.make_date(F.col("row_id").cast("int") + 2000, F.lit(1), F.lit(1)))
+    dated = values.withColumn(
+        "month", F.make_date(F.col("row_id").cast("int") + 2000, F.lit(1), F.lit(1))
+    )
     observed, fitted = zip(*rows(fit_source_and_year(dated), "observed_usd", "fitted_usd"))
     assert fitted == pytest.approx(observed)
 
@@ -130,7 +135,9 @@ def test_the_classifier_beats_the_keyword_on_held_out_rows(request, spark, data)
     assert sorted(scored.row_id) == sorted(tenders.row_id)
     assert scored.score.between(0, 1).all()
     assert (scored.predicted_furniture == (scored.score >= 0.5)).all()
-    assert f1(judged.predicted_furniture, judged.label) > max(0.85, f1(judged.is_match, judged.label))
+    assert f1(judged.predicted_furniture, judged.label) > max(
+        0.85, f1(judged.is_match, judged.label)
+    )
 
 
 def test_scores_ignore_letter_case_and_the_labels_of_held_out_rows(spark):
@@ -154,7 +161,8 @@ def test_the_keyword_stands_in_until_both_kinds_are_labelled(spark):
 
 @pytest.mark.parametrize("data", ["sample_dir", "large_dir"])
 def test_estimates_beat_the_mean_on_held_out_rows(request, spark, data):
-    estimates = learning.missing_value_estimates(spark, request.getfixturevalue(data)).toArrow().to_pandas()
+    folder = request.getfixturevalue(data)
+    estimates = learning.missing_value_estimates(spark, folder).toArrow().to_pandas()
     assert np.isfinite(np.log(estimates.estimated_usd)).all()
     known = estimates.dropna()
     logs, held_out = np.log(known.value_usd), known.held_out
@@ -165,7 +173,9 @@ def test_estimates_beat_the_mean_on_held_out_rows(request, spark, data):
 
 def test_estimates_ignore_the_values_of_held_out_rows(spark, awkward_dir):
     valued = Inputs(spark, awkward_dir).valued()
-    spoiled = valued.withColumn("value_usd", F.when(is_held_out(), 1e30).otherwise(F.col("value_usd")))
+    spoiled = valued.withColumn(
+        "value_usd", F.when(is_held_out(), 1e30).otherwise(F.col("value_usd"))
+    )
     estimates = estimate_values(valued).drop("value_usd").toArrow()
     assert np.isfinite(np.log(estimates["estimated_usd"].to_numpy())).all()
     assert_same_table(estimate_values(spoiled).drop("value_usd"), estimates)
@@ -173,8 +183,12 @@ def test_estimates_ignore_the_values_of_held_out_rows(spark, awkward_dir):
 
 def test_topics_follow_the_goods_and_not_places_or_stock_phrases(spark):
     # Made-up tenders: four kinds of goods, among places and phrases that say nothing about them.
-    goods = ["sofa lamp shelf bench", "rice maize beans salt", "tyre truck bus van", "pump pipe tap well"]
-    places = [f"{side} {site}" for side in ("north", "south") for site in ("clinic", "depot", "court")]
+    goods = [
+        "sofa lamp shelf bench", "rice maize beans salt", "tyre truck bus van", "pump pipe tap well"
+    ]
+    places = [
+        f"{side} {site}" for side in ("north", "south") for site in ("clinic", "depot", "court")
+    ]
     phrases = ["Late bids go back.", "Samples are welcome.", "Prices include tax.", *[""] * 4]
     random, tenders = Random(4), []
     for n in range(3000):
@@ -202,6 +216,8 @@ def test_one_discovered_topic_is_what_people_call_furniture(spark, sample_dir):
 def test_topic_values_account_for_every_tender(spark, data_dir):
     found = learning.tender_topic_discovery(spark, data_dir).toPandas()
     valued = run_sql("tenders_usd", data_dir).to_pandas()
-    assert found.groupby("source").n_tenders.sum().to_dict() == valued.source.value_counts().to_dict()
+    assert found.groupby(
+        "source"
+    ).n_tenders.sum().to_dict() == valued.source.value_counts().to_dict()
     total = valued.query("value_usd > 0").value_usd.sum()
     assert (found.n_valued * found.mean_value_usd).sum() == pytest.approx(total)

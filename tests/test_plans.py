@@ -11,7 +11,9 @@ QUERIES = named_queries()
 
 
 @pytest.fixture
-def plan(spark, sample_dir):
+def plan(spark, sample_dir, monkeypatch):
+    """A query's plan as it is for tables large enough to keep all cores busy."""
+    monkeypatch.setattr("tenderfx.sources.tables.ROW_GROUP_BYTES", 1)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
@@ -74,3 +76,8 @@ def test_tickers_and_period_reach_the_scan_of_the_quote_log(plan):
 def test_top_rows_are_limited_before_the_first_shuffle(plan):
     below_last_exchange = plan("top_tenders_by_country").split(" Exchange ")[-1]
     assert re.search(r"WindowGroupLimit .* Partial", below_last_exchange)
+
+
+def test_heavy_work_on_one_small_file_is_dealt_out(spark, sample_dir):
+    is_dealt_out = "Exchange" in plan_of(QUERIES["export_file_audit"](spark, sample_dir))
+    assert is_dealt_out == (spark.sparkContext.defaultParallelism > 2)

@@ -20,7 +20,9 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return as_arrow(QUERIES[name](spark, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -40,13 +40,17 @@ def test_a_fallback_adds_a_whole_series_on_the_primary_calendar(spark, ticker_ma
 
 
 def test_without_any_primary_series_the_fallbacks_make_the_calendar(spark, ticker_map):
-    daily = rate_series.daily_rates(closes(spark, ("USDKES=X", D3, 6.0), ("EUR=X", D1, 1.0)), ticker_map)
+    daily = rate_series.daily_rates(
+        closes(spark, ("USDKES=X", D3, 6.0), ("EUR=X", D1, 1.0)), ticker_map
+    )
     assert_rows(daily, [(D3, "KES", 6.0, "fallback"), (D3, "USD", 1.0, "base")])
 
 
 def test_a_month_without_quotes_is_null_even_for_the_dollar(spark, ticker_map):
     days = [(D1, 1.0), (D2, None), (D3, 3.0), (date(2021, 3, 2), 5.0)]
-    monthly = rate_series.monthly_rates(closes(spark, *[("NGN=X", *day) for day in days]), ticker_map)
+    monthly = rate_series.monthly_rates(
+        closes(spark, *[("NGN=X", *day) for day in days]), ticker_map
+    )
     series = {"NGN": [2.0, None, 5.0], "USD": [1.0, None, 1.0]}
     assert rows(rate_layouts.sort_rates(monthly)) == [
         (currency, date(2021, month, 1), rate)

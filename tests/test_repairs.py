@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderfx.operators.amount_repair import repair_amounts
-from tenderfx.operators.cleaning import CURRENCY_COLUMNS
+from tenderfx.operators.cleaning import CURRENCY_COLUMNS, parse_tenders
+from tenderfx.operators.conversion import convert_to_usd, value_tenders
 from tenderfx.operators.date_repair import recover_release_times
+from tenderfx.operators.recovery import compare_with_repairs
 from tenderfx.plans.quality import queries
-from tests.helpers import rows, run_sql
+from tests.helpers import assert_rows, rows, run_sql
+
+RATES = "currency string, month date, rate_units_per_usd double"
 
 
 def recover(spark, texts) -> list[tuple]:
@@ -56,11 +60,10 @@ def repair(spark, amounts: dict[str, list]) -> dict:
         [(n, *pair, "2021-03-05T00:00:00Z") for n, pair in enumerate(pairs)],
         "row_id long, source_file string, tender_value_amount string, release_date string",
     ).withColumns(dict.fromkeys(CURRENCY_COLUMNS, F.lit("USD")))
-    rates = spark.createDataFrame(
-        [("USD", date(2021, 3, 1), 1.0)], "currency string, month date, rate_units_per_usd double"
-    )
+    rates = spark.createDataFrame([("USD", date(2021, 3, 1), 1.0)], RATES)
+    repaired = repair_amounts(convert_to_usd(parse_tenders(tenders), rates))
     names = ["source_file", "tender_value_amount", "repaired_amount", "repair"]
-    return {row[:2]: row[2:] for row in rows(repair_amounts(tenders, rates), *names)}
+    return {row[:2]: row[2:] for row in rows(repaired, *names)}
 
 
 def test_amounts_that_explain_themselves(spark):
@@ -129,3 +132,34 @@ def test_amounts_written_in_each_publishers_style_come_back(spark):
     repaired = repair(spark, {name: list(map(style, values)) for name, style in styles.items()})
     for name, style in styles.items():
         assert [repaired[name, style(value)][0] for value in values] == pytest.approx(values)
+
+
+def test_all_repairs_together_bring_spoiled_tenders_back(spark):
+    written = [
+        ("2021-01-05T00:00:00Z", "3000", "KES"),
+        ("2021/01/05 00:00", "3000", "KES"),
+        ("2021-01-05T00:00:00Z", "KES 3,000.00", "KES"),
+        ("2021-01-05T00:00:00Z", "3000", " kes"),
+        ("2021-02-05T00:00:00Z", "3000", "KES"),
+        ("20210205", "3.000,00", ""),
+        ("soon", "3000", "KES"),
+    ]
+    names = ["release_date", "tender_value_amount", "tender_value_currency"]
+    alike = {"source_file": "a", "tender_title": "furniture", "tender_description": ""}
+    alike |= dict.fromkeys(CURRENCY_COLUMNS[1:], "KES")
+    tenders = spark.createDataFrame(
+        [(*cells, *alike.values()) for cells in written], [*names, *alike]
+    )
+    rates = spark.createDataFrame([("KES", date(2021, month, 1), 10.0) for month in (1, 3)], RATES)
+    legend = spark.createDataFrame([("a", "Kenya")], ["source_file", "country"])
+
+    compared = compare_with_repairs(value_tenders(tenders, legend, rates), rates)
+    assert rows(compared) == [("Kenya", 7, 1, 300.0, 6, 300.0)]
+
+
+def test_the_strict_side_of_the_comparison_is_the_main_analysis(spark, sample_dir):
+    compared = queries.repaired_value_by_country(spark, sample_dir).where("n_strict > 0").toArrow()
+    report = run_sql("furniture_value_report", sample_dir)
+    strict = rows(compared, "source", "n_strict", "mean_strict_usd")
+    assert_rows(strict, rows(report, "source", "n_tenders", "mean_value_usd"))
+    assert sum(compared["n_repaired"].to_pylist()) > sum(compared["n_strict"].to_pylist())

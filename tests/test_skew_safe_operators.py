@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs in which one key holds most rows."""
 
 import math
+from collections import Counter
 from itertools import groupby, pairwise
 from random import Random
 
@@ -26,7 +27,7 @@ def skewed(spark):
 
 
 def largest_partition(table) -> int:
-    return int(np.bincount([n for (n,) in rows(table.withColumn("n", F.spark_partition_id()), "n")]).max())
+    return max(Counter(rows(table.withColumn("n", F.spark_partition_id()), "n")).values())
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, no_broadcast):
@@ -39,7 +40,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, no_broadcast
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_large_lookup_gives_the_same_rows_with_the_hot_key_spread(spark, skewed, no_broadcast, how):
+def test_a_large_lookup_gives_the_same_rows_with_the_hot_key_spread(
+    spark, skewed, no_broadcast, how
+):
     lookup = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     with settings(spark, UNCOALESCED):
         joined = lookup_join(skewed, lookup, ["key"], how)

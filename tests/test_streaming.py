@@ -70,7 +70,9 @@ def forget_last_commit(folder: Path) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_rows_in_any_order_with_restarts_and_a_replayed_batch(spark, awkward_dir, inbox, tmp_path, name):
+def test_rows_in_any_order_with_restarts_and_a_replayed_batch(
+    spark, awkward_dir, inbox, tmp_path, name
+):
     folder = tmp_path / "job"
     for part in range(N_PARTS):
         deliver(part, awkward_dir, inbox)

@@ -23,7 +23,9 @@ def legend(spark):
 @pytest.fixture
 def tenders(spark):
     names = ["source_file", "release_date", *CURRENCY_COLUMNS, "lots.count"]
-    return text_table(spark, names, [("1_main.csv", "2021-03-01T01:30:00+03:00", None, "KES", "USD", "07")])
+    return text_table(
+        spark, names, [("1_main.csv", "2021-03-01T01:30:00+03:00", None, "KES", "USD", "07")]
+    )
 
 
 def test_cleaning_skips_absent_optional_columns_and_carries_others(tenders, legend):
@@ -52,13 +54,17 @@ def test_renaming_an_absent_column_fails(tenders):
 def test_tables_of_different_types_and_columns_can_be_stacked(spark):
     first = spark.createDataFrame([(1, 20, True)], "amount int, code int, flag boolean")
     second = spark.createDataFrame([("A1", "USD 2,500")], "code string, amount string")
-    conformed = [columns.conform_types(table, ["amount", "absent"]) for table in (first, second, second)]
+    conformed = [
+        columns.conform_types(table, ["amount", "absent"]) for table in (first, second, second)
+    ]
     expected = [(1.0, "20", "true"), (2500.0, "A1", None), (2500.0, "A1", None)]
     assert_rows(columns.union_by_name(conformed), expected)
 
 
 def test_an_empty_currency_is_not_filled(spark):
-    table = text_table(spark, CURRENCY_COLUMNS, [(None, None, "USD"), ("", "KES", None), (None,) * 3])
+    table = text_table(
+        spark, CURRENCY_COLUMNS, [(None, None, "USD"), ("", "KES", None), (None,) * 3]
+    )
     assert rows(table.select(filled_currency())) == [("USD",), ("",), (None,)]
 
 
@@ -72,18 +78,22 @@ def test_an_empty_currency_is_not_filled(spark):
     ],
 )
 def test_keywords_are_searched_in_the_joined_text(spark, selection, expected):
-    texts = [("FURNITURE", None), (None, "x" * 60_000 + "furnitures"), ("furni", "ture"), (None, None)]
+    texts = [
+        ("FURNITURE", None), (None, "x" * 60_000 + "furnitures"), ("furni", "ture"), (None, None)
+    ]
     table = text_table(spark, FURNITURE.columns, texts)
     assert [hit for (hit,) in rows(table.select(selection.matches()))] == expected
 
 
 def test_value_bounds_are_strict(spark):
-    values = spark.createDataFrame([100.0, 100.01, 9999.99, 10000.0, None], "double").toDF("value_usd")
-    assert rows(values.where(FURNITURE.in_bounds())) == [(100.01,), (9999.99,)]
+    values = spark.createDataFrame([100.0, 100.01, 9999.99, 10000.0, None], "double")
+    assert rows(values.toDF("value_usd").where(FURNITURE.in_bounds())) == [(100.01,), (9999.99,)]
 
 
 def test_a_tender_counts_once_per_topic_and_invalid_keywords_are_logged(spark, caplog):
-    listed = [("seats", "chair"), ("seats", "stool"), ("seats", "(x"), ("wood", "oak"), ("none", "*")]
+    listed = [
+        ("seats", "chair"), ("seats", "stool"), ("seats", "(x"), ("wood", "oak"), ("none", "*")
+    ]
     tenders = text_table(spark, ["title"], [("Oak chairs and stools",), ("steel",)])
     tagged = with_topics(tenders, text_table(spark, ["topic", "keyword"], listed), ["title"])
     assert_rows(rows(tagged, "topic"), [("seats",), ("wood",)])
