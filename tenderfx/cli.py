@@ -91,7 +91,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build_parser() -> ArgumentParser:
     data, exports, out, selection, period = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
-    exports.add_argument("--exports", required=True, help="folder with *main.csv files")
+    exports.add_argument("--exports", required=True, help="FOLDER or FOLDER/** with *main.csv")
     exports.add_argument("--null-cells", nargs="*", default=NULL_CELLS, help="read as missing")
     out.add_argument("--out", required=True, help="where to write")
     selection.add_argument("--keywords", nargs="*", default=FURNITURE.keywords, metavar="REGEX")

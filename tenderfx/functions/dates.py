@@ -8,8 +8,8 @@ from tenderfx.functions.names import as_column
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
-# The parts of an ISO 8601 timestamp.
-ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+# The parts of an ISO 8601 timestamp. There was no year zero.
+ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 ISO_TIME = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d++)?"
 ISO_OFFSET = r"(?:Z|[+-]\d{2}:?\d{2})"
 

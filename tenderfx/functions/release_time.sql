@@ -1,5 +1,5 @@
 -- The UTC time in the text named release_date.
-CASE WHEN regexp_full_match(
+CASE WHEN release_date >= '0001' AND regexp_full_match(
     release_date,
     '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]((0\d|1[0-7]):?[0-5]\d|18:?00))?'
 ) THEN

@@ -61,7 +61,8 @@ def normalize_name(text: Column | str) -> Column:
 
 def fold_case(text: Column | str) -> Column:
     """One spelling for all letter cases, also of letters such as ß that capitals change."""
-    return F.lower(F.upper(as_column(text)))
+    # Without the concatenation between them, the optimizer would drop the inner conversion.
+    return F.lower(F.concat(F.upper(as_column(text)), F.lit("")))
 
 
 def words(text: Column | str) -> Column:

@@ -117,7 +117,7 @@ def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _vocabulary(texts: DataFrame, n_texts: int) -> tuple[list[str], np.ndarray]:
-    """The words worth assessing, and their shares of the titles (row 0) and descriptions (row 1)."""
+    """The words worth assessing, and their shares of titles (row 0) and descriptions (row 1)."""
     token = F.col("token")
     counts = (
         texts.select(F.explode("tokens").alias("token"))

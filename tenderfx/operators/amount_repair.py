@@ -48,7 +48,7 @@ _AMOUNT = rf"(?i)^(\D*?){_DIGITS}(e[+-]?\d++)?(?:{_RANGE_SIGN}{_DIGITS})?{_UNIT}
 _NEGATING_PREFIX = r"^\h*\([^)]*\z|^\h*[-−]|[-−]\z"
 _SPACE_IN_NUMBER = r"(?<=\d)[\h'’](?=\d{3}(?!\d))"
 _EITHER_WAY = r"^[1-9]\d{0,2}[.,]\d{3}\z"
-_POINT_IS_DECIMAL = r"^(?:\d*+|[1-9]\d{0,2}(?:,\d{2,3})*,\d{3})(?:\.\d*+)?\z"
+_POINT_IS_DECIMAL = r"^(?:\d*+|[1-9]\d{0,2}(?:,\d{2,3})++(?<=\d{3}))(?:\.\d*+)?\z"
 _COMMA_IS_DECIMAL = r"^(?:\d*+|[1-9]\d{0,2}(?:\.\d{3})++)(?:,\d*+)?\z"
 
 

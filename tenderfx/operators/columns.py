@@ -18,8 +18,9 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 
 def cast_to_string(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Turn these columns into text; absent ones are skipped."""
-    present = [name for name in names if name in table.columns]
-    return table.withColumns({name: named(name).cast("string") for name in present})
+    types = dict(table.dtypes)
+    to_cast = [name for name in names if types.get(name, "string") != "string"]
+    return table.withColumns({name: named(name).cast("string") for name in to_cast})
 
 
 def cast_to_number(table: DataFrame, names: Iterable[str]) -> DataFrame:

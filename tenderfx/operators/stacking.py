@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.functions import csv_text
 from tenderfx.functions.names import literal_map
+from tenderfx.functions.text import fold_case
 from tenderfx.operators.columns import conform_types
 from tenderfx.operators.filters import each_of, keep_where
 from tenderfx.operators.sizes import collect_bounded
@@ -95,7 +96,7 @@ def _with_column_names(rows: DataFrame) -> DataFrame:
         is_ambiguous = (name == "") | (F.array_position("columns", name) <= index)
         return F.when(is_ambiguous, F.concat_ws("_", name, index + 1)).otherwise(name)
 
-    written = csv_text.header_names(F.lower("header"))
+    written = csv_text.header_names(fold_case("header"))
     names = F.transform(written, lambda name: F.coalesce(respelled[name], name))
     named = rows.withColumn("columns", names)
     return named.withColumn("columns", F.transform("columns", unique_name))

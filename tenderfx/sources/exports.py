@@ -6,6 +6,7 @@ every piece carries its own header, one scan serves any number of different head
 ``operators.stacking`` turns pieces into a table.
 """
 
+import posixpath
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -23,6 +24,9 @@ from tenderfx.sources.storage import make_folder
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
 DELIVERIES_PER_FOLDER = 10_000
+MAX_NAME_PART = 200
+
+_UNPACKED_PATH = r"/(-?\d+)~((?:[^/+]*+\+/)*+[^/+]*+)\z"
 
 
 def is_main_export() -> Column:
@@ -39,14 +43,14 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
 def read_export_folder(
     spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The main exports in a folder, or in the folders that match a glob.
+    """The main exports in a folder; if its path ends in ``/**``, also those in its subfolders.
 
     A file up to ``max_whole_file_bytes`` is read whole, without any shuffle. Larger files are split
-    over tasks. A name may start with ``<file_id>~``, as ``unpack_deliveries`` writes it; otherwise
-    the id is null.
+    over tasks. Only files from ``unpack_deliveries`` have a ``file_id``.
     """
-    pattern = f"*{EXPORT_SUFFIX}"
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    root = folder.removesuffix("/**")
+    listing = {"pathGlobFilter": f"*{EXPORT_SUFFIX}", "recursiveFileLookup": root != folder}
+    files = spark.read.load(root, "binaryFile", **listing)
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     whole = files.where(is_small).select(
         F.col("_metadata.file_path").alias("path"), *_piece(F.col("content").cast("string"))
@@ -56,48 +60,54 @@ def read_export_folder(
     pieces = whole.coalesce(max(n_full_tasks, spark.sparkContext.defaultParallelism))
 
     if not files.where(~is_small).isEmpty():
-        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+        lines = spark.read.text(root, lineSep="\n", **listing)
         pieces = pieces.unionByName(cut_into_pieces(lines.where(~is_small)))
     return pieces.select(*_identity(F.col("path")), "header", "records")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Restore archived deliveries as files, and return the glob for ``read_export_folder``.
+    """Restore archived deliveries as files, and return the path for ``read_export_folder``.
 
-    File names recur, so each is prefixed with its id. Tasks write the files, each under a hidden
-    name first, so a task that is lost or run twice leaves nothing partial to be read.
+    Names recur and may hold anything, so a file is called ``<file_id>~<percent-encoded name>``. A
+    name that gets too long continues in a subfolder, after ``+/``. Tasks write the files, each
+    under a hidden name first, so a task that is lost or run twice leaves nothing partial to read.
     """
-    spark = deliveries.sparkSession
-    make_folder(spark, f"{folder}/0")
-    uri = quote(make_folder(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    location = make_folder(deliveries.sparkSession, folder)
+    uri = quote(location, safe=":/@").replace("s3a://", "s3://", 1)
+
+    def stored_name(file_id: int, name: str) -> str:
+        encoded = quote(name.removesuffix(EXPORT_SUFFIX), safe="")
+        parts = [encoded[n : n + MAX_NAME_PART] for n in range(0, len(encoded), MAX_NAME_PART)]
+        return f"{file_id // DELIVERIES_PER_FOLDER}/{file_id}~{'+/'.join(parts)}{EXPORT_SUFFIX}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             ids, names = batch["file_id"].to_pylist(), batch["file_name"].to_pylist()
-            parents = [f"{root}/{file_id // DELIVERIES_PER_FOLDER}" for file_id in ids]
-            for parent in set(parents):
+            paths = [f"{root}/{name}" for name in map(stored_name, ids, names)]
+            for parent in set(map(posixpath.dirname, paths)):
                 files.create_dir(parent)
-            for parent, file_id, name, text in zip(parents, ids, names, batch["csv_text"]):
-                unfinished = f"{parent}/.{uuid4().hex}"
+            for path, text in zip(paths, batch["csv_text"]):
+                unfinished = f"{posixpath.dirname(path)}/.{uuid4().hex}"
                 with files.open_output_stream(unfinished) as stream:
                     stream.write(text.as_buffer())
-                files.move(unfinished, f"{parent}/{file_id}~{quote(name, safe='')}")
+                files.move(unfinished, path)
             yield batch.select(["file_id"])
 
     exports = deliveries.where(is_main_export()).select("file_id", "file_name", "csv_text")
     exports.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
-    return f"{folder}/*"
+    return f"{folder}/**"
 
 
 def _piece(text: Column | str) -> list[Column]:
     return [csv_text.first_record(text).alias("header"), csv_text.records(text, 1).alias("records")]
 
 
-def _identity(path: Column) -> list[Column]:
+def _identity(uri: Column) -> list[Column]:
     """``file_id`` and ``source_file`` from a file's URI."""
-    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    file_id = F.regexp_substr(name, F.lit(r"^-?\d+(?=~)")).try_cast("long")
-    delivered_as = F.try_url_decode(F.regexp_replace(name, r"^-?\d+~", ""))
-    source_file = F.coalesce(F.when(file_id.isNotNull(), delivered_as), name)
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    file_id = F.regexp_extract(path, _UNPACKED_PATH, 1).try_cast("long")
+    encoded = F.replace(F.regexp_extract(path, _UNPACKED_PATH, 2), F.lit("+/"))
+    delivered_as = F.when(file_id.isNotNull(), F.try_url_decode(encoded))
+    source_file = F.coalesce(delivered_as, F.substring_index(path, "/", -1))
     return [file_id.alias("file_id"), source_file.alias("source_file")]

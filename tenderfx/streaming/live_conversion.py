@@ -45,7 +45,7 @@ def convert_live(
             batch.unpersist()
 
     writer = _arrivals(tenders, quotes, ticker_map).writeStream.foreachBatch(apply)
-    return StreamJob(start(writer, folder, every), table.read)
+    return StreamJob(start(tenders.sparkSession, writer, folder, every), table.read)
 
 
 def _arrivals(tenders: DataFrame, quotes: DataFrame, ticker_map: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenderfx.sources.batch_tables import UpsertTable
+from tenderfx.streaming.state import state_settings
 
 
 @dataclass(frozen=True)
@@ -22,20 +23,31 @@ class StreamJob:
         return self.read()
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None,
+    state_on_disk: bool = False,
+) -> StreamingQuery:
     """Start a query with its checkpoint in the job's folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    with state_settings(spark, state_on_disk):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def append_to_table(
-    rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    every: str | None,
+    partition_by: Sequence[str] = (),
+    state_on_disk: bool = False,
 ) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/table``."""
     path = f"{folder}/table"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return StreamJob(start(writer, folder, every), lambda: reader.parquet(path))
+    query = start(rows.sparkSession, writer, folder, every, state_on_disk)
+    return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def upsert_to_table(
@@ -46,4 +58,4 @@ def upsert_to_table(
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.merge(batch_id, changed)
     )
-    return StreamJob(start(writer, folder, every), table.read)
+    return StreamJob(start(aggregates.sparkSession, writer, folder, every), table.read)

@@ -1,15 +1,19 @@
-"""Deduplication state that copes with very many keys and with floods of one key."""
+"""Streaming state that copes with very many keys and with floods of one key."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_SETTINGS_LOCK = Lock()
+
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key.
@@ -29,13 +33,25 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in this block keep state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(PROVIDER_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(PROVIDER_SETTING, ROCKSDB_PROVIDER)
-    try:
-        yield
-    finally:
-        spark.conf.unset(PROVIDER_SETTING)
+def state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+    """Settings for a query that starts in this block, which keeps a copy of them.
+
+    Each partition of state is a store that every micro-batch commits, and none is ever merged with
+    another. State of bounded size therefore gets no more partitions than there are cores. State
+    that grows with the data goes ``on_disk``, into RocksDB, unless the session chose a store.
+    """
+    with _SETTINGS_LOCK:
+        if on_disk:
+            key, value = PROVIDER_SETTING, spark.conf.get(PROVIDER_SETTING, ROCKSDB_PROVIDER)
+        else:
+            cores = spark.sparkContext.defaultParallelism
+            key, value = PARTITIONS_SETTING, min(int(spark.conf.get(PARTITIONS_SETTING)), cores)
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)

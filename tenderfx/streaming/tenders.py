@@ -13,7 +13,7 @@ from tenderfx.operators.selection import FURNITURE, MAIN_TEXT_COLUMNS, Selection
 from tenderfx.operators.stacking import read_cells
 from tenderfx.sources.exports import read_deliveries
 from tenderfx.streaming.sinks import StreamJob, append_to_table, upsert_to_table
-from tenderfx.streaming.state import drop_repeats, state_on_disk
+from tenderfx.streaming.state import drop_repeats
 
 # A stream's schema is fixed when it starts; these are the export cells that it carries.
 STREAMED_CELLS = (
@@ -85,8 +85,8 @@ def pass_releases_once(tenders: DataFrame, folder: str, every: str | None = None
     """
     content = F.struct(*map(named, sorted(tenders.drop(*ARRIVAL_COLUMNS).columns)))
     keyed = tenders.withColumn("_digest", F.unhex(F.sha2(F.to_json(content), 256)))
-    with state_on_disk(tenders.sparkSession):
-        return append_to_table(drop_repeats(keyed, ["_digest"]).drop("_digest"), folder, every)
+    releases = drop_repeats(keyed, ["_digest"]).drop("_digest")
+    return append_to_table(releases, folder, every, state_on_disk=True)
 
 
 def keep_weekly_arrivals(tenders: DataFrame, folder: str, every: str | None = None) -> StreamJob:

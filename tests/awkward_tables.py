@@ -33,12 +33,14 @@ ODD_DATES = [
     "2021-03-31T23:45:00-00:30",
     "2021-03-14 02:30:00",
     "1969-12-31T23:59:59.5Z",
+    "0000-06-01T00:00:00Z",
     "1582-10-10T00:00:00Z",
     "2126-01-22T12:50:00Z",
     "٢٠٢١-٠٣-٠١T10:00:00Z",
 ]
 ODD_AMOUNTS = [None, "", "0", "-0", "-7", "7.", ".5", "1e999", "1e-999", "2E+04", "e", "10-20"]
 ODD_AMOUNTS += ["NGN 5,000", "KES 1,000", "1.234,56", "(500)", "NaN", "Infinity", "1d", "0x10"]
+ODD_AMOUNTS += ["1" + ",000" * 3000, "1 " + "a" * 20_000]
 ODD_CURRENCIES = [None, None, "", " ", "ngn", "NGN ", "TZS", "EUR", 'a,"b"\nc', "NA", "#"]
 ODD_TITLES = [None, "", " ", "furni", "ture", "Écoles\tMOBILIER", "écoles  mobilier ", "😀 desks"]
 PRICES = [None, math.nan, math.inf, 0.0, -1.0, 500.0, *[2.0, 2.0, 2.5, 3.0] * 4]
@@ -71,6 +73,7 @@ DELIVERIES = [
     ("2_main.csv", 'ocid\n""\n#1\n,\nNA\n'),
     ("../é a+b%20:[1]~main.csv", f"{HEADER}\n{RECORD}"),
     ("_domain.csv", f"release_date,{HEADER}\nx,{RECORD}"),
+    ("é" * 200 + "main.csv", f"{HEADER},ı,i,*,values\n{RECORD}\0"),
     ("3_MAIN.CSV", f"{HEADER}\n{RECORD}\n"),
     ("3_awards.csv", "a\n1\n"),
     ("3_awards.csv", "a\n1\n"),

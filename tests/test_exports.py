@@ -56,6 +56,13 @@ def test_files_are_stacked_by_the_names_in_their_own_headers(spark, export_folde
     assert_rows(quarantine, [(None, "1_main.csv", "9,1,2,3,")])
 
 
+def test_subfolders_are_read_only_on_request(spark, export_folder, tmp_path):
+    write_files(tmp_path / "exports/old", {"9_main.csv": "a\n1\n"})
+    for folder, is_read in [(export_folder, False), (f"{export_folder}/**", True)]:
+        names = rows(exports.read_export_folder(spark, folder), "source_file")
+        assert (("9_main.csv",) in names) == is_read
+
+
 def test_small_files_are_read_in_one_scan_without_a_shuffle(spark, export_folder):
     plan = plan_of(stacking.read_cells(exports.read_export_folder(spark, export_folder), ["a"]))
     assert plan.count("FileScan") == 1

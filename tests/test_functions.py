@@ -72,6 +72,10 @@ def test_date_key_may_be_followed_by_a_time(spark):
     check(spark, dates.parse_date_key, readable | unreadable)
 
 
+def test_case_folding_agrees_for_letters_that_capitals_change(spark):
+    check(spark, text.fold_case, dict.fromkeys(["große µl", "GROSSE ΜL"], "grosse μl"))
+
+
 def test_names_are_normalised_in_case_and_ascii_space_only(spark):
     cases = {" CITÉ\t\n Council ": "cité council", "a\xa0b": "a\xa0b", " ": "", None: None}
     check(spark, text.normalize_name, cases)

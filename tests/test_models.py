@@ -143,7 +143,8 @@ def test_the_classifier_beats_the_keyword_on_held_out_rows(request, spark, data)
 def test_scores_ignore_letter_case_and_the_labels_of_held_out_rows(spark):
     titles = ["große desks", "GROSSE DESKS", "50 µl vials", "50 ΜL VIALS", None, ""]
     tenders = spark.createDataFrame([(n, titles[n % 6], None) for n in range(60)], TEXT_SCHEMA)
-    labels = tenders.select("row_id", (F.col("row_id") % 6 < 2).alias("label"))
+    in_lower_case = tenders.where(F.col("row_id") % 2 == 0)
+    labels = in_lower_case.select("row_id", (F.col("row_id") % 6 == 0).alias("label"))
     spoiled = labels.withColumn("label", F.col("label") != is_held_out())
 
     scored = classify_tenders(tenders, labels).toArrow()
