@@ -17,12 +17,13 @@ from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.selection import FURNITURE, Selection
 from tenderfx.sources.exports import read_export_folder
 from tenderfx.sources.rate_files import read_long_rates
-from tenderfx.sources.storage import is_published, materialize
+from tenderfx.sources.storage import is_published, materialize, scratch_scope
 from tenderfx.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def analyse_exports(
     spark: SparkSession,
     export_folder: str,
@@ -51,6 +52,7 @@ def analyse_exports(
     return write_tables(spark, tables, output)["means"]
 
 
+@scratch_scope()
 def write_value_report(
     tenders: DataFrame,
     legend: DataFrame,
@@ -82,6 +84,7 @@ def write_value_report(
     return means
 
 
+@scratch_scope()
 def quotes_to_values(
     tenders: DataFrame,
     legend: DataFrame,

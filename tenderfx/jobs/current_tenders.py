@@ -40,6 +40,7 @@ class CurrentTenders:
         """Apply all rows that were loaded after the last finished load.
 
         A load's id is the last ``loaded_at`` it covers, so the table itself says where to resume.
+        Rows that are added to ``tenders`` afterwards must therefore have a later ``loaded_at``.
         """
         resume_at = max(self._current.batch_ids(), default=None)
         for load_id, load in split_by_arrival(tenders, "loaded_at", n_loads, after=resume_at):

@@ -11,7 +11,7 @@ from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.stacking import NULL_CELLS, stack_exports
 from tenderfx.sources import exports
 from tenderfx.sources.batch_tables import BatchTable
-from tenderfx.sources.storage import materialize
+from tenderfx.sources.storage import materialize, scratch_scope
 from tenderfx.sources.tables import write_table
 
 # The stacked table has these columns even if no header names them.
@@ -27,6 +27,7 @@ CORE_COLUMNS = (
 )
 
 
+@scratch_scope()
 def ingest_exports(
     spark: SparkSession, export_folder: str, output: str, null_cells: Sequence[str] = NULL_CELLS
 ) -> DataFrame:
@@ -71,6 +72,7 @@ class ExportLoader:
         """One row per file seen, whose ``action`` is ``loaded``, ``duplicate`` or ``ignored``."""
         return self._ledger.read()
 
+    @scratch_scope()
     def load(self, deliveries: DataFrame) -> None:
         """Load the deliveries that are not in the ledger yet, except copies of earlier files."""
         run = len(self._ledger.batch_ids())

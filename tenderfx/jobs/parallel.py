@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order, or raises the first error once all steps have ended.
     """
+    # Each thread needs its own copy of the caller's job group and scratch scope.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in started]
 
 

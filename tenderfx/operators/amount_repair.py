@@ -33,18 +33,20 @@ UNIT_POWERS = {
 }
 POWERS = range(4)
 
-# The log likelihood by which another meaning must win to overrule the usual one.
-EVIDENCE_TO_OVERRULE = 10.0
+# The log likelihood by which another meaning must win over the usual one; that of 4 deviations.
+EVIDENCE_TO_OVERRULE = 8.0
 
 # A publisher's values are assumed to spread by at least this many powers of ten.
 MIN_SPREAD = 0.5
 
 # An amount is text, digits with an exponent, the upper end of a range, a unit word and more text.
-# A point that ends a word, as in "Ksh.500", is not part of the digits.
+# A point that ends a word, as in "Ksh.500", is not part of the digits, and a currency code is no
+# unit word.
 _DIGITS = r"((?<!\p{L})[.,]\d++|\d[\d.,]*+)"
 _RANGE_SIGN = r"\h*+\p{L}*?\h*+(?:-|–|to)\h*+"
 _UNIT = r"\h*+(\p{L}*+)"
 _AMOUNT = rf"(?i)^(\D*?){_DIGITS}(e[+-]?\d++)?(?:{_RANGE_SIGN}{_DIGITS})?{_UNIT}\D*+\z"
+_NO_UNIT = r"^(?!MIO)(?:[A-Z]{3})?\z"
 _NEGATING_PREFIX = r"^\h*\([^)]*\z|^\h*[-−]|[-−]\z"
 _SPACE_IN_NUMBER = r"(?<=\d)[\h'’](?=\d{3}(?!\d))"
 _EITHER_WAY = r"^[1-9]\d{0,2}[.,]\d{3}\z"
@@ -95,7 +97,7 @@ def _split_amounts(rated: DataFrame) -> DataFrame:
             digits.alias("digits"),
             exponent.alias("exponent"),
             empty_to_null(range_end).alias("range_end"),
-            empty_to_null(F.lower(unit)).alias("unit"),
+            F.when(~unit.rlike(_NO_UNIT), F.lower(unit)).alias("unit"),
             mark.alias("mark"),
         )
     )
@@ -146,10 +148,14 @@ def _likelier_mark() -> Column:
 
 def _learn_units(read: DataFrame) -> DataFrame:
     """Per publisher and unit word, the ``power`` of 1000 that best fits the publisher's values."""
-    usual_power = F.coalesce(literal_map(UNIT_POWERS)[F.col("unit")], F.lit(0))
+    known_power = literal_map(UNIT_POWERS)[F.col("unit")]
+    # People write "m" just when a value is large. So for a known word, many slightly unusual values
+    # must not add up to evidence: each of them has to be implausible.
+    weight = F.when(known_power.isNull(), 1).otherwise(F.count(_size(F.col("number"))) + 2)
 
     def candidate(power: int) -> Column:
-        head_start = F.when(usual_power == power, EVIDENCE_TO_OVERRULE).otherwise(0.0)
+        is_usual = F.coalesce(known_power, F.lit(0)) == power
+        head_start = F.when(is_usual, EVIDENCE_TO_OVERRULE * weight).otherwise(0.0)
         score = F.sum(_plausibility(F.col("number") * 1000**power)) + head_start
         return F.struct(score.alias("score"), F.lit(power).alias("power"))
 

@@ -30,6 +30,10 @@ class Selection:
     min_usd: float = 100
     max_usd: float = 10_000
 
+    def __post_init__(self):
+        if isinstance(self.keywords, str) or isinstance(self.columns, str):
+            raise TypeError("keywords and columns must be lists, not single strings")
+
     def matches(self) -> Column:
         """True if a keyword occurs anywhere in the searched text, in any letter case."""
         return matches_any(joined_text(self.columns), self.keywords or [""])

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most exports are tiny; by default, a task would be started for every 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # The JVM only interprets longer methods, which stages over wide exports would otherwise get.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy default, this type has statistics, so time filters can skip row groups.

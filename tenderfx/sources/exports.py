@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.functions import csv_text
-from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.large_csv import cut_into_pieces
 from tenderfx.sources.storage import make_folder
 
@@ -52,13 +51,9 @@ def read_export_folder(
     listing = {"pathGlobFilter": f"*{EXPORT_SUFFIX}", "recursiveFileLookup": root != folder}
     files = spark.read.load(root, "binaryFile", **listing)
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-    whole = files.where(is_small).select(
+    pieces = files.where(is_small).select(
         F.col("_metadata.file_path").alias("path"), *_piece(F.col("content").cast("string"))
     )
-    # Spark starts a task for every few files, however tiny, and each task would write a file.
-    n_full_tasks = planned_bytes(files) // MAX_WHOLE_FILE_BYTES
-    pieces = whole.coalesce(max(n_full_tasks, spark.sparkContext.defaultParallelism))
-
     if not files.where(~is_small).isEmpty():
         lines = spark.read.text(root, lineSep="\n", **listing)
         pieces = pieces.unionByName(cut_into_pieces(lines.where(~is_small)))

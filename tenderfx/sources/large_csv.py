@@ -22,34 +22,43 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     """Turn a scan of text lines into rows of ``path``, ``header`` and some whole ``records``."""
     scanned = materialize(_scan_blocks(lines))
     start = F.coalesce(F.col("start")[F.col("entry")], "carried_start")
-    piece = start.withField("number", F.floor(start["number"] / LINES_PER_PIECE))
+    settled = lookup_join(scanned, _block_entries(scanned), ["path", "block"])
+    assigned = settled.withColumn("piece", _piece_of(start))
+
+    filled = scanned.where(~F.col("line").isin("", "\r"))
+    beginnings = filled.groupBy("path").agg(_piece_of(F.min("place")).alias("piece"))
+    headers = _join_lines(lookup_join(assigned, beginnings, ["path", "piece"], "left_semi")).select(
+        "path", F.col("piece").alias("first_piece"), csv_text.first_record("text").alias("header")
+    )
+    holds_header = F.col("piece").eqNullSafe(F.col("first_piece")).cast("int")
+    return lookup_join(_join_lines(assigned), headers, ["path"]).select(
+        "path", "header", csv_text.records("text", skip=holds_header).alias("records")
+    )
+
+
+def _piece_of(record_start: Column) -> Column:
+    return record_start.withField("number", F.floor(record_start["number"] / LINES_PER_PIECE))
+
+
+def _join_lines(assigned: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
     # The scan has dropped the byte order mark. After an empty line, no later one is taken for it.
     text = F.concat_ws("\n", F.lit(""), in_order, F.lit(""))
-    settled = lookup_join(scanned, _block_entries(scanned), ["path", "block"], "inner")
-    pieces = settled.groupBy("path", piece.alias("piece")).agg(text.alias("text"))
-
-    candidate = F.when(F.col("header").isNotNull(), F.struct("piece", "header"))
-    beginnings = pieces.withColumn("header", csv_text.first_record("text"))
-    headers = materialize(beginnings.groupBy("path").agg(F.min(candidate).alias("first")))
-    holds_header = F.col("piece").eqNullSafe(F.col("first.piece")).cast("int")
-    return lookup_join(pieces, headers, ["path"]).select(
-        "path", "first.header", csv_text.records("text", skip=holds_header).alias("records")
-    )
+    return assigned.groupBy("path", "piece").agg(text.alias("text"))
 
 
-def _with_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``state``: where the text stands after each piece, for both ways to enter the first.
+def _with_state(spans: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``state``: where the text stands after each line or block, in both cases for the first.
 
-    ``effect`` says the same of one piece alone. A piece either keeps the state, flips it, or fixes
-    it whatever came before, so a running count of flips since the last fixing piece is enough.
+    ``effect`` says the same of one such span alone. A span either keeps the state, flips it, or
+    fixes it whatever came before, so a count of the flips since the last fixing span is enough.
     """
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_outside, from_inside = F.col("effect")[OUTSIDE], F.col("effect")[INSIDE]
     fixed = F.when(from_outside == from_inside, from_outside - F.col("flips"))
     states = [F.pmod(F.coalesce("fixed", F.lit(case)) + F.col("flips"), 2) for case in CASES]
     return (
-        pieces.withColumn("flips", F.count_if(from_outside > from_inside).over(running))
+        spans.withColumn("flips", F.count_if(from_outside > from_inside).over(running))
         .withColumn("fixed", F.last(fixed, ignorenulls=True).over(running))
         .withColumn("state", F.array(*states).cast("array<int>"))
         .drop("effect", "flips", "fixed")

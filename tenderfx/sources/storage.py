@@ -2,12 +2,17 @@
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its terms."""
@@ -37,14 +42,26 @@ def make_folder(spark: SparkSession, path: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder inside ``spark.checkpoint.dir``.
 
-    That new folder, and nothing around it, is removed when the application ends.
+    That new folder, and nothing around it, is removed at the end of the enclosing
+    ``scratch_scope`` or, outside of one, when the application ends.
     """
     path = make_folder(spark, f"{_shared_folder(spark)}/tenderfx-{purpose}-{uuid4().hex}")
-    files, folder = _locate(spark, path)
-    files.deleteOnExit(folder)
+    files, new_folder = _locate(spark, path)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(files.delete, new_folder, True)
+    else:
+        files.deleteOnExit(new_folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in this block at its end; no result may still read them."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for a result that is read several times.
 

@@ -16,6 +16,7 @@ from tenderfx.operators.conversion import RATE, usd_value
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.quotes import PRIMARY, standing_closes
 from tenderfx.sources.batch_tables import UpsertTable
+from tenderfx.sources.storage import scratch_scope
 from tenderfx.streaming.sinks import StreamJob, start
 
 CLOSE_KEY = ("ticker", "release_day")
@@ -57,6 +58,7 @@ def _arrivals(tenders: DataFrame, quotes: DataFrame, ticker_map: DataFrame) -> D
     return union_by_name([wanted, lookup_join(fetches, primaries, ["ticker"], "left_semi")])
 
 
+@scratch_scope()
 def _apply_batch(batch: DataFrame, batch_id: int, closes: UpsertTable, table: UpsertTable) -> None:
     fetched = standing_closes(batch.where(F.col("row_id").isNull()))
     fetched = fetched.withColumnRenamed("quote_date", "release_day")

@@ -102,6 +102,7 @@ def test_a_publishers_habits_decide_the_open_cases(spark):
             "points": [f"{n}.50" for n in range(100, 400, 10)] + ["6,750", "6.750"],
             "commas": [f"{n},50" for n in range(100, 400, 10)] + ["6,750", "6.750"],
             "large": [*plain, "6,750", "6.750", "2m"],
+            "big lots": [*map(str, range(100, 90_000, 900)), *(f"1.{n}m" for n in range(30))],
             "own words": plain + [f"{n}{unit}" for n in range(5, 25) for unit in ("M", " elfu")],
         },
     )
@@ -113,6 +114,7 @@ def test_a_publishers_habits_decide_the_open_cases(spark):
         ("large", "6,750"): 6750,
         ("large", "6.750"): 6750,
         ("large", "2m"): 2_000_000,
+        ("big lots", "1.5m"): 1_500_000,
         ("own words", "12M"): 12_000,
         ("own words", "12 elfu"): 12_000,
     }

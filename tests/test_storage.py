@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tenderfx.jobs.parallel import run_together
 from tenderfx.sources import rate_files, storage
 from tenderfx.sources.batch_tables import BatchTable, UpsertTable
 from tenderfx.sources.tables import write_table
@@ -24,6 +26,18 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_the_scratch_folders_made_in_it_and_no_others(spark):
+    def new_folder() -> Path:
+        return Path(storage.scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with storage.scratch_scope():
+        inside = [new_folder(), *run_together(spark, new_folder, new_folder)]
+        assert all(folder.exists() for folder in inside)
+    assert not any(folder.exists() for folder in inside)
+    assert before.exists() and new_folder().exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -85,6 +85,11 @@ def test_keywords_are_searched_in_the_joined_text(spark, selection, expected):
     assert [hit for (hit,) in rows(table.select(selection.matches()))] == expected
 
 
+def test_one_keyword_is_not_taken_for_its_letters():
+    with pytest.raises(TypeError):
+        Selection(keywords="furniture")
+
+
 def test_value_bounds_are_strict(spark):
     values = spark.createDataFrame([100.0, 100.01, 9999.99, 10000.0, None], "double")
     assert rows(values.toDF("value_usd").where(FURNITURE.in_bounds())) == [(100.01,), (9999.99,)]
