@@ -85,7 +85,7 @@ def quotes_to_values(spark: SparkSession, args: Namespace) -> DataFrame:
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query; the subcommand "list" shows them all."""
     result = named_queries()[args.name](spark, args.data)
-    return write_table(result, args.out) if args.out else result
+    return write_table(result, f"{args.out}/{args.name}") if args.out else result
 
 
 def _build_parser() -> ArgumentParser:
@@ -125,7 +125,7 @@ def _build_parser() -> ArgumentParser:
     command(quotes_to_values, data, out, period, selection)
     named = command(query, data)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
-    named.add_argument("--out", help="write the result as a Parquet table")
+    named.add_argument("--out", help="write the result to OUT/NAME as Parquet")
     return parser
 
 

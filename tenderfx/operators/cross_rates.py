@@ -51,6 +51,13 @@ def latest_cross_rates(legs: DataFrame) -> DataFrame:
     )
 
 
+def last_common_days(pairs: DataFrame, legs: DataFrame) -> DataFrame:
+    """For just the given pairs, the ``latest_date`` on which both currencies have a rate."""
+    base_days = lookup_join(pairs.select(*PAIR).distinct(), _leg(legs, "base"), PAIR[:1], "inner")
+    both = lookup_join(base_days, _leg(legs, "dest"), ["quote_date", "dest_currency"], "left_semi")
+    return both.groupBy(*PAIR).agg(F.max("quote_date").alias("latest_date"))
+
+
 def with_cross_rate(rows: DataFrame, legs: DataFrame) -> DataFrame:
     """Add each row's ``rate`` for its currency pair on exactly its ``quote_date``, else null."""
     for side in ("base", "dest"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.functions.dates import parse_date_key
 from tenderfx.operators.conversion import RATE, has_usable_rate
-from tenderfx.operators.cross_rates import PAIR, latest_cross_rates, with_cross_rate
+from tenderfx.operators.cross_rates import PAIR, last_common_days, with_cross_rate
 from tenderfx.operators.filters import keep_complete
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.quote_checks import mark_spikes
@@ -81,8 +81,8 @@ def resolve_requests(requests: DataFrame, legs: DataFrame) -> DataFrame:
     ``status`` is ``resolved``, ``no_rate``, or ``bad_request`` for a null currency or an
     unreadable date.
     """
-    latest = latest_cross_rates(legs).select(*PAIR, F.col("quote_date").alias("latest_date"))
     wants_latest = F.col("request_date").isNull()
+    latest = last_common_days(requests.where(wants_latest), legs)
     day = F.when(wants_latest, F.col("latest_date")).otherwise(parse_date_key("request_date"))
     dated = lookup_join(requests.distinct(), latest, PAIR).withColumn("quote_date", day)
 

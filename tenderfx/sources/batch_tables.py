@@ -15,6 +15,9 @@ from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.storage import published_names
 from tenderfx.sources.tables import write_table
 
+# The size of the changes, relative to the last snapshot, from which a new snapshot is due.
+FOLD_AT = 0.5
+
 
 class BatchTable:
     """The folders ``<path>/batch=<n>``. Later batches may bring new columns."""
@@ -44,25 +47,18 @@ class BatchTable:
 class UpsertTable:
     """One current row per key: the greatest in ``order``, and among equals the last merged.
 
-    A merge usually writes only its own rows, under ``changes``. Once the changes have grown to
-    ``fold_at`` times the size of the last snapshot, the next merge folds everything into a new one,
-    under ``snapshots``. Thus merging costs, on average, in proportion to the batch and not to the
-    table. With ``fold_at=0`` every merge writes a snapshot, which suits small tables.
+    A merge usually writes only its own rows, under ``changes``. Once the changes have grown large,
+    the next merge folds everything into a new snapshot, under ``snapshots``. Thus merging costs, on
+    average, in proportion to the batch and not to the table.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        fold_at: float = 0.5,
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()
     ):
         self.snapshots = BatchTable(spark, f"{path}/snapshots")
         self.changes = BatchTable(spark, f"{path}/changes")
         self.keys = list(keys)
         self.order = [*order, "merged_in"]
-        self.fold_at = fold_at
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The numbers of the finished merges, in ascending order."""
@@ -72,9 +68,7 @@ class UpsertTable:
         """Merge rows with distinct keys. Batch numbers must rise; the last may be repeated."""
         rows = rows.withColumn("merged_in", F.lit(batch_id).cast("long"))
         stored = self._stored(before=batch_id)
-        if not stored:
-            self.snapshots.write(batch_id, rows)
-        elif sum(map(planned_bytes, stored[1:])) >= self.fold_at * planned_bytes(stored[0]):
+        if not stored or sum(map(planned_bytes, stored[1:])) >= FOLD_AT * planned_bytes(stored[0]):
             self.snapshots.write(batch_id, self._current([*stored, rows]))
         else:
             self.changes.write(batch_id, rows)

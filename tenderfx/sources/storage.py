@@ -86,16 +86,22 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
 
     The data is written under ``_staging`` beside the path, moved into place and then marked. An
     earlier output is not deleted: it is kept under ``_replaced``, which Spark's readers skip.
+    Anything else at the path is left alone, and is an error.
     """
+    files, folder = _locate(spark, path)
+    is_taken = files.exists(folder)
+    markers = [folder.suffix(f"/{name}") for name in (PUBLISHED_MARKER, "_SUCCESS")]
+    if is_taken and not any(map(files.exists, markers)):
+        raise FileExistsError(f"{path} exists and is not an earlier output")
+
     parent, name = posixpath.split(path.rstrip("/"))
     attempt = f"{name}-{uuid4().hex}"
     staged = posixpath.join(parent, "_staging", attempt)
     writer.save(staged)
-    files, folder = _locate(spark, path)
-    if files.exists(folder):
+    if is_taken:
         _move(spark, path, posixpath.join(parent, "_replaced", attempt))
     _move(spark, staged, path)
-    files.createNewFile(folder.suffix(f"/{PUBLISHED_MARKER}"))
+    files.createNewFile(markers[0])
 
 
 def is_published(spark: SparkSession, path: str) -> bool:

@@ -221,7 +221,7 @@ def test_loads_cover_every_row_once(data):
 def test_any_named_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "count_by_source: Bar chart" in capsys.readouterr().out
-    cli.main(["query", "count_by_source", "--data", awkward_dir, "--out", f"{tmp_path}/counts"])
+    cli.main(["query", "count_by_source", "--data", awkward_dir, "--out", str(tmp_path)])
     assert_same_table(
-        spark.read.parquet(f"{tmp_path}/counts"), run_sql("count_by_source", awkward_dir)
+        spark.read.parquet(f"{tmp_path}/count_by_source"), run_sql("count_by_source", awkward_dir)
     )

@@ -9,9 +9,16 @@ from tenderfx.plans.duckdb_sql import has_sql
 from tests.helpers import as_arrow, assert_same_table, run_sql
 
 QUERIES = named_queries()
-WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 
+# Single steps meet the usual and the empty tables as part of the complete queries.
+TABLES = {"queries": ["sample_dir", "awkward_dir", "empty_dir"], "steps": ["awkward_dir"]}
+COMPARISONS = [
+    (name, data)
+    for name in filter(has_sql, QUERIES)
+    for data in TABLES[QUERIES[name].__module__.rpartition(".")[2]]
+]
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -33,8 +40,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize(("name", "data"), COMPARISONS)
 def test_query_agrees_with_its_statement(request, results, name, data):
     assert_same_table(results[name, data].result(), run_sql(name, request.getfixturevalue(data)))
 

@@ -55,6 +55,13 @@ def test_publishing_again_replaces_the_output_and_deletes_nothing(spark, tmp_pat
     assert (kept / "_notes.txt").read_text() == "mine"
 
 
+def test_a_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     path = str(tmp_path / "table")
     write_table(spark.range(2), path)
