@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.jobs.parallel import run_together, write_tables
-from tenderfx.jobs.rates import rates_from_quotes
+from tenderfx.jobs.rates import rates_are_published, rates_from_quotes
 from tenderfx.operators import stacking
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, count_currency_fills, with_source
 from tenderfx.operators.conversion import select_and_convert, value_tenders
@@ -17,7 +17,7 @@ from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.selection import FURNITURE, Selection
 from tenderfx.sources.exports import read_export_folder
 from tenderfx.sources.rate_files import read_long_rates
-from tenderfx.sources.storage import is_published, materialize, scratch_scope
+from tenderfx.sources.storage import materialize, scratch_scope
 from tenderfx.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -101,7 +101,7 @@ def quotes_to_values(
     """
     spark = tenders.sparkSession
     prefix = f"{output}/rates_{period.start}_{period.end}"
-    if is_published(spark, f"{prefix}_long"):
+    if rates_are_published(spark, prefix):
         log.info("reusing the rates in %s_long", prefix)
     else:
         rates_from_quotes(quotes, ticker_map, prefix, period)

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderfx.jobs.parallel import run_together
 from tenderfx.operators import panels
 from tenderfx.operators.quotes import STUDY_PERIOD, Period, standing_closes
 from tenderfx.operators.rate_series import merge_monthly_rates, monthly_rates
 from tenderfx.sources.batch_tables import BatchTable
 from tenderfx.sources.rate_files import write_long_rates, write_wide_rates
-from tenderfx.sources.storage import materialize
+from tenderfx.sources.storage import is_published, materialize
 from tenderfx.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -50,13 +51,20 @@ def checked_closes(downloads: DataFrame, error_path: str) -> DataFrame:
 
 
 def _write_both_layouts(rates: DataFrame, prefix: str) -> DataFrame:
-    """The long file comes last, so that its presence means the job is done."""
     rates = materialize(rates)
-    write_wide_rates(rates, f"{prefix}_wide")
-    write_long_rates(rates, f"{prefix}_long")
+    run_together(
+        rates.sparkSession,
+        lambda: write_wide_rates(rates, f"{prefix}_wide"),
+        lambda: write_long_rates(rates, f"{prefix}_long"),
+    )
     return rates
 
 
+def rates_are_published(spark: SparkSession, prefix: str) -> bool:
+    """True if both rate files with this prefix were written to their end."""
+    return all(is_published(spark, f"{prefix}_{layout}") for layout in ("wide", "long"))
+
+
 class RateHistory:
     """A monthly rate table of which every version is kept; the newest finished one is current."""
 

@@ -18,9 +18,14 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
+def is_complete(names: Sequence[str]) -> Column:
+    """True if none of these columns is null."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
 def keep_complete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``dropna`` for parsed values."""
-    return keep_where(rows, reduce(and_, [F.col(name).isNotNull() for name in names]))
+    return keep_where(rows, is_complete(names))
 
 
 def each_of(rows: DataFrame, array: str, element: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderfx.operators.filters import is_complete
 from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.storage import materialize
 
@@ -52,7 +53,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         facts, lookup = facts.join(hot, keys, "left"), lookup.join(hot, keys, "left")
         salts = F.coalesce("_salts", F.lit(1))
     # The input partition as salt separates even exact copies, and is the same when a task reruns.
-    spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)).drop("_salts")
+    # Rows with a null key match nothing, so they are spread without any copies of the lookup.
+    partition = F.spark_partition_id()
+    salt = F.when(is_complete(keys), partition % salts).otherwise(partition)
+    spread = facts.withColumn("_salt", salt).drop("_salts")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderfx.jobs.country_values import analyse_exports
 from tenderfx.jobs.ingest import CORE_COLUMNS, ExportLoader, ingest_exports
 from tenderfx.jobs.loads import split_by_arrival
+from tenderfx.jobs.parallel import run_together
 from tenderfx.operators.deliveries import audit_deliveries, header_changes
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources.exports import unpack_deliveries
@@ -21,8 +22,11 @@ def tender_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     The archived deliveries and the stored rates are restored as the files that the job takes.
     """
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "export-values")
-    export_folder = unpack_deliveries(data.deliveries, f"{folder}/exports")
-    write_long_rates(data.rates, f"{folder}/rates_long")
+    export_folder, _ = run_together(
+        spark,
+        lambda: unpack_deliveries(data.deliveries, f"{folder}/exports"),
+        lambda: write_long_rates(data.rates, f"{folder}/rates_long"),
+    )
     return analyse_exports(spark, export_folder, f"{folder}/rates_long", data.legend, folder)
 
 

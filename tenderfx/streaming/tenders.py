@@ -1,5 +1,7 @@
 """Streaming jobs over arriving exports and tenders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tenderfx.sources.exports import read_deliveries
 from tenderfx.streaming.sinks import StreamJob, append_to_table, upsert_to_table
 from tenderfx.streaming.state import drop_repeats
 
-# A stream's schema is fixed when it starts; these are the export cells that it carries.
+# A stream's schema is fixed when it starts; these are the export cells that it always carries.
 STREAMED_CELLS = (
     "x_link",
     "release_id",
@@ -31,14 +33,19 @@ ARRIVAL_COLUMNS = ("row_id", "loaded_at", "x_link")
 
 
 def ingest_deliveries(
-    deliveries: DataFrame, legend: DataFrame, folder: str, every: str | None = None
+    deliveries: DataFrame,
+    legend: DataFrame,
+    folder: str,
+    more_cells: Sequence[str] = (),
+    every: str | None = None,
 ) -> StreamJob:
     """Append the cleaned records of each delivered export, read under its own header.
 
     Records with surplus cells form the partition ``outcome=quarantined`` of the same table, beside
     ``outcome=accepted``, so that both are committed together.
     """
-    cleaned = clean_tenders(read_cells(read_deliveries(deliveries), STREAMED_CELLS), legend)
+    records = read_cells(read_deliveries(deliveries), [*STREAMED_CELLS, *more_cells])
+    cleaned = clean_tenders(records, legend)
     outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("quarantined")
     return append_to_table(cleaned.withColumn("outcome", outcome), folder, every, ["outcome"])
 

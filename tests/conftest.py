@@ -15,7 +15,8 @@ from tests.helpers import settings
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster that loses an executor.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.

@@ -6,6 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tenderfx.jobs.ingest import ingest_exports
 from tenderfx.operators import stacking
@@ -130,3 +131,20 @@ def test_blank_cells_can_be_read_as_missing(spark, export_folder):
         exports.read_export_folder(spark, export_folder), ["a"], ["NA", ""]
     )
     assert_rows(rows(stacking.accepted(records), "a"), [("007",), (None,), (None,)])
+
+
+def test_unpacking_survives_tasks_that_die_halfway(spark, tmp_path):
+    def die_once(batches):
+        for n, batch in enumerate(batches):
+            if n == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            yield batch
+
+    deliveries = spark.range(40, numPartitions=2).selectExpr(
+        "id AS file_id", "'1_main.csv' AS file_name", "concat('a\\n', id) AS csv_text"
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        unreliable = deliveries.mapInArrow(die_once, deliveries.schema)
+        folder = exports.unpack_deliveries(unreliable, str(tmp_path))
+    records = stacking.read_cells(exports.read_export_folder(spark, folder), ["a"])
+    assert_rows(rows(records, "file_id", "a"), [(n, str(n)) for n in range(40)])

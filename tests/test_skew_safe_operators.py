@@ -50,6 +50,14 @@ def test_a_large_lookup_gives_the_same_rows_with_the_hot_key_spread(
         assert largest_partition(joined) < 2000
 
 
+def test_rows_without_a_key_are_spread_as_well(spark, skewed, no_broadcast):
+    mostly_null = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    with settings(spark, UNCOALESCED):
+        joined = lookup_join(mostly_null, spark.range(40).toDF("key"), ["key"])
+        assert joined.count() == 4000
+        assert largest_partition(joined) < 2000
+
+
 def test_previous_rows_are_exact_across_the_cuts_of_a_hot_group(spark, skewed):
     timed = skewed.dropna().withColumn("time", F.col("id") * 7919 % 13)
     expected = []
