@@ -1,4 +1,4 @@
-"""All named queries, for the command line and for browsing."""
+"""All named queries and streaming jobs, for the command line and for browsing."""
 
 import inspect
 import pkgutil
@@ -8,9 +8,39 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 import tenderfx
+from tenderfx.streaming import rates, tenders
+from tenderfx.streaming.live_conversion import convert_live
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Each starts a job on the tables of an ``Inputs``, given its ``folder`` and further options.
+STREAM_JOBS = {
+    "tender_files": lambda data, **options: tenders.ingest_deliveries(
+        data.stream("tender_files"), data.legend, **options
+    ),
+    "value_by_country": lambda data, **options: tenders.keep_country_values(
+        data.stream("tenders"), data.legend, data.rates, **options
+    ),
+    "rate_requests": lambda data, **options: tenders.request_missing_rates(
+        data.stream("tenders"), data.rates, **options
+    ),
+    "release_dedup": lambda data, **options: tenders.pass_releases_once(
+        data.stream("tenders"), **options
+    ),
+    "weekly_arrivals": lambda data, **options: tenders.keep_weekly_arrivals(
+        data.stream("tenders"), **options
+    ),
+    "monthly_rates": lambda data, **options: rates.keep_monthly_rates(
+        data.stream("fx_quotes"), data.ticker_map, **options
+    ),
+    "latest_rates": lambda data, **options: rates.keep_latest_rates(
+        data.stream("fx_quotes"), data.ticker_map, **options
+    ),
+    "live_conversion": lambda data, **options: convert_live(
+        data.stream("tenders"), data.stream("fx_quotes"), data.ticker_map, **options
+    ),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """The public functions of all ``queries`` and ``steps`` modules, by name."""

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and one to run any named query."""
+"""The command line: one subcommand per batch job, one for streams and one for named queries."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderfx.catalog import named_queries, purpose
+from tenderfx.catalog import STREAM_JOBS, named_queries, purpose
 from tenderfx.jobs import country_values, ingest, rate_requests, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
@@ -16,6 +16,7 @@ from tenderfx.operators.stacking import NULL_CELLS
 from tenderfx.plans.inputs import Inputs
 from tenderfx.session import build_session
 from tenderfx.sources.rate_files import read_legend
+from tenderfx.sources.standard_lookups import standard_legend, standard_ticker_map
 from tenderfx.sources.tables import write_table
 
 
@@ -25,7 +26,7 @@ def _selection(args: Namespace) -> Selection:
 
 def analyse_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mean value per country, from a folder of CSV exports and a long rate file."""
-    legend = read_legend(spark, args.legend)
+    legend = read_legend(spark, args.legend) if args.legend else standard_legend(spark)
     return country_values.analyse_exports(
         spark, args.exports, args.rates, legend, args.out, _selection(args), args.null_cells
     )
@@ -55,7 +56,8 @@ def monthly_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     data, period = Inputs(spark, args.data), Period(args.start, args.end)
     job = rates.rates_from_downloads if args.from_downloads else rates.rates_from_quotes
     quotes = data.downloads if args.from_downloads else data.quotes
-    return job(quotes, data.ticker_map, args.out, period, include_usd=not args.no_usd)
+    ticker_map = standard_ticker_map(spark) if args.standard_tickers else data.ticker_map
+    return job(quotes, ticker_map, args.out, period, include_usd=not args.no_usd)
 
 
 def request_rates(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,6 +90,12 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, f"{args.out}/{args.name}") if args.out else result
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job, going on from where it stopped in OUT."""
+    start = STREAM_JOBS[args.name]
+    return start(Inputs(spark, args.data), folder=args.out, every=args.every).result()
+
+
 def _build_parser() -> ArgumentParser:
     data, exports, out, selection, period = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
@@ -113,16 +121,20 @@ def _build_parser() -> ArgumentParser:
 
     analysis = command(analyse_exports, exports, out, selection)
     analysis.add_argument("--rates", required=True, help="CSV: date,currency,rate_units_per_usd")
-    analysis.add_argument("--legend", required=True, help="CSV: source_file,country")
+    analysis.add_argument("--legend", help="CSV: source_file,country; else the known publishers")
     command(stack_exports, exports, out)
     command(load_deliveries, data, out)
     command(update_current, data, out)
     monthly = command(monthly_rates, data, out, period)
     monthly.add_argument("--no-usd", action="store_true", help="do not add USD at 1.0")
     monthly.add_argument("--from-downloads", action="store_true", help="read quote_panels")
+    monthly.add_argument("--standard-tickers", action="store_true", help="need no ticker_map")
     command(request_rates, data, out, selection).add_argument("--dest", default="EUR")
     command(report, data, out, selection)
     command(quotes_to_values, data, out, period, selection)
+    streamed = command(stream, data, out)
+    streamed.add_argument("name", choices=STREAM_JOBS)
+    streamed.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
     named = command(query, data)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
     named.add_argument("--out", help="write the result to OUT/NAME as Parquet")

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.functions import csv_text
+from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.large_csv import cut_into_pieces
 from tenderfx.sources.storage import make_folder
 
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
+MAX_IDLE_FACTOR = 3
 DELIVERIES_PER_FOLDER = 10_000
 MAX_NAME_PART = 200
 
@@ -44,16 +46,15 @@ def read_export_folder(
 ) -> DataFrame:
     """The main exports in a folder; if its path ends in ``/**``, also those in its subfolders.
 
-    A file up to ``max_whole_file_bytes`` is read whole, without any shuffle. Larger files are split
-    over tasks. Only files from ``unpack_deliveries`` have a ``file_id``.
+    A file up to ``max_whole_file_bytes`` is read whole, and a larger one is split over tasks.
+    Only files from ``unpack_deliveries`` have a ``file_id``.
     """
     root = folder.removesuffix("/**")
     listing = {"pathGlobFilter": f"*{EXPORT_SUFFIX}", "recursiveFileLookup": root != folder}
     files = spark.read.load(root, "binaryFile", **listing)
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-    pieces = files.where(is_small).select(
-        F.col("_metadata.file_path").alias("path"), *_piece(F.col("content").cast("string"))
-    )
+    whole = files.where(is_small).select(F.col("_metadata.file_path").alias("path"), "content")
+    pieces = _gather_tiny_files(whole).select("path", *_piece(F.col("content").cast("string")))
     if not files.where(~is_small).isEmpty():
         lines = spark.read.text(root, lineSep="\n", **listing)
         pieces = pieces.unionByName(cut_into_pieces(lines.where(~is_small)))
@@ -94,6 +95,18 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     return f"{folder}/**"
 
 
+def _gather_tiny_files(files: DataFrame) -> DataFrame:
+    """Regroup files into full tasks if the scan's tasks would be nearly empty.
+
+    Spark starts a task for every few files, however tiny, and each task would write a file of its
+    own. That costs far more than shuffling their few bytes.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(planned_bytes(files) // MAX_WHOLE_FILE_BYTES, cores)
+    is_scattered = files.rdd.getNumPartitions() > MAX_IDLE_FACTOR * n_tasks
+    return files.repartition(n_tasks, "path") if is_scattered else files
+
+
 def _piece(text: Column | str) -> list[Column]:
     return [csv_text.first_record(text).alias("header"), csv_text.records(text, 1).alias("records")]
 

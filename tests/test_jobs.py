@@ -1,13 +1,12 @@
 """What the batch jobs write, and how they behave when stopped, rerun or given other parameters."""
 
-import logging
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenderfx import cli
-from tenderfx.jobs import country_values, rate_requests, rates
+from tenderfx.jobs import country_values, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
 from tenderfx.jobs.ingest import ExportLoader
 from tenderfx.jobs.loads import split_by_arrival
@@ -126,9 +125,10 @@ def test_downloads_with_days_but_no_close_column_are_reported(spark, data, tmp_p
     assert "2 downloads" in caplog.text
 
 
-def test_the_request_job_reports_its_counts(data, awkward_dir, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "tenderfx"):
-        rate_requests.export_requests(data.tenders, f"{tmp_path}/requests")
+def test_the_request_job_reports_its_counts_and_answers(spark, awkward_dir, tmp_path, caplog):
+    cli.main(["request-rates", "--data", awkward_dir, "--out", str(tmp_path)])
+    answers = spark.read.parquet(f"{tmp_path}/answers")
+    assert_rows(answers, rows(run_sql("tender_rates_to_eur", awkward_dir)))
     before, after = rows(run_sql("row_count", awkward_dir))[0]
     assert f"{before} tenders need {after} different rates" in caplog.text
     assert len(csv_lines(tmp_path / "requests")) == after + 1
@@ -202,7 +202,7 @@ def test_current_tenders_resume_after_a_stop_and_ignore_a_repeated_load(
     assert 0 < current.read().count() < expected.num_rows
 
     current.catch_up(data.tenders, n_loads=2)
-    current.catch_up(data.tenders, n_loads=2)
+    cli.main(["update-current", "--data", awkward_dir, "--out", str(tmp_path)])
     assert_same_table(current.read().select(*expected.column_names), expected)
     assert_same_table(current.quarantine(), data.tenders.where("ocid IS NULL OR ocid = ''"))
 

@@ -7,6 +7,7 @@ import pytest
 from tenderfx.operators import cross_rates, rate_layouts, rate_series
 from tenderfx.operators.quotes import STUDY_PERIOD, standing_bars
 from tenderfx.plans.rates import steps
+from tenderfx.sources import standard_lookups
 from tests.helpers import assert_rows, rows, run_sql, utc
 
 D1, D2, D3 = (date(2021, 1, day) for day in (4, 5, 6))
@@ -77,6 +78,12 @@ def test_a_cross_rate_goes_through_the_dollar_on_one_day(spark, ticker_map):
     assert_rows(rows(answers, "quote_date", "rate"), [(D1, 0.002), (D2, None)])
 
 
+def test_the_standard_lookups_fit_the_tables(spark, sample_dir):
+    mapped = spark.read.parquet(f"{sample_dir}/ticker_map.parquet").where("ticker_role <> 'extra'")
+    assert_rows(standard_lookups.standard_ticker_map(spark), rows(mapped))
+    assert dict(rows(standard_lookups.standard_legend(spark)))["85_main.csv"] == "Ghana"
+
+
 def test_no_tickers_give_no_bars(spark, sample_dir):
     quotes = spark.read.parquet(f"{sample_dir}/fx_quotes.parquet")
     assert standing_bars(quotes, [], STUDY_PERIOD).isEmpty()

@@ -8,43 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tenderfx import cli
+from tenderfx.catalog import STREAM_JOBS
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources.tables import stream_table
-from tenderfx.streaming import rates, tenders
-from tenderfx.streaming.live_conversion import convert_live
+from tenderfx.streaming import tenders
 from tenderfx.streaming.state import PROVIDER_SETTING
 from tests.helpers import assert_same_table, run_sql
 
 STREAMED = ("tenders", "tender_files", "fx_quotes")
 N_PARTS = 3
 
-JOBS = {
-    "stream_tender_files": lambda data, folder: tenders.ingest_deliveries(
-        data.stream("tender_files"), data.legend, folder
-    ),
-    "stream_value_by_country": lambda data, folder: tenders.keep_country_values(
-        data.stream("tenders"), data.legend, data.rates, folder
-    ),
-    "stream_rate_requests": lambda data, folder: tenders.request_missing_rates(
-        data.stream("tenders"), data.rates, folder
-    ),
-    "stream_release_dedup": lambda data, folder: tenders.pass_releases_once(
-        data.stream("tenders"), folder
-    ),
-    "stream_weekly_arrivals": lambda data, folder: tenders.keep_weekly_arrivals(
-        data.stream("tenders"), folder
-    ),
-    "stream_monthly_rates": lambda data, folder: rates.keep_monthly_rates(
-        data.stream("fx_quotes"), data.ticker_map, folder
-    ),
-    "stream_latest_rates": lambda data, folder: rates.keep_latest_rates(
-        data.stream("fx_quotes"), data.ticker_map, folder
-    ),
-    "stream_live_conversion": lambda data, folder: convert_live(
-        data.stream("tenders"), data.stream("fx_quotes"), data.ticker_map, folder
-    ),
-}
-
 
 @pytest.fixture
 def inbox(tmp_path, awkward_dir) -> Path:
@@ -69,21 +43,21 @@ def forget_last_commit(folder: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_rows_in_any_order_with_restarts_and_a_replayed_batch(
     spark, awkward_dir, inbox, tmp_path, name
 ):
     folder = tmp_path / "job"
     for part in range(N_PARTS):
         deliver(part, awkward_dir, inbox)
-        result = JOBS[name](Inputs(spark, str(inbox)), str(folder)).result()
+        result = STREAM_JOBS[name](Inputs(spark, str(inbox)), folder=str(folder)).result()
         if part == 1:
             forget_last_commit(folder)
 
-    if name == "stream_tender_files":
+    if name == "tender_files":
         assert result.where(F.col("outcome") == "quarantined").count() == 2
         result = result.where(F.col("outcome") == "accepted")
-    expected = run_sql(name, awkward_dir)
+    expected = run_sql(f"stream_{name}", awkward_dir)
     assert_same_table(result.select(*expected.column_names), expected)
 
 
@@ -109,10 +83,17 @@ def test_a_flood_of_copies_never_reaches_the_state_store(spark, awkward_dir, tmp
     release = pq.read_table(f"{awkward_dir}/tenders.parquet")
     pq.write_table(release.take([0] * 25_000), tmp_path / "tenders.parquet")
     before = spark.conf.get(PROVIDER_SETTING)
-    job = JOBS["stream_release_dedup"](Inputs(spark, str(tmp_path)), str(tmp_path / "job"))
+    job = tenders.pass_releases_once(stream_table(spark, str(tmp_path), "tenders"), f"{tmp_path}/j")
 
     assert_same_table(job.result(), release.slice(0, 1))
     metrics = job.query.lastProgress.stateOperators[0].customMetrics
     assert metrics["numDroppedDuplicateRows"] < 5
     assert any(name.startswith("rocksdb") for name in metrics)
     assert spark.conf.get(PROVIDER_SETTING) == before
+
+
+def test_a_job_started_twice_from_the_command_line_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        cli.main(["stream", "rate_requests", "--data", awkward_dir, "--out", str(tmp_path)])
+    listed = spark.read.parquet(f"{tmp_path}/table")
+    assert_same_table(listed, run_sql("stream_rate_requests", awkward_dir))
