@@ -15,7 +15,7 @@ from tenderfx.operators.distributions import histogram, mean_by_group, summarize
 from tenderfx.operators.filters import keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.selection import FURNITURE, Selection
-from tenderfx.sources.exports import read_export_folder
+from tenderfx.sources.exports import read_exports
 from tenderfx.sources.rate_files import read_long_rates
 from tenderfx.sources.storage import materialize, scratch_scope
 from tenderfx.sources.tables import write_table
@@ -26,21 +26,21 @@ log = logging.getLogger(__name__)
 @scratch_scope()
 def analyse_exports(
     spark: SparkSession,
-    export_folder: str,
+    exports: str | DataFrame,
     rate_file: str,
     legend: DataFrame,
     output: str,
     selection: Selection = FURNITURE,
     null_cells: Sequence[str] = stacking.NULL_CELLS,
 ) -> DataFrame:
-    """From raw exports and a long rate file to the means per country.
+    """From a folder of exports, or a table of deliveries, and a long rate file to country means.
 
     Writes ``means``, ``currency_fills`` and ``quarantine`` into ``output``. The exports are read
     once: of their texts, only whether they match is kept.
     """
     facts = ["release_date", "tender_value_amount", *CURRENCY_COLUMNS]
     texts = sorted(set(selection.columns) - set(facts))
-    pieces = read_export_folder(spark, export_folder)
+    pieces = read_exports(spark, exports)
     cells = stacking.read_cells(pieces, [*facts, *texts], null_cells)
     records = materialize(cells.withColumn("is_match", selection.matches()).drop(*texts))
 

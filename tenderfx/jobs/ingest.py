@@ -9,8 +9,8 @@ from tenderfx.jobs.parallel import run_together, write_tables
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, clean_tenders
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.stacking import NULL_CELLS, stack_exports
-from tenderfx.sources import exports
 from tenderfx.sources.batch_tables import BatchTable
+from tenderfx.sources.exports import is_main_export, read_deliveries, read_exports
 from tenderfx.sources.storage import materialize, scratch_scope
 from tenderfx.sources.tables import write_table
 
@@ -29,14 +29,17 @@ CORE_COLUMNS = (
 
 @scratch_scope()
 def ingest_exports(
-    spark: SparkSession, export_folder: str, output: str, null_cells: Sequence[str] = NULL_CELLS
+    spark: SparkSession,
+    exports: str | DataFrame,
+    output: str,
+    null_cells: Sequence[str] = NULL_CELLS,
 ) -> DataFrame:
-    """Stack a folder's main exports into ``<output>/tenders`` and return that table.
+    """Stack a folder of exports, or a table of deliveries, into ``<output>/tenders``.
 
-    It has every column of every header, as text except for the link and the amount. Records with
-    surplus cells go to ``<output>/quarantine``.
+    That table is returned. It has every column of every header, as text except for the link and the
+    amount. Records with surplus cells go to ``<output>/quarantine``.
     """
-    pieces = materialize(exports.read_export_folder(spark, export_folder))
+    pieces = materialize(read_exports(spark, exports))
     stacked, quarantine = stack_exports(pieces, CORE_COLUMNS, null_cells)
     return write_tables(spark, {"tenders": stacked, "quarantine": quarantine}, output)["tenders"]
 
@@ -89,7 +92,7 @@ class ExportLoader:
         decisions = materialize(self._decide(deliveries, ledger))
         wanted = decisions.where(F.col("action") == "loaded").select("file_id")
         to_load = lookup_join(deliveries, wanted, ["file_id"], "left_semi")
-        pieces = materialize(exports.read_deliveries(to_load))
+        pieces = materialize(read_deliveries(to_load))
         stacked, quarantine = stack_exports(pieces, CORE_COLUMNS)
         added, _ = run_together(
             deliveries.sparkSession,
@@ -102,7 +105,7 @@ class ExportLoader:
 
     def _decide(self, deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
         """What to do with each new file. Files are compared by digest, so no text is shuffled."""
-        digest = F.when(exports.is_main_export(), F.sha2("csv_text", 256)).alias("digest")
+        digest = F.when(is_main_export(), F.sha2("csv_text", 256)).alias("digest")
         new = materialize(deliveries.select("file_id", "file_name", "delivered_at", digest))
         known = new.withColumn("is_new", F.lit(True))
         if ledger is not None:

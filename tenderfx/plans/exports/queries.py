@@ -9,7 +9,6 @@ from tenderfx.jobs.loads import split_by_arrival
 from tenderfx.jobs.parallel import run_together
 from tenderfx.operators.deliveries import audit_deliveries, header_changes
 from tenderfx.plans.inputs import Inputs
-from tenderfx.sources.exports import unpack_deliveries
 from tenderfx.sources.rate_files import write_long_rates
 from tenderfx.sources.storage import scratch_folder
 
@@ -22,19 +21,17 @@ def tender_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     The archived deliveries and the stored rates are restored as the files that the job takes.
     """
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "export-values")
+    rate_file = f"{folder}/rates_long"
     export_folder, _ = run_together(
-        spark,
-        lambda: unpack_deliveries(data.deliveries, f"{folder}/exports"),
-        lambda: write_long_rates(data.rates, f"{folder}/rates_long"),
+        spark, data.restored_exports, lambda: write_long_rates(data.rates, rate_file)
     )
-    return analyse_exports(spark, export_folder, f"{folder}/rates_long", data.legend, folder)
+    return analyse_exports(spark, export_folder, rate_file, data.legend, folder)
 
 
 def tender_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all main exports in one table, each with its file; core columns only."""
-    folder = scratch_folder(spark, "ingest")
-    export_folder = unpack_deliveries(Inputs(spark, data_dir).deliveries, f"{folder}/exports")
-    stacked = ingest_exports(spark, export_folder, folder)
+    export_folder = Inputs(spark, data_dir).restored_exports()
+    stacked = ingest_exports(spark, export_folder, scratch_folder(spark, "ingest"))
     return stacked.select("file_id", F.col("source_file").alias("source"), *CORE_COLUMNS)
 
 

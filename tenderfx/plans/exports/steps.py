@@ -6,7 +6,6 @@ from tenderfx.jobs.ingest import CORE_COLUMNS
 from tenderfx.operators import columns, stacking
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import exports
-from tenderfx.sources.storage import scratch_folder
 
 
 def _cells(pieces: DataFrame, *names: str) -> DataFrame:
@@ -15,9 +14,8 @@ def _cells(pieces: DataFrame, *names: str) -> DataFrame:
 
 def scan_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core cells of a folder's main exports, still as text."""
-    deliveries = Inputs(spark, data_dir).deliveries
-    folder = exports.unpack_deliveries(deliveries, scratch_folder(spark, "exports"))
-    return _cells(exports.read_export_folder(spark, folder), *CORE_COLUMNS)
+    export_folder = Inputs(spark, data_dir).restored_exports()
+    return _cells(exports.read_exports(spark, export_folder), *CORE_COLUMNS)
 
 
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tenderfx.operators.filters import keep_complete, keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, standing_closes
 from tenderfx.operators.rate_series import monthly_rates
 from tenderfx.operators.selection import FURNITURE
+from tenderfx.sources.exports import can_unpack_to, unpack_deliveries
+from tenderfx.sources.storage import scratch_folder
 from tenderfx.sources.tables import may_leave_cores_idle, read_table, stream_table
 
 TEXT_TABLE_KEYS = {"tenders": "row_id", "tender_files": "file_id"}
@@ -83,6 +85,13 @@ class Inputs:
         """The stored monthly rates."""
         return rename_column(self.table("monthly_rates"), "rate_month", "month")
 
+    def restored_exports(self) -> str | DataFrame:
+        """The deliveries as a folder of files; as a table if tasks cannot write such files."""
+        folder = scratch_folder(self.spark, "exports")
+        if not can_unpack_to(folder):
+            return self.deliveries
+        return unpack_deliveries(self.deliveries, folder)
+
     def study_closes(self) -> DataFrame:
         """The standing closes of the period under study."""
         return standing_closes(self.quotes.where(STUDY_PERIOD.covers()))

@@ -1,6 +1,6 @@
 """Publishers' CSV exports, from a folder or from the archive table of deliveries.
 
-Both readers return *pieces*: rows of ``file_id``, ``source_file``, the file's ``header`` and an
+The readers return *pieces*: rows of ``file_id``, ``source_file``, the file's ``header`` and an
 array of its ``records``, all still as text. A small file is one piece and a large one many. Since
 every piece carries its own header, one scan serves any number of different headers;
 ``operators.stacking`` turns pieces into a table.
@@ -12,7 +12,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +35,12 @@ def is_main_export() -> Column:
     return F.col("file_name").endswith(EXPORT_SUFFIX)
 
 
+def read_exports(spark: SparkSession, exports: str | DataFrame) -> DataFrame:
+    """The main exports in a folder or in a table of deliveries."""
+    is_folder = isinstance(exports, str)
+    return read_export_folder(spark, exports) if is_folder else read_deliveries(exports)
+
+
 def read_deliveries(deliveries: DataFrame) -> DataFrame:
     """The main exports in a table or stream of whole delivered files."""
     exports = deliveries.where(is_main_export())
@@ -68,8 +74,7 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     name that gets too long continues in a subfolder, after ``+/``. Tasks write the files, each
     under a hidden name first, so a task that is lost or run twice leaves nothing partial to read.
     """
-    location = make_folder(deliveries.sparkSession, folder)
-    uri = quote(location, safe=":/@").replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(make_folder(deliveries.sparkSession, folder))
 
     def stored_name(file_id: int, name: str) -> str:
         encoded = quote(name.removesuffix(EXPORT_SUFFIX), safe="")
@@ -95,6 +100,19 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     return f"{folder}/**"
 
 
+def can_unpack_to(folder_uri: str) -> bool:
+    """True if PyArrow, through which tasks write named files, can reach this existing folder."""
+    try:
+        files, path = FileSystem.from_uri(_arrow_uri(folder_uri))
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _arrow_uri(hadoop_uri: str) -> str:
+    return quote(hadoop_uri, safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def _gather_tiny_files(files: DataFrame) -> DataFrame:
     """Regroup files into full tasks if the scan's tasks would be nearly empty.
 

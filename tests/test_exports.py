@@ -10,6 +10,7 @@ from pyspark import TaskContext
 
 from tenderfx.jobs.ingest import ingest_exports
 from tenderfx.operators import stacking
+from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import exports, large_csv
 from tests.helpers import assert_rows, assert_same_table, plan_of, rows, settings
 
@@ -148,3 +149,13 @@ def test_unpacking_survives_tasks_that_die_halfway(spark, tmp_path):
         folder = exports.unpack_deliveries(unreliable, str(tmp_path))
     records = stacking.read_cells(exports.read_export_folder(spark, folder), ["a"])
     assert_rows(rows(records, "file_id", "a"), [(n, str(n)) for n in range(40)])
+
+
+def test_a_table_of_deliveries_gives_what_its_folder_gives(spark, awkward_dir, tmp_path):
+    assert exports.can_unpack_to(tmp_path.as_uri())
+    assert not exports.can_unpack_to("viewfs://cluster/scratch")
+    data = Inputs(spark, awkward_dir)
+    assert_same_table(
+        ingest_exports(spark, data.deliveries, f"{tmp_path}/from_table"),
+        ingest_exports(spark, data.restored_exports(), f"{tmp_path}/from_folder"),
+    )
