@@ -49,7 +49,7 @@ class TopicModel:
         """Each topic's most telling words."""
         names = []
         for weights in self.weights.T:
-            telling = [n for n in np.argsort(-weights) if weights[n] > weights.max() / 10]
+            telling = [n for n in _descending(weights) if weights[n] > weights.max() / 10]
             names.append(", ".join(self.vocabulary[n] for n in telling[:WORDS_PER_NAME]))
         return names
 
@@ -103,6 +103,11 @@ def fit_topics(texts: DataFrame, n_topics: int | None = None) -> TopicModel:
     return TopicModel(vocabulary, places @ _anchor_directions(places).T)
 
 
+def _descending(values: np.ndarray) -> np.ndarray:
+    """Indices from the greatest value down. Words that always go together tie, and keep order."""
+    return np.argsort(-np.rint(values * 1e9), kind="stable")
+
+
 def _both_views(vocabulary: list[str]) -> list[str]:
     return [*(TITLE_MARK + word for word in vocabulary), *vocabulary]
 
@@ -155,7 +160,7 @@ def _anchor_directions(places: np.ndarray) -> np.ndarray:
     """One unit vector per topic: each time that of the word which earlier anchors explain least."""
     directions, unexplained = np.empty((places.shape[1],) * 2), places.copy()
     for topic in range(len(directions)):
-        anchor = np.argmax(np.linalg.norm(unexplained, axis=1))
+        anchor = _descending(np.linalg.norm(unexplained, axis=1))[0]
         directions[topic] = places[anchor] / np.linalg.norm(places[anchor])
         new_axis = unexplained[anchor] / np.linalg.norm(unexplained[anchor])
         unexplained -= np.outer(unexplained @ new_axis, new_axis)

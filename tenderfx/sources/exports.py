@@ -23,10 +23,13 @@ from tenderfx.sources.storage import make_folder
 
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
+
+# Files are regrouped if their scan has more than this many times the tasks that their bytes need.
 MAX_IDLE_FACTOR = 3
+
+# The layout of unpacked deliveries, which stays within the limits of common file systems.
 DELIVERIES_PER_FOLDER = 10_000
 MAX_NAME_PART = 200
-
 _UNPACKED_PATH = r"/(-?\d+)~((?:[^/+]*+\+/)*+[^/+]*+)\z"
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenderfx.sources.batch_tables import UpsertTable
-from tenderfx.streaming.state import state_settings
+from tenderfx.streaming.state import bounded_state
 
 
 @dataclass(frozen=True)
@@ -23,39 +23,29 @@ class StreamJob:
         return self.read()
 
 
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    every: str | None,
-    state_on_disk: bool = False,
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in the job's folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with state_settings(spark, state_on_disk):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def append_to_table(
-    rows: DataFrame,
-    folder: str,
-    every: str | None,
-    partition_by: Sequence[str] = (),
-    state_on_disk: bool = False,
+    rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()
 ) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/table``."""
     path = f"{folder}/table"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    query = start(rows.sparkSession, writer, folder, every, state_on_disk)
+    query = start(writer, folder, every)
     return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def upsert_to_table(
     aggregates: DataFrame, keys: Sequence[str], folder: str, every: str | None
 ) -> StreamJob:
-    """Merge the changed rows of a streaming aggregation into the table ``<folder>/table``."""
+    """Merge the changed rows of an aggregation over few keys into ``<folder>/table``."""
     table = UpsertTable(aggregates.sparkSession, f"{folder}/table", keys)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.merge(batch_id, changed)
     )
-    return StreamJob(start(aggregates.sparkSession, writer, folder, every), table.read)
+    with bounded_state(aggregates.sparkSession):
+        return StreamJob(start(writer, folder, every), table.read)

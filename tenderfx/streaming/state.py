@@ -1,7 +1,7 @@
 """Streaming state that copes with very many keys and with floods of one key."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MIN_STATE_PARTITIONS = 8
 
 _SETTINGS_LOCK = Lock()
 
@@ -32,20 +33,24 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(keys)
 
 
-@contextmanager
-def state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
-    """Settings for a query that starts in this block, which keeps a copy of them.
+def bounded_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a query that starts in this block about one partition of state per core.
 
-    Each partition of state is a store that every micro-batch commits, and none is ever merged with
-    another. State of bounded size therefore gets no more partitions than there are cores. State
-    that grows with the data goes ``on_disk``, into RocksDB, unless the session chose a store.
+    Each partition is a store that every micro-batch commits, however little it holds.
     """
+    enough = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    return _setting(spark, PARTITIONS_SETTING, min(int(spark.conf.get(PARTITIONS_SETTING)), enough))
+
+
+def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the state of a query that starts in this block in RocksDB, unless a store is chosen."""
+    return _setting(spark, PROVIDER_SETTING, spark.conf.get(PROVIDER_SETTING, ROCKSDB_PROVIDER))
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting just long enough for a starting query to copy it."""
     with _SETTINGS_LOCK:
-        if on_disk:
-            key, value = PROVIDER_SETTING, spark.conf.get(PROVIDER_SETTING, ROCKSDB_PROVIDER)
-        else:
-            cores = spark.sparkContext.defaultParallelism
-            key, value = PARTITIONS_SETTING, min(int(spark.conf.get(PARTITIONS_SETTING)), cores)
         before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:

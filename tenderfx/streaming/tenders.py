@@ -15,7 +15,7 @@ from tenderfx.operators.selection import FURNITURE, MAIN_TEXT_COLUMNS, Selection
 from tenderfx.operators.stacking import read_cells
 from tenderfx.sources.exports import read_deliveries
 from tenderfx.streaming.sinks import StreamJob, append_to_table, upsert_to_table
-from tenderfx.streaming.state import drop_repeats
+from tenderfx.streaming.state import bounded_state, drop_repeats, growing_state
 
 # A stream's schema is fixed when it starts; these are the export cells that it always carries.
 STREAMED_CELLS = (
@@ -81,7 +81,8 @@ def request_missing_rates(
     served = rates.where(has_usable_rate()).select(*RATE_KEY)
     requests = drop_repeats(lookup_join(needed, served, RATE_KEY, "left_anti"), RATE_KEY)
     listed = requests.withColumnRenamed("currency", "tender_value_currency")
-    return append_to_table(listed, folder, every)
+    with bounded_state(tenders.sparkSession):
+        return append_to_table(listed, folder, every)
 
 
 def pass_releases_once(tenders: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -93,7 +94,8 @@ def pass_releases_once(tenders: DataFrame, folder: str, every: str | None = None
     content = F.struct(*map(named, sorted(tenders.drop(*ARRIVAL_COLUMNS).columns)))
     keyed = tenders.withColumn("_digest", F.unhex(F.sha2(F.to_json(content), 256)))
     releases = drop_repeats(keyed, ["_digest"]).drop("_digest")
-    return append_to_table(releases, folder, every, state_on_disk=True)
+    with growing_state(tenders.sparkSession):
+        return append_to_table(releases, folder, every)
 
 
 def keep_weekly_arrivals(tenders: DataFrame, folder: str, every: str | None = None) -> StreamJob:

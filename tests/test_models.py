@@ -19,7 +19,7 @@ from tenderfx.operators.keywords import majority_labels
 from tenderfx.plans.distributions import queries as distributions
 from tenderfx.plans.inputs import Inputs
 from tenderfx.plans.learning import queries as learning
-from tests.helpers import assert_rows, assert_same_table, rows, run_sql
+from tests.helpers import assert_rows, assert_same_table, rows, run_sql, settings
 
 TEXT_SCHEMA = "row_id long, tender_title string, tender_description string"
 
@@ -207,6 +207,13 @@ def test_topics_follow_the_goods_and_not_places_or_stock_phrases(spark):
     ]
 
 
+def test_topics_do_not_depend_on_partitions(spark, sample_dir):
+    tenders = Inputs(spark, sample_dir).tenders
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scattered = discover_topics(tenders.repartition(5), ["row_id"])
+    assert_same_table(scattered, discover_topics(tenders, ["row_id"]))
+
+
 def test_one_discovered_topic_is_what_people_call_furniture(spark, sample_dir):
     data = Inputs(spark, sample_dir)
     labels = majority_labels(data.table("tender_labels"))

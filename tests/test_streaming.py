@@ -13,8 +13,8 @@ from tenderfx.catalog import STREAM_JOBS
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources.tables import stream_table
 from tenderfx.streaming import tenders
-from tenderfx.streaming.state import PROVIDER_SETTING
-from tests.helpers import assert_same_table, run_sql
+from tenderfx.streaming.state import PARTITIONS_SETTING, PROVIDER_SETTING
+from tests.helpers import assert_same_table, run_sql, settings
 
 STREAMED = ("tenders", "tender_files", "fx_quotes")
 N_PARTS = 3
@@ -79,6 +79,15 @@ def test_a_running_job_takes_up_new_files_with_lookups_too_large_to_broadcast(
         job.query.stop()
 
 
+def test_small_state_is_not_spread_over_thousands_of_stores(spark, awkward_dir, tmp_path):
+    with settings(spark, {PARTITIONS_SETTING: "4000"}):
+        job = STREAM_JOBS["latest_rates"](Inputs(spark, awkward_dir), folder=str(tmp_path))
+        assert spark.conf.get(PARTITIONS_SETTING) == "4000"
+    job.result()
+    n_stores = job.query.lastProgress.stateOperators[0].numShufflePartitions
+    assert n_stores == max(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_flood_of_copies_never_reaches_the_state_store(spark, awkward_dir, tmp_path):
     release = pq.read_table(f"{awkward_dir}/tenders.parquet")
     pq.write_table(release.take([0] * 25_000), tmp_path / "tenders.parquet")
