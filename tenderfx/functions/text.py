@@ -2,8 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +18,14 @@ def joined_text(columns: Sequence[Column | str]) -> Column:
     return F.concat_ws(" ", *[F.coalesce(as_column(column), F.lit("")) for column in columns])
 
 
+def _any(conditions: Sequence[Column]) -> Column:
+    """Their ``or`` as a balanced tree; a chain of thousands would overflow the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:])
+
+
 def matches_any(text: Column | str, keywords: Sequence[str]) -> Column:
     """True if any keyword, a Java regular expression, matches anywhere in any letter case."""
 
@@ -27,7 +33,7 @@ def matches_any(text: Column | str, keywords: Sequence[str]) -> Column:
         needs_unicode = not keyword.isascii() or "\\" in keyword
         return as_column(text).rlike(("(?iu)" if needs_unicode else "(?i)") + keyword)
 
-    return reduce(or_, map(search, keywords), F.lit(False))
+    return _any([search(keyword) for keyword in keywords])
 
 
 def lowered_matches_any(lowered: Column | str, keywords: Sequence[str]) -> Column:
@@ -41,7 +47,7 @@ def lowered_matches_any(lowered: Column | str, keywords: Sequence[str]) -> Colum
             return lowered.rlike(keyword.lower())
         return matches_any(lowered, [keyword])
 
-    return reduce(or_, map(search, keywords), F.lit(False))
+    return _any([search(keyword) for keyword in keywords])
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ A batch is a folder that is published whole or not at all, and writing a number
 that batch. So a job that is stopped can simply redo its last batch. Each table has one writer.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.storage import published_names
 from tenderfx.sources.tables import write_table
 
-# The size of the changes, relative to the last snapshot, from which a new snapshot is due.
+# A new snapshot is due once the changes reach this share of the last one's size, or this number.
 FOLD_AT = 0.5
+MAX_CHANGES = 200
 
 
 class BatchTable:
@@ -68,7 +70,9 @@ class UpsertTable:
         """Merge rows with distinct keys. Batch numbers must rise; the last may be repeated."""
         rows = rows.withColumn("merged_in", F.lit(batch_id).cast("long"))
         stored = self._stored(before=batch_id)
-        if not stored or sum(map(planned_bytes, stored[1:])) >= FOLD_AT * planned_bytes(stored[0]):
+        snapshot_bytes, *change_bytes = map(planned_bytes, stored) if stored else [0]
+        are_many = len(self._unfolded_ids(before=batch_id)) >= MAX_CHANGES
+        if are_many or sum(change_bytes) >= FOLD_AT * snapshot_bytes:
             self.snapshots.write(batch_id, self._current([*stored, rows]))
         else:
             self.changes.write(batch_id, rows)
@@ -80,13 +84,17 @@ class UpsertTable:
             raise FileNotFoundError(f"no finished batch in {self.snapshots.path}")
         return self._current(stored).drop("merged_in")
 
+    def _unfolded_ids(self, before: int | None) -> list[int]:
+        last_snapshot = max(self.snapshots.batch_ids(before), default=-math.inf)
+        return [n for n in self.changes.batch_ids(before) if n > last_snapshot]
+
     def _stored(self, before: int | None) -> list[DataFrame]:
         """The last snapshot and the changes since, as far as they exist."""
         snapshot_ids = self.snapshots.batch_ids(before)
         if not snapshot_ids:
             return []
         snapshot = self.snapshots.read(snapshot_ids[-1:])
-        change_ids = [n for n in self.changes.batch_ids(before) if n > snapshot_ids[-1]]
+        change_ids = self._unfolded_ids(before)
         return [snapshot, self.changes.read(change_ids)] if change_ids else [snapshot]
 
     def _current(self, parts: list[DataFrame]) -> DataFrame:

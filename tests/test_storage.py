@@ -100,6 +100,14 @@ def test_an_upsert_table_writes_small_merges_as_changes_and_folds_them(spark, tm
     assert_rows(table.read(before=2).groupBy("version").count(), [(0, 4999), (1, 2)])
 
 
+def test_many_tiny_changes_are_folded_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenderfx.sources.batch_tables.MAX_CHANGES", 2)
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for batch_id, n_rows in enumerate([5000, 1, 1, 1]):
+        table.merge(batch_id, spark.range(n_rows, numPartitions=1))
+    assert table.snapshots.batch_ids() == [0, 3]
+
+
 def test_rate_files_are_ordered_and_survive_the_trip(spark, tmp_path):
     rates = [
         ("USD", FEBRUARY, 1.0),

@@ -105,6 +105,13 @@ def test_a_tender_counts_once_per_topic_and_invalid_keywords_are_logged(spark, c
     assert "(x" in caplog.text
 
 
+def test_a_topic_may_have_thousands_of_keywords(spark):
+    listed = [("parts", f"part {n}x" + "+" * (n % 2)) for n in range(2000)]
+    tenders = text_table(spark, ["title"], [("Part 1999XX",), ("part 4x",), ("part 2000x",)])
+    tagged = with_topics(tenders, text_table(spark, ["topic", "keyword"], listed), ["title"])
+    assert_rows(tagged, [("Part 1999XX", "parts"), ("part 4x", "parts")])
+
+
 def test_the_last_close_counts_for_seven_days_and_never_backwards(spark):
     daily = spark.createDataFrame(
         [("NGN", date(2021, 3, 2), 2.0), ("NGN", date(2021, 3, 4), 4.0)],
