@@ -11,11 +11,17 @@ from tenderfx.catalog import STREAM_JOBS, named_queries, purpose
 from tenderfx.jobs import country_values, ingest, rate_requests, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
+from tenderfx.operators.rate_layouts import wide_to_long
 from tenderfx.operators.selection import FURNITURE, Selection
 from tenderfx.operators.stacking import NULL_CELLS
 from tenderfx.plans.inputs import Inputs
 from tenderfx.session import build_session
-from tenderfx.sources.rate_files import read_legend
+from tenderfx.sources.rate_files import (
+    read_legend,
+    read_long_rates,
+    read_wide_rates,
+    write_long_rates,
+)
 from tenderfx.sources.standard_lookups import standard_legend, standard_ticker_map
 from tenderfx.sources.tables import write_table
 
@@ -60,6 +66,12 @@ def monthly_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(quotes, ticker_map, args.out, period, include_usd=not args.no_usd)
 
 
+def sheet_to_long(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a wide rate file into OUT_long, the layout that the analysis reads."""
+    write_long_rates(wide_to_long(read_wide_rates(spark, args.sheet)), f"{args.out}_long")
+    return read_long_rates(spark, f"{args.out}_long")
+
+
 def request_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rates that the matching tenders need, and answer them from the quote log."""
     data, request_file = Inputs(spark, args.data), f"{args.out}/requests"
@@ -107,7 +119,9 @@ def _build_parser() -> ArgumentParser:
     selection.add_argument("--min-usd", type=float, default=FURNITURE.min_usd, help="exclusive")
     selection.add_argument("--max-usd", type=float, default=FURNITURE.max_usd, help="exclusive")
     period.add_argument("--start", type=date.fromisoformat, default=STUDY_PERIOD.start)
-    period.add_argument("--end", type=date.fromisoformat, default=date.today(), help="exclusive")
+    period.add_argument(
+        "--end", type=date.fromisoformat, default=date.today(), help="exclusive; today by default"
+    )
 
     parser = ArgumentParser(prog="tenderfx", description="Analyse tenders in many currencies.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -129,6 +143,8 @@ def _build_parser() -> ArgumentParser:
     monthly.add_argument("--no-usd", action="store_true", help="do not add USD at 1.0")
     monthly.add_argument("--from-downloads", action="store_true", help="read quote_panels")
     monthly.add_argument("--standard-tickers", action="store_true", help="need no ticker_map")
+    sheet = command(sheet_to_long, out)
+    sheet.add_argument("--sheet", required=True, help="CSV: date, then one column per currency")
     command(request_rates, data, out, selection).add_argument("--dest", default="EUR")
     command(report, data, out, selection)
     command(quotes_to_values, data, out, period, selection)

@@ -1,3 +1,4 @@
+-- Every tender with its parsed values and its country.
 SELECT *,
     coalesce(country, source_file) AS source,
     CAST(date_trunc('month', released_at) AS DATE) AS month,

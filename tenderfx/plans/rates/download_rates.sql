@@ -1,3 +1,4 @@
+-- The monthly rates that the wide downloads give, without the dollar.
 WITH closes AS (
     SELECT ticker, quote_date, close_rate
     FROM (${extract_close_nested} UNION ALL ${extract_close_flat})

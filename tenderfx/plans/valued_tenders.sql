@@ -1,3 +1,4 @@
+-- Every cleaned tender with its dollar value, or the reason why it has none.
 SELECT *,
     amount / nullif(rate_units_per_usd, 0) AS value_usd,
     CASE WHEN month IS NULL THEN 'no_date'

@@ -12,6 +12,8 @@ from tenderfx.jobs.ingest import ExportLoader
 from tenderfx.jobs.loads import split_by_arrival
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import storage
+from tenderfx.sources.rate_files import read_long_rates
+from tenderfx.sources.standard_lookups import standard_legend
 from tests.helpers import assert_rows, assert_same_table, csv_lines, rows, run_sql, utc
 
 
@@ -73,6 +75,22 @@ def test_exports_are_analysed_with_the_given_keywords_and_bounds(spark, tmp_path
     assert output("quarantine").count() == 1
 
 
+def test_stacked_exports_and_a_wide_rate_file_feed_the_report(spark, tmp_path):
+    header = "date,tender_title,tender_value_amount,tender_value_currency"
+    (tmp_path / "130_main.csv").write_text(f"{header}\n2021-03-02 10:00:00,furniture,2e7,UGX\n")
+    (tmp_path / "sheet.csv").write_text("date,KES,UGX\n2021-03-01,,4000\n")
+    cli.main(["stack-exports", "--exports", str(tmp_path), "--out", str(tmp_path)])
+    cli.main(["sheet-to-long", "--sheet", f"{tmp_path}/sheet.csv", "--out", f"{tmp_path}/fx"])
+
+    means = country_values.write_value_report(
+        spark.read.parquet(f"{tmp_path}/tenders"),
+        standard_legend(spark),
+        read_long_rates(spark, f"{tmp_path}/fx_long"),
+        f"{tmp_path}/report",
+    )
+    assert_rows(means, [("Uganda", 1, 1, 5000.0)])
+
+
 def test_the_report_holds_all_its_tables(spark, awkward_dir, tmp_path):
     cli.main(["report", "--data", awkward_dir, "--out", str(tmp_path)])
     statements = {
