@@ -4,10 +4,11 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tenderfx
+from tenderfx import plans, streaming
 from tenderfx.streaming import rates, tenders
 from tenderfx.streaming.live_conversion import convert_live
 
@@ -43,9 +44,10 @@ STREAM_JOBS = {
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of all ``queries`` and ``steps`` modules, by name."""
+    """The public functions of the ``queries`` and ``steps`` modules on tenders, by name."""
     found = {}
-    for listed in pkgutil.walk_packages(tenderfx.__path__, "tenderfx."):
+    walks = (pkgutil.walk_packages(p.__path__, f"{p.__name__}.") for p in (plans, streaming))
+    for listed in chain.from_iterable(walks):
         if listed.name.endswith((".queries", ".steps")):
             for name, member in vars(import_module(listed.name)).items():
                 is_own = inspect.isfunction(member) and member.__module__ == listed.name

@@ -5,11 +5,13 @@ chains, and the number of links never grows. No neighbourhood is ever collected:
 neighbour is an aggregate that is joined back to its links.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderfx.operators.joins import lookup_join
-from tenderfx.sources.storage import materialize
+from tenderfx.sources.storage import materialize, materialize_step, release
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,10 +24,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     edges = materialize(oriented.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        superseded, edges = edges, materialize_step(links.sparkSession, partial(_contract, edges))
+        release(superseded)
     return edges
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True once every node that points to a root is part of no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))

@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderfx.operators.filters import is_complete
-from tenderfx.operators.sizes import planned_bytes
+from tenderfx.operators.sizes import measure, planned_bytes
 from tenderfx.sources.storage import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tenderfx.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024**2
+# A lookup planned from fewer bytes is cheaper to compute twice than to store.
+RECOMPUTED_BYTES = 1024**2
 STREAM_SALTS = 32
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """True if the counted rows and their uncompressed bytes are both within the limits."""
+    max_rows = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    if planned_bytes(table) > MAX_BROADCAST_BYTES:
+        return False
+    n_rows, n_bytes = measure(table)
+    return n_rows <= max_rows and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -23,13 +34,11 @@ def lookup_join(
     A lookup that passes the size check is broadcast, so that the facts are not shuffled. A larger
     one is joined by shuffle, with each hot key of the facts spread over several tasks.
     """
-    max_rows = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    # A lookup with fewer bytes than the limit allows rows needs no counting.
-    if planned_bytes(lookup) > max_rows:
+    if planned_bytes(lookup) > RECOMPUTED_BYTES:
         lookup = materialize(lookup)
-        if planned_bytes(lookup) > MAX_BROADCAST_BYTES or lookup.count() > max_rows:
-            return _salted_join(facts, lookup, list(keys), how)
-    return facts.join(F.broadcast(lookup), list(keys), how)
+    if can_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(facts, lookup, list(keys), how)
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,6 +58,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         # A stream cannot be counted beforehand, so all its keys are treated as hot.
         salts = F.lit(STREAM_SALTS)
     else:
+        facts = materialize(facts)
         hot = F.broadcast(_hot_keys(facts, keys))
         facts, lookup = facts.join(hot, keys, "left"), lookup.join(hot, keys, "left")
         salts = F.coalesce("_salts", F.lit(1))

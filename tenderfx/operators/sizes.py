@@ -1,8 +1,11 @@
 """Size checks that guard every broadcast and every value brought out of the cluster."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_PLAN_VALUES = 20_000
+SLOT_BYTES = 8
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -10,6 +13,30 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes, uncompressed."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        start = F.lit(0).cast("long")
+        content = F.aggregate(value, start, lambda n, x: n + _value_bytes(x, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return F.coalesce(content.cast("long"), F.lit(0)) + SLOT_BYTES
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """Count the rows and their uncompressed bytes, of which file sizes say little."""
+    plain = rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in plain.schema)
+    n_rows, n_bytes = plain.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, n_bytes or 0
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_PLAN_VALUES) -> list[Row]:
     """Fetch values that shape a plan, such as column names, tickers or keywords.
 

@@ -1,6 +1,7 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts, and short-lived changes to its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,17 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The settings only help speed; no result depends on them."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("tenderfx").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -2,16 +2,19 @@
 
 import posixpath
 import tempfile
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,19 +42,45 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return files.makeQualified(folder).toString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file; an existing one is an error."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(content)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The entries of a folder that match a glob, including those that Spark's readers hide."""
+    files, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in files.globStatus(location) or []]
+
+
+def _new_folder(
+    spark: SparkSession, purpose: str, scope: ExitStack | None
+) -> tuple[str, Callable[[], object]]:
+    """A new folder that lasts as long as the scope, and the call that removes it sooner."""
+    path = make_folder(spark, f"{_shared_folder(spark)}/tenderfx-{purpose}-{uuid4().hex}")
+    files, new_folder = _locate(spark, path)
+    remove = partial(files.delete, new_folder, True)
+    if scope:
+        scope.callback(remove)
+    else:
+        files.deleteOnExit(new_folder)
+    return path, remove
+
+
+def application_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return _new_folder(spark, purpose, None)[0]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder inside ``spark.checkpoint.dir``.
 
     That new folder, and nothing around it, is removed at the end of the enclosing
     ``scratch_scope`` or, outside of one, when the application ends.
     """
-    path = make_folder(spark, f"{_shared_folder(spark)}/tenderfx-{purpose}-{uuid4().hex}")
-    files, new_folder = _locate(spark, path)
-    if scope := _SCRATCH_SCOPE.get():
-        scope.callback(files.delete, new_folder, True)
-    else:
-        files.deleteOnExit(new_folder)
-    return path
+    return _new_folder(spark, purpose, _SCRATCH_SCOPE.get())[0]
 
 
 @contextmanager
@@ -68,9 +97,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, cuts the lineage of iterative jobs,
     lets each reader prune columns and gives the optimizer a true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if rows in _REMOVERS:
+        return rows
+    return materialize_step(rows.sparkSession, lambda: rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step, and free the scratch tables that it made on the way."""
+    folder, remove = _new_folder(spark, "step", _SCRATCH_SCOPE.get())
+    with scratch_scope():
+        rows = step()
+        rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _REMOVERS[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again.
+
+    Only results of ``materialize`` are affected; any other DataFrame is left alone.
+    """
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderfx.session import setting
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,13 +52,5 @@ def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting just long enough for a starting query to copy it."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
+    with _SETTINGS_LOCK, setting(spark, key, value):
+        yield
