@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tenderfx.operators.joins import can_broadcast
 from tenderfx.session import setting
-from tenderfx.sources.storage import materialize
+from tenderfx.sources.storage import materialize, materialize_step
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -66,6 +66,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``store``, and also free the scratch tables that the step makes on its way."""
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return materialize_step(spark, step)
+
+
 def attach(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join large rows to results by ``key``, which is unique among the results.
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderfx.llm import inputs
+from tenderfx.llm.decontamination import find_leaks
+from tenderfx.llm.embedding_dedup import near_duplicate_vectors
 from tenderfx.llm.frames import raw_text
+from tenderfx.llm.jaccard_join import near_duplicate_groups
 from tenderfx.llm.line_dedup import drop_shared_lines
 from tenderfx.llm.pseudonyms import pseudonymize
 from tenderfx.llm.quality import fit_quality_model, score_quality
 from tenderfx.llm.sentence_pieces import encode_and_decode
+from tenderfx.llm.suffix_dedup import remove_repeats
 from tenderfx.llm.token_counts import count_tokens
 from tenderfx.llm.warc import read_records, write_pages
 from tenderfx.sources.storage import scratch_folder
@@ -28,6 +32,18 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that also start earlier."""
+    n_bytes = F.length(raw_text("text")).cast("long")
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, copies as revisits, and describe each from the archives."""
     folder = scratch_folder(spark, "archives")
@@ -61,6 +77,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it quotes or paraphrases."""
+    return find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.share"), F.lit(0.0)).alias("best_share"),
+        "leaks",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's byte-level BPE tokens, and flag those that overflow a context."""
     counted = count_tokens(_texts(spark, data_dir), inputs.tokenizer_path(inputs.BYTE_PAIR_FILE))
@@ -78,8 +104,20 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label by links of cosine 0.98 or more."""
+    linked = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when lines in three or more stay only in the last."""
     return drop_shared_lines(_texts(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(raw_text("text"), 256).alias("kept_sha256")
     )
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents by links of Jaccard similarity 0.8 or more on five-word shingles."""
+    grouped = near_duplicate_groups(_texts(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")

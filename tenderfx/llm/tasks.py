@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -57,6 +57,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Call a function of this package on each group, whose size the caller must have bounded."""
+    _prepare(rows.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([function(pa.concat_batches(group.to_batches()))])
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
 def map_columns(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *columns: Column
 ) -> Column:
