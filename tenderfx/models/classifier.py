@@ -1,5 +1,7 @@
 """A classifier that learns from hand-made labels which tenders really buy furniture."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from tenderfx.models import features
 from tenderfx.operators.selection import FURNITURE, MAIN_TEXT_COLUMNS
 from tenderfx.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 N_FEATURES = 2**16
 MAX_ITERATIONS = 25
 
@@ -34,6 +38,7 @@ def classify_tenders(tenders: DataFrame, labels: DataFrame) -> DataFrame:
         predicted = learner.fit(training).transform(_featurize(texts))
         scored = predicted.withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
+        log.warning("%d of %d labels say furniture; scoring by keyword instead", n_positive, n_rows)
         scored = texts.withColumn("score", FURNITURE.matches().cast("double"))
     return scored.select(
         "row_id",

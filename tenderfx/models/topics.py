@@ -2,166 +2,240 @@
 
 Clustering raw words mostly finds stock phrases and places. What a tender buys shows differently:
 it is what lets the title predict the *other* words of the description, as "laptops" does
-"printers". Spark measures that association over all texts, for a vocabulary of fixed size. Its main
-axes span the topics, one anchor word marks each (Arora et al., 2013), and every tender joins the
-topic towards which its words point.
+"printers". Every word starts as a topic of its own. In each pass over the texts, a word moves to the
+topic that it predicts best on the other side, and topics merge that predict each other nearly as
+well as themselves: label propagation, judged by Dunning's (1993) likelihood ratio.
+
+Words, topics and their associations are tables throughout, so none of them is limited in number.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderfx.functions.text import words
 from tenderfx.models import features
-from tenderfx.sources.storage import materialize
+from tenderfx.operators.joins import lookup_join
+from tenderfx.operators.ranking import top_per_group
+from tenderfx.sources.storage import materialize, materialize_step, release
 
-MAX_TOPICS = 30
 WORDS_PER_NAME = 5
-TITLE_MARK = "^"
-
-# The vocabulary: the commonest words that are neither too rare to assess nor in nearly any text.
-MAX_WORDS = 1000
-MIN_COUNT = 5
-MIN_SHARE, MAX_SHARE = 0.001, 0.2
-
-# An association counts as far as it exceeds this many standard errors.
-NOISE_LEVEL = 2.0
-
-# Added to each word's share, so that two rare words that go together are no topic yet.
-SHARE_SMOOTHING = 0.01
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """How strongly each word, a row of ``weights``, speaks for each topic, a column."""
-
-    vocabulary: list[str]
-    weights: np.ndarray
-
-    def names(self) -> list[str]:
-        """Each topic's most telling words."""
-        names = []
-        for weights in self.weights.T:
-            telling = [n for n in _descending(weights) if weights[n] > weights.max() / 10]
-            names.append(", ".join(self.vocabulary[n] for n in telling[:WORDS_PER_NAME]))
-        return names
-
-    def topic_of(self, column: str) -> Column:
-        """The topic, from 1, of an array of tokens; 0 if none of them speaks for any."""
-        if not self.weights.size:
-            return F.lit(0)
-        # Only these two go into the closure, so that executors need not import this class.
-        vocabulary = pa.array(_both_views(self.vocabulary))
-        weights = np.vstack([self.weights, self.weights])
-
-        @F.arrow_udf("int")
-        def best_topic(tokens: pa.Array) -> pa.Array:
-            known = pc.index_in(pc.list_flatten(tokens), value_set=vocabulary)
-            rows = pc.list_parent_indices(tokens).filter(known.is_valid()).to_numpy()
-            found = known.drop_null().to_numpy()
-            scores = np.array([np.bincount(rows, topic[found], len(tokens)) for topic in weights.T])
-            best = np.where(scores.max(axis=0) > 1e-9, scores.argmax(axis=0) + 1, 0)
-            return pa.array(best, pa.int32())
-
-        return best_topic(column)
-
-
-def discover_topics(
-    tenders: DataFrame, keep: Sequence[str], n_topics: int | None = None
-) -> DataFrame:
+
+# The log-likelihood ratios at which a word follows a topic, and at which it finally speaks for it.
+EVIDENCE_TO_MOVE, EVIDENCE_TO_SPEAK = 4.0, 10.0
+# A word speaks for a topic only if at least this share of its own texts bear that out.
+MIN_RELIABILITY = 0.1
+# Two topics merge if their log lift reaches this share of the greater of their own.
+MERGE_AT = 0.6
+# In the first passes words only gather under greater labels; there are no topics to merge yet.
+GATHERING_PASSES = 2
+# The passes end when one adds less than this share to the evidence of all words.
+MIN_GAIN = 0.005
+
+# What a count is about: a word, a topic, or any text's title or description.
+_WORD, _TOPIC, _ANY_TITLE, _ANY_DESCRIPTION = range(4)
+
+
+def discover_topics(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per tender its ``topic``, that topic's ``topic_words`` and the ``keep`` columns.
 
-    By default the number of topics is read from the data. Topic 0 is ``unclassified``.
+    Topics are numbered from 1, the best attested first; topic 0 is ``unclassified``.
     """
     tokenized = materialize(_tokenize(tenders, keep))
+    telling = materialize_step(tenders.sparkSession, partial(fit_topics, tokenized))
+
+    mentions = tokenized.select("_row", F.explode(F.concat("_title", "_further")).alias("word"))
+    choices = (
+        lookup_join(mentions, telling, ["word"], "inner")
+        .groupBy("_row", "label")
+        # Whole numbers add up alike in any order.
+        .agg(F.sum(F.ceil(F.col("weight") * 1e6)).alias("score"))
+        .groupBy("_row")
+        .agg(F.max(F.struct("score", "label")).label.alias("label"))
+    )
+    named = lookup_join(choices, _names(telling), ["label"])
+    assigned = tokenized.join(named, "_row", "left").select("topic", "topic_words", *keep)
+    return assigned.fillna({"topic": 0, "topic_words": "unclassified"})
+
+
+def fit_topics(tokenized: DataFrame) -> DataFrame:
+    """Each telling ``word`` with its topic's ``label``, its ``evidence`` and its ``weight``."""
     # Releases repeat their process's text, which would pass for evidence of a topic.
-    model = fit_topics(materialize(tokenized.select("tokens").distinct()), n_topics)
-    names = F.lit(["unclassified", *model.names()])
-    assigned = tokenized.withColumn("topic", model.topic_of("tokens"))
-    return assigned.select("topic", names[F.col("topic")].alias("topic_words"), *keep)
+    texts = tokenized.select("_title", "_further").where("size(_title) * size(_further) > 0")
+    texts = materialize(texts.distinct().withColumn("text", F.monotonically_increasing_id()))
+    tokens = texts.select(
+        "text", "_title", F.posexplode(F.concat("_title", "_further")).alias("place", "word")
+    ).select("text", "word", (F.col("place") < F.size("_title")).alias("in_title"))
+    vocabulary = materialize(
+        tokens.groupBy("word")
+        .agg(
+            F.count_if("in_title").alias("n_titles"),
+            F.count_if(~F.col("in_title")).alias("n_descriptions"),
+        )
+        .where("n_titles + n_descriptions > 1")
+        .withColumns({"subject": F.xxhash64("word"), "label": F.xxhash64("word")})
+    )
 
+    n_texts, explained = texts.count(), 0.0
+    for number in count():
+        step = partial(_associations, tokens, vocabulary, n_texts)
+        associations = materialize_step(texts.sparkSession, step)
+        best = _best_topics(associations)
+        before, explained = explained, best.agg(F.sum("evidence")).first()[0] or 0.0
+        if explained <= before * (1 + MIN_GAIN) and (number > GATHERING_PASSES or not explained):
+            break
+        superseded, vocabulary = vocabulary, materialize(_relabel(vocabulary, associations, number))
+        release(superseded, associations)
+
+    speaks = (F.col("evidence") >= EVIDENCE_TO_SPEAK) & (F.col("reliability") >= MIN_RELIABILITY)
+    return vocabulary.join(best.where(speaks), "subject").select(
+        "word",
+        F.col("candidate").alias("label"),
+        "evidence",
+        (F.col("reliability") * F.col("log_lift")).alias("weight"),
+    )
 
-def fit_topics(texts: DataFrame, n_topics: int | None = None) -> TopicModel:
-    """Learn topics from the ``tokens`` of distinct texts. The result involves no chance."""
-    n_texts = texts.count()
-    vocabulary, shares = _vocabulary(texts, n_texts)
-    if not vocabulary:
-        return TopicModel([], np.empty((0, 0)))
 
-    # With opposite sign, the strongest axes come first.
-    opposite, axes = np.linalg.eigh(-_association(texts, n_texts, vocabulary, shares))
-    strengths = -opposite[opposite < -1e-9]
-    n_axes = min(n_topics or _count_topics(strengths), len(strengths))
-    places = axes[:, :n_axes] / np.sqrt(shares.sum(axis=0) + SHARE_SMOOTHING)[:, None]
-    return TopicModel(vocabulary, places @ _anchor_directions(places).T)
+def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The distinct words of each title, and the further words of its description."""
+    title = F.array_sort(F.array_distinct(words(features.folded_text("tender_title"))))
+    further = F.array_sort(F.array_except(features.description_words(), "_title"))
+    return tenders.withColumn("_title", title).select(
+        *keep, "_title", further.alias("_further"), F.monotonically_increasing_id().alias("_row")
+    )
 
 
-def _descending(values: np.ndarray) -> np.ndarray:
-    """Indices from the greatest value down. Words that always go together tie, and keep order."""
-    return np.argsort(-np.rint(values * 1e9), kind="stable")
+def _co_occurrences(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """In how many texts each subject has a ``candidate`` topic on its other side.
 
+    A topic counts once per text, so the many words of one stock phrase weigh no more than one.
+    """
 
-def _both_views(vocabulary: list[str]) -> list[str]:
-    return [*(TITLE_MARK + word for word in vocabulary), *vocabulary]
+    def side(is_here: Column, any_text: int) -> Column:
+        return F.array(
+            *(
+                F.struct(
+                    F.lit(kind).alias("kind"),
+                    subjects.alias("subjects"),
+                    F.collect_set(F.when(~is_here, F.col("label"))).alias("candidates"),
+                )
+                for kind, subjects in [
+                    (_WORD, F.collect_set(F.when(is_here, F.col("subject")))),
+                    (_TOPIC, F.collect_set(F.when(is_here, F.col("label")))),
+                    (any_text, F.array(F.lit(0).cast("long"))),
+                ]
+            )
+        )
+
+    in_title = F.col("in_title")
+    sides = F.concat(side(in_title, _ANY_TITLE), side(~in_title, _ANY_DESCRIPTION))
+    return (
+        lookup_join(tokens, vocabulary, ["word"], "inner")
+        .repartition("text")
+        .groupBy("text")
+        .agg(sides.alias("sides"))
+        .select(F.inline("sides"))
+        .select("kind", "candidates", F.explode("subjects").alias("subject"))
+        .select("kind", "subject", F.explode("candidates").alias("candidate"))
+        .groupBy("kind", "subject", "candidate")
+        .agg(F.count("*").alias("observed"))
+    )
 
 
-def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``tokens`` holds the marked words of the title and the further words of the description."""
-    marked = F.transform("title_words", lambda word: F.concat(F.lit(TITLE_MARK), word))
-    further = F.array_except(features.description_words(), "title_words")
-    title_words = F.array_distinct(words(features.folded_text("tender_title")))
-    titled = tenders.withColumn("title_words", title_words)
-    return titled.select(*keep, F.concat(marked, further).alias("tokens"))
-
-
-def _vocabulary(texts: DataFrame, n_texts: int) -> tuple[list[str], np.ndarray]:
-    """The words worth assessing, and their shares of titles (row 0) and descriptions (row 1)."""
-    token = F.col("token")
-    counts = (
-        texts.select(F.explode("tokens").alias("token"))
-        .groupBy(F.ltrim(token, F.lit(TITLE_MARK)).alias("word"))
-        .agg(F.count_if(token.startswith(TITLE_MARK)).alias("n_titles"), F.count("*").alias("n"))
-        .where(F.col("n").between(max(MIN_COUNT, MIN_SHARE * n_texts), MAX_SHARE * n_texts))
+def _associations(tokens: DataFrame, vocabulary: DataFrame, n_texts: int) -> DataFrame:
+    """The words and topics that predict a candidate topic better than chance could explain."""
+    counts = materialize(_co_occurrences(tokens, vocabulary))
+    kind, observed = F.col("kind"), F.col("observed")
+    presence = (
+        counts.where(kind.isin(_ANY_TITLE, _ANY_DESCRIPTION))
+        .groupBy(F.col("candidate").alias("subject"))
+        .agg(
+            F.sum(F.when(kind == _ANY_DESCRIPTION, observed).otherwise(0)).alias("n_titles"),
+            F.sum(F.when(kind == _ANY_TITLE, observed).otherwise(0)).alias("n_descriptions"),
+        )
+    )
+    exposure = vocabulary.select(*presence.columns, F.lit(_WORD).alias("kind")).union(
+        presence.withColumn("kind", F.lit(_TOPIC))
+    )
+    chances = presence.select(
+        F.col("subject").alias("candidate"),
+        (F.col("n_titles") / max(n_texts, 1)).alias("title_chance"),
+        (F.col("n_descriptions") / max(n_texts, 1)).alias("description_chance"),
+    )
+    n_titles, n_descriptions = F.col("n_titles"), F.col("n_descriptions")
+    expected = n_titles * F.col("description_chance") + n_descriptions * F.col("title_chance")
+    log_lift = F.log(observed / expected)
+    return (
+        counts.join(exposure, ["kind", "subject"])
+        .join(chances, "candidate")
+        .select(
+            "kind",
+            "subject",
+            "candidate",
+            log_lift.alias("log_lift"),
+            (observed * log_lift - observed + expected).alias("evidence"),
+            (observed / (n_titles + n_descriptions)).alias("reliability"),
+        )
+        .where((F.col("log_lift") > 0) & (F.col("evidence") >= EVIDENCE_TO_MOVE))
+    )
+
+
+def _strongest(associations: DataFrame) -> DataFrame:
+    ranked = F.struct("evidence", "candidate", "log_lift", "reliability")
+    strongest = associations.groupBy("subject").agg(F.max(ranked).alias("best"))
+    return strongest.select("subject", "best.*")
+
+
+def _best_topics(associations: DataFrame) -> DataFrame:
+    return _strongest(associations.where(F.col("kind") == _WORD))
+
+
+def _merges(associations: DataFrame) -> DataFrame:
+    """The topics that are part of one with a greater ``label``."""
+    between = associations.where(F.col("kind") == _TOPIC)
+    own = between.where("subject = candidate").select("subject", "log_lift")
+    alike = (
+        between.where("subject < candidate")
+        .where(F.col("evidence") >= EVIDENCE_TO_SPEAK)
+        .join(own.toDF("subject", "own_lift"), "subject", "left")
+        .join(own.toDF("candidate", "other_lift"), "candidate", "left")
+        .where(F.col("log_lift") >= MERGE_AT * F.greatest("own_lift", "other_lift", F.lit(0.0)))
+    )
+    return _strongest(alike).select("subject", "candidate").toDF("label", "merged")
+
+
+def _relabel(vocabulary: DataFrame, associations: DataFrame, number: int) -> DataFrame:
+    """Move words to their best topics, or back to their own, and then merge topics."""
+    has_topics = F.lit(number >= GATHERING_PASSES)
+    # If all words could take a lesser label at once, neighbours would swap labels for ever.
+    has_turn = has_topics & (F.xxhash64("word", F.lit(number)) % 2 == 0)
+    moved = (
+        F.when(F.col("candidate").isNull(), F.col("subject"))
+        .when(has_turn, F.col("candidate"))
+        .otherwise(F.greatest("candidate", "label"))
+    )
+    return (
+        vocabulary.join(_best_topics(associations), "subject", "left")
+        .withColumn("label", moved)
+        .join(_merges(associations).where(has_topics), "label", "left")
+        .withColumn("label", F.coalesce("merged", "label"))
+        .select(*vocabulary.columns)
+    )
+
+
+def _names(telling: DataFrame) -> DataFrame:
+    """Each label's number, and its best attested words as its name."""
+    leading = top_per_group(telling, ["label"], [F.desc("evidence"), "word"], WORDS_PER_NAME)
+    listed = leading.groupBy("label").agg(
+        F.sort_array(F.collect_list(F.struct("position", "word", "evidence"))).alias("leading")
+    )
+    strongest = F.col("leading")[0].evidence
+    typical = F.filter("leading", lambda entry: entry.evidence > strongest / 10)
+    return listed.select(
+        "label",
+        F.row_number().over(Window.orderBy(F.desc(strongest), "label")).alias("topic"),
+        F.array_join(typical.word, ", ").alias("topic_words"),
     )
-    common = counts.orderBy(F.desc("n"), "word").take(MAX_WORDS)
-    shares = [(n_titles / n_texts, (n - n_titles) / n_texts) for _, n_titles, n in common]
-    return [row.word for row in common], np.array(shares).T
-
-
-def _association(
-    texts: DataFrame, n_texts: int, vocabulary: list[str], shares: np.ndarray
-) -> np.ndarray:
-    """For two words, how far beyond chance one is in a title and the other in its description."""
-    vectorizer = CountVectorizerModel.from_vocabulary(_both_views(vocabulary), "tokens", "vector")
-    correlation = Correlation.corr(vectorizer.transform(texts), "vector").first()[0].toArray()
-    across = np.nan_to_num(correlation[: len(vocabulary), len(vocabulary) :])
-    covariance = across * np.sqrt(np.outer(*(shares * (1 - shares))))
-    noise = NOISE_LEVEL * np.sqrt(np.outer(*shares) / n_texts)
-    association = np.maximum(covariance - noise, 0) / np.sqrt(np.outer(*(shares + SHARE_SMOOTHING)))
-    return association + association.T
-
-
-def _count_topics(strengths: np.ndarray) -> int:
-    """The number of axes, two at least, after which their strength falls most sharply."""
-    levels = np.append(strengths, [0, 0, 0])[: MAX_TOPICS + 1]
-    # The offset keeps the ratios between axes that are mere noise close to one.
-    levels += levels[0] / 10 + 1e-12
-    return int(np.argmax(levels[1:-1] / levels[2:])) + 2
-
-
-def _anchor_directions(places: np.ndarray) -> np.ndarray:
-    """One unit vector per topic: each time that of the word which earlier anchors explain least."""
-    directions, unexplained = np.empty((places.shape[1],) * 2), places.copy()
-    for topic in range(len(directions)):
-        anchor = _descending(np.linalg.norm(unexplained, axis=1))[0]
-        directions[topic] = places[anchor] / np.linalg.norm(places[anchor])
-        new_axis = unexplained[anchor] / np.linalg.norm(unexplained[anchor])
-        unexplained -= np.outer(unexplained @ new_axis, new_axis)
-    return directions

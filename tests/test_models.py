@@ -207,6 +207,36 @@ def test_topics_follow_the_goods_and_not_places_or_stock_phrases(spark):
     ]
 
 
+def test_sixty_kinds_with_thousands_of_words_and_a_very_rare_one_are_told_apart(spark):
+    # Made-up tenders in made-up words; the last kind has fewer than one row in a thousand.
+    random = Random(5)
+
+    def invent(n_words: int) -> list[str]:
+        return ["".join(random.choices("abcdefghijklmnop", k=8)) for _ in range(n_words)]
+
+    goods, places = [*(invent(90) for _ in range(59)), invent(4)], invent(2000)
+    kinds, tenders = [59] * 18 + [n % 59 for n in range(20_000)], []
+    for n, kind in enumerate(kinds):
+        first, *more = random.sample(goods[kind], 4)
+        phrase = random.choice(["Late bids go back.", "Samples are welcome.", "", ""])
+        title = f"Supply of {first} for {random.choice(places)}"
+        tenders.append((n, title, f"We need {first}, {', '.join(more)}. {phrase}"))
+
+    found = discover_topics(spark.createDataFrame(tenders, TEXT_SCHEMA), ["row_id"]).toPandas()
+    topics = found.topic.groupby([kinds[row_id] for row_id in found.row_id])
+    assert len({topic.mode()[0] for _, topic in topics} - {0}) == 60
+    assert min(topic.value_counts(normalize=True).max() for _, topic in topics) > 0.95
+
+
+def test_a_kind_that_most_tenders_buy_is_a_topic_too(spark):
+    goods, random = ["sofa lamp shelf bench bed stool", "rice maize beans salt oil tea"], Random(6)
+    texts = (random.sample(goods[n % 5 == 0].split(), 2) for n in range(1500))
+    marks = ("".join(random.choices("abcdefgh", k=9)) for _ in range(1500))
+    tenders = [(n, a, f"{b} {mark}") for n, ((a, b), mark) in enumerate(zip(texts, marks))]
+    found = discover_topics(spark.createDataFrame(tenders, TEXT_SCHEMA), ["row_id"]).toPandas()
+    assert sorted(found.topic.value_counts()) == [300, 1200] and found.topic.min() > 0
+
+
 def test_topics_do_not_depend_on_partitions(spark, sample_dir):
     tenders = Inputs(spark, sample_dir).tenders
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
