@@ -2,14 +2,15 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderfx.catalog import STREAM_JOBS, named_queries, purpose
-from tenderfx.jobs import country_values, ingest, rate_requests, rates
+from tenderfx.jobs import awards, country_values, ingest, rate_requests, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
+from tenderfx.operators.cleaning import with_lenient_dates
 from tenderfx.operators.quotes import STUDY_PERIOD, Period
 from tenderfx.operators.rate_layouts import wide_to_long
 from tenderfx.operators.selection import FURNITURE, Selection
@@ -30,12 +31,30 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.keywords, args.search_columns, args.min_usd, args.max_usd)
 
 
+def _run_on_exports(job: Callable, spark: SparkSession, args: Namespace):
+    legend = read_legend(spark, args.legend) if args.legend else standard_legend(spark)
+    options = _selection(args), args.null_cells, args.lenient_dates
+    return job(spark, args.exports, args.rates, legend, args.out, *options)
+
+
+def _tenders(data: Inputs, args: Namespace) -> DataFrame:
+    return with_lenient_dates(data.tenders) if args.lenient_dates else data.tenders
+
+
 def analyse_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mean value per country, from a folder of CSV exports and a long rate file."""
-    legend = read_legend(spark, args.legend) if args.legend else standard_legend(spark)
-    return country_values.analyse_exports(
-        spark, args.exports, args.rates, legend, args.out, _selection(args), args.null_cells
-    )
+    return _run_on_exports(country_values.analyse_exports, spark, args)
+
+
+def report_exports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all five report tables, from a folder of CSV exports and a long rate file."""
+    return _run_on_exports(country_values.report_on_exports, spark, args)["means"]
+
+
+def link_awards(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set each delivered award beside its tender, with both values in US dollars."""
+    data, selection = Inputs(spark, args.data), Selection(args.keywords)
+    return awards.link_awards(data.deliveries, data.legend, data.rates, args.out, selection)
 
 
 def stack_exports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -75,24 +94,33 @@ def sheet_to_long(spark: SparkSession, args: Namespace) -> DataFrame:
 def request_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rates that the matching tenders need, and answer them from the quote log."""
     data, request_file = Inputs(spark, args.data), f"{args.out}/requests"
-    rate_requests.export_requests(data.tenders, request_file, _selection(args))
+    rate_requests.export_requests(_tenders(data, args), request_file, _selection(args))
     answers = rate_requests.answer_requests(request_file, data.quotes, data.ticker_map, args.dest)
     return write_table(answers, f"{args.out}/answers")
 
 
+def answer_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a request file to OUT/answers, with each record's rate from the quote log."""
+    data = Inputs(spark, args.data)
+    return rate_requests.answer_request_file(
+        args.requests, data.quotes, data.ticker_map, f"{args.out}/answers", args.dest
+    )
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write means, counts, summary and histogram for the stacked tenders at the stored rates."""
     data = Inputs(spark, args.data)
     return country_values.write_value_report(
-        data.tenders, data.legend, data.rates, args.out, _selection(args)
+        _tenders(data, args), data.legend, data.rates, args.out, _selection(args)
     )
 
 
 def quotes_to_values(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the monthly rates and then the means per country, as one restartable run."""
     data, period = Inputs(spark, args.data), Period(args.start, args.end)
+    tenders = _tenders(data, args)
     return country_values.quotes_to_values(
-        data.tenders, data.legend, data.quotes, data.ticker_map, args.out, period, _selection(args)
+        tenders, data.legend, data.quotes, data.ticker_map, args.out, period, _selection(args)
     )
 
 
@@ -118,6 +146,7 @@ def _build_parser() -> ArgumentParser:
     selection.add_argument("--search-columns", nargs="+", default=FURNITURE.columns)
     selection.add_argument("--min-usd", type=float, default=FURNITURE.min_usd, help="exclusive")
     selection.add_argument("--max-usd", type=float, default=FURNITURE.max_usd, help="exclusive")
+    selection.add_argument("--lenient-dates", action="store_true", help="allow 2021/03/01 10.30.00")
     period.add_argument("--start", type=date.fromisoformat, default=STUDY_PERIOD.start)
     period.add_argument(
         "--end", type=date.fromisoformat, default=date.today(), help="exclusive; today by default"
@@ -133,9 +162,15 @@ def _build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    analysis = command(analyse_exports, exports, out, selection)
-    analysis.add_argument("--rates", required=True, help="CSV: date,currency,rate_units_per_usd")
-    analysis.add_argument("--legend", help="CSV: source_file,country; else the known publishers")
+    for run in (analyse_exports, report_exports):
+        added = command(run, exports, out, selection)
+        added.add_argument("--rates", required=True, help="CSV: date,currency,rate_units_per_usd")
+        added.add_argument("--legend", help="CSV: source_file,country; else the known publishers")
+    linking = command(link_awards, data, out)
+    linking.add_argument("--keywords", nargs="*", default=FURNITURE.keywords, metavar="REGEX")
+    answering = command(answer_requests, data, out)
+    answering.add_argument("--requests", required=True, help="CSV: tender_value_currency,month,...")
+    answering.add_argument("--dest", default="EUR")
     command(stack_exports, exports, out)
     command(load_deliveries, data, out)
     command(update_current, data, out)

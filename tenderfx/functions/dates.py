@@ -20,6 +20,15 @@ def normalize_utc_offset(text: Column | str) -> Column:
     return F.regexp_replace(numeric, r"(?<=[+-]\d\d):(?=\d\d\z)", "")
 
 
+def standardize_separators(text: Column | str) -> Column:
+    """Respell a year-to-second timestamp as ISO 8601 if only its separators differ.
+
+    Each may be one of ``-/.:T``, a space or absent. A fraction, an offset and other texts stay.
+    """
+    fields = "[-/.:T ]?".join([r"^(\d{4})", *[r"(\d{2})"] * 5])
+    return F.regexp_replace(as_column(text), fields, "$1-$2-$3T$4:$5:$6")
+
+
 def parse_timestamp_utc(text: Column | str) -> Column:
     """Read an ISO date and time with seconds; no offset means UTC, and anything else is null.
 
@@ -38,6 +47,11 @@ def parse_date_key(text: Column | str) -> Column:
     return F.regexp_extract(as_column(text), rf"^({ISO_DATE})(?:[T ]|\z)", 1).try_cast("date")
 
 
+def parse_day_or_month(text: Column | str) -> Column:
+    """``parse_date_key``, which also takes ``YYYY-MM`` for that month's first day."""
+    return parse_date_key(F.regexp_replace(as_column(text), r"^\d{4}-\d{2}\z", "$0-01"))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     days = F.floor(F.unix_seconds(as_column(instant)) / SECONDS_PER_DAY)

@@ -1,7 +1,7 @@
 """The main analysis: the mean US-dollar value of the selected tenders in each country."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tenderfx.jobs.parallel import run_together, write_tables
 from tenderfx.jobs.rates import rates_are_published, rates_from_quotes
 from tenderfx.operators import stacking
-from tenderfx.operators.cleaning import CURRENCY_COLUMNS, count_currency_fills, with_source
+from tenderfx.operators.cleaning import (
+    CURRENCY_COLUMNS,
+    count_currency_fills,
+    with_lenient_dates,
+    with_source,
+)
+from tenderfx.operators.columns import union_by_name
 from tenderfx.operators.conversion import select_and_convert, value_tenders
 from tenderfx.operators.distributions import histogram, mean_by_group, summarize
 from tenderfx.operators.filters import keep_where
@@ -22,6 +28,8 @@ from tenderfx.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+FILL_STAGES = ["before", "after"]
+
 
 @scratch_scope()
 def analyse_exports(
@@ -32,24 +40,84 @@ def analyse_exports(
     output: str,
     selection: Selection = FURNITURE,
     null_cells: Sequence[str] = stacking.NULL_CELLS,
+    lenient_dates: bool = False,
 ) -> DataFrame:
     """From a folder of exports, or a table of deliveries, and a long rate file to country means.
 
     Writes ``means``, ``currency_fills`` and ``quarantine`` into ``output``. The exports are read
     once: of their texts, only whether they match is kept.
     """
+    records = _read_records(spark, exports, selection, null_cells)
+    kept = _kept_values(records, legend, read_long_rates(spark, rate_file), selection, lenient_dates)
+    tables = {
+        "means": mean_by_group(kept),
+        "currency_fills": count_currency_fills(stacking.accepted(records)),
+        "quarantine": stacking.quarantined(records),
+    }
+    return write_tables(spark, tables, output)["means"]
+
+
+@scratch_scope()
+def report_on_exports(
+    spark: SparkSession,
+    exports: str | DataFrame,
+    rate_file: str,
+    legend: DataFrame,
+    output: str,
+    selection: Selection = FURNITURE,
+    null_cells: Sequence[str] = stacking.NULL_CELLS,
+    lenient_dates: bool = False,
+) -> dict[str, DataFrame]:
+    """``write_value_report`` straight from the exports, which are read once.
+
+    Returns the five written tables by name, and writes ``quarantine`` beside them.
+    """
+    records = _read_records(spark, exports, selection, null_cells)
+    kept = _kept_values(records, legend, read_long_rates(spark, rate_file), selection, lenient_dates)
+    report, _ = run_together(
+        spark,
+        lambda: _write_report(stacking.accepted(records), kept, legend, output),
+        lambda: write_table(stacking.quarantined(records), f"{output}/quarantine"),
+    )
+    return report
+
+
+def report_as_one_table(report: Mapping[str, DataFrame]) -> DataFrame:
+    """The five tables of a report, with one row per ``section`` and ``item``."""
+    totals = (F.coalesce(F.sum(f"n_missing_{when}"), F.lit(0)).alias(when) for when in FILL_STAGES)
+    missing = report["currency_fills"].agg(*totals).unpivot([], FILL_STAGES, "item", "n")
+    summary = report["summary"].drop("n_missing").withColumnRenamed("n_values", "n")
+    means = report["means"].select("source", "n_tenders", "mean_value_usd")
+    bins = report["histogram"].withColumn("item", F.col("bin").cast("string"))
+    sections = {
+        "missing_currency": missing,
+        "count": report["tender_counts"].toDF("item", "n"),
+        "mean": means.toDF("item", "n", "value_usd"),
+        "summary": summary.unpivot("n", None, "item", "value_usd"),
+        "histogram": bins.select("item", F.col("n_values").alias("n"), "lower_edge", "upper_edge"),
+    }
+    return union_by_name(t.select(F.lit(name).alias("section"), "*") for name, t in sections.items())
+
+
+def _read_records(
+    spark: SparkSession, exports: str | DataFrame, selection: Selection, null_cells: Sequence[str]
+) -> DataFrame:
     facts = ["release_date", "tender_value_amount", *CURRENCY_COLUMNS]
     texts = sorted(set(selection.columns) - set(facts))
-    pieces = read_exports(spark, exports)
-    cells = stacking.read_cells(pieces, [*facts, *texts], null_cells)
-    records = materialize(cells.withColumn("is_match", selection.matches()).drop(*texts))
+    cells = stacking.read_cells(read_exports(spark, exports), [*facts, *texts], null_cells)
+    return materialize(cells.withColumn("is_match", selection.matches()).drop(*texts))
+
 
-    fills = count_currency_fills(stacking.accepted(records))
+def _kept_values(
+    records: DataFrame,
+    legend: DataFrame,
+    rates: DataFrame,
+    selection: Selection,
+    lenient_dates: bool,
+) -> DataFrame:
     matching = stacking.accepted(records.where("is_match"))
-    valued = value_tenders(matching, legend, read_long_rates(spark, rate_file))
-    means = mean_by_group(keep_where(valued, selection.in_bounds()))
-    tables = {"means": means, "currency_fills": fills, "quarantine": stacking.quarantined(records)}
-    return write_tables(spark, tables, output)["means"]
+    dated = with_lenient_dates(matching) if lenient_dates else matching
+    return keep_where(value_tenders(dated, legend, rates), selection.in_bounds())
 
 
 @scratch_scope()
@@ -65,23 +133,29 @@ def write_value_report(
     Writes ``means``, ``currency_fills``, ``tender_counts``, ``summary`` and ``histogram`` into
     ``output``. The texts are scanned once; a second scan reads only file names and currencies.
     """
-    spark = tenders.sparkSession
-    kept = select_and_convert(tenders, legend, rates, selection).select("source", "value_usd")
+    kept = select_and_convert(tenders, legend, rates, selection)
+    return _write_report(tenders, kept, legend, output)["means"]
+
+
+def _write_report(
+    tenders: DataFrame, kept: DataFrame, legend: DataFrame, output: str
+) -> dict[str, DataFrame]:
     values, fills = run_together(
-        spark,
-        lambda: materialize(kept),
+        tenders.sparkSession,
+        lambda: materialize(kept.select("source", "value_usd")),
         lambda: write_table(count_currency_fills(tenders), f"{output}/currency_fills"),
     )
     by_source = with_source(fills, legend).groupBy("source")
     counts = by_source.agg(F.sum("n_rows").alias("n_all_tenders"))
-    means, *_ = run_together(
-        spark,
+    written = run_together(
+        tenders.sparkSession,
         lambda: write_table(counts.join(mean_by_group(values), "source"), f"{output}/means"),
         lambda: write_table(counts, f"{output}/tender_counts"),
         lambda: write_table(summarize(values), f"{output}/summary"),
         lambda: write_table(histogram(values), f"{output}/histogram"),
     )
-    return means
+    names = "means", "tender_counts", "summary", "histogram"
+    return dict(zip(names, written), currency_fills=fills)
 
 
 @scratch_scope()

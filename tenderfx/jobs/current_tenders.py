@@ -1,16 +1,20 @@
 """A table of each contracting process's latest release, kept up to date load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenderfx.functions.dates import MICROS_PER_HOUR
 from tenderfx.jobs.loads import split_by_arrival
 from tenderfx.operators.cleaning import parse_tenders
+from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.processes import PROCESS_KEY, RELEASE_ORDER, has_process_id
 from tenderfx.operators.ranking import latest_per_key
 from tenderfx.sources.batch_tables import BatchTable, UpsertTable
+from tenderfx.sources.storage import materialize, scratch_scope
 
 
 class CurrentTenders:
-    """The tables ``current`` and ``quarantine`` in a folder.
+    """The tables ``current``, ``quarantine`` and ``ledger`` in a folder.
 
     Releases compete by their own time, not by that of their load. So a late old release replaces
     nothing, and a release that comes twice changes nothing.
@@ -19,6 +23,7 @@ class CurrentTenders:
     def __init__(self, spark: SparkSession, folder: str):
         self._current = UpsertTable(spark, f"{folder}/current", PROCESS_KEY, RELEASE_ORDER)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self._ledger = BatchTable(spark, f"{folder}/ledger")
 
     def read(self) -> DataFrame:
         """One row per process."""
@@ -26,7 +31,7 @@ class CurrentTenders:
 
     def quarantine(self) -> DataFrame:
         """The rows of finished loads that came without a process id."""
-        return self._quarantine.read(self._current.batch_ids())
+        return self._quarantine.read(self._current.batch_ids()).dropDuplicates(["row_id"])
 
     def apply(self, load_id: int, tenders: DataFrame) -> None:
         """Merge one load. Ids must rise from load to load; the last one may be applied again."""
@@ -36,12 +41,36 @@ class CurrentTenders:
         )
         self._current.merge(load_id, latest_per_key(releases, PROCESS_KEY, RELEASE_ORDER))
 
+    @scratch_scope()
     def catch_up(self, tenders: DataFrame, n_loads: int = 1) -> None:
-        """Apply all rows that were loaded after the last finished load.
+        """Apply all rows that no finished load has covered, whatever their ``loaded_at``.
 
-        A load's id is the last ``loaded_at`` it covers, so the table itself says where to resume.
-        Rows that are added to ``tenders`` afterwards must therefore have a later ``loaded_at``.
+        The ledger holds the count and a checksum of the rows that each load applied, per hour of
+        arrival. An hour that looks different now is applied again as a whole, which does no harm.
         """
-        resume_at = max(self._current.batch_ids(), default=None)
-        for load_id, load in split_by_arrival(tenders, "loaded_at", n_loads, after=resume_at):
-            self.apply(load_id, load)
+        hours = tenders.groupBy(_hour()).agg(
+            F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("row_id")).alias("checksum")
+        )
+        has_begun = bool(self._ledger.batch_ids())
+        if has_begun:
+            hours = hours.join(self._ledger.read(), hours.columns, "left_anti")
+        pending = materialize(hours)
+        if has_begun and pending.isEmpty():
+            return
+        for load in split_by_arrival(pending, "hour", n_loads):
+            load_id = max(self._current.batch_ids(), default=-1) + 1
+            self.apply(load_id, _rows_of_hours(tenders, load))
+            self._ledger.write(load_id, load)
+
+
+def _hour() -> Column:
+    micros = F.unix_micros("loaded_at")
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).alias("hour")
+
+
+def _rows_of_hours(tenders: DataFrame, hours: DataFrame) -> DataFrame:
+    first, last = hours.agg(F.unix_micros(F.min("hour")), F.unix_micros(F.max("hour"))).first()
+    # Unlike the join, a range lets the scan skip files.
+    start, end = F.lit(first).cast("long"), F.lit(last).cast("long") + MICROS_PER_HOUR
+    near = tenders.where(F.col("loaded_at").between(*map(F.timestamp_micros, (start, end))))
+    return lookup_join(near.select("*", _hour()), hours, ["hour"], "left_semi").drop("hour")

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderfx.jobs.parallel import run_together, write_tables
 from tenderfx.operators.cleaning import CURRENCY_COLUMNS, clean_tenders
-from tenderfx.operators.joins import lookup_join
-from tenderfx.operators.stacking import NULL_CELLS, stack_exports
+from tenderfx.operators.joins import can_broadcast, lookup_join
+from tenderfx.operators.stacking import NULL_CELLS, read_all_cells, with_agreed_types
 from tenderfx.sources.batch_tables import BatchTable
 from tenderfx.sources.exports import is_main_export, read_deliveries, read_exports
-from tenderfx.sources.storage import materialize, scratch_scope
+from tenderfx.sources.storage import materialize, publish_split, scratch_scope
 from tenderfx.sources.tables import write_table
 
 # The stacked table has these columns even if no header names them.
@@ -39,9 +38,14 @@ def ingest_exports(
     That table is returned. It has every column of every header, as text except for the link and the
     amount. Records with surplus cells go to ``<output>/quarantine``.
     """
-    pieces = materialize(read_exports(spark, exports))
-    stacked, quarantine = stack_exports(pieces, CORE_COLUMNS, null_cells)
-    return write_tables(spark, {"tenders": stacked, "quarantine": quarantine}, output)["tenders"]
+    records = read_all_cells(read_exports(spark, exports), CORE_COLUMNS, null_cells)
+    return write_records(with_agreed_types(records), f"{output}/tenders", f"{output}/quarantine")
+
+
+def write_records(records: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write accepted and rejected records in a single pass, and return the accepted ones."""
+    publish_split(records, F.col("rejected_record").isNotNull().cast("int"), [table, quarantine])
+    return records.sparkSession.read.schema(records.drop("rejected_record").schema).parquet(table)
 
 
 def write_clean_tenders(tenders: DataFrame, legend: DataFrame, output: str) -> DataFrame:
@@ -49,6 +53,17 @@ def write_clean_tenders(tenders: DataFrame, legend: DataFrame, output: str) -> D
     return write_table(clean_tenders(tenders, legend), f"{output}/clean_tenders")
 
 
+def only_files(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries with the wanted ``file_id``, picked without moving their texts if possible.
+
+    A large load is mostly new files, so then the few others are listed instead.
+    """
+    if can_broadcast(wanted):
+        return deliveries.join(F.broadcast(wanted), "file_id", "left_semi")
+    unwanted = deliveries.select("file_id").join(wanted, "file_id", "left_anti")
+    return lookup_join(deliveries, materialize(unwanted), ["file_id"], "left_anti")
+
+
 class ExportLoader:
     """Appends each delivered export to a stacked table exactly once.
 
@@ -65,7 +80,7 @@ class ExportLoader:
 
     def tenders(self) -> DataFrame:
         """All loaded records, with the columns of all headers seen so far."""
-        return self._tenders.read(self._ledger.batch_ids())
+        return self._tenders.read(self._ledger.batch_ids()).drop("rejected_record")
 
     def quarantine(self) -> DataFrame:
         """The records of loaded files that had surplus cells."""
@@ -91,13 +106,9 @@ class ExportLoader:
 
         decisions = materialize(self._decide(deliveries, ledger))
         wanted = decisions.where(F.col("action") == "loaded").select("file_id")
-        to_load = lookup_join(deliveries, wanted, ["file_id"], "left_semi")
-        pieces = materialize(read_deliveries(to_load))
-        stacked, quarantine = stack_exports(pieces, CORE_COLUMNS)
-        added, _ = run_together(
-            deliveries.sparkSession,
-            lambda: self._tenders.write(run, stacked),
-            lambda: self._quarantine.write(run, quarantine),
+        records = read_all_cells(read_deliveries(only_files(deliveries, wanted)), CORE_COLUMNS)
+        added = write_records(
+            with_agreed_types(records), self._tenders.folder(run), self._quarantine.folder(run)
         )
 
         counts = added.groupBy("file_id").agg(F.count("*").alias("n_added"))

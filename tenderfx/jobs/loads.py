@@ -1,31 +1,21 @@
 """Working off a backlog as several successive loads."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_arrival(
-    rows: DataFrame, arrival: str, n_loads: int, after: int | None = None
-) -> Iterator[tuple[int, DataFrame]]:
+def split_by_arrival(rows: DataFrame, arrival: str, n_loads: int) -> Iterator[DataFrame]:
     """Cut rows into up to ``n_loads`` equal spans of their arrival time, oldest first.
 
-    Each load comes with the end of its span, in microseconds since 1970. Passing such an end as
-    ``after`` continues from there. An empty table gives one empty load, so that outputs exist.
+    An empty table gives one empty load, so that outputs exist.
     """
-
-    def later_than(micros: int | None) -> DataFrame:
-        if micros is None:
-            return rows
-        return rows.where(F.col(arrival) > F.timestamp_micros(F.lit(micros)))
-
-    extent = [F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))]
-    first, last = later_than(after).agg(*extent).first()
+    first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
-        if after is None:
-            yield 0, rows
+        yield rows
         return
-    for end in sorted({first + (last - first) * n // n_loads for n in range(1, n_loads + 1)}):
-        yield end, later_than(after).where(F.col(arrival) <= F.timestamp_micros(F.lit(end)))
-        after = end
+    ends = sorted({first + (last - first) * n // n_loads for n in range(1, n_loads + 1)})
+    for after, end in pairwise(F.timestamp_micros(F.lit(micros)) for micros in [first - 1, *ends]):
+        yield rows.where((F.col(arrival) > after) & (F.col(arrival) <= end))

@@ -3,13 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenderfx.functions.dates import parse_day_or_month
 from tenderfx.operators.cleaning import parse_tenders
+from tenderfx.operators.columns import require_columns
 from tenderfx.operators.cross_rates import usd_legs
 from tenderfx.operators.rate_requests import count_requests, needed_rates, with_month_start_rate
 from tenderfx.operators.selection import FURNITURE, Selection
 from tenderfx.sources.rate_files import read_requests, write_requests
 from tenderfx.sources.storage import materialize
+from tenderfx.sources.tables import read_csv_as_text, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -31,3 +35,25 @@ def answer_requests(
     """Give each request in the file its own rate to ``dest`` on the first day of its month."""
     requests = read_requests(quotes.sparkSession, request_file)
     return with_month_start_rate(requests, usd_legs(quotes, ticker_map), dest)
+
+
+def answer_request_file(
+    request_file: str, quotes: DataFrame, ticker_map: DataFrame, output: str, dest: str = "EUR"
+) -> DataFrame:
+    """Copy a user's CSV file to ``output``, adding each record's ``rate_date`` and ``rate``.
+
+    The header must name ``tender_value_currency`` and ``month``, a day or ``YYYY-MM``. All columns
+    are carried along as text, except the answers of an earlier run. A record without a readable
+    date or a rate for exactly that day stays, with nulls.
+    """
+    requests = read_csv_as_text(quotes.sparkSession, request_file).drop("rate_date", "rate")
+    require_columns(requests, ["tender_value_currency", "month"])
+    asked = requests.select(
+        F.struct("*").alias("record"),
+        F.col("tender_value_currency").alias("currency"),
+        parse_day_or_month("month").alias("month"),
+    )
+    priced = with_month_start_rate(asked, usd_legs(quotes, ticker_map), dest)
+    answers = priced.select("record.*", F.col("month").alias("rate_date"), "rate")
+    write_csv(answers, output)
+    return answers

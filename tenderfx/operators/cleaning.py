@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderfx.functions.dates import more_than_hours_apart, parse_timestamp_utc, utc_month
+from tenderfx.functions.dates import (
+    more_than_hours_apart,
+    parse_timestamp_utc,
+    standardize_separators,
+    utc_month,
+)
 from tenderfx.functions.numbers import clean_number
 from tenderfx.functions.text import empty_to_null
 from tenderfx.operators.columns import cast_to_number, require_columns
@@ -48,6 +53,11 @@ def is_late() -> Column:
     return more_than_hours_apart("released_at", "loaded_at", LATE_AFTER_HOURS)
 
 
+def with_lenient_dates(tenders: DataFrame) -> DataFrame:
+    """Make release dates such as ``2021/03/01 10.30.00`` readable for all later steps."""
+    return tenders.withColumn("release_date", standardize_separators("release_date"))
+
+
 def parse_tenders(tenders: DataFrame) -> DataFrame:
     """Add ``released_at``, its UTC ``month``, ``currency`` and, if there is one, ``amount``.
 

@@ -26,9 +26,10 @@ EDGE_TOLERANCE = 1e-7
 
 
 def mean_by_group(rows: DataFrame, key: str = "source", value: str = "value_usd") -> DataFrame:
-    """The count and plain mean per group; rows with a null key or value are left out."""
+    """The count and plain mean per group; a null key and a null or NaN value are left out."""
+    known = nan_to_null(value)
     means = rows.groupBy(key).agg(
-        F.count(value).alias("n_tenders"), F.avg(value).alias(f"mean_{value}")
+        F.count(known).alias("n_tenders"), F.avg(known).alias(f"mean_{value}")
     )
     return means.where(F.col(key).isNotNull() & (F.col("n_tenders") > 0))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderfx.operators.joins import lookup_join
-from tenderfx.sources.storage import materialize
+from tenderfx.sources.storage import materialize, release
 
 Position = Callable[[Column], Column]
 
@@ -56,7 +56,9 @@ def order_statistics(
     is_large = (F.col("_size") > values_per_task) & (F.col("_low") < F.col("_high"))
     share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
     while not targets.where(is_large).isEmpty():
-        targets = materialize(_narrow(values, targets, keys, F.rint(share * SPLITS_PER_BUCKET)))
+        narrowed = materialize(_narrow(values, targets, keys, F.rint(share * SPLITS_PER_BUCKET)))
+        release(targets)
+        targets = narrowed
     found = _narrow(values, targets, keys, F.col("_value"))
 
     return found.groupBy(*keys).agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderfx.functions.names import literal_map
+from tenderfx.functions.numbers import nan_to_null
 from tenderfx.operators.conversion import RATE
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.months import fill_month_gaps
@@ -37,15 +38,15 @@ def fallback_series(mapped: DataFrame, ticker_map: DataFrame) -> DataFrame:
     return lookup_join(fallbacks, missing_currencies(mapped, ticker_map), ["currency"], "left_semi")
 
 
-def merge_fallback_series(mapped: DataFrame, ticker_map: DataFrame) -> DataFrame:
+def merge_fallback_series(mapped: DataFrame) -> DataFrame:
     """One rate, possibly null, per currency and calendar day.
 
     A fallback stands in for a whole missing series and never patches holes. The calendar is the
     days of the primary series, or those of the fallbacks if no primary series arrived at all.
     """
-    primaries = mapped.where(F.col("origin") == PRIMARY)
-    chosen = primaries.unionByName(fallback_series(mapped, ticker_map)).select("currency", "origin")
-    origins = dict(collect_bounded(chosen.distinct(), "currencies"))
+    quoted = mapped.where(F.col("origin").isin(PRIMARY, FALLBACK)).groupBy("currency")
+    chosen = F.when(F.bool_or(F.col("origin") == PRIMARY), PRIMARY).otherwise(FALLBACK)
+    origins = dict(collect_bounded(quoted.agg(chosen), "currencies"))
 
     leading = PRIMARY if PRIMARY in origins.values() else FALLBACK
     calendar = mapped.where(F.col("origin") == leading).select("quote_date").distinct()
@@ -66,14 +67,16 @@ def add_base_currency(daily: DataFrame) -> DataFrame:
 
 def daily_rates(closes: DataFrame, ticker_map: DataFrame, include_usd: bool = True) -> DataFrame:
     """The daily rate table: primary series, fallbacks for missing ones and, if wanted, USD."""
-    merged = merge_fallback_series(materialize(mapped_closes(closes, ticker_map)), ticker_map)
-    return add_base_currency(merged) if include_usd else merged
+    merged = merge_fallback_series(materialize(mapped_closes(closes, ticker_map)))
+    if include_usd:
+        return add_base_currency(merged)
+    return merged.where(F.col("currency") != BASE_CURRENCY)
 
 
 def monthly_average(daily: DataFrame) -> DataFrame:
-    """The plain mean of each currency's non-null rates per calendar month."""
+    """The plain mean of each currency's rates per calendar month, without nulls and NaN."""
     month = F.trunc("quote_date", "month").alias("month")
-    return daily.groupBy("currency", month).agg(F.avg(RATE).alias(RATE))
+    return daily.groupBy("currency", month).agg(F.avg(nan_to_null(RATE)).alias(RATE))
 
 
 def monthly_rates(closes: DataFrame, ticker_map: DataFrame, include_usd: bool = True) -> DataFrame:

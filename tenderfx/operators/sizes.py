@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 MAX_PLAN_VALUES = 20_000
 SLOT_BYTES = 8
+# So little is measured in a single task, which saves a stage.
+ONE_TASK_BYTES = 64 * 1024
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,8 @@ def measure(rows: DataFrame) -> tuple[int, int]:
     """Count the rows and their uncompressed bytes, of which file sizes say little."""
     plain = rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in plain.schema)
+    if planned_bytes(plain) <= ONE_TASK_BYTES:
+        plain = plain.coalesce(1)
     n_rows, n_bytes = plain.agg(F.count("*"), F.sum(row_bytes)).first()
     return n_rows, n_bytes or 0
 

@@ -31,12 +31,16 @@ RESERVED_NAMES = ("file_id", "source", "source_file", "rejected_record", *RENAME
 
 
 def read_cells(
-    pieces: DataFrame, names: Sequence[str], null_cells: Sequence[str] = NULL_CELLS
+    pieces: DataFrame,
+    names: Sequence[str],
+    null_cells: Sequence[str] = NULL_CELLS,
+    with_others: bool = False,
 ) -> DataFrame:
     """One row per record, with its file, ``rejected_record`` and the named cells as text.
 
     A cell is null if the file lacks the column or it is one of ``null_cells``; short records are
     padded with empty cells. ``rejected_record`` is the text of a record with surplus cells.
+    ``with_others`` adds ``other_cells``, a map of all further columns of the record's own header.
     """
 
     def value(position: Column) -> Column:
@@ -55,11 +59,16 @@ def read_cells(
         .withColumn("cells", csv_text.cells("record"))
         .withColumn("values", F.transform("positions", value))
     )
+    unnamed = F.array_except("columns", wanted)
+    others = F.map_from_arrays(
+        unnamed, F.transform(unnamed, lambda name: value(F.array_position("columns", name)))
+    )
     return records.select(
         "file_id",
         "source_file",
         F.when(F.array_size("cells") > F.col("width"), F.col("record")).alias("rejected_record"),
         *[F.get("values", n).alias(name) for n, name in enumerate(names)],
+        *([others.alias("other_cells")] if with_others else []),
     )
 
 
@@ -74,18 +83,22 @@ def quarantined(records: DataFrame) -> DataFrame:
     return rejected.select("file_id", "source_file", "rejected_record")
 
 
-def stack_exports(
+def read_all_cells(
     pieces: DataFrame, required: Sequence[str] = (), null_cells: Sequence[str] = NULL_CELLS
-) -> tuple[DataFrame, DataFrame]:
-    """The stacked table, with ``required`` and the columns of all headers, and its quarantine.
+) -> DataFrame:
+    """``read_cells`` for ``required`` and the columns of all headers.
 
-    ``pieces`` is read several times, so pass a stored table.
+    The names come from a pass of their own, which looks at nothing but the headers.
     """
     headers = _with_column_names(pieces.select("header").distinct())
     names = each_of(headers, "columns", "name").select("name").distinct()
     others = sorted({name for (name,) in collect_bounded(names, "columns")} - set(required))
-    records = read_cells(pieces, [*required, *others], null_cells)
-    return conform_types(accepted(records), NUMERIC_COLUMNS, ["file_id"]), quarantined(records)
+    return read_cells(pieces, [*required, *others], null_cells)
+
+
+def with_agreed_types(records: DataFrame) -> DataFrame:
+    """Make the link and the amount numbers; all other cells stay text."""
+    return conform_types(records, NUMERIC_COLUMNS, ["file_id"])
 
 
 def _with_column_names(rows: DataFrame) -> DataFrame:
@@ -98,5 +111,7 @@ def _with_column_names(rows: DataFrame) -> DataFrame:
 
     written = csv_text.header_names(fold_case("header"))
     names = F.transform(written, lambda name: F.coalesce(respelled[name], name))
-    named = rows.withColumn("columns", names)
-    return named.withColumn("columns", F.transform("columns", unique_name))
+    unique = F.transform("columns", unique_name)
+    # Twice, because a header such as "a,a,a_2" already has the name that the first pass makes.
+    named = rows.withColumn("columns", names).withColumn("columns", unique)
+    return named.withColumn("columns", unique)

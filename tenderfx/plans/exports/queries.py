@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderfx.jobs.country_values import analyse_exports
+from tenderfx.jobs.awards import link_awards
+from tenderfx.jobs.country_values import analyse_exports, report_as_one_table, report_on_exports
 from tenderfx.jobs.ingest import CORE_COLUMNS, ExportLoader, ingest_exports
 from tenderfx.jobs.loads import split_by_arrival
 from tenderfx.jobs.parallel import run_together
@@ -21,11 +22,32 @@ def tender_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     The archived deliveries and the stored rates are restored as the files that the job takes.
     """
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "export-values")
+    return analyse_exports(spark, *_restore_files(data, folder), data.legend, folder)
+
+
+def exports_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five report tables in one, from the raw exports and with lenient dates."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "export-report")
+    files = _restore_files(data, folder)
+    return report_as_one_table(
+        report_on_exports(spark, *files, data.legend, folder, lenient_dates=True)
+    )
+
+
+def _restore_files(data: Inputs, folder: str) -> tuple[str | DataFrame, str]:
+    """The export folder and the long rate file."""
     rate_file = f"{folder}/rates_long"
     export_folder, _ = run_together(
-        spark, data.restored_exports, lambda: write_long_rates(data.rates, rate_file)
+        data.spark, data.restored_exports, lambda: write_long_rates(data.rates, rate_file)
     )
-    return analyse_exports(spark, export_folder, rate_file, data.legend, folder)
+    return export_folder, rate_file
+
+
+def awards_linked_to_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered award beside its tender, with both values in US dollars."""
+    data, folder = Inputs(spark, data_dir, heavy=True), scratch_folder(spark, "awards")
+    linked = link_awards(data.deliveries, data.legend, data.rates, folder)
+    return linked.withColumnRenamed("is_match", "is_furniture")
 
 
 def tender_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +61,7 @@ def tender_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     """The ledger after loading all deliveries in several runs: what became of each file."""
     loader = ExportLoader(spark, scratch_folder(spark, "incremental-load"))
     deliveries = Inputs(spark, data_dir, heavy=True).deliveries
-    for _, arrived in split_by_arrival(deliveries, "delivered_at", N_LOADS):
+    for arrived in split_by_arrival(deliveries, "delivered_at", N_LOADS):
         loader.load(arrived)
     return loader.ledger().select("file_id", "action", "duplicate_of", "n_added")
 

@@ -2,31 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderfx.jobs.ingest import CORE_COLUMNS
+from tenderfx.jobs.ingest import CORE_COLUMNS, write_records
 from tenderfx.operators import columns, stacking
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import exports
+from tenderfx.sources.storage import scratch_folder
 
 
-def _cells(pieces: DataFrame, *names: str) -> DataFrame:
-    return stacking.accepted(stacking.read_cells(pieces, names))
+def _all_cells(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The accepted records. Dots in names become underscores, which SQL need not quote."""
+    records = stacking.read_all_cells(exports.read_exports(spark, source), CORE_COLUMNS)
+    folder = scratch_folder(spark, "cells")
+    cells = write_records(records, f"{folder}/cells", f"{folder}/quarantine")
+    plain = {name.replace(".", "_"): name for name in cells.columns}
+    return cells.withColumnsRenamed({plain[new]: new for new in plain.keys() - set(cells.columns)})
 
 
 def scan_tender_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core cells of a folder's main exports, still as text."""
-    export_folder = Inputs(spark, data_dir).restored_exports()
-    return _cells(exports.read_exports(spark, export_folder), *CORE_COLUMNS)
+    """Every cell of a folder's main exports, as text; overlong records are quarantined."""
+    return _all_cells(spark, Inputs(spark, data_dir).restored_exports())
 
 
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported release's process, with the name of the file that it came in."""
     pieces = exports.read_deliveries(Inputs(spark, data_dir).deliveries)
-    return columns.rename_column(_cells(pieces, "ocid"), "source_file", "source")
+    records = stacking.accepted(stacking.read_cells(pieces, ["ocid"]))
+    return columns.rename_column(records, "source_file", "source")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded tenders and newly delivered records in one table, although their columns differ."""
-    data = Inputs(spark, data_dir)
-    loaded = data.tenders.select("row_id", "source_file", "ocid", "release_date", "buyer_id")
-    delivered = _cells(exports.read_deliveries(data.deliveries), "release_date", "ocid")
-    return columns.union_by_name([loaded, delivered])
+    """Loaded tenders and newly delivered records in one table, with all columns of both."""
+    data = Inputs(spark, data_dir, heavy=True)
+    loaded = Inputs(spark, data_dir).tenders
+    return columns.union_by_name([loaded, _all_cells(spark, data.deliveries)])

@@ -1 +1 @@
-SELECT file_id, source_file AS source, ocid FROM ${scan_tender_files}
+SELECT file_id, source_file AS source, ocid FROM ${core_cells}

@@ -8,7 +8,7 @@ WITH decided AS (
              ELSE 'loaded' END AS action
     FROM tender_files
 ), counted AS (
-    SELECT file_id, count(*) AS n_records FROM ${scan_tender_files} GROUP BY file_id
+    SELECT file_id, count(*) AS n_records FROM ${core_cells} GROUP BY file_id
 )
 SELECT file_id, action,
     CASE WHEN action = 'duplicate' THEN original END AS duplicate_of,

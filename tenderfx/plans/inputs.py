@@ -1,5 +1,6 @@
 """The tables of a data folder, and the views of them that many queries start from."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,8 @@ from tenderfx.sources.exports import can_unpack_to, unpack_deliveries
 from tenderfx.sources.storage import scratch_folder
 from tenderfx.sources.tables import may_leave_cores_idle, read_table, stream_table
 
+log = logging.getLogger(__name__)
+
 TEXT_TABLE_KEYS = {"tenders": "row_id", "tender_files": "file_id"}
 
 
@@ -89,6 +92,7 @@ class Inputs:
         """The deliveries as a folder of files; as a table if tasks cannot write such files."""
         folder = scratch_folder(self.spark, "exports")
         if not can_unpack_to(folder):
+            log.warning("tasks cannot write files to %s; reading the table instead", folder)
             return self.deliveries
         return unpack_deliveries(self.deliveries, folder)
 

@@ -1,10 +1,12 @@
 """Single stages of reading quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tenderfx.operators.panels import extract_closes, is_nested
+from tenderfx.jobs.rates import checked_closes
+from tenderfx.operators.panels import is_nested
 from tenderfx.operators.quotes import STUDY_PERIOD, list_tickers, select_quotes, with_currency
 from tenderfx.plans.inputs import Inputs
+from tenderfx.sources.storage import scratch_folder
 
 
 def scan_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +24,14 @@ def map_ticker_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_close_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes of the downloads with a two-level header, by ticker."""
-    return extract_closes(Inputs(spark, data_dir).downloads.where(is_nested())).drop("fetched_at")
+    return _closes(Inputs(spark, data_dir), is_nested())
 
 
 def extract_close_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes of the downloads with joined labels, by ticker."""
-    return extract_closes(Inputs(spark, data_dir).downloads.where(~is_nested())).drop("fetched_at")
+    return _closes(Inputs(spark, data_dir), ~is_nested())
+
+
+def _closes(data: Inputs, has_layout: Column) -> DataFrame:
+    error_path = f"{scratch_folder(data.spark, 'downloads')}/errors"
+    return checked_closes(data.downloads.where(has_layout), error_path).drop("fetched_at")

@@ -8,5 +8,5 @@ WITH closes AS (
         PARTITION BY ticker, quote_date
         ORDER BY fetched_at DESC, download_id DESC, close_rate DESC NULLS LAST
     ) = 1
-), daily AS ${aligned_series}
+), daily AS (SELECT * FROM ${aligned_series} WHERE currency <> 'USD')
 SELECT * FROM ${gapless_means}

@@ -1,2 +1,2 @@
 WITH closes AS ${study_closes}
-SELECT * FROM ${aligned_series}
+SELECT * FROM ${aligned_series} WHERE currency <> 'USD'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderfx.jobs.rate_requests import answer_requests, export_requests
+from tenderfx.jobs.rate_requests import answer_request_file, answer_requests, export_requests
 from tenderfx.jobs.rates import RateHistory, rates_from_downloads, rates_from_quotes
 from tenderfx.operators import cross_rates
 from tenderfx.operators.rate_layouts import LOCAL_CURRENCIES, long_to_wide, wide_to_long
@@ -11,6 +11,7 @@ from tenderfx.operators.rate_series import daily_rates
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources.rate_files import in_file_layout, read_long_rates, write_long_rates
 from tenderfx.sources.storage import scratch_folder
+from tenderfx.sources.tables import write_csv
 
 
 def monthly_fx_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,16 @@ def tender_rates_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     export_requests(data.tenders, request_file)
     answers = answer_requests(request_file, data.quotes, data.ticker_map)
     return answers.withColumnRenamed("currency", "tender_value_currency")
+
+
+def request_file_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of a user's request file with its own rate to the euro.
+
+    The archived requests are restored as the file that the job takes.
+    """
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "request-file")
+    requests = data.table("rate_requests").select("request_id", "base_currency", "request_date")
+    request_file = f"{folder}/requests"
+    write_csv(requests.toDF("request_id", "tender_value_currency", "month"), request_file)
+    answers = answer_request_file(request_file, data.quotes, data.ticker_map, f"{folder}/answers")
+    return answers.withColumn("request_id", answers.request_id.cast("long"))

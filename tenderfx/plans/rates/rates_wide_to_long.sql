@@ -1,3 +1 @@
-SELECT month, currency, rate_units_per_usd
-FROM ${rates_long_to_wide}
-UNPIVOT INCLUDE NULLS (rate_units_per_usd FOR currency IN (COLUMNS(* EXCLUDE (month))))
+SELECT month, currency, rate_units_per_usd FROM ${sort_rates}

@@ -59,9 +59,8 @@ def sort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rates_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fresh monthly rates with one column for each known currency."""
-    rates = Inputs(spark, data_dir).fresh_rates()
-    return rate_layouts.long_to_wide(rates, rate_layouts.COLUMN_ORDER)
+    """The fresh monthly rates with one column for each currency that has any."""
+    return rate_layouts.long_to_wide(Inputs(spark, data_dir).fresh_rates())
 
 
 def rates_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:

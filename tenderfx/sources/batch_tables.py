@@ -33,17 +33,20 @@ class BatchTable:
         ids = [int(name.removeprefix("batch=")) for name in published_names(self.spark, self.path)]
         return sorted(n for n in ids if before is None or n < before)
 
+    def folder(self, batch_id: int) -> str:
+        """Where a batch is published."""
+        return f"{self.path}/batch={batch_id}"
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Publish one batch and return it."""
-        return write_table(rows, f"{self.path}/batch={batch_id}")
+        return write_table(rows, self.folder(batch_id))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             raise FileNotFoundError(f"no finished batch in {self.path}")
-        folders = [f"{self.path}/batch={n}" for n in batch_ids]
-        return self.spark.read.parquet(*folders, mergeSchema=True)
+        return self.spark.read.parquet(*map(self.folder, batch_ids), mergeSchema=True)
 
 
 class UpsertTable:

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from tenderfx.functions import csv_text
 from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.large_csv import cut_into_pieces
-from tenderfx.sources.storage import make_folder
+from tenderfx.sources.storage import make_folder, paths_in, write_file
 
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
 
-# Files are regrouped if their scan has more than this many times the tasks that their bytes need.
-MAX_IDLE_FACTOR = 3
-
 # The layout of unpacked deliveries, which stays within the limits of common file systems.
+UNPACKED_MARKER = "_DELIVERIES"
 DELIVERIES_PER_FOLDER = 10_000
 MAX_NAME_PART = 200
 _UNPACKED_PATH = r"/(-?\d+)~((?:[^/+]*+\+/)*+[^/+]*+)\z"
@@ -44,9 +42,9 @@ def read_exports(spark: SparkSession, exports: str | DataFrame) -> DataFrame:
     return read_export_folder(spark, exports) if is_folder else read_deliveries(exports)
 
 
-def read_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The main exports in a table or stream of whole delivered files."""
-    exports = deliveries.where(is_main_export())
+def read_deliveries(deliveries: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
+    """The files of one kind, by default the main exports, in a table or stream of deliveries."""
+    exports = deliveries.where(F.col("file_name").endswith(suffix))
     return exports.select("file_id", F.col("file_name").alias("source_file"), *_piece("csv_text"))
 
 
@@ -63,11 +61,15 @@ def read_export_folder(
     files = spark.read.load(root, "binaryFile", **listing)
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     whole = files.where(is_small).select(F.col("_metadata.file_path").alias("path"), "content")
-    pieces = _gather_tiny_files(whole).select("path", *_piece(F.col("content").cast("string")))
+    whole = _gather_tiny_files(whole)
+    is_unpacked = any(paths_in(spark, root, UNPACKED_MARKER))
+    if not is_unpacked and (unlisted := list(_underscored_exports(spark, root, root != folder))):
+        whole = whole.union(_read_unlisted(spark, unlisted))
+    pieces = whole.select("path", *_piece(F.col("content").cast("string")))
     if not files.where(~is_small).isEmpty():
         lines = spark.read.text(root, lineSep="\n", **listing)
         pieces = pieces.unionByName(cut_into_pieces(lines.where(~is_small)))
-    return pieces.select(*_identity(F.col("path")), "header", "records")
+    return pieces.select(*_identity(F.col("path"), is_unpacked), "header", "records")
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
@@ -100,6 +102,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
 
     exports = deliveries.where(is_main_export()).select("file_id", "file_name", "csv_text")
     exports.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
+    if not any(paths_in(deliveries.sparkSession, folder, UNPACKED_MARKER)):
+        write_file(deliveries.sparkSession, f"{folder}/{UNPACKED_MARKER}", b"")
     return f"{folder}/**"
 
 
@@ -116,27 +120,48 @@ def _arrow_uri(hadoop_uri: str) -> str:
     return quote(hadoop_uri, safe=":/@").replace("s3a://", "s3://", 1)
 
 
+def _underscored_exports(spark: SparkSession, root: str, is_recursive: bool) -> Iterator[str]:
+    """The exports whose names begin with ``_``, which Spark's readers take for their own files."""
+    level = ""
+    while True:
+        yield from paths_in(spark, root, f"{level}_*{EXPORT_SUFFIX}")
+        level += "[^_.]*/"
+        if not is_recursive or not any(paths_in(spark, root, f"{level}*")):
+            return
+
+
+def _read_unlisted(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` and ``content`` of files that tasks open themselves, each as a whole."""
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            files, path = FileSystem.from_uri(uri)
+            with files.open_input_stream(path) as stream:
+                yield pa.record_batch({"path": [uri], "content": [stream.read()]})
+
+    listed = spark.createDataFrame(pa.table({"path": list(map(_arrow_uri, paths))}))
+    return listed.mapInArrow(read_files, "path string, content binary")
+
+
 def _gather_tiny_files(files: DataFrame) -> DataFrame:
-    """Regroup files into full tasks if the scan's tasks would be nearly empty.
+    """Merge the scan's tasks, without a shuffle, until they are full.
 
-    Spark starts a task for every few files, however tiny, and each task would write a file of its
-    own. That costs far more than shuffling their few bytes.
+    Spark starts a task for every few files, however tiny, and each would write a file of its own.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(planned_bytes(files) // MAX_WHOLE_FILE_BYTES, cores)
-    is_scattered = files.rdd.getNumPartitions() > MAX_IDLE_FACTOR * n_tasks
-    return files.repartition(n_tasks, "path") if is_scattered else files
+    return files.coalesce(max(planned_bytes(files) // MAX_WHOLE_FILE_BYTES, cores))
 
 
 def _piece(text: Column | str) -> list[Column]:
     return [csv_text.first_record(text).alias("header"), csv_text.records(text, 1).alias("records")]
 
 
-def _identity(uri: Column) -> list[Column]:
+def _identity(uri: Column, is_unpacked: bool) -> list[Column]:
     """``file_id`` and ``source_file`` from a file's URI."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    file_id = F.regexp_extract(path, _UNPACKED_PATH, 1).try_cast("long")
-    encoded = F.replace(F.regexp_extract(path, _UNPACKED_PATH, 2), F.lit("+/"))
-    delivered_as = F.when(file_id.isNotNull(), F.try_url_decode(encoded))
-    source_file = F.coalesce(delivered_as, F.substring_index(path, "/", -1))
-    return [file_id.alias("file_id"), source_file.alias("source_file")]
+    if is_unpacked:
+        file_id = F.regexp_extract(path, _UNPACKED_PATH, 1)
+        name = F.url_decode(F.replace(F.regexp_extract(path, _UNPACKED_PATH, 2), F.lit("+/")))
+    else:
+        file_id, name = F.lit(None), F.substring_index(path, "/", -1)
+    return [file_id.cast("long").alias("file_id"), name.alias("source_file")]

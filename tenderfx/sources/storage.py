@@ -2,14 +2,14 @@
 
 import posixpath
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -49,10 +49,10 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The entries of a folder that match a glob, including those that Spark's readers hide."""
+def paths_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The paths below a folder that match a glob, including those that Spark's readers hide."""
     files, location = _locate(spark, f"{folder}/{pattern}")
-    return [entry.getPath().getName() for entry in files.globStatus(location) or []]
+    return (entry.getPath().toString() for entry in files.globStatus(location) or [])
 
 
 def _new_folder(
@@ -131,6 +131,28 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _staging_path(spark: SparkSession, path: str) -> str:
+    """Where to write what is to go to ``path``, which must be free or hold an earlier output."""
+    files, folder = _locate(spark, path)
+    markers = [folder.suffix(f"/{name}") for name in (PUBLISHED_MARKER, "_SUCCESS")]
+    if files.exists(folder) and not any(map(files.exists, markers)):
+        raise FileExistsError(f"{path} exists and is not an earlier output")
+    return _beside(path, "_staging")
+
+
+def _beside(path: str, folder: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, folder, f"{name}-{uuid4().hex}")
+
+
+def _put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    files, folder = _locate(spark, path)
+    if files.exists(folder):
+        _move(spark, path, _beside(path, "_replaced"))
+    _move(spark, staged, path)
+    files.createNewFile(folder.suffix(f"/{PUBLISHED_MARKER}"))
+
+
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Save to ``path`` so that a stop never leaves a half-written or mixed output there.
 
@@ -138,20 +160,32 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     earlier output is not deleted: it is kept under ``_replaced``, which Spark's readers skip.
     Anything else at the path is left alone, and is an error.
     """
-    files, folder = _locate(spark, path)
-    is_taken = files.exists(folder)
-    markers = [folder.suffix(f"/{name}") for name in (PUBLISHED_MARKER, "_SUCCESS")]
-    if is_taken and not any(map(files.exists, markers)):
-        raise FileExistsError(f"{path} exists and is not an earlier output")
-
-    parent, name = posixpath.split(path.rstrip("/"))
-    attempt = f"{name}-{uuid4().hex}"
-    staged = posixpath.join(parent, "_staging", attempt)
+    staged = _staging_path(spark, path)
     writer.save(staged)
-    if is_taken:
-        _move(spark, path, posixpath.join(parent, "_replaced", attempt))
-    _move(spark, staged, path)
-    files.createNewFile(markers[0])
+    _put_in_place(spark, staged, path)
+
+
+def publish_parts(
+    spark: SparkSession, writer: DataFrameWriter, path: str, column: str
+) -> dict[str, Callable[[], object]]:
+    """Publish an output partitioned by a column, and return how to remove each part just made."""
+    publish(spark, writer.partitionBy(column), path)
+    made = {part: _locate(spark, part) for part in paths_in(spark, path, f"{column}=*")}
+    return {part: partial(files.delete, folder, True) for part, (files, folder) in made.items()}
+
+
+def publish_split(rows: DataFrame, choice: Column, paths: Sequence[str]) -> None:
+    """Compute rows once, and publish each in the Parquet table ``paths[choice]``."""
+    spark = rows.sparkSession
+    staged, *_ = [_staging_path(spark, path) for path in paths]
+    rows.withColumn("_table", choice).write.partitionBy("_table").parquet(staged)
+    for number, path in enumerate(paths):
+        part = f"_table={number}"
+        if any(paths_in(spark, staged, part)):
+            write_file(spark, f"{staged}/{part}/_SUCCESS", b"")
+        else:
+            rows.limit(0).write.parquet(f"{staged}/{part}")
+        _put_in_place(spark, f"{staged}/{part}", path)
 
 
 def is_published(spark: SparkSession, path: str) -> bool:

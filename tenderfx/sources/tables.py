@@ -73,6 +73,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder with whichever columns its header names; empty cells are null."""
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Publish rows as a folder of CSV files with headers; nulls become empty cells."""
     publish(rows.sparkSession, rows.write.format("csv").options(**CSV_DIALECT), path)

@@ -2,7 +2,8 @@
 
 A stream-to-stream join cannot take back a row when a quote is revised, and would hold every tender
 in its state. Here both streams feed one query, and the written table is the memory: a micro-batch
-converts its new tenders, and converts again those stored tenders whose close it changed.
+converts its new tenders, and converts again those stored tenders whose close it changed. The
+table is kept by month of release, so that this opens only the months of the arriving quotes.
 """
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,16 @@ from tenderfx.operators.conversion import RATE, usd_value
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.quotes import PRIMARY, standing_closes
 from tenderfx.sources.batch_tables import UpsertTable
-from tenderfx.sources.storage import scratch_scope
+from tenderfx.sources.monthly_table import MonthlyTable
+from tenderfx.sources.storage import materialize, scratch_scope
 from tenderfx.streaming.sinks import StreamJob, start
 
 CLOSE_KEY = ("ticker", "release_day")
 TENDER_COLUMNS = (*CLOSE_KEY, "row_id", "currency", "amount")
+TABLE_SCHEMA = (
+    "ticker string, release_day date, row_id long, currency string, amount double, "
+    f"{RATE} double, value_usd double"
+)
 
 
 def convert_live(
@@ -34,9 +40,9 @@ def convert_live(
 
     A tender that still waits for a usable close has a null rate and value.
     """
-    closes = UpsertTable(tenders.sparkSession, f"{folder}/closes", CLOSE_KEY, ["fetched_at"])
-    # The day is part of the key so that a search for some days reaches the table's files.
-    table = UpsertTable(tenders.sparkSession, f"{folder}/table", [*CLOSE_KEY, "row_id"])
+    spark = tenders.sparkSession
+    closes = UpsertTable(spark, f"{folder}/closes", CLOSE_KEY, ["fetched_at"])
+    table = MonthlyTable(spark, f"{folder}/table", TABLE_SCHEMA, ["row_id"], "release_day")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -59,23 +65,21 @@ def _arrivals(tenders: DataFrame, quotes: DataFrame, ticker_map: DataFrame) -> D
 
 
 @scratch_scope()
-def _apply_batch(batch: DataFrame, batch_id: int, closes: UpsertTable, table: UpsertTable) -> None:
+def _apply_batch(batch: DataFrame, batch_id: int, closes: UpsertTable, table: MonthlyTable) -> None:
     fetched = standing_closes(batch.where(F.col("row_id").isNull()))
-    fetched = fetched.withColumnRenamed("quote_date", "release_day")
+    fetched = materialize(fetched.withColumnRenamed("quote_date", "release_day"))
     closes.merge(batch_id, fetched)
     usable = F.when(is_positive_finite("close_rate"), F.col("close_rate"))
     rates = closes.read().select(*CLOSE_KEY, usable.alias(RATE))
 
-    changed = lookup_join(batch.select(*TENDER_COLUMNS).dropna(), rates, CLOSE_KEY)
-    if table.batch_ids(before=batch_id):
-        changed = changed.unionByName(_revised(table.read(before=batch_id), fetched, rates))
-    table.merge(batch_id, changed.withColumn("value_usd", usd_value()))
+    arrived = lookup_join(batch.select(*TENDER_COLUMNS).dropna(), rates, CLOSE_KEY)
+    revised = _revised(table.read(table.months_of(fetched), before=batch_id), rates)
+    changed = arrived.unionByName(revised).withColumn("value_usd", usd_value())
+    table.merge(batch_id, materialize(changed))
 
 
-def _revised(stored: DataFrame, fetched: DataFrame, rates: DataFrame) -> DataFrame:
-    """The stored tenders whose rate these fetches changed, with the new rate."""
-    first, last = fetched.agg(F.min("release_day"), F.max("release_day")).first()
-    candidates = stored.where(F.col("release_day").between(F.lit(first), F.lit(last)))
-    old = candidates.select(*TENDER_COLUMNS, F.col(RATE).alias("old_rate"))
+def _revised(stored: DataFrame, rates: DataFrame) -> DataFrame:
+    """The stored tenders whose rate has changed, with the new rate."""
+    old = stored.select(*TENDER_COLUMNS, F.col(RATE).alias("old_rate"))
     compared = lookup_join(old, rates, CLOSE_KEY)
     return compared.where(~F.col(RATE).eqNullSafe(F.col("old_rate"))).drop("old_rate")

@@ -7,6 +7,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderfx.session import setting
 
@@ -22,17 +23,17 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key.
 
     On a stream, ``dropDuplicates`` shuffles every copy to its key's task. Thinning out each Arrow
-    batch beforehand gives it the map-side step that it lacks.
+    batch beforehand gives it the map-side step that it lacks. Only the keys leave the JVM for that.
     """
-    keys = list(keys)
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_n", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_n", "min")])
-            yield batch.take(firsts["_n_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(key).append_column("_n", [np.arange(len(key))])
+        firsts = numbered.group_by(key.type.names, use_threads=False).aggregate([("_n", "min")])
+        return pa.array(np.isin(numbered["_n"], firsts["_n_min"]))
 
-    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(keys)
+    thinned = rows.where(is_first_in_batch.asNondeterministic()(F.struct(*keys)))
+    return thinned.dropDuplicates(list(keys))
 
 
 def bounded_state(spark: SparkSession) -> AbstractContextManager[None]:

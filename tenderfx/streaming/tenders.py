@@ -17,7 +17,7 @@ from tenderfx.sources.exports import read_deliveries
 from tenderfx.streaming.sinks import StreamJob, append_to_table, upsert_to_table
 from tenderfx.streaming.state import bounded_state, drop_repeats, growing_state
 
-# A stream's schema is fixed when it starts; these are the export cells that it always carries.
+# A stream's schema is fixed when it starts; these export cells get columns of their own.
 STREAMED_CELLS = (
     "x_link",
     "release_id",
@@ -41,10 +41,12 @@ def ingest_deliveries(
 ) -> StreamJob:
     """Append the cleaned records of each delivered export, read under its own header.
 
+    Cells without a column, such as those that a later header brings, are in the map ``other_cells``.
     Records with surplus cells form the partition ``outcome=quarantined`` of the same table, beside
     ``outcome=accepted``, so that both are committed together.
     """
-    records = read_cells(read_deliveries(deliveries), [*STREAMED_CELLS, *more_cells])
+    names = [*STREAMED_CELLS, *more_cells]
+    records = read_cells(read_deliveries(deliveries), names, with_others=True)
     cleaned = clean_tenders(records, legend)
     outcome = F.when(F.col("rejected_record").isNull(), "accepted").otherwise("quarantined")
     return append_to_table(cleaned.withColumn("outcome", outcome), folder, every, ["outcome"])

@@ -113,3 +113,9 @@ def test_a_sample_does_not_depend_on_order_or_partitions(spark):
         distributions.sample_per_group(population, "key", "id", 20),
         distributions.sample_per_group(shuffled, "key", "id", 20),
     )
+
+
+def test_a_mean_skips_nan_as_it_skips_null(spark):
+    values = [("a", 1.0), ("a", 3.0), ("a", math.nan), ("b", math.nan)]
+    table = spark.createDataFrame(values, "source string, value_usd double")
+    assert_rows(distributions.mean_by_group(table), [("a", 2, 2.0)])

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tenderfx.jobs.ingest import ingest_exports
+from tenderfx.jobs.ingest import ingest_exports, only_files, write_records
 from tenderfx.operators import stacking
+from tenderfx.operators.joins import BROADCAST_ROWS_SETTING
+from tenderfx.plans.exports import steps
 from tenderfx.plans.inputs import Inputs
 from tenderfx.sources import exports, large_csv
 from tests.helpers import assert_rows, assert_same_table, plan_of, rows, settings
@@ -55,7 +57,8 @@ def test_files_are_stacked_by_the_names_in_their_own_headers(spark, export_folde
     numeric = {name for name, kind in stacked.dtypes if kind != "string"}
     assert numeric == {"file_id", "x_link", "tender_value_amount"}
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert_rows(quarantine, [(None, "1_main.csv", "9,1,2,3,")])
+    assert_rows(stacking.quarantined(quarantine), [(None, "1_main.csv", "9,1,2,3,")])
+    assert quarantine.count() == 1
 
 
 def test_subfolders_are_read_only_on_request(spark, export_folder, tmp_path):
@@ -159,3 +162,65 @@ def test_a_table_of_deliveries_gives_what_its_folder_gives(spark, awkward_dir, t
         ingest_exports(spark, data.deliveries, f"{tmp_path}/from_table"),
         ingest_exports(spark, data.restored_exports(), f"{tmp_path}/from_folder"),
     )
+
+
+def test_thousands_of_tiny_files_are_gathered_without_a_shuffle(spark, tmp_path):
+    folder = write_files(tmp_path / "many", {f"{n}_main.csv": f"a\n{n}\n" for n in range(5000)})
+    records = stacking.read_cells(exports.read_export_folder(spark, folder), ["a"])
+    assert "Exchange" not in plan_of(records)
+    assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert records.count() == 5000
+
+
+def test_names_with_underscores_and_tildes_are_read_as_they_are(spark, tmp_path):
+    names = ["_7 +%_main.csv", "2024~85_main.csv"]
+    folder = write_files(tmp_path / "exports", {name: "a\n1\n" for name in names})
+    write_files(tmp_path / "exports/old", {"_8_main.csv": "a\n1\n"})
+    write_files(tmp_path / "exports/_temporary", {"_9_main.csv": "a\n1\n"})
+    for path, expected in [(folder, names), (f"{folder}/**", [*names, "_8_main.csv"])]:
+        records = stacking.read_cells(exports.read_export_folder(spark, path), ["a"])
+        assert_rows(records, [(None, name, None, "1") for name in expected])
+
+
+def test_accepted_and_rejected_records_are_written_in_one_pass(spark, export_folder, tmp_path):
+    n_split = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_split.add(len(batch))
+            yield batch
+
+    records = stacking.read_cells(exports.read_export_folder(spark, export_folder), ["a"])
+    counted = records.mapInArrow(count, records.schema)
+    assert write_records(counted, f"{tmp_path}/table", f"{tmp_path}/quarantine").count() == 3
+    assert n_split.value == 4
+
+
+def test_a_load_too_large_to_list_shuffles_no_text(spark, sample_dir, no_broadcast):
+    deliveries = Inputs(spark, sample_dir).deliveries
+    wanted = deliveries.select("file_id").where("file_id % 20 > 0")
+    with settings(spark, {BROADCAST_ROWS_SETTING: "20"}):
+        picked = only_files(deliveries, wanted)
+        assert "hashpartitioning" not in plan_of(picked)
+        assert_rows(rows(picked, "file_id"), rows(wanted))
+
+
+def test_the_scan_and_the_union_carry_every_cell(spark, sample_dir):
+    spelling, expected = stacking.RENAMED_HEADERS | {"source": "export_source"}, []
+    for delivery in pq.read_table(f"{sample_dir}/tender_files.parquet").to_pylist():
+        lines = io.StringIO(delivery["csv_text"].removeprefix("\ufeff"), newline="")
+        header, *records = [record for record in csv.reader(lines) if record] or [[]]
+        names = [spelling.get(name.lower(), name.lower().replace(".", "_")) for name in header]
+        origin = {"file_id": delivery["file_id"], "source_file": delivery["file_name"]}
+        expected += [
+            origin | {n: cell for n, cell in zip(names, record + [""] * len(names)) if cell != "NA"}
+            for record in records
+            if delivery["file_name"].endswith("main.csv") and len(record) <= len(header)
+        ]
+
+    scanned = steps.scan_tender_files(spark, sample_dir)
+    assert set(scanned.columns) == set().union(*expected)
+    assert_rows(scanned, [tuple(map(cells.get, scanned.columns)) for cells in expected])
+    united, tenders = steps.union_by_name(spark, sample_dir), Inputs(spark, sample_dir).tenders
+    assert_same_table(united.where("row_id IS NULL").select(*scanned.columns), scanned)
+    assert_same_table(united.where("file_id IS NULL").select(*tenders.columns), tenders)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderfx import cli
+from tenderfx.catalog import named_queries
 from tenderfx.jobs import country_values, rates
 from tenderfx.jobs.current_tenders import CurrentTenders
 from tenderfx.jobs.ingest import ExportLoader
@@ -117,16 +118,29 @@ def test_a_rerun_of_the_rate_job_replaces_both_files(spark, awkward_dir, tmp_pat
     assert [record[0] for record in csv_lines(tmp_path / "fx_long")[1:]] == months * 5
 
 
-def test_the_dollar_can_be_left_out(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("tables", "currencies"),
+    [("sample_dir", "GHS KES NGN RWF UGX ZAR ZMW"), ("awkward_dir", "KES NGN ZMW XOF")],
+)
+def test_the_dollar_can_be_left_out(request, spark, tmp_path, tables, currencies):
+    data_dir = request.getfixturevalue(tables)
     cli.main(
-        f"monthly-rates --data {sample_dir} --out {tmp_path}/fx --no-usd --from-downloads".split()
+        f"monthly-rates --data {data_dir} --out {tmp_path}/fx --no-usd --from-downloads".split()
     )
-    assert csv_lines(tmp_path / "fx_wide")[0][1:] == [
-        "GHS", "KES", "NGN", "RWF", "UGX", "ZAR", "ZMW"
-    ]
+    assert csv_lines(tmp_path / "fx_wide")[0][1:] == currencies.split()
     assert "USD" not in {currency for _, currency, _ in csv_lines(tmp_path / "fx_long")}
 
 
+@pytest.mark.parametrize("name", ["extract_close_nested", "extract_close_flat"])
+def test_extracting_closes_reports_the_downloads_without_any(spark, awkward_dir, caplog, name):
+    named_queries()[name](spark, awkward_dir)
+    assert "no close column" in caplog.text
+
+
+def test_a_currency_outside_the_known_list_survives_both_layouts(spark, awkward_dir):
+    assert ("XOF",) in rows(named_queries()["rates_wide_to_long"](spark, awkward_dir), "currency")
+
+
 def test_downloads_with_days_but_no_close_column_are_reported(spark, data, tmp_path, caplog):
     days, now = [(date(2021, 1, 4), [1.0])], utc(2021, 1, 5)
     downloads = [
@@ -229,7 +243,7 @@ def test_current_tenders_resume_after_a_stop_and_ignore_a_repeated_load(
 
 
 def test_loads_cover_every_row_once(data):
-    loads = [load for _, load in split_by_arrival(data.deliveries, "delivered_at", 4)]
+    loads = list(split_by_arrival(data.deliveries, "delivered_at", 4))
     assert len(loads) == 4
     assert_rows(
         [row for load in loads for row in rows(load, "file_id")], rows(data.deliveries, "file_id")
@@ -243,3 +257,62 @@ def test_any_named_query_runs_from_the_command_line(spark, awkward_dir, tmp_path
     assert_same_table(
         spark.read.parquet(f"{tmp_path}/count_by_source"), run_sql("count_by_source", awkward_dir)
     )
+
+
+def test_rows_that_land_after_a_run_are_merged_whatever_their_load_time(
+    spark, data, awkward_dir, tmp_path
+):
+    current = CurrentTenders(spark, str(tmp_path))
+    is_punctual = (F.col("row_id") % 2 == 0) & (F.col("loaded_at") > utc(2021, 3, 1))
+    current.catch_up(data.tenders.where(is_punctual))
+    current.catch_up(data.tenders)
+
+    expected = run_sql("current_tenders_upsert", awkward_dir)
+    assert_same_table(current.read().select(*expected.column_names), expected)
+    assert_same_table(current.quarantine(), data.tenders.where("ocid IS NULL OR ocid = ''"))
+    current.catch_up(data.tenders)
+    assert len(list(tmp_path.glob("ledger/batch=*"))) == 2
+
+
+@pytest.mark.parametrize(("switch", "values"), [("", [200]), ("--lenient-dates", [200, 400, 900])])
+def test_exports_and_a_rate_file_give_all_five_report_tables(spark, tmp_path, switch, values):
+    (tmp_path / "130_main.csv").write_text(
+        "date,tender_title,tender_value_amount,tender_value_currency\n"
+        "2021-03-02 10:00:00,furniture,2000,UGX\n"
+        "2021/03/02 10.00.00,furniture,4000,UGX\n"
+        "20210401T010000+0300,furniture,9000,UGX\n"
+        "2021-03-02,furniture,5000,UGX\n"
+        "2021-03-02 10:00:00,rice,5000,NA\n"
+    )
+    (tmp_path / "rates.csv").write_text("date,currency,rate_units_per_usd\n2021-03-01,UGX,10\n")
+    paths = f"--exports {tmp_path} --rates {tmp_path}/rates.csv --out {tmp_path}/out"
+    cli.main(f"report-exports {paths} {switch}".split())
+
+    def output(name: str, *columns: str):
+        return rows(spark.read.parquet(f"{tmp_path}/out/{name}"), *columns)
+
+    assert output("means") == [("Uganda", 5, len(values), sum(values) / len(values))]
+    assert output("tender_counts") == [("Uganda", 5)]
+    assert output("currency_fills") == [("130_main.csv", 5, 1, 0, 0, 1)]
+    assert output("summary", "min_value", "max_value") == [(values[0], values[-1])]
+    assert sum(n for (n,) in output("histogram", "n_values")) == len(values)
+
+
+def test_a_request_file_of_the_user_is_answered_record_by_record(spark, awkward_dir, tmp_path):
+    crosses = run_sql("cross_rates_daily", awkward_dir).to_pylist()
+    known = next(r for r in crosses if (r["base_currency"], r["dest_currency"]) == ("KES", "USD"))
+    day, rate = str(known["quote_date"]), known["rate"]
+    text = f'month,a.b,tender_value_currency\n{day} noon,"x, y",KES\n1999-02,007,KES\nsoon,,kes\n'
+    (tmp_path / "mine.csv").write_text(text)
+    command = f"answer-requests --data {awkward_dir} --out {tmp_path} --dest USD --requests"
+    cli.main([*command.split(), f"{tmp_path}/mine.csv"])
+
+    header, first, *others = csv_lines(tmp_path / "answers")
+    assert header == ["month", "a.b", "tender_value_currency", "rate_date", "rate"]
+    assert [*first[:-1], float(first[-1])] == [f"{day} noon", "x, y", "KES", day, rate]
+    assert others == [["1999-02", "007", "KES", "1999-02-01", ""], ["soon", "", "kes", "", ""]]
+    assert (tmp_path / "mine.csv").read_text() == text
+
+    (tmp_path / "other.csv").write_text("month,currency\n2021-01,KES\n")
+    with pytest.raises(ValueError, match="tender_value_currency"):
+        cli.main([*command.split(), f"{tmp_path}/other.csv"])

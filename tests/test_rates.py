@@ -105,3 +105,9 @@ def test_other_currencies_follow_the_known_ones(spark, sample_dir):
     means = daily.groupby(["dest_currency", months]).rate.mean()
     long = rate_layouts.wide_to_long(sheet).dropna()
     assert_rows(rows(long, *MONTHLY), [(*key, mean) for key, mean in means.items()])
+
+
+def test_a_monthly_average_skips_nan(spark):
+    closes = [("KES", D1, 1.0), ("KES", D2, 3.0), ("KES", D3, float("nan"))]
+    daily = spark.createDataFrame(closes, "currency string, quote_date date, rate_units_per_usd double")
+    assert_rows(rate_series.monthly_average(daily), [("KES", date(2021, 1, 1), 2.0)])

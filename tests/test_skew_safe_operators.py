@@ -39,6 +39,28 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, no_broadcast
         assert "SortMergeJoin" in plan(101)
 
 
+@pytest.mark.parametrize(("n_rows", "n_bytes"), [(6_000_000, 1), (100, 500_000)])
+def test_a_large_lookup_in_a_tiny_file_is_not_broadcast(spark, skewed, tmp_path, n_rows, n_bytes):
+    columns = F.floor(F.col("id") / 100_000).alias("key"), F.repeat(F.lit("x"), n_bytes).alias("x")
+    spark.range(n_rows, numPartitions=1).select(*columns).write.parquet(f"{tmp_path}/lookup")
+    assert sum(file.stat().st_size for file in tmp_path.glob("lookup/*.parquet")) < 1_000_000
+    joined = lookup_join(skewed, spark.read.parquet(f"{tmp_path}/lookup"), ["key"])
+    assert "SortMergeJoin" in plan_of(joined)
+
+
+def test_salted_facts_are_computed_once(spark, skewed, no_broadcast):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    facts = skewed.mapInArrow(count, skewed.schema)
+    assert lookup_join(facts, spark.range(40).toDF("key"), ["key"]).count() == 4000
+    assert n_computed.value == 4000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_gives_the_same_rows_with_the_hot_key_spread(
     spark, skewed, no_broadcast, how

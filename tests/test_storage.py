@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenderfx.jobs.parallel import run_together
 from tenderfx.sources import rate_files, storage
 from tenderfx.sources.batch_tables import BatchTable, UpsertTable
+from tenderfx.sources.monthly_table import MonthlyTable
 from tenderfx.sources.tables import write_table
 from tests.helpers import assert_rows, csv_lines, rows, settings
 
@@ -108,6 +109,30 @@ def test_many_tiny_changes_are_folded_too(spark, tmp_path, monkeypatch):
     assert table.snapshots.batch_ids() == [0, 3]
 
 
+def test_a_monthly_table_folds_and_expires_only_the_busy_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenderfx.sources.monthly_table.MAX_PARTS", 2)
+    schema = "id long, day date, version long"
+    table = MonthlyTable(spark, str(tmp_path), schema, ["id"], "day")
+    table.merge(0, spark.createDataFrame([(1, JANUARY, 0), (2, FEBRUARY, 0)], schema))
+    for batch_id in (1, 2, 2, 3):
+        table.merge(batch_id, spark.createDataFrame([(3, FEBRUARY, batch_id)], schema))
+
+    assert_rows(table.read(), [(1, JANUARY, 0), (2, FEBRUARY, 0), (3, FEBRUARY, 3)])
+    assert sorted(str(part.relative_to(tmp_path)) for part in tmp_path.glob("batch=*/part=*")) == [
+        "batch=0/part=202101_changes",
+        "batch=2/part=202102_snapshot",
+        "batch=3/part=202102_changes",
+    ]
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, output = storage.materialize(spark.range(3)), write_table(spark.range(3), f"{tmp_path}/t")
+    files = [Path(file.removeprefix("file:")) for file in scratch.inputFiles()]
+    storage.release(scratch, output)
+    assert files and not any(file.exists() for file in files)
+    assert output.count() == 3
+
+
 def test_rate_files_are_ordered_and_survive_the_trip(spark, tmp_path):
     rates = [
         ("USD", FEBRUARY, 1.0),

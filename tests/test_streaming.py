@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result, whatever the order, the batch cuts and the restarts."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tenderfx import cli
 from tenderfx.catalog import STREAM_JOBS
 from tenderfx.plans.inputs import Inputs
-from tenderfx.sources.tables import stream_table
+from tenderfx.sources.tables import SCHEMAS, stream_table
 from tenderfx.streaming import tenders
 from tenderfx.streaming.state import PARTITIONS_SETTING, PROVIDER_SETTING
-from tests.helpers import assert_same_table, run_sql, settings
+from tests.helpers import assert_rows, assert_same_table, rows, run_sql, settings, utc
 
 STREAMED = ("tenders", "tender_files", "fx_quotes")
 N_PARTS = 3
@@ -106,3 +107,43 @@ def test_a_job_started_twice_from_the_command_line_adds_nothing(spark, awkward_d
         cli.main(["stream", "rate_requests", "--data", awkward_dir, "--out", str(tmp_path)])
     listed = spark.read.parquet(f"{tmp_path}/table")
     assert_same_table(listed, run_sql("stream_rate_requests", awkward_dir))
+
+
+def test_a_column_first_seen_in_a_later_batch_reaches_the_table(spark, inbox, tmp_path):
+    for n, text in enumerate(["ocid\np0\n", 'Lot,ocid,a,a,a_4\n"7 ""b""",p1,NA,2,3\n']):
+        delivery = spark.createDataFrame([(n, "main.csv", None, text)], SCHEMAS["tender_files"])
+        delivery.write.mode("append").parquet(f"{inbox}/tender_files.parquet")
+        job = STREAM_JOBS["tender_files"](Inputs(spark, str(inbox)), folder=f"{tmp_path}/job")
+        written = {ocid: dict(cells) for ocid, cells in rows(job.result(), "ocid", "other_cells")}
+    assert written == {"p0": {}, "p1": {"lot": '7 "b"', "a": None, "a_4": "2", "a_4_5": "3"}}
+
+
+def test_a_revised_quote_reads_and_writes_only_its_month(spark, awkward_dir, inbox, tmp_path):
+    def arrive(fetch_day: int, close: float):
+        bar = ("KES=X", date(2021, 3, 2), utc(2021, 3, fetch_day), None, None, None, close)
+        quote = spark.createDataFrame([bar], SCHEMAS["fx_quotes"])
+        quote.write.mode("append").parquet(f"{inbox}/fx_quotes.parquet")
+        job = STREAM_JOBS["live_conversion"](Inputs(spark, str(inbox)), folder=f"{tmp_path}/job")
+        job.query.awaitTermination()
+        return job
+
+    Inputs(spark, awkward_dir).tenders.where("row_id IN (1, 2, 3)").withColumns(
+        {
+            "release_date": F.format_string("2021-%02d-02T10:00:00Z", "row_id"),
+            "tender_value_amount": F.lit("1000"),
+            "tender_value_currency": F.lit("KES"),
+        }
+    ).write.parquet(f"{inbox}/tenders.parquet")
+    arrive(2, 100.0)
+
+    # Spoiled on purpose, so that any attempt to read the other months fails.
+    others = {p: p.read_bytes() for p in tmp_path.glob("job/table/*/part=20210[12]_*/*.parquet")}
+    assert len(others) == 2
+    for path in others:
+        path.write_bytes(b"spoiled")
+    job = arrive(3, 125.0)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert [p.name for p in tmp_path.glob("job/table/batch=1/part=*")] == ["part=202103_changes"]
+    assert_rows(rows(job.read(), "row_id", "value_usd"), [(1, None), (2, None), (3, 8.0)])
