@@ -26,7 +26,7 @@ from tenderfx.llm.frames import attach, keyed, raw_text, store
 from tenderfx.llm.tasks import BATCH_BYTES, Batches, batch_of, map_batches
 from tenderfx.llm.warc_format import Chunk, parse_chunks, serialize_chunks
 from tenderfx.operators.joins import lookup_join
-from tenderfx.sources.storage import make_folder, names_in, scratch_scope, write_file
+from tenderfx.sources.storage import make_folder, paths_in, scratch_scope, write_file
 
 CHUNK_BYTES = 1024**2
 MIN_REVISIT_BYTES = 100
@@ -190,7 +190,7 @@ def _write_in_order(chunks: DataFrame, folder: str) -> None:
     """One archive per partition. It is moved into place when complete, so a task may run twice."""
     spark = chunks.sparkSession
     uri = make_folder(spark, folder)
-    if names_in(spark, uri):
+    if any(paths_in(spark, uri)):
         raise FileExistsError(f"{folder} is not empty")
 
     def write(batches: Batches) -> Batches:
