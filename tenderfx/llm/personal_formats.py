@@ -74,12 +74,8 @@ def iban(text: str, permutation: Permutation) -> str | None:
     """The country stays, and the check digits are made to fit the new account."""
     compact = text.replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
-    if len(account) < 11:
+    if len(account) < 11 or check != _iban_digits(country, account):
         return None
-    if check != _iban_digits(country, account):
-        # The last group may be a short word in capitals that follows the number.
-        number, _, word = text.rpartition(" ")
-        return (pseudonym := iban(number, permutation)) and f"{pseudonym} {word}"
     account = _permute_characters(account, permutation, f"iban {country}")
     return _fill(text, r"\w", country + _iban_digits(country, account) + account)
 

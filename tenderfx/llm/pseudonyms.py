@@ -68,12 +68,19 @@ class Rewriter:
         position = 0 if re.search(TELLTALE, line) else len(line)
         while found := self._any_format.search(line, position):
             position = found.start() + 1
-            for kind, pattern, permute in self._formats:
-                match = pattern.match(line, found.start())
-                if match and (value := permute(match[0], self._permutation)):
-                    yield kind, match.start(), match.end(), value
-                    position = match.end()
-                    break
+            if replacement := self._replacement_at(line, found.start()):
+                kind, position, value = replacement
+                yield kind, found.start(), position, value
+
+    def _replacement_at(self, line: str, start: int) -> tuple[str, int, str] | None:
+        for kind, pattern, permute in self._formats:
+            limit = len(line)
+            while match := pattern.match(line, start, limit):
+                if value := permute(match[0], self._permutation):
+                    return kind, match.end(), value
+                # The last group of an invalid match may be a word or number that merely follows.
+                limit = line.rfind(" ", start, match.end())
+        return None
 
 
 def _rewrite(documents: DataFrame, rewriter: Rewriter) -> DataFrame:
