@@ -4,8 +4,12 @@ Identical vectors are collapsed first. Each remaining vector is list-decoded to
 passes, and vectors are joined on those filters into bounded tiles; see ``cap_filters`` and
 ``groups``. Cosines are verified in double precision, so no link is false, while a true link is
 missed with a small chance. Tiles return counts and spanning edges, never pairs.
+
+A large group of close copies is not compared pair by pair: vectors within half the threshold's
+angle of one pivot are all linked, so their links are counted by a sum.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -49,8 +53,10 @@ def near_duplicate_vectors(
         classes = groups.copy_classes(store(vectors.select("key", fingerprint)))
         distinct = classes.where("key = representative").select("key", "n_copies")
         comparable = attach(vectors.where(_is_comparable()), distinct, "inner")
+        space = F.struct("label", F.size("embedding").alias("n_dimensions"))
+        members = _neighbourhoods(comparable.withColumn("space", space), filters)
 
-        found = store(_search(comparable, min_cosine, filters, block_vectors))
+        found = store(_search(members, min_cosine, block_vectors))
         counts = found.groupBy(F.col("key").alias("representative")).agg(F.sum("n").alias("n"))
         n_links = F.coalesce("n", F.lit(0)) + F.col("n_copies") - 1
         counted = lookup_join(classes, counts, ["representative"]).withColumn("n", n_links)
@@ -68,27 +74,55 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _search(
-    vectors: DataFrame, min_cosine: float, filters: CapFilters, block_vectors: int
-) -> DataFrame:
-    """Per tile and linked ``key``: ``n``, the rows it links with there, and a connected ``root``."""
-    decoded = map_batches(
-        vectors.select("key", "embedding"), partial(_decode, filters), "key long, passed array<long>"
-    )
-    spaces = vectors.withColumn("n_dimensions", F.size("embedding"))
-    listed = store(decoded.join(spaces.select("key", "label", "n_dimensions"), "key"))
+def _neighbourhoods(vectors: DataFrame, filters: CapFilters) -> DataFrame:
+    """Each vector once per ``pivot`` that it shares a filter with, and all its ``pivots``."""
+    embeddings = vectors.select("key", "embedding")
+    decoded = map_batches(embeddings, partial(_decode, filters), "key long, passed array<long>")
+    listed = store(decoded.join(vectors.select("key", "space"), "key"))
     postings = listed.withColumn("filter", F.explode("passed")).select(
-        F.xxhash64("label", "n_dimensions", "filter").alias("bucket"), "key"
+        F.xxhash64("space", "filter").alias("bucket"), "key"
     )
-    members = store(groups.neighbourhoods(postings))
-    pivots = members.groupBy("key").agg(F.collect_list("pivot").alias("pivots"))
-    tiles = groups.covering_tiles(members.withColumn("weight", F.lit(1)), block_vectors)
-    return map_groups(
-        tiles.join(spaces, "key").join(pivots, "key"),
-        [*groups.TILE, "label", "n_dimensions"],
-        partial(_verify, min_cosine),
-        "key long, n long, root long",
+    pivots = groups.neighbourhoods(postings).groupBy("key").agg(F.collect_list("pivot"))
+    members = vectors.join(pivots.toDF("key", "pivots"), "key")
+    return store(members.withColumn("pivot", F.explode("pivots")))
+
+
+def _search(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """Rows of a ``key``, a connected ``root`` and ``n``, which add up to the key's links."""
+    members = members.withColumn("first", F.array_min("pivots"))
+    centres = members.where("key = pivot").select("pivot", "space", "embedding")
+    crowded = groups.commonest(members, "first").where(F.col("n_members") > block_vectors)
+    crowded = crowded.join(centres.withColumnRenamed("embedding", "centre"), "pivot")
+
+    # Members that share their first pivot have met in its neighbourhood already.
+    is_main, starts_here = F.col("first").eqNullSafe(F.col("main")), F.expr("first = pivot")
+    is_core = is_main & starts_here & _within_half_angle("embedding", "centre", min_cosine)
+    members = store(
+        lookup_join(members, crowded, ["pivot", "space"])
+        .withColumns({"is_core": is_core, "has_met": is_main & ~starts_here, "weight": F.lit(1)})
+        .drop("first", "main", "n_members", "centre")
     )
+    core = members.where("is_core").select("pivot", "key", "n_copies")
+    totals = core.groupBy("pivot").agg(F.sum("n_copies").alias("total"))
+    in_core = lookup_join(core, totals, ["pivot"]).selectExpr("key", "total - n_copies", "pivot")
+
+    tiles = groups.covering_tiles(members, block_vectors, F.expr("is_core or has_met"))
+    verify = partial(_verify, min_cosine)
+    in_tiles = map_groups(tiles, [*groups.TILE, "space"], verify, "key long, n long, root long")
+    return in_tiles.union(in_core)
+
+
+def _within_half_angle(left: str, right: str, min_cosine: float) -> Column:
+    """True only where rounding and overflow leave no doubt."""
+
+    def product(a: str, b: str) -> Column:
+        terms = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    squares = product(left, left), product(right, right)
+    is_safe = F.least(*squares).between(1e-100, 1e100) & (F.greatest(*squares) <= 1e100)
+    bound = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    return is_safe & (product(left, right) >= bound * F.sqrt(squares[0] * squares[1]))
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:

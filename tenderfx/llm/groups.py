@@ -2,8 +2,8 @@
 
 Similar items meet in many buckets, so listing the pairs of each bucket would repeat every pair many
 times, and would be quadratic in a large group. Instead all buckets with the same least member, the
-*pivot*, are united into one *neighbourhood*. Items that share a bucket share a neighbourhood, and an
-item lies in only a few of them. Neighbourhoods are cut into blocks of bounded weight, and a task
+*pivot*, are united into one *neighbourhood*. Items that share a bucket share a neighbourhood, and
+an item lies in only a few of them. Neighbourhoods are cut into blocks of bounded weight, and a task
 compares a *tile* of one or two blocks; pairs never leave it.
 """
 
@@ -19,7 +19,7 @@ TILE = "pivot", "low_block", "high_block"
 def copy_classes(items: DataFrame) -> DataFrame:
     """For each ``key``, the least key with its ``fingerprint`` and how many keys have it.
 
-    The columns are ``key``, ``representative`` and ``n_copies``. A null fingerprint equals no other.
+    The columns are ``key``, ``representative`` and ``n_copies``. Null fingerprints all differ.
     """
     items = items.select("key", "fingerprint")
     shared = (
@@ -48,6 +48,13 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     return lookup_join(postings, pivots, ["bucket"], "inner").drop("bucket").distinct()
 
 
+def commonest(members: DataFrame, column: str) -> DataFrame:
+    """Per ``pivot``, the ``main`` value of a column among its ``n_members``."""
+    counts = members.groupBy("pivot", column).count().groupBy("pivot")
+    main = F.max(F.struct("count", column))[column]
+    return counts.agg(main.alias("main"), F.sum("count").alias("n_members"))
+
+
 def _n_blocks(is_counted: Column, block_weight: int) -> Column:
     by_weight = F.ceil(F.sum(F.when(is_counted, F.col("weight")).otherwise(0)) / block_weight)
     return F.least(by_weight, F.count_if(is_counted))
@@ -102,7 +109,7 @@ def covering_tiles(
 def with_components(classes: DataFrame, roots: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``kept`` and ``component_id`` to copy classes.
 
-    ``roots`` are the connected components of the representatives, and ``ids`` maps ``key`` to ``id``.
+    ``roots`` are the connected components of the representatives; ``ids`` maps ``key`` to ``id``.
     """
     roots = roots.withColumnRenamed("node", "representative")
     rooted = lookup_join(classes, roots, ["representative"])

@@ -182,10 +182,9 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     placed = lookup_join(split, roots.withColumnRenamed("node", "key"), ["key"])
     placed = placed.withColumn("root", F.coalesce("root", "key"))
-    mains = placed.groupBy("pivot", "root").count().groupBy("pivot")
-    mains = mains.agg(F.max(F.struct("count", "root")).root.alias("main"))
-    members = store(lookup_join(placed, mains, ["pivot"]))
-    tiles = groups.covering_tiles(members, similarity.block_shingles, F.col("root") == F.col("main"))
+    members = store(lookup_join(placed, groups.commonest(placed, "root"), ["pivot"]))
+    is_settled = F.col("root") == F.col("main")
+    tiles = groups.covering_tiles(members, similarity.block_shingles, is_settled)
     return connected_components(roots.union(search(tiles)), "node", "root")
 
 

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 
+from tenderfx.llm import embedding_dedup
 from tenderfx.llm.cap_filters import N_BLOCKS, CapFilters, ProductCode
 from tenderfx.llm.embedding_dedup import near_duplicate_vectors
 from tenderfx.llm.queries import embedding_near_duplicates
@@ -19,7 +20,8 @@ def unit(vectors):
 
 
 def grouped(table, **options):
-    return rows(near_duplicate_vectors(table, **options), "vec_id", "n_links", "component_id", "kept")
+    linked = near_duplicate_vectors(table, **options)
+    return rows(linked, "vec_id", "n_links", "component_id", "kept")
 
 
 def brute_force(vectors, labels):
@@ -62,6 +64,21 @@ def test_links_are_counted_once_across_blocks_labels_and_copies(spark, no_broadc
     assert_rows(grouped(table, block_vectors=25), brute_force(vectors, labels))
 
 
+def test_a_large_tight_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    n_loaded, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify
+
+    def count_and_verify(min_cosine, tile):
+        n_loaded.add(len(tile))
+        return verify(min_cosine, tile)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", count_and_verify)
+    random, spread = np.random.default_rng(3), np.where(np.arange(600) < 590, 0.02, 0.17)
+    vectors = random.standard_normal(64) + spread[:, None] * random.standard_normal((600, 64))
+    table = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    assert_rows(grouped(table, block_vectors=20), brute_force(vectors, np.zeros(600)))
+    assert n_loaded.value < 10 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     odd = [(n, vector, 1) for n, vector in enumerate(unusable)]
