@@ -36,7 +36,7 @@ _LEAKS = "key long, item long, share double, has_answer boolean"
 
 @dataclass(frozen=True)
 class Retrieval:
-    """The rank of the latent space, the cosine of a candidate, and the size of a benchmark block."""
+    """The latent space's rank, a candidate's cosine, and the size of a block of the benchmark."""
 
     rank: int = 256
     min_cosine: float = 0.35
@@ -51,7 +51,7 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id``, ``share`` and ``has_answer`` of each item a text restates.
 
-    The benchmark has the columns ``item_id``, ``text`` and, if it likes, ``answer``. Letter case and
+    The benchmark has the columns ``item_id``, ``text`` and perhaps ``answer``. Letter case and
     punctuation are ignored. Null and empty texts hold no item, such items are found nowhere, and
     repeated items count once. Repeated documents each get the same leaks.
     """
@@ -70,7 +70,8 @@ def find_leaks(
         ids = spark.createDataFrame(pa.table({"item": np.arange(len(block)), "item_id": block[0]}))
         return found.join(F.broadcast(ids), "item")
 
-    found = reduce(DataFrame.union, (store_step(spark, partial(search, n)) for n in range(n_blocks)))
+    by_block = [store_step(spark, partial(search, number)) for number in range(n_blocks)]
+    found = reduce(DataFrame.union, by_block)
     leak = F.struct("item_id", "share", "has_answer")
     leaks = found.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     nothing = F.array().cast(leaks.schema["leaks"].dataType)

@@ -2,8 +2,9 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 
 @dataclass(frozen=True)
@@ -11,13 +12,15 @@ class LeakRule:
     """How much of an item must occur, in order, within one and a half times its length.
 
     It takes ``min_share`` of the item's words, or ``min_share_with_answer`` if the answer stands
-    there or within ``answer_reach`` words after it. Fewer than ``min_words`` prove nothing.
+    there or within ``answer_reach`` words after it. Fewer than ``min_words`` prove nothing, while a
+    quotation of ``min_quoted_words`` in a row is a leak however long the item is.
     """
 
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     answer_reach: int = 50
     min_words: int = 6
+    min_quoted_words: int = 13
 
 
 class ItemMatcher:
@@ -25,6 +28,7 @@ class ItemMatcher:
 
     def __init__(self, question: list[int], answer: list[int], rule: LeakRule):
         self._length, self._answer, self._reach = len(question), answer, rule.answer_reach
+        self._question, self._quoted_words = question, rule.min_quoted_words
         self._enough = max(math.ceil(rule.min_share * len(question)), rule.min_words)
         self._least = max(math.ceil(rule.min_share_with_answer * len(question)), rule.min_words)
         self._places = defaultdict(int)
@@ -39,6 +43,19 @@ class ItemMatcher:
             unmatched = ((unmatched + matches) | (unmatched - matches)) & every_place
         return self._length - unmatched.bit_count()
 
+    def _runs(self, words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[shift:] for shift in range(self._quoted_words)))
+
+    @cached_property
+    def _quotations(self) -> frozenset[tuple[int, ...]]:
+        return frozenset(self._runs(self._question))
+
+    def _quotes(self, words: list[int]) -> bool:
+        return not self._quotations.isdisjoint(self._runs(words))
+
+    def _may_leak(self, words: list[int], common: int) -> bool:
+        return common >= self._least or (common >= self._quoted_words and self._quotes(words))
+
     def _holds_answer(self, words: list[int]) -> bool:
         size = len(self._answer)
         return size > 0 and any(words[i : i + size] == self._answer for i in range(len(words)))
@@ -54,13 +71,15 @@ class ItemMatcher:
         starts = set()
         for start, stop in passages:
             first = max(start - span, 0) // step * step
-            if self.common_words(words[first : stop + span]) >= self._least:
+            region = words[first : stop + span]
+            if self._may_leak(region, self.common_words(region)):
                 starts.update(range(first, stop, step))
         leaks = []
         for start in starts:
-            if (common := self.common_words(words[start : start + span])) >= self._least:
+            stretch = words[start : start + span]
+            if self._may_leak(stretch, common := self.common_words(stretch)):
                 end = start + span + self._reach + len(self._answer)
                 has_answer = self._holds_answer(words[start:end])
-                if has_answer or common >= self._enough:
+                if has_answer or common >= self._enough or self._quotes(stretch):
                     leaks.append((common / self._length, has_answer))
         return max(leaks, default=None)

@@ -16,7 +16,6 @@ from tenderfx.llm.ragged import Ragged, changes, run_lengths
 from tenderfx.llm.tasks import Batches, batch_of, map_batches
 
 OVERSAMPLING = 16
-N_STRIPES = 64
 # The dense rows gathered for this many cells stay in the processor's cache.
 GATHERED_CELLS = 512
 
@@ -59,14 +58,15 @@ def distributed_sum(
     rows: DataFrame, summands: Callable[[Batches], Iterator[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up arrays of one shape: first within each task, then stripe by stripe across tasks."""
+    n_stripes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def stripes_of(sums: dict[int, np.ndarray]) -> Batches:
-        for stripe, values in sums.items():
-            yield batch_of(stripe=[stripe], values=[values.tobytes()])
+        if sums:
+            yield batch_of(stripe=list(sums), values=[values.tobytes() for values in sums.values()])
 
     def add_own(batches: Batches) -> Batches:
         if np.any(total := sum(summands(batches))):
-            stripes = np.array_split(total.astype(float).ravel(), N_STRIPES)
+            stripes = np.array_split(total.astype(float).ravel(), n_stripes)
             yield from stripes_of(dict(enumerate(stripes)))
 
     def add_stripes(batches: Batches) -> Batches:

@@ -80,6 +80,13 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     )
 
 
+def test_thirteen_quoted_words_of_a_long_item_are_a_leak_and_twelve_are_not(spark):
+    item = corpora.words("long item", 100)
+    documents = [(n, " ".join([prose(n, 40), *item[27 : 27 + n], prose(-n, 9)])) for n in (12, 13)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], ITEMS)
+    assert_rows(leaked_items(find_leaks(frame(spark, documents), benchmark)), [(12, []), (13, [7])])
+
+
 def test_odd_rows_and_an_item_that_is_nearly_everywhere(spark):
     item, other = prose("item", 20), prose("other", 200)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (5, item[:9]), (None, other)]
@@ -95,7 +102,8 @@ def test_odd_rows_and_an_item_that_is_nearly_everywhere(spark):
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
     assert leaked_items(find_leaks(frame(spark, []), spark.createDataFrame(some, ITEMS))) == []
-    assert leaked_items(find_leaks(frame(spark, some), spark.createDataFrame([], ITEMS))) == [(1, [])]
+    no_items = spark.createDataFrame([], ITEMS)
+    assert leaked_items(find_leaks(frame(spark, some), no_items)) == [(1, [])]
 
 
 def test_the_query_flags_exactly_the_stored_documents_that_quote_an_item(spark, large_dir):
