@@ -57,7 +57,8 @@ def extend(
     both = rows.select(F.struct("*").alias("row"), result.alias("result"))
     if columns:
         return unwrap(both, **columns(both.result))
-    return unwrap(both, **{name: both.result[name] for name in both.schema["result"].dataType.names})
+    names = both.schema["result"].dataType.names
+    return unwrap(both, **{name: both.result[name] for name in names})
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -107,6 +107,6 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices of about ``limit`` in weight; none is heavier by more than its last row."""
+    """Consecutive slices that exceed ``limit`` in weight by no more than their last row."""
     starts = np.flatnonzero(changes((np.cumsum(weights) - weights) // limit))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(weights)]))

@@ -41,7 +41,9 @@ HTTP_RESPONSE_TYPE = "application/http;msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _WRITTEN_COLUMNS = "record_id", "chunk_no", "is_last", "headers", "http_head", "data"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ROW_OVERHEAD_BYTES = 2048
 
 
@@ -136,7 +138,7 @@ def write_pages(
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """The ``key`` of each page that repeats a payload, and the ``original`` key; only digests move."""
+    """The ``key`` of each page that repeats a payload, and that of its ``original``."""
     digests = store(pages.select("key", "digest"))
     firsts = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("n"))
     copies = lookup_join(digests, firsts.where(F.col("n") > 1), ["digest"], "inner")

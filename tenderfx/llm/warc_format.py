@@ -67,8 +67,9 @@ def _record_chunks(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int)
     size -= len(http_head)
 
     # A revisit declares the digest of a payload that it does not hold.
-    declaration = "" if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
-    algorithm, _, declared = (declaration or "").lower().replace("-", "").partition(":")
+    is_revisit = headers.get("warc-type") == "revisit"
+    declaration = "" if is_revisit else headers.get("warc-payload-digest", "")
+    algorithm, _, declared = declaration.lower().replace("-", "").partition(":")
     can_verify = algorithm in ("md5", "sha1", "sha256", "sha512")
     digests = {name: hashlib.new(name) for name in ["sha256", *[algorithm] * can_verify]}
 
@@ -117,7 +118,7 @@ def serialize_chunks(chunks: Iterable[dict], level: int) -> Iterator[bytes]:
             raise ValueError(f"chunks are missing or repeated near record {chunk['record_id']}")
         if not expected:
             member = zlib.compressobj(level, wbits=GZIP_WINDOW)
-            fields = "".join(f"{_field_name(name)}: {value}\r\n" for name, value in chunk["headers"])
+            fields = "".join(f"{_field_name(key)}: {text}\r\n" for key, text in chunk["headers"])
             yield member.compress(VERSION_LINE + fields.encode() + b"\r\n" + chunk["http_head"])
         yield member.compress(chunk["data"])
         expected = None if chunk["is_last"] else (chunk["record_id"], chunk["chunk_no"] + 1)

@@ -33,8 +33,8 @@ def in_id_order(documents: Documents) -> Documents:
 
 
 def words(seed, count: int) -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices("aeiouklmnprstéß", k=chance.randint(2, 9))) for _ in range(count)]
+    chance, letters = random.Random(seed), "aeiouklmnprstéß"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed, count: int) -> str:

@@ -59,7 +59,8 @@ def borderline_corpus():
 def test_hashed_sets_overlap_as_the_shingles_do(texts, size):
     hashed = [set(row.tolist()) for row in Similarity(size).sets(pa.array(texts))]
     exact = [shingle_set(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in exact for b in exact]
 
 
 def test_groups_that_span_many_blocks(spark):

@@ -41,7 +41,8 @@ def check(table, documents, rule=LineRule()):
 def test_hot_and_rare_lines_across_borders(spark, many_borders, no_broadcast, rule):
     chance = random.Random(0)
     pool = [prose(n, 5) for n in range(150)] + [prose("hot", 6)] * 120
-    pool += ["", "é" * 19, "é" * 20, "É" * 20, f" \t{pool[0]}\r", f"\xa0{pool[0]}", "A" * 20, "a" * 20]
+    pool += ["", "é" * 19, "é" * 20, "É" * 20, "A" * 20, "a" * 20]
+    pool += [f" \t{pool[0]}\r", f"\xa0{pool[0]}"]
     documents = [(n * 7 % 127, "\n".join(chance.choices(pool, k=6))) for n in range(120)]
     check(frame(spark, documents), documents, rule)
 

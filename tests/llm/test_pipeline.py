@@ -31,7 +31,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     signed = [(n, f"{prose(n, 110)}\n{footer}") for n in (60, 61, 62)]
     copies, leak = [clean[3], (70, edited(clean[4][1], 0, 1))], [(80, f"{prose(80, 90)} {item}")]
     labels = [(n, 1) for n, _ in clean + signed] + [(n, 0) for n, _ in junk]
-    folder = write_tables(spark, tmp_path, clean + junk + signed + copies + leak, labels, [(1, item)])
+    documents = clean + junk + signed + copies + leak
+    folder = write_tables(spark, tmp_path, documents, labels, [(1, item)])
 
     unsigned = [(60, prose(60, 110)), (61, prose(61, 110)), signed[2]]
     survivors = [signed + copies + leak, unsigned + copies + leak, unsigned + leak, unsigned]
@@ -48,7 +49,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_rows(rows(encoded, "doc_id", "piece_ids", "round_trips"), expected)
 
 
-@pytest.mark.parametrize("documents", [[], [(1, None), (2, ""), (None, None)]], ids=["none", "blank"])
+@pytest.mark.parametrize("documents", [[], [(1, None), (2, ""), (None, None)]])
 def test_a_run_without_texts_labels_or_items(spark, tmp_path, documents):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [], []))
     assert_rows(result, [(doc_id, [], 0, True) for doc_id, _ in documents])

@@ -26,7 +26,8 @@ VALID = {
 }
 INVALID = [
     *["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-09-9999", "192.0.2.256", "1.2.3.4.5"],
-    *["1985-02-29", "1492-10-12", "Version 2.0.", "x4111111111111111", "12,500.00", "@home", "+1 2"],
+    *["1985-02-29", "1492-10-12", "Version 2.0.", "x4111111111111111", "12,500.00"],
+    *["@home", "+1 2"],
 ]
 
 
@@ -42,7 +43,8 @@ def layout(text: str) -> list:
 def test_the_network_permutes_any_range_and_runs_backwards(size):
     images = [Permutation(b"key").number(value, size, "t") for value in range(size)]
     assert sorted(images) == list(range(size))
-    assert [Permutation(b"key", True).number(image, size, "t") for image in images] == sorted(images)
+    inverse = Permutation(b"key", inverse=True)
+    assert [inverse.number(image, size, "t") for image in images] == list(range(size))
 
 
 @pytest.mark.parametrize(("kind", "value"), [(k, v) for k, values in VALID.items() for v in values])

@@ -58,7 +58,8 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_corpus(texts, min_by
         (heads[row] + tails[row])[len(heads[row]) - lead :][:min_bytes]
         for row, lead in zip(order.row, order.lead)
     ]
-    assert found == sorted(t[p : p + min_bytes] for t in texts for p in range(len(t) - min_bytes + 1))
+    strings = [t[p : p + min_bytes] for t in texts for p in range(len(t) - min_bytes + 1)]
+    assert found == sorted(strings)
     assert order.is_new.tolist() == [a != b for a, b in zip([None, *found], found)]
 
 

@@ -103,7 +103,8 @@ def test_both_queries_on_stored_documents_without_a_shuffle(spark, sample_dir):
     for doc_id, text in corpora.stored_documents(sample_dir):
         ids, count = library.encode(text), n_tokens(text)
         counts.append((doc_id, len(text.encode()), count, count > 1024))
-        digests.append((doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))))
+        listed = ",".join(map(str, ids))
+        digests.append((doc_id, len(ids), sha256(listed), sha256(library.decode(ids))))
     for query, expected in [(queries.token_counts, counts), (queries.piece_round_trip, digests)]:
         result = query(spark, sample_dir)
         assert "Exchange" not in plan_of(result)

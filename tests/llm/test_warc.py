@@ -46,15 +46,14 @@ def test_odd_pages_survive_the_trip_and_copies_become_revisits(spark, tmp_path,
     warc.write_pages(table, f"{tmp_path}/my archives", chunk_bytes=1000)
 
     found = warc.read_records(spark, f"{tmp_path}/my archives", chunk_bytes=777)
-    names = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "digest_matches"
+    names = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     payloads = [(n, (html or "").encode(), original) for n, _, html, original in pages]
     assert_rows(
         rows(found, *names),
-        [
-            (n, len(p), sha256(p), *(("revisit", first, None) if first else ("response", None, True)))
-            for n, p, first in payloads
-        ],
+        [(n, len(p), sha256(p), "revisit" if to else "response", to) for n, p, to in payloads],
     )
+    verified = set(rows(found, "record_type", "digest_matches"))
+    assert verified == {("response", True), ("revisit", None)}
 
 
 def test_each_record_is_a_standard_gzip_member(spark, tmp_path):
@@ -71,7 +70,8 @@ def test_each_record_is_a_standard_gzip_member(spark, tmp_path):
 
 def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     payload = bytes(range(256)) * 4
-    declared = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    declared = f"WARC-Payload-Digest: sha1:{digest}"
     (tmp_path / "in").mkdir()
     (tmp_path / "in/foreign.warc").write_bytes(
         record(payload, "warc-record-id: <1>", declared, "Note: folded", " line")
@@ -99,7 +99,9 @@ def test_a_huge_record_is_read_in_little_memory():
     assert n_bytes == 64 * 1024**2 and peak < 2 * 1024**2
 
 
-@pytest.mark.parametrize("data", [b"junk\r\n", record(b"x" * 50)[:-20], record(b"")[:15], b"WARC/1\n\n"])
+@pytest.mark.parametrize(
+    "data", [b"junk\r\n", record(b"x" * 50)[:-20], record(b"")[:15], b"WARC/1\n\n"]
+)
 def test_a_damaged_archive_is_an_error(data):
     with pytest.raises(ValueError):
         list(parse_chunks(io.BytesIO(data), 16))
