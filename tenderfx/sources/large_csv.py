@@ -16,6 +16,8 @@ from tenderfx.sources.storage import materialize
 OUTSIDE, INSIDE = 0, 1
 CASES = (OUTSIDE, INSIDE)
 LINES_PER_PIECE = 1000
+# A record is put together in one task. A longer one than this comes from a quote left open.
+MAX_RECORD_BYTES = 256 * 1024**2
 
 
 def cut_into_pieces(lines: DataFrame) -> DataFrame:
@@ -96,9 +98,16 @@ def _block_entries(scanned: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("path").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    own_start = F.col("start")[F.col("entry")]
+    # Blocks are named by their first byte, so this counts the bytes of blocks without a new record.
+    overhang = F.col("block") - F.max(F.when(own_start.isNotNull(), F.col("end"))).over(earlier)
+    too_long = F.raise_error(F.concat(F.lit("a quote is not closed in "), "path"))
+    last_start = F.max(own_start).over(earlier)
+    carried = F.when(overhang > MAX_RECORD_BYTES, too_long).otherwise(last_start)
     return (
         _with_state(blocks, in_file)
         .withColumn("entry", F.lag(F.col("state")[OUTSIDE], 1, OUTSIDE).over(in_file))
-        .withColumn("carried_start", F.max(F.col("start")[F.col("entry")]).over(earlier))
+        .withColumn("end", F.lead("block").over(in_file))
+        .withColumn("carried_start", carried)
         .select("path", "block", "entry", "carried_start")
     )

@@ -118,6 +118,14 @@ def test_large_files_split_over_tasks_give_the_same_records(spark, tmp_path, mon
     assert whole.num_rows > 1500
 
 
+def test_a_quote_that_swallows_a_large_file_is_an_error(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "exports", {"1_main.csv": 'a\n"open\n' + "line\n" * 2000})
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 3000)
+    splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits), pytest.raises(Exception, match="not closed in .*1_main.csv"):
+        exports.read_export_folder(spark, folder, max_whole_file_bytes=1000).collect()
+
+
 def test_unpacking_keeps_every_file_inside_its_folder(spark, tmp_path):
     deliveries = spark.createDataFrame(
         [(1, "../../1_main.csv", "a\nx\n"), (2, "../../1_main.csv", "a\ny\n")],
