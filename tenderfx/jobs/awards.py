@@ -51,10 +51,11 @@ def link_awards(
         F.col("value_currency").alias("currency"),
     )
     facts = F.struct("source", "ocid", "is_match", F.col("value_usd").alias("tender_usd"), "month")
+    only_one = F.when(F.count("*") == 1, F.max(facts))
     targets = (
         value_tenders(accepted(tenders), legend, rates)
         .groupBy(F.col("file_id").alias("main_file_id"), clean_number("x_link").alias("link"))
-        .agg(F.count("*").alias("n_matches"), F.when(F.count("*") == 1, F.max(facts)).alias("tender"))
+        .agg(F.count("*").alias("n_matches"), only_one.alias("tender"))
     )
     linked = lookup_join(claims, targets, LINK_KEY).select("*", "tender.*").fillna({"n_matches": 0})
     valued = join_monthly_rates(linked, rates).select(

@@ -48,7 +48,8 @@ def analyse_exports(
     once: of their texts, only whether they match is kept.
     """
     records = _read_records(spark, exports, selection, null_cells)
-    kept = _kept_values(records, legend, read_long_rates(spark, rate_file), selection, lenient_dates)
+    rates = read_long_rates(spark, rate_file)
+    kept = _kept_values(records, legend, rates, selection, lenient_dates)
     tables = {
         "means": mean_by_group(kept),
         "currency_fills": count_currency_fills(stacking.accepted(records)),
@@ -73,7 +74,8 @@ def report_on_exports(
     Returns the five written tables by name, and writes ``quarantine`` beside them.
     """
     records = _read_records(spark, exports, selection, null_cells)
-    kept = _kept_values(records, legend, read_long_rates(spark, rate_file), selection, lenient_dates)
+    rates = read_long_rates(spark, rate_file)
+    kept = _kept_values(records, legend, rates, selection, lenient_dates)
     report, _ = run_together(
         spark,
         lambda: _write_report(stacking.accepted(records), kept, legend, output),
@@ -96,7 +98,9 @@ def report_as_one_table(report: Mapping[str, DataFrame]) -> DataFrame:
         "summary": summary.unpivot("n", None, "item", "value_usd"),
         "histogram": bins.select("item", F.col("n_values").alias("n"), "lower_edge", "upper_edge"),
     }
-    return union_by_name(t.select(F.lit(name).alias("section"), "*") for name, t in sections.items())
+    return union_by_name(
+        table.select(F.lit(name).alias("section"), "*") for name, table in sections.items()
+    )
 
 
 def _read_records(

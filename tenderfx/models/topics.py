@@ -2,9 +2,9 @@
 
 Clustering raw words mostly finds stock phrases and places. What a tender buys shows differently:
 it is what lets the title predict the *other* words of the description, as "laptops" does
-"printers". Every word starts as a topic of its own. In each pass over the texts, a word moves to the
-topic that it predicts best on the other side, and topics merge that predict each other nearly as
-well as themselves: label propagation, judged by Dunning's (1993) likelihood ratio.
+"printers". Every word starts as a topic of its own. In each pass over the texts, a word moves to
+the topic that it predicts best on the other side, and topics merge that predict each other nearly
+as well as themselves: label propagation, judged by Dunning's (1993) likelihood ratio.
 
 Words, topics and their associations are tables throughout, so none of them is limited in number.
 """

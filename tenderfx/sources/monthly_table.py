@@ -45,7 +45,7 @@ class MonthlyTable:
         return self._current(chosen).drop("merged_in")
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Merge stored rows with distinct keys. Batch numbers must rise; the last may be repeated."""
+        """Merge stored rows with distinct keys. Batch numbers rise, but the last may repeat."""
         live, months = self._live_parts(before=batch_id), self.months_of(rows)
         needed = {part for parts in live.values() for part in parts}
         for part in self._removers.keys() - needed:

@@ -41,7 +41,7 @@ def ingest_deliveries(
 ) -> StreamJob:
     """Append the cleaned records of each delivered export, read under its own header.
 
-    Cells without a column, such as those that a later header brings, are in the map ``other_cells``.
+    Cells without a column, such as those of a later header, are in the map ``other_cells``.
     Records with surplus cells form the partition ``outcome=quarantined`` of the same table, beside
     ``outcome=accepted``, so that both are committed together.
     """

@@ -109,5 +109,6 @@ def test_other_currencies_follow_the_known_ones(spark, sample_dir):
 
 def test_a_monthly_average_skips_nan(spark):
     closes = [("KES", D1, 1.0), ("KES", D2, 3.0), ("KES", D3, float("nan"))]
-    daily = spark.createDataFrame(closes, "currency string, quote_date date, rate_units_per_usd double")
+    schema = "currency string, quote_date date, rate_units_per_usd double"
+    daily = spark.createDataFrame(closes, schema)
     assert_rows(rate_series.monthly_average(daily), [("KES", date(2021, 1, 1), 2.0)])

@@ -126,7 +126,8 @@ def test_a_monthly_table_folds_and_expires_only_the_busy_month(spark, tmp_path,
 
 
 def test_only_scratch_tables_can_be_released(spark, tmp_path):
-    scratch, output = storage.materialize(spark.range(3)), write_table(spark.range(3), f"{tmp_path}/t")
+    scratch = storage.materialize(spark.range(3))
+    output = write_table(spark.range(3), f"{tmp_path}/output")
     files = [Path(file.removeprefix("file:")) for file in scratch.inputFiles()]
     storage.release(scratch, output)
     assert files and not any(file.exists() for file in files)

@@ -115,7 +115,9 @@ def test_requests_get_exactly_their_day_or_the_latest_common_one(run):
 
 def test_both_sides_of_a_latest_rate_come_from_the_same_day(run):
     from_dollars = [
-        ("USD", "USD", march(3), 1.0), ("USD", "KES", march(3), 120.0), ("USD", "EUR", march(2), 0.55)
+        ("USD", "USD", march(3), 1.0),
+        ("USD", "KES", march(3), 120.0),
+        ("USD", "EUR", march(2), 0.55),
     ]
     assert_rows(run("latest_rate", fx_quotes=CROSS_QUOTES), from_dollars)
     assert_rows(
@@ -191,11 +193,13 @@ def test_header_drift_ignores_order_and_empty_files_but_not_letter_case(run):
 def test_an_award_belongs_to_the_one_tender_of_the_latest_earlier_export(run):
     main = "_link,ocid,date,tender_title,tender_value_amount,tender_value_currency\n"
     awards = "_link,_link_main,value_amount,value_currency\n"
+    notice = "1,p,2021-03-01 10:00:00,Furniture,500,KES"
+    claims = ["a,1.0,400,KES", "b,2,1,KES", "c,NA", "d,1,1,KES,surplus"]
     files = [
         (1, "1_main.csv", utc(2021, 1, 2), f"{main}1,superseded"),
-        (2, "1_main.csv", utc(2021, 1, 2), f"{main}1,p,2021-03-01 10:00:00,Furniture,500,KES\n2\n2"),
+        (2, "1_main.csv", utc(2021, 1, 2), f"{main}{notice}\n2\n2"),
         (3, "1_main.csv", utc(2021, 1, 3, 0, 1), f"{main}1,too late"),
-        (4, "1_awards.csv", utc(2021, 1, 3), f"{awards}a,1.0,400,KES\nb,2,1,KES\nc,NA\nd,1,1,KES,x"),
+        (4, "1_awards.csv", utc(2021, 1, 3), awards + "\n".join(claims)),
         (5, "1_awards.csv", utc(2021, 1, 1), f"{awards}e,1,1,KES"),
     ]
     assert_rows(
@@ -240,7 +244,11 @@ def test_currency_conflicts_are_spellings_or_real_differences(run):
     ]
     assert_rows(
         run("currency_conflicts", "row_id", "currency", "other_currency", "kind", tenders=tenders),
-        [(2, "KES", " kes", "spelling"), (3, "", "NGN", "spelling"), (4, "KES", "NGN", "different")],
+        [
+            (2, "KES", " kes", "spelling"),
+            (3, "", "NGN", "spelling"),
+            (4, "KES", "NGN", "different"),
+        ],
     )
 
 
@@ -338,7 +346,8 @@ def test_lead_times_run_from_the_first_tender_to_the_first_award(run):
     notices = [("p", "tender", 1), ("p", "tender", 5), ("p", "award", 11), ("p", "award", 30)]
     notices += [("q", "tender", 1), ("q", "award", 21), ("r", "tender", 9), ("r", "award", 8)]
     tenders = [
-        tender(ocid=ocid, release_tag=tag, at=f"{march(day)}T00:00:00Z") for ocid, tag, day in notices
+        tender(ocid=ocid, release_tag=tag, at=f"{march(day)}T00:00:00Z")
+        for ocid, tag, day in notices
     ]
     assert_rows(run("award_lead_times", tenders=tenders), [("Kenya", 2, 15.0, 19.0)])
 
@@ -363,7 +372,7 @@ def test_wider_bounds_keep_more_and_move_the_mean(run):
 def test_the_line_is_fitted_over_the_logarithm_of_the_value(run):
     cells = [("20000", "1", "a.csv"), ("40000", "3", "a.csv"), ("80000", "2", "a.csv")]
     cells += [("20000", "1", "lone.csv"), ("20000", "2", "lone.csv")]
-    tenders = [tender(a, tender_numberoftenderers=bids, source_file=file) for a, bids, file in cells]
+    tenders = [tender(a, tender_numberoftenderers=bids, source_file=f) for a, bids, f in cells]
     slope = 0.5 / math.log(2)
     assert_rows(
         run("value_tenderers_regression", tenders=tenders),
