@@ -1,8 +1,8 @@
 """Exact removal of repeated passages, with suffix arrays built by prefix-free parsing.
 
 1. Texts are parsed where they lie. Only fingerprints of phrases are sorted, one for about every
-   quarter of ``min_bytes``. A phrase whose whole context occurs earlier is a repeat at once, and one
-   whose trigger has no other context holds none. That settles unique and copied text alike.
+   quarter of ``min_bytes``. A phrase whose whole context occurs earlier is a repeat at once, and
+   one whose trigger has no other context holds none. That settles unique and copied text alike.
 2. The rest lie where copies begin, end or differ. Their parse suffixes are range-partitioned and
    sorted by their actual bytes, which gives the suffix array of the parse. Each batch of it is
    combined with the suffix array of its dictionary into corpus order, in which equal strings are
@@ -12,6 +12,7 @@
 Both sorts end in the document and position, so no trigger or passage is too frequent to be split.
 """
 
+import zlib
 from functools import partial
 
 import numpy as np
@@ -72,8 +73,10 @@ def _removed_spans(texts: DataFrame, parser: Parser) -> DataFrame:
 
 def _spans_at_branches(texts: DataFrame, branches: DataFrame, parser: Parser) -> DataFrame:
     wanted = branches.groupBy("key").agg(F.collect_list(F.struct("start", "lead")).alias("places"))
+    # Packed tightly, the places can travel to the texts where lists would make the texts travel.
+    packed = map_columns(texts.sparkSession, _pack_places, "binary", F.col("places"))
     contexts = map_batches(
-        attach(texts, wanted, "inner"),
+        attach(texts, wanted.withColumn("places", packed), "inner"),
         partial(_fetch_contexts, parser),
         "tail binary, head binary, key long, start int",
     )
@@ -117,17 +120,33 @@ def _screen(batches: Batches) -> Batches:
         run, is_first = np.cumsum(changes(trigger)) - 1, changes(trigger, context)
         branches = np.bincount(run[is_first]) > 1
         branches[[0, -1]] = True
-        places = batch.select(["key", "start", "lead"]).append_column("is_copy", pa.array(~is_first))
-        yield places.filter(~is_first | branches[run])
+        places = batch.select(["key", "start", "lead"])
+        yield places.append_column("is_copy", pa.array(~is_first)).filter(~is_first | branches[run])
+
+
+def _pack_places(lists: pa.Array) -> pa.Array:
+    """Deflate each text's places, as the steps between their starts and leads."""
+
+    def pack(places: np.ndarray) -> bytes:
+        steps = np.diff(places[np.argsort(places[:, 0])], axis=0, prepend=np.int32(0))
+        return zlib.compress(steps.tobytes())
+
+    all_places = np.column_stack(lists.flatten().flatten())
+    return pa.array(map(pack, Ragged.of_lengths(all_places, lists.value_lengths())), pa.binary())
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(packed), np.int32).reshape(-1, 2)
+    return np.cumsum(steps, axis=0, dtype=np.int32)
 
 
 def _fetch_contexts(parser: Parser, batches: Batches) -> Batches:
     for batch in batches:
-        texts, places = Ragged.of_bytes(batch["text"]), batch["places"].flatten()
-        owners = batch["places"].value_parent_indices().to_numpy()
+        by_text = list(map(_unpack_places, batch["places"].to_pylist()))
+        texts, places = Ragged.of_bytes(batch["text"]), np.concatenate(by_text)
+        owners = np.repeat(np.arange(len(batch)), list(map(len, by_text)))
         for part in portions(np.ones(len(places), int), CONTEXTS_PER_BATCH):
-            text = owners[part]
-            start, lead = (field.to_numpy() for field in places[part].flatten())
+            text, (start, lead) = owners[part], places[part].T
             trigger = texts.offsets[text] + start + lead
             n_tail = np.minimum(parser.min_bytes, texts.offsets[text + 1] - trigger)
             yield batch_of(
