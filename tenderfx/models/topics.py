@@ -167,7 +167,9 @@ def _associations(tokens: DataFrame, vocabulary: DataFrame, n_texts: int) -> Dat
     )
     n_titles, n_descriptions = F.col("n_titles"), F.col("n_descriptions")
     expected = n_titles * F.col("description_chance") + n_descriptions * F.col("title_chance")
-    log_lift = F.log(observed / expected)
+    n_trials, log_lift = n_titles + n_descriptions, F.log(observed / expected)
+    missed = n_trials - observed
+    of_misses = F.coalesce(missed * F.log(F.try_divide(missed, n_trials - expected)), F.lit(0.0))
     return (
         counts.join(exposure, ["kind", "subject"])
         .join(chances, "candidate")
@@ -176,8 +178,8 @@ def _associations(tokens: DataFrame, vocabulary: DataFrame, n_texts: int) -> Dat
             "subject",
             "candidate",
             log_lift.alias("log_lift"),
-            (observed * log_lift - observed + expected).alias("evidence"),
-            (observed / (n_titles + n_descriptions)).alias("reliability"),
+            (observed * log_lift + of_misses).alias("evidence"),
+            (observed / n_trials).alias("reliability"),
         )
         .where((F.col("log_lift") > 0) & (F.col("evidence") >= EVIDENCE_TO_MOVE))
     )
