@@ -43,6 +43,9 @@ def near_duplicate_vectors(
     row of each component. A null label, and a vector that is null, empty, zero or has a null or
     non-finite component, link with nothing. Repeated rows link with each other, and a null id
     counts as the greatest.
+
+    An empty table gives an empty result, and further columns pass through unless a result has
+    their name.
     """
     rows = keyed(embeddings, "vec_id", "embedding")
     vectors = rows.select("key", "row.label", "row.embedding")
@@ -80,7 +83,7 @@ def _neighbourhoods(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     decoded = map_batches(embeddings, partial(_decode, filters), "key long, passed array<long>")
     listed = store(decoded.join(vectors.select("key", "space"), "key"))
     postings = listed.withColumn("filter", F.explode("passed")).select(
-        F.xxhash64("space", "filter").alias("bucket"), "key"
+        F.xxhash64("space", "filter").alias("bucket"), "key", F.lit(True).alias("leads")
     )
     pivots = groups.neighbourhoods(postings).groupBy("key").agg(F.collect_list("pivot"))
     members = vectors.join(pivots.toDF("key", "pivots"), "key")

@@ -38,21 +38,30 @@ def copy_classes(items: DataFrame) -> DataFrame:
 
 
 def neighbourhoods(postings: DataFrame) -> DataFrame:
-    """Replace the ``bucket`` of each posting by its ``pivot``; buckets of one ``key`` vanish."""
+    """Replace the ``bucket`` of each posting by its ``pivot``, the least ``key`` that ``leads``.
+
+    Two postings that both do not lead are no candidates, so a bucket without a leader vanishes, as
+    does one with a single key. A member leads if it does in any bucket of the neighbourhood.
+    """
     pivots = store(
         postings.groupBy("bucket")
-        .agg(F.min("key").alias("pivot"), F.max("key").alias("last"))
-        .where(F.col("pivot") < F.col("last"))
-        .drop("last")
+        .agg(F.min(F.when(F.col("leads"), F.col("key"))).alias("pivot"), F.count("*").alias("n"))
+        .where("pivot is not null and n > 1")
+        .drop("n")
     )
-    return lookup_join(postings, pivots, ["bucket"], "inner").drop("bucket").distinct()
+    placed = lookup_join(postings, pivots, ["bucket"], "inner")
+    member = placed.drop("bucket", "leads").columns
+    return placed.groupBy(*member).agg(F.max("leads").alias("leads"))
 
 
 def commonest(members: DataFrame, column: str) -> DataFrame:
-    """Per ``pivot``, the ``main`` value of a column among its ``n_members``."""
+    """Per ``pivot``, the ``main`` value of a column, which ``n_main`` of its ``n_members`` have."""
     counts = members.groupBy("pivot", column).count().groupBy("pivot")
-    main = F.max(F.struct("count", column))[column]
-    return counts.agg(main.alias("main"), F.sum("count").alias("n_members"))
+    return counts.agg(
+        F.max(F.struct("count", column))[column].alias("main"),
+        F.max("count").alias("n_main"),
+        F.sum("count").alias("n_members"),
+    )
 
 
 def _n_blocks(is_counted: Column, block_weight: int) -> Column:

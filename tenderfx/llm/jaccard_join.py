@@ -11,6 +11,7 @@
 Shingles are compared by 64-bit hashes. No step caps or samples candidates.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tenderfx.llm import groups
 from tenderfx.llm.frames import attach, keyed, raw_text, store, store_step, unwrap
-from tenderfx.llm.prefix_filters import Tile, prefix_flags
+from tenderfx.llm.prefix_filters import IN_FIRST_PREFIX, IS_LEADING, Tile, prefix_flags
 from tenderfx.llm.ragged import Ragged
 from tenderfx.llm.tasks import Batches, batch_of, keyed_portions, map_batches, map_groups
 from tenderfx.llm.words import shingles, spaced_words
@@ -34,6 +35,10 @@ SCREEN_MARGIN = 1.5
 # Short sets count as this long, which bounds the number of sets in a block too.
 MIN_SET_WEIGHT = 1024
 
+_ORDERED_SETS = (
+    "key long, size long, tokens binary, flags binary, leading array<long>, following array<long>"
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -59,12 +64,19 @@ class Similarity:
         """How many shingles a set of this size has in common with any set it links with."""
         return F.ceil(size * self.percent / 100)
 
+    def min_overlap_upwards(self, size: Column) -> Column:
+        """The same for partners that are at least as large, which is stricter."""
+        return F.ceil(size * 2 * self.percent / (100 + self.percent))
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the least id reachable by links, and ``kept``.
 
     Exactly one row of each component is kept, also among repeated rows; a null id counts as the
     greatest. A null text or one without words has no shingles and links with nothing.
+
+    Texts of any length are read whole, an empty table gives an empty result, and further columns
+    pass through unless a result has their name.
     """
     rows = keyed(documents)
 
@@ -139,6 +151,11 @@ def _screen(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's shared shingles and its prefixes, unless it shares too few to have a partner."""
+
+    def prefix_length(min_overlap: Callable[[Column], Column]) -> Column:
+        """Unique shingles come first in every order, and are not counted here."""
+        return F.size("shared") - min_overlap(F.col("size")) + 1
+
     set_type = "key long, size long, tokens array<long>"
     sets = store(map_batches(texts, partial(_list_sets, similarity), set_type))
     postings = sets.select("key", F.explode("tokens").alias("token"))
@@ -150,16 +167,22 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
         .join(sets.select("key", "size").hint("shuffle_hash"), "key")
-        .withColumn("prefix_length", F.size("shared") - similarity.min_overlap(F.col("size")) + 1)
+        .withColumn("prefix_length", prefix_length(similarity.min_overlap))
+        .withColumn("n_leading", prefix_length(similarity.min_overlap_upwards))
         .where("prefix_length > 0")
     )
-    ordered_type = "key long, size long, tokens binary, flags binary, first_prefix array<long>"
-    return map_batches(shared, _add_prefixes, ordered_type)
+    return map_batches(shared, _add_prefixes, _ORDERED_SETS)
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    weight = F.greatest("size", F.lit(MIN_SET_WEIGHT)).alias("weight")
-    postings = sets.select(F.explode("first_prefix").alias("bucket"), "key", weight)
+    """Of two similar sets, the smaller has a common shingle in the leading part of its prefix."""
+    prefix = F.posexplode(F.concat("leading", "following")).alias("place", "bucket")
+    postings = sets.select("key", "size", F.size("leading").alias("n_leading"), prefix).select(
+        "bucket",
+        "key",
+        F.greatest("size", F.lit(MIN_SET_WEIGHT)).alias("weight"),
+        (F.col("place") < F.col("n_leading")).alias("leads"),
+    )
     return store(groups.neighbourhoods(postings))
 
 
@@ -168,28 +191,33 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     Blocks are first searched one by one, which in linear time connects nearly all of a large group
     of near copies. Only the members left outside the main component of a neighbourhood with several
-    blocks then meet all its other members.
+    blocks then meet all its other members; or, where those are fewer, only the members that lead,
+    as among many documents that share a template without being similar.
     """
 
     def search(tiles: DataFrame) -> DataFrame:
         return _in_tiles(tiles, sets, partial(_tile_roots, similarity), "node long, root long")
 
-    blocks = groups.single_block_tiles(_members(sets), similarity.block_shingles)
+    members = _members(sets)
+    blocks = groups.single_block_tiles(members, similarity.block_shingles)
     roots = connected_components(search(blocks), "node", "root")
-    split = store(blocks.where("n_blocks > 1").select("pivot", "key", "weight").distinct())
+    split = store(blocks.where("n_blocks > 1").select(*members.columns).distinct())
     if split.isEmpty():
         return roots
 
     placed = lookup_join(split, roots.withColumnRenamed("node", "key"), ["key"])
     placed = placed.withColumn("root", F.coalesce("root", "key"))
-    members = store(lookup_join(placed, groups.commonest(placed, "root"), ["pivot"]))
-    is_settled = F.col("root") == F.col("main")
-    tiles = groups.covering_tiles(members, similarity.block_shingles, is_settled)
+    followers = split.groupBy("pivot").agg(F.count_if(~F.col("leads")).alias("n_followers"))
+    tallies = groups.commonest(placed, "root").join(followers, "pivot")
+    crowded = store(lookup_join(placed, tallies, ["pivot"]))
+    is_settled = F.expr("if(n_followers > n_main, not leads, root = main)")
+    tiles = groups.covering_tiles(crowded, similarity.block_shingles, is_settled)
     return connected_components(roots.union(search(tiles)), "node", "root")
 
 
 def _in_tiles(tiles: DataFrame, sets: DataFrame, function, schema: str) -> DataFrame:
-    filled = tiles.select(*groups.TILE, "block", "key").join(sets.drop("first_prefix"), "key")
+    contents = sets.select("key", "size", "tokens", "flags")
+    filled = tiles.select(*groups.TILE, "block", "key").join(contents, "key")
     return map_groups(filled, groups.TILE, function, schema)
 
 
@@ -223,16 +251,18 @@ def _add_prefixes(batches: Batches) -> Batches:
             for field in batch["shared"].flatten().flatten()
         )
         flags = Ragged(np.zeros(len(tokens.values), np.uint8), tokens.offsets)
-        for row, length in enumerate(batch["prefix_length"].to_pylist()):
-            ascending = np.argsort(tokens[row])
-            flags[row][:] = prefix_flags(tokens[row], frequencies[row], length)[ascending]
-            tokens[row].sort()
+        prefixes = zip(batch["prefix_length"].to_pylist(), batch["n_leading"].to_pylist())
+        for own, counts, marks, (length, n_leading) in zip(tokens, frequencies, flags, prefixes):
+            marks[:] = prefix_flags(own, counts, length, n_leading)[np.argsort(own)]
+            own.sort()
+        in_first = flags.values & (IN_FIRST_PREFIX | IS_LEADING)
         yield batch_of(
             key=batch["key"],
             size=batch["size"],
             tokens=tokens.to_bytes(),
             flags=flags.to_bytes(),
-            first_prefix=tokens.where(flags.values & 1).to_lists(),
+            leading=tokens.where(in_first & IS_LEADING).to_lists(),
+            following=tokens.where(in_first == IN_FIRST_PREFIX).to_lists(),
         )
 
 

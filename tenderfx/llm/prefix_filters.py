@@ -18,16 +18,23 @@ from tenderfx.llm.words import mix
 # Every order puts rare tokens first. Frequencies within about this factor of each other count as
 # equal, and each order shuffles equally frequent tokens in its own way.
 FREQUENCY_STEPS = 1.01, 4, 16
+# The flags of a token in the first order's prefix, and in the shorter, leading part of it.
+IN_FIRST_PREFIX, IS_LEADING = 1, 1 << len(FREQUENCY_STEPS)
 
 
-def prefix_flags(tokens: np.ndarray, frequencies: np.ndarray, length: int) -> np.ndarray:
+def prefix_flags(
+    tokens: np.ndarray, frequencies: np.ndarray, length: int, n_leading: int
+) -> np.ndarray:
     """For each token, one bit per order: whether it is among the set's first ``length`` tokens."""
     flags = np.zeros(len(tokens), np.uint8)
     for order, step in enumerate(FREQUENCY_STEPS):
-        rarity = (np.log(frequencies) / np.log(step)).astype(np.uint64)
+        rarity = (np.log(frequencies) / np.log(step) + 1e-9).astype(np.uint64)
         places = rarity << 52 | mix(tokens.view(np.uint64) + order) >> 12
+        ascending = np.sort(places)
         # Tokens that tie with the last one are all included; a longer prefix is always safe.
-        flags[places <= np.partition(places, length - 1)[length - 1]] |= 1 << order
+        flags[places <= ascending[length - 1]] |= 1 << order
+        if order == 0 and n_leading > 0:
+            flags[places <= ascending[n_leading - 1]] |= IS_LEADING
     return flags
 
 
@@ -57,13 +64,15 @@ class Tile:
 
     def _similarity(self, a: int, b: int) -> float | None:
         """The Jaccard similarity of two sets, if it reaches the threshold."""
-        small, large = sorted((self._sizes[a], self._sizes[b]))
-        if 100 * small < self._percent * large:
+        left, right, total = self._tokens[a], self._tokens[b], self._sizes[a] + self._sizes[b]
+
+        def suffices(common: int) -> bool:
+            return 100 * common >= self._percent * (total - common)
+
+        if not suffices(min(len(left), len(right))):
             return None
-        left, right = self._tokens[a], self._tokens[b]
         common = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-        union = small + large - common
-        return common / union if 100 * common >= self._percent * union else None
+        return common / (total - common) if suffices(common) else None
 
     def links(self) -> Iterator[tuple[int, int, float]]:
         """Every similar pair, the lesser member first, with its similarity."""

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tenderfx.llm import jaccard_join
 from tenderfx.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from tenderfx.llm.queries import shingle_near_duplicates
 from tests.helpers import assert_rows, rows
@@ -68,6 +69,21 @@ def test_groups_that_span_many_blocks(spark):
     check(frame(spark, documents), documents, SMALL_BLOCKS)
 
 
+def test_crowds_of_near_copies_or_of_one_template_cost_linear_work(spark, monkeypatch):
+    n_loaded, search = spark.sparkContext.accumulator(0), jaccard_join._tile_roots
+
+    def count_and_search(similarity, members):
+        n_loaded.add(len(members))
+        return search(similarity, members)
+
+    monkeypatch.setattr(jaccard_join, "_tile_roots", count_and_search)
+    template, original = prose("template", 104), prose("original", 200)
+    texts = [f"{template} {prose(n, 18)}" for n in range(300)] + [f"{template} {prose('own', 10)}"]
+    documents = list(enumerate(texts + [edited(original, n, 1) for n in range(300)]))
+    check(frame(spark, documents), documents, SMALL_BLOCKS)
+    assert n_loaded.value < 6 * len(documents)
+
+
 def test_other_parameters_without_broadcasts(spark, no_broadcast):
     chance = random.Random(1)
     documents = [(n, " ".join(chance.choices("abcdefgh", k=n % 9))) for n in range(150)]
