@@ -22,7 +22,11 @@ PORTION_BYTES = 2 * 1024**2
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """Add ``piece_ids``; a null or empty text has none."""
+    """Add ``piece_ids``; a null or empty text has none.
+
+    Texts of any length are read whole, an empty table gives an empty result, and further columns
+    pass through unless a result has their name.
+    """
 
     def encode(model: PieceModel, texts: pa.Array) -> pa.Array:
         return struct_of(piece_ids=model.encode(texts).to_lists())
