@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the documents that the one before has kept. All but the last return the columns
-they were given. Null, empty and repeated rows are treated as the stage's operator describes.
+they were given, whatever their names and with any nulls. Every stage reads texts of any length
+whole, and turns an empty table into an empty one.
 """
 
 from functools import partial
@@ -30,30 +31,48 @@ def _keep(shielded: DataFrame, condition: Column) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's ``labels``, rejects."""
+    """Drop the documents that a classifier, fitted to the folder's ``labels``, rejects.
+
+    Null and empty texts are scored like any other, and repeated rows share their fate. Without
+    labels, all documents stay.
+    """
     model = fit_quality_model(docs, inputs.training_labels(spark, sf_dir))
     return _keep(score_quality(_shielded(docs), model), F.col("score") >= inputs.MIN_QUALITY_SCORE)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely shared line in one document, and keep ``n_chars`` true."""
+    """Leave each widely shared line in one document, and keep ``n_chars`` true.
+
+    Every row stays, even if its text is null or becomes empty. Repeated rows count as separate
+    documents, and a null id as the greatest.
+    """
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unwrap(drop_shared_lines(_shielded(docs)), text=F.col("text"), **length)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    One of several repeated rows stays, a null id counts as the greatest, and all texts without
+    words stay.
+    """
     return _keep(near_duplicate_groups(_shielded(docs)), F.col("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that restate an item of the folder's ``benchmark``."""
+    """Drop the documents that restate an item of the folder's ``benchmark``.
+
+    Null and empty texts stay, ids play no part, and repeated rows share their fate.
+    """
     searched = find_leaks(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _keep(searched, F.size("leaks") == 0)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of each document, and whether decoding them gives its text back."""
+    """The piece ids of each document, and whether decoding them gives its text back.
+
+    There is one row per input row, whatever its id. Null and empty texts have no ids.
+    """
     model = inputs.tokenizer_path(inputs.PIECE_MODEL_FILE)
     return encode_and_decode(docs.select("doc_id", "text"), model).select(
         "doc_id",
