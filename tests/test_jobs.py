@@ -300,19 +300,19 @@ def test_exports_and_a_rate_file_give_all_five_report_tables(spark, tmp_path, sw
 
 def test_a_request_file_of_the_user_is_answered_record_by_record(spark, awkward_dir, tmp_path):
     crosses = run_sql("cross_rates_daily", awkward_dir).to_pylist()
-    known = next(r for r in crosses if (r["base_currency"], r["dest_currency"]) == ("KES", "USD"))
+    known = next(r for r in crosses if (r["base_currency"], r["dest_currency"]) == ("NGN", "USD"))
     day, rate = str(known["quote_date"]), known["rate"]
-    text = f'month,a.b,tender_value_currency\n{day} noon,"x, y",KES\n1999-02,007,KES\nsoon,,kes\n'
+    text = f'month,a.b,tender_value_currency\n{day} noon,"x, y",NGN\n1999-02,007,NGN\nsoon,,ngn\n'
     (tmp_path / "mine.csv").write_text(text)
     command = f"answer-requests --data {awkward_dir} --out {tmp_path} --dest USD --requests"
     cli.main([*command.split(), f"{tmp_path}/mine.csv"])
 
     header, first, *others = csv_lines(tmp_path / "answers")
     assert header == ["month", "a.b", "tender_value_currency", "rate_date", "rate"]
-    assert [*first[:-1], float(first[-1])] == [f"{day} noon", "x, y", "KES", day, rate]
-    assert others == [["1999-02", "007", "KES", "1999-02-01", ""], ["soon", "", "kes", "", ""]]
+    assert [*first[:-1], float(first[-1])] == [f"{day} noon", "x, y", "NGN", day, rate]
+    assert others == [["1999-02", "007", "NGN", "1999-02-01", ""], ["soon", "", "ngn", "", ""]]
     assert (tmp_path / "mine.csv").read_text() == text
 
-    (tmp_path / "other.csv").write_text("month,currency\n2021-01,KES\n")
+    (tmp_path / "other.csv").write_text("month,currency\n2021-01,NGN\n")
     with pytest.raises(ValueError, match="tender_value_currency"):
         cli.main([*command.split(), f"{tmp_path}/other.csv"])
