@@ -154,10 +154,11 @@ def test_scores_ignore_letter_case_and_the_labels_of_held_out_rows(spark):
     assert_same_table(classify_tenders(tenders, spoiled), scored)
 
 
-def test_the_keyword_stands_in_until_both_kinds_are_labelled(spark):
+def test_the_keyword_stands_in_until_both_kinds_are_labelled(spark, caplog):
     tenders = spark.createDataFrame([(1, "Furniture", None), (2, "desks", None)], TEXT_SCHEMA)
     scored = classify_tenders(tenders, tenders.select("row_id", F.lit(False).alias("label")))
     assert_rows(rows(scored, "row_id", "predicted_furniture"), [(1, True), (2, False)])
+    assert "scoring by keyword instead" in caplog.text
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "large_dir"])
