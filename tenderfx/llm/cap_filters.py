@@ -1,7 +1,7 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction; a unit vector passes it if their inner product exceeds a threshold. Close
-vectors often pass the same filter and distant ones almost never do. A product code makes billions
+vectors often pass the same filter and distant ones almost never do. A product code makes millions
 of directions by concatenating one short random word per block of coordinates, so all filters that a
 vector passes can be listed from a few hundred inner products.
 """
@@ -9,12 +9,16 @@ vector passes can be listed from a few hundred inner products.
 import math
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import Self
 
 import numpy as np
 
 from tenderfx.llm.ragged import Ragged
 
-N_BLOCKS = 4
+# With this many filters of a code per vector, unrelated vectors seldom meet.
+FILTERS_PER_VECTOR = 1000
+# More words make decoding slow, and more blocks make the lists long.
+MAX_WORDS = 1024
 # Shorter vectors are embedded in this many dimensions, so that the words of a block differ enough.
 MIN_DIMENSIONS = 64
 N_CALIBRATION_VECTORS = 512
@@ -22,18 +26,26 @@ N_CALIBRATION_VECTORS = 512
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``n_codes`` independent codes with ``n_words ** N_BLOCKS`` filters each.
+    """``n_codes`` independent codes with ``n_words ** n_blocks`` filters each.
 
     The threshold is set so that a share ``coverage`` of all directions passes a filter of a given
-    code. The defaults find more than 99.9% of the pairs at a cosine of 0.98. Lower cosines need
-    more codes; more words keep buckets small among billions of vectors of one label.
+    code. Whatever the size of the codes, the defaults find more than 99.9% of the pairs at a cosine
+    of 0.98. Lower cosines need more codes.
     """
 
-    n_codes: int = 32
-    n_words: int = 128
-    coverage: float = 0.4
+    n_blocks: int = 3
+    n_words: int = 256
+    n_codes: int = 64
+    coverage: float = 0.25
     seed: int = 0
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> Self:
+        """Codes that keep the work per vector about the same among so many vectors."""
+        n_filters = FILTERS_PER_VECTOR * max(n_vectors, 1)
+        n_blocks = max(cls.n_blocks, math.ceil(math.log(n_filters, MAX_WORDS)))
+        return cls(n_blocks, max(cls.n_words, math.ceil(n_filters ** (1 / n_blocks))))
+
     def passed(self, units: np.ndarray) -> Ragged:
         """For each unit vector, the numbers of all filters that it passes."""
         rotation, codes = _build(self, units.shape[1])
@@ -48,15 +60,16 @@ class CapFilters:
 class ProductCode:
     """A random split of the coordinates into blocks, with random unit words for each block."""
 
-    def __init__(self, width: int, n_words: int, coverage: float, random: np.random.Generator):
-        self.coordinates = random.permutation(width).reshape(N_BLOCKS, -1)
-        self.words = _random_units(random, N_BLOCKS, n_words, width // N_BLOCKS)
+    def __init__(self, width: int, filters: CapFilters, random: np.random.Generator):
+        self.coordinates = random.permutation(width).reshape(filters.n_blocks, -1)
+        n_blocks, block_width = self.coordinates.shape
+        self.words = _random_units(random, n_blocks, filters.n_words, block_width)
         best = self.scores(_random_units(random, N_CALIBRATION_VECTORS, width)).max(axis=2)
-        self.threshold = np.quantile(best.sum(axis=0), 1 - coverage)
+        self.threshold = np.quantile(best.sum(axis=0), 1 - filters.coverage)
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         """Inner products by block, vector and word."""
-        return np.stack([vectors[:, c] @ words.T for c, words in zip(self.coordinates, self.words)])
+        return np.stack([vectors[:, block] for block in self.coordinates]) @ self.words.mT
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every vector and filter whose inner product reaches the threshold.
@@ -86,9 +99,6 @@ def _random_units(random: np.random.Generator, *shape: int) -> np.ndarray:
 def _build(filters: CapFilters, n_dimensions: int) -> tuple[np.ndarray, list[ProductCode]]:
     """A random rotation and the codes. Every task derives the same ones from the seed."""
     random = np.random.default_rng(filters.seed)
-    width = N_BLOCKS * math.ceil(max(n_dimensions, MIN_DIMENSIONS) / N_BLOCKS)
+    width = filters.n_blocks * math.ceil(max(n_dimensions, MIN_DIMENSIONS) / filters.n_blocks)
     rotation = np.linalg.qr(random.standard_normal((width, n_dimensions))).Q.T.astype(np.float32)
-    return rotation, [
-        ProductCode(width, filters.n_words, filters.coverage, random)
-        for _ in range(filters.n_codes)
-    ]
+    return rotation, [ProductCode(width, filters, random) for _ in range(filters.n_codes)]

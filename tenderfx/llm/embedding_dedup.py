@@ -33,7 +33,7 @@ DECODED_COMPONENTS = 32 * 1024
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    filters: CapFilters = CapFilters(),
+    filters: CapFilters | None = None,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """To rows of ``vec_id``, ``embedding`` and ``label``, add their links and components.
@@ -42,7 +42,7 @@ def near_duplicate_vectors(
     adds ``n_links``, ``component_id``, the least id reachable by links, and ``kept``, true for one
     row of each component. A null label, and a vector that is null, empty, zero or has a null or
     non-finite component, link with nothing. Repeated rows link with each other, and a null id
-    counts as the greatest.
+    counts as the greatest. By default the filters are sized for the number of vectors.
 
     An empty table gives an empty result, and further columns pass through unless a result has
     their name.
@@ -57,7 +57,8 @@ def near_duplicate_vectors(
         distinct = classes.where("key = representative").select("key", "n_copies")
         comparable = attach(vectors.where(_is_comparable()), distinct, "inner")
         space = F.struct("label", F.size("embedding").alias("n_dimensions"))
-        members = _neighbourhoods(comparable.withColumn("space", space), filters)
+        caps = filters or CapFilters.for_size(classes.count())
+        members = _neighbourhoods(comparable.withColumn("space", space), caps)
 
         found = store(_search(members, min_cosine, block_vectors))
         counts = found.groupBy(F.col("key").alias("representative")).agg(F.sum("n").alias("n"))
@@ -79,12 +80,9 @@ def _is_comparable() -> Column:
 
 def _neighbourhoods(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     """Each vector once per ``pivot`` that it shares a filter with, and all its ``pivots``."""
-    embeddings = vectors.select("key", "embedding")
-    decoded = map_batches(embeddings, partial(_decode, filters), "key long, passed array<long>")
-    listed = store(decoded.join(vectors.select("key", "space"), "key"))
-    postings = listed.withColumn("filter", F.explode("passed")).select(
-        F.xxhash64("space", "filter").alias("bucket"), "key", F.lit(True).alias("leads")
-    )
+    embeddings = vectors.select("key", F.xxhash64("space").alias("space"), "embedding")
+    decoded = map_batches(embeddings, partial(_decode, filters), "key long, buckets array<long>")
+    postings = store(decoded).selectExpr("explode(buckets) as bucket", "key", "true as leads")
     pivots = groups.neighbourhoods(postings).groupBy("key").agg(F.collect_list("pivot"))
     members = vectors.join(pivots.toDF("key", "pivots"), "key")
     return store(members.withColumn("pivot", F.explode("pivots")))
@@ -136,12 +134,14 @@ def _units(embeddings: pa.Array) -> np.ndarray:
 
 
 def _decode(filters: CapFilters, batches: Batches) -> Batches:
-    for keys, embeddings in keyed_portions(batches, DECODED_COMPONENTS):
+    """A bucket is a filter among the vectors of one label and length."""
+    for keys, spaces, embeddings in keyed_portions(batches, DECODED_COMPONENTS):
         lengths = embeddings.value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = lengths == length
             passed = filters.passed(_units(embeddings.filter(alike)))
-            yield batch_of(key=keys[alike], passed=passed.to_lists())
+            buckets = Ragged(passed.values ^ spaces[alike][passed.owners()], passed.offsets)
+            yield batch_of(key=keys[alike], buckets=buckets.to_lists())
 
 
 def _verify(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:

@@ -101,14 +101,12 @@ def map_in_portions(
     return map_columns(spark, in_portions, result_type, column)
 
 
-def keyed_portions(
-    batches: Batches, limit: int = PORTION_BYTES
-) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The keys and values of two-column batches, about ``limit`` bytes or elements at a time."""
+def keyed_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[tuple]:
+    """Key columns and a last column of values, about ``limit`` bytes or elements at a time."""
     for batch in batches:
-        keys, values = batch.columns
+        *keys, values = batch.columns
         for part in _portions(values, limit):
-            yield keys[part].to_numpy(), values[part]
+            yield *(key[part].to_numpy() for key in keys), values[part]
 
 
 def batch_of(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -4,9 +4,10 @@ import math
 from itertools import product
 
 import numpy as np
+import pytest
 
 from tenderfx.llm import embedding_dedup
-from tenderfx.llm.cap_filters import N_BLOCKS, CapFilters, ProductCode
+from tenderfx.llm.cap_filters import CapFilters, ProductCode
 from tenderfx.llm.embedding_dedup import near_duplicate_vectors
 from tenderfx.llm.queries import embedding_near_duplicates
 from tests.helpers import assert_rows, rows
@@ -32,26 +33,27 @@ def brute_force(vectors, labels):
 
 def test_list_decoding_finds_exactly_the_filters_above_the_threshold():
     random = np.random.default_rng(0)
-    code, vectors = ProductCode(16, 5, 0.6, random), unit(random.standard_normal((40, 16)))
+    code = ProductCode(16, CapFilters(n_blocks=4, n_words=5, coverage=0.6), random)
+    vectors = unit(random.standard_normal((40, 16)))
     scores = code.scores(vectors)
     expected = [
         (vector, number)
         for vector in range(len(vectors))
-        for number, words in enumerate(product(range(5), repeat=N_BLOCKS))
-        if scores[range(N_BLOCKS), vector, words].sum() >= code.threshold
+        for number, words in enumerate(product(range(5), repeat=4))
+        if scores[range(4), vector, words].sum() >= code.threshold
     ]
     assert expected and sorted(zip(*code.decode(vectors))) == expected
 
 
-def test_pairs_at_the_threshold_share_a_filter_and_unrelated_vectors_do_not():
-    random = np.random.default_rng(1)
-    for n_dimensions in (10, 64, 301):
-        left, aside = unit(random.standard_normal((2, 3000, n_dimensions)))
-        aside = unit(aside - left * (aside * left).sum(axis=1, keepdims=True))
-        right = 0.98 * left + math.sqrt(1 - 0.98**2) * aside
-        own, near, far = (list(map(set, CapFilters().passed(v))) for v in (left, right, aside))
-        assert np.mean([bool(a & b) for a, b in zip(own, near)]) > 0.999
-        assert np.mean([bool(a & b) for a, b in zip(own, far)]) < 0.001
+@pytest.mark.parametrize(("n_dimensions", "n_vectors"), [(10, 1), (64, 4_000_000), (301, 1)])
+def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not(n_dimensions, n_vectors):
+    left, aside = unit(np.random.default_rng(1).standard_normal((2, 3000, n_dimensions)))
+    aside = unit(aside - left * (aside * left).sum(axis=1, keepdims=True))
+    right = 0.98 * left + math.sqrt(1 - 0.98**2) * aside
+    filters = CapFilters.for_size(n_vectors)
+    own, near, far = (list(map(set, filters.passed(v))) for v in (left, right, aside))
+    assert np.mean([bool(a & b) for a, b in zip(own, near)]) > 0.999
+    assert np.mean([bool(a & b) for a, b in zip(own, far)]) < 0.001
 
 
 def test_links_are_counted_once_across_blocks_labels_and_copies(spark, no_broadcast):
