@@ -20,7 +20,9 @@ from tenderfx.llm.pre_tokens import pre_tokens
 from tenderfx.llm.ragged import Ragged
 from tenderfx.llm.tasks import map_in_portions, read_model_file, struct_of
 
+# Ranks for a pair that cannot be merged, and for one that has yet to be looked up.
 NO_MERGE = np.iinfo(np.uint32).max
+UNKNOWN = NO_MERGE - 1
 # Large, because each distinct pre-token is merged once per portion.
 PORTION_BYTES = 4 * 1024**2
 
@@ -102,19 +104,22 @@ class TokenCounter:
         """How many symbols are left of each pre-token when none of its pairs can be merged."""
         symbols, lengths = self._byte_ids[pieces.values], pieces.lengths
         counts, merging = lengths.copy(), np.arange(len(pieces))
+        ranks = np.full(len(symbols), UNKNOWN, np.uint32)
         while len(merging):
             stops = np.cumsum(lengths)
             starts = stops - lengths
-            ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1)).astype(np.uint32)
             ranks[stops - 1] = NO_MERGE
+            new = np.flatnonzero(ranks == UNKNOWN)
+            ranks[new] = self._pairs.get_indexer(symbols[new] << 32 | symbols[new + 1])
             lowest = np.minimum.reduceat(ranks, starts)
             goes_on = lowest != NO_MERGE
             wanted = np.repeat(lowest, lengths)
             stays = wanted != NO_MERGE
             places = _without_overlaps(np.flatnonzero((ranks == wanted) & stays))
             symbols[places] = self._merged_ids[ranks[places]]
+            ranks[places - 1] = ranks[places] = UNKNOWN
             stays[places + 1] = False
-            symbols, merging = symbols[stays], merging[goes_on]
+            symbols, ranks, merging = symbols[stays], ranks[stays], merging[goes_on]
             lengths = np.add.reduceat(stays, starts, dtype=np.int64)[goes_on]
             counts[merging] = lengths
         return counts
