@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie in one ragged array. In each step every one of them merges
 its own lowest-ranked pair, all in the same array operations, and those without a mergeable pair
 retire. The symbols that survive are the tokens. Nothing is shuffled.
+
+A pre-token takes about as many steps as it has bytes. So it is first cut wherever no merge can join
+the two bytes that meet, which changes no token and keeps texts without spaces fast.
 """
 
 import json
@@ -81,6 +84,10 @@ class TokenCounter:
         self._byte_ids = np.array([ids[spelling] for spelling in _byte_spellings()])
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged_ids = np.array([ids[left + right] for left, right in merges])
+        byte_of = {spelling: byte for byte, spelling in enumerate(_byte_spellings())}
+        self._never_joined = np.ones((256, 256), bool)
+        for left, right in merges:
+            self._never_joined[byte_of[left[-1]], byte_of[right[0]]] = False
         specials = sorted((t["content"] for t in definition["added_tokens"]), key=len, reverse=True)
         self._specials = "|".join(map(re.escape, specials))
 
@@ -97,8 +104,18 @@ class TokenCounter:
         whole = Ragged.of_bytes(texts)
         pieces = pre_tokens(whole)
         coded = pieces.to_bytes().dictionary_encode()
-        counts = self._surviving(Ragged.of_bytes(coded.dictionary))[coded.indices.to_numpy()]
-        return Ragged(counts, np.searchsorted(pieces.offsets, whole.offsets)).reduce(np.add, counts)
+        distinct = Ragged.of_bytes(coded.dictionary)
+        stretches = self._mergeable_stretches(distinct)
+        counts = _totals(self._surviving(stretches), stretches, distinct)
+        return _totals(counts[coded.indices.to_numpy()], pieces, whole)
+
+    def _mergeable_stretches(self, pieces: Ragged) -> Ragged:
+        """The same bytes, also cut between any two that no token spans."""
+        data = pieces.values
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._never_joined[data[:-1], data[1:]]
+        cut[pieces.offsets] = True
+        return Ragged(data, np.flatnonzero(cut))
 
     def _surviving(self, pieces: Ragged) -> np.ndarray:
         """How many symbols are left of each pre-token when none of its pairs can be merged."""
@@ -125,6 +142,11 @@ class TokenCounter:
         return counts
 
 
+def _totals(counts: np.ndarray, parts: Ragged, wholes: Ragged) -> np.ndarray:
+    """Add up one count per part for each of the rows from which the parts were cut."""
+    return Ragged(counts, np.searchsorted(parts.offsets, wholes.offsets)).reduce(np.add, counts)
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in ``aaaa``, every other one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

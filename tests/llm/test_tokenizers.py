@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import random
+import string
 from functools import cache
 from pathlib import Path
 
@@ -52,6 +54,12 @@ def test_array_merging_counts_what_the_library_counts(texts):
     assert byte_pairs()[1].count(pa.array(texts)).tolist() == list(map(n_tokens, texts))
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "ACGT", "漢字的一是了の", "абвгдео"])
+def test_one_very_long_pre_token_is_counted_as_in_the_library(letters):
+    text = "".join(random.Random(0).choices(letters, k=200_000))
+    assert byte_pairs()[1].count(pa.array([text])).tolist() == [n_tokens(text)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_backtracking_gives_the_ids_of_merging(texts):
