@@ -26,6 +26,8 @@ SPACE_MARK = "▁"
 NO_PIECE = -1
 REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**18
+# Longer words seldom recur, and remembering them would leave a worker's memory unbounded.
+MAX_REMEMBERED_BYTES = 48
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -85,7 +87,7 @@ class PieceModel:
         for before, after in {pair for text in ids for pair in pairwise(text.encode())}:
             self._may_cut[before, after] = False
 
-        self._word_ids = lru_cache(REMEMBERED_WORDS)(self._encode_word)
+        self._recall_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
 
     def _ids_of(self, kind: int) -> list[int]:
@@ -103,9 +105,11 @@ class PieceModel:
         words = Ragged(data, np.flatnonzero(cut))
 
         coded = words.to_bytes().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._word_ids, distinct)), pa.binary())
-        ids = Ragged.of_bytes(packed.take(coded.indices), np.int32)
+        packed = [
+            (self._recall_word if len(word) <= MAX_REMEMBERED_BYTES else self._encode_word)(word)
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids = Ragged.of_bytes(pa.array(packed, pa.binary()).take(coded.indices), np.int32)
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, whole.offsets)])
 
     def _encode_word(self, word: bytes) -> bytes:
