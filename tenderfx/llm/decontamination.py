@@ -129,8 +129,11 @@ class _Index:
         # Scaled so that an item scores 1 against itself, however much of it the rank leaves out.
         sought /= np.maximum((sought**2).sum(axis=1, keepdims=True), np.finfo(np.float32).eps)
         for keys, texts in self.block.unpack(batches):
-            cosines = (self.terms.vectors(texts) @ self.basis) @ sought.T
-            leaks = list(self._check(texts, *np.nonzero(cosines >= self.min_cosine)))
+            close = [
+                np.argwhere((band @ self.basis) @ sought.T >= self.min_cosine) + (first, 0)
+                for first, band in self.terms.vectors(texts).bands()
+            ]
+            leaks = list(self._check(texts, *np.concatenate(close).T))
             if leaks:
                 rows, items, shares, answers = map(np.array, zip(*leaks))
                 yield batch_of(key=keys[rows], item=items, share=shares, has_answer=answers)

@@ -7,6 +7,7 @@ fixed size per task is shuffled and summed.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -18,6 +19,8 @@ from tenderfx.llm.tasks import Batches, batch_of, map_batches
 OVERSAMPLING = 16
 # The dense rows gathered for this many cells stay in the processor's cache.
 GATHERED_CELLS = 512
+# Dense products are made for this many rows at a time, however many a single text has.
+BAND_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,14 @@ class SparseMatrix:
         cells = self.columns[order], self.rows[order], self.weights[order]
         return type(self)(*cells, self.shape[::-1])
 
+    def bands(self) -> Iterator[tuple[int, Self]]:
+        """Consecutive parts of at most ``BAND_ROWS`` rows, each after its first row's number."""
+        for first in range(0, self.shape[0], BAND_ROWS):
+            n_rows = min(BAND_ROWS, self.shape[0] - first)
+            inside = slice(*np.searchsorted(self.rows, [first, first + n_rows]))
+            cells = self.rows[inside] - first, self.columns[inside], self.weights[inside]
+            yield first, type(self)(*cells, (n_rows, self.shape[1]))
+
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """Rows with equally many cells are multiplied together, as one stack of small matrices."""
         product = np.zeros((self.shape[0], dense.shape[1]), dense.dtype)
@@ -51,7 +62,7 @@ class SparseMatrix:
 
     def gram_product(self, dense: np.ndarray) -> np.ndarray:
         """The transposed matrix times the matrix times ``dense``."""
-        return self.transposed() @ (self @ dense)
+        return reduce(np.add, (band.transposed() @ (band @ dense) for _, band in self.bands()))
 
 
 def distributed_sum(

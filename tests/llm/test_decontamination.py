@@ -9,8 +9,14 @@ from hypothesis import strategies as st
 
 from tenderfx.llm.decontamination import Retrieval, find_leaks
 from tenderfx.llm.paraphrase_checks import ItemMatcher, LeakRule
+from tenderfx.llm.passages import STEP_WORDS
 from tenderfx.llm.queries import benchmark_leaks
-from tenderfx.llm.randomized_svd import SparseMatrix, distributed_sum, right_singular_vectors
+from tenderfx.llm.randomized_svd import (
+    BAND_ROWS,
+    SparseMatrix,
+    distributed_sum,
+    right_singular_vectors,
+)
 from tests.helpers import assert_rows, rows
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, prose
@@ -46,6 +52,20 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors():
     assert np.allclose(abs(np.linalg.svd(dense).Vh[:4] @ found), np.eye(4), atol=1e-3)
 
 
+def test_a_tall_matrix_is_multiplied_in_bands():
+    chance, shape = np.random.default_rng(0), (2 * BAND_ROWS + 5, 9)
+    dense, probes = chance.random(shape) * (chance.random(shape) < 0.2), chance.random((9, 3))
+    assert [band.shape[0] for _, band in sparse(dense).bands()] == [BAND_ROWS, BAND_ROWS, 5]
+    assert np.allclose(sparse(dense).gram_product(probes), dense.T @ dense @ probes)
+
+
+def test_items_are_found_at_and_beyond_the_border_of_two_bands(spark):
+    items = [(n, prose(n, 30)) for n in (1, 2)]
+    text = " ".join([prose("a", BAND_ROWS * STEP_WORDS), items[0][1], prose("b", 999), items[1][1]])
+    searched = find_leaks(frame(spark, [(7, text)]), spark.createDataFrame(items, ITEMS))
+    assert leaked_items(searched) == [(7, [1, 2])]
+
+
 def test_sums_over_tasks(spark):
     def summands(batches):
         return (np.outer([1, 2], [batch[0].to_numpy().sum(), len(batch)]) for batch in batches)
