@@ -9,6 +9,7 @@ import re
 import unicodedata
 from datetime import date
 from functools import cache
+from ipaddress import IPv6Address
 from string import digits as DIGITS
 
 from tenderfx.llm.feistel import Permutation
@@ -17,13 +18,19 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 MONTH_NAMES = (
     "January February March April May June July August September October November December"
 ).split()
+# The days of a month whose ordinals do not end in "th".
+ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# The hexadecimal digits that may replace each other.
+HEX_ALPHABETS = "123456789", "abcdef", "ABCDEF"
 # The values of an IPv4 octet that are written with one, two and three digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that occur in United States social security numbers.
 SOCIAL_SECURITY_PARTS = [*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000)
 
-_MONTH = f"(?:{'|'.join(MONTH_NAMES)})"
-_DATE_PART = re.compile(f"[0-9]+|{_MONTH}")
+_SHORT_MONTHS = [name[:3] for name in MONTH_NAMES]
+_MONTH = rf"(?:{'|'.join(MONTH_NAMES)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE_PART = re.compile("[0-9]+[a-z]*|[A-Z][a-z]+")
 
 
 def _digits(text: str) -> str:
@@ -117,6 +124,18 @@ def ip_address(text: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.symbols(octets, ranges, "ip")))
 
 
+def ipv6_address(text: str, permutation: Permutation) -> str | None:
+    """The first group and all zeros stay, so shortening an address makes no difference."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    registry, _, rest = text.partition(":")
+    digits = re.findall("[^0:]", rest)
+    alphabets = [next(a for a in HEX_ALPHABETS if digit in a) for digit in digits]
+    return f"{registry}:{_fill(rest, '[^0:]', permutation.symbols(digits, alphabets, 'ipv6'))}"
+
+
 def calendar_date(text: str, permutation: Permutation) -> str | None:
     """A day from 1900 to 2099 becomes another, in the same layout.
 
@@ -124,11 +143,13 @@ def calendar_date(text: str, permutation: Permutation) -> str | None:
     themselves, so a pseudonym is always read in the same order as its original.
     """
     parts = _DATE_PART.findall(text)
-    values = [int(part) if part.isdigit() else MONTH_NAMES.index(part) + 1 for part in parts]
-    if parts[0].isalpha() or ("/" in text and values[0] <= 12):
+    values = [_SHORT_MONTHS.index(p[:3]) + 1 if p.isalpha() else int(_digits(p)) for p in parts]
+    if parts[0].isalpha() or ("/" in text and parts[1].isdigit() and values[0] <= 12):
         order = "month", "day", "year"
+    elif len(_digits(parts[0])) == 4:
+        order = "year", "month", "day"
     else:
-        order = ("year", "month", "day") if len(parts[0]) == 4 else ("day", "month", "year")
+        order = "day", "month", "year"
     try:
         day = date(**dict(zip(order, values)))
     except ValueError:
@@ -141,18 +162,34 @@ def calendar_date(text: str, permutation: Permutation) -> str | None:
 
     n_days = LAST_DAY - FIRST_DAY + 1
     number = permutation.number(day.toordinal() - FIRST_DAY, n_days, "date", reads_alike)
-    new_day = date.fromordinal(FIRST_DAY + number)
-    width = 2 if all(part.isdigit() and len(part) > 1 for part in parts) else 1
-    written = (
-        f"{getattr(new_day, name):0{width}}" if part.isdigit() else MONTH_NAMES[new_day.month - 1]
-        for name, part in zip(order, parts)
-    )
-    return _fill(text, _DATE_PART, written)
+    return _written_like(text, order, date.fromordinal(FIRST_DAY + number))
+
 
+def _written_like(layout: str, order: tuple[str, ...], day: date) -> str:
+    """A day with the separators, leading zeros, ordinal and kind of month name of another date."""
+    parts = _DATE_PART.findall(layout)
+    has_zero = any(part.startswith("0") for part in parts)
+    is_padded = min(map(len, parts)) > 1 and (has_zero or " " not in layout)
 
-def _number(*layouts: str, then: str = r"(?!\w|[.-][0-9])") -> str:
-    """A pattern for layouts that are not part of a word or of a longer number."""
-    return rf"(?<!\w)(?<![0-9][.-])(?a:{'|'.join(layouts)}){then}"
+    def written(field: str, part: str) -> str:
+        if part.isdigit():
+            return f"{getattr(day, field):0{2 if is_padded else 1}}"
+        if not part.isalpha():
+            return f"{day.day}{ORDINAL_ENDINGS.get(day.day, 'th')}"
+        # "May" counts as a short name where a stop, hyphen or slash follows it.
+        is_full = part in MONTH_NAMES and not re.search("May[./-]", layout)
+        return (MONTH_NAMES if is_full else _SHORT_MONTHS)[day.month - 1]
+
+    return _fill(layout, _DATE_PART, map(written, order, parts))
+
+
+def _number(*layouts: str, joiners: str = ".-", not_before: str = r"\w") -> str:
+    """A pattern for layouts that are not part of a word, nor joined to a longer number.
+
+    Kinds that are written as ranges leave the hyphen out of their ``joiners``.
+    """
+    value = f"(?a:{'|'.join(layouts)})"
+    return rf"(?<!\w)(?<![0-9][{joiners}]){value}(?!{not_before}|[{joiners}][0-9])"
 
 
 # Where several kinds match at the same place, the first valid one is taken.
@@ -168,14 +205,21 @@ FORMATS = {
     ),
     "card": (_number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), card),
     "ssn": (_number(r"\d{3}-\d\d-\d{4}"), social_security),
-    "ip": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), ip_address),
+    "ip": (_number(r"\d{1,3}(?:\.\d{1,3}){3}", joiners="."), ip_address),
+    "ipv6": (
+        _number(r"(?i:[23][\da-f]{3}:[\da-f]{1,4}(?:::?[\da-f]{1,4}){1,6})", joiners="."),
+        ipv6_address,
+    ),
     "date": (
         _number(
             r"\d{4}[-/]\d\d?[-/]\d\d?",
+            r"\d{4}\.\d\d\.\d\d",
             r"\d\d?[-/.]\d\d?[-/.]\d{4}",
-            rf"\d\d? {_MONTH} \d{{4}}",
-            rf"{_MONTH} \d\d?, \d{{4}}",
-            then=r"(?![0-9]|\.[0-9])",
+            rf"\d\d?[-/]{_MONTH}[-/]\d{{4}}",
+            rf"{_DAY} (?:of )?{_MONTH},? \d{{4}}",
+            rf"{_MONTH} {_DAY},? \d{{4}}",
+            joiners=".",
+            not_before="[0-9]",
         ),
         calendar_date,
     ),

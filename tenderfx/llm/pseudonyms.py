@@ -41,7 +41,7 @@ def pseudonymize(documents: DataFrame, secret: str, kinds: Sequence[str] = KINDS
 
 
 def restore(documents: DataFrame, secret: str, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize``; only a date without leading zeros may come back with them."""
+    """Undo ``pseudonymize``; only a date's leading zeros or short month name may not come back."""
     return _rewrite(documents, Rewriter(secret, kinds, inverse=True))
 
 

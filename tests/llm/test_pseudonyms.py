@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given
@@ -22,12 +23,13 @@ VALID = {
     "card": ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"],
     "ssn": ["219-09-9999"],
     "ip": ["192.0.2.77"],
-    "date": ["1984-02-29", "13.11.2001", "02/28/1999", "28/02/1999"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"],
+    "date": ["1984-02-29", "13.11.2001", "02/28/1999", "28/02/1999", "2001.11.13", "05/May/1999"],
 }
 INVALID = [
     *["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-09-9999", "192.0.2.256", "1.2.3.4.5"],
     *["1985-02-29", "1492-10-12", "Version 2.0.", "x4111111111111111", "12,500.00"],
-    *["@home", "+1 2"],
+    *["@home", "+1 2", "2020:10:15:30", "rows[2000::3]", "31st of Feb 2020", "Marx 12, 2020"],
 ]
 
 
@@ -76,6 +78,28 @@ def test_one_day_has_one_pseudonym_in_every_layout(day):
     assert BACKWARD.rewrite(pseudonym(layouts(day)))[0] == layouts(day)
 
 
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_short_month_names_and_ordinals_keep_their_form(day):
+    def layouts(d: date) -> str:
+        ending = "th" if 4 <= d.day <= 20 else {1: "st", 2: "nd", 3: "rd"}.get(d.day % 10, "th")
+        return f"{d:%d-%b-%Y}; {d:%b}. {d.day} {d.year}; the {d.day}{ending} of {d:%B}, {d.year}"
+
+    assert pseudonym(layouts(day)) == layouts(date.fromisoformat(pseudonym(str(day))))
+    assert BACKWARD.rewrite(pseudonym(layouts(day)))[0] == layouts(day)
+
+
+@pytest.mark.parametrize(
+    "ends", [("13.01.2020", "15.02.2020"), ("2020-01-13", "2020-02-15"), ("192.0.2.1", "192.0.2.9")]
+)
+def test_both_ends_of_a_range_are_replaced(ends):
+    assert all(pseudonym(end) != end for end in ends)
+    assert pseudonym("-".join(ends)) == "-".join(map(pseudonym, ends))
+
+
+def test_one_address_has_one_pseudonym_however_it_is_shortened():
+    assert len({IPv6Address(pseudonym(value)) for value in VALID["ipv6"]}) == 1
+
+
 def test_only_the_chosen_kinds_change_and_a_secret_is_required():
     assert Rewriter("made up", ["card"]).rewrite("192.0.2.77") == ("192.0.2.77", [])
     with pytest.raises(ValueError):
