@@ -13,10 +13,11 @@ from tenderfx.operators.conversion import join_monthly_rates, usd_value, value_t
 from tenderfx.operators.joins import can_broadcast, lookup_join
 from tenderfx.operators.selection import FURNITURE, Selection
 from tenderfx.operators.stacking import accepted, quarantined, read_cells
-from tenderfx.sources.exports import EXPORT_SUFFIX, is_main_export, read_deliveries
+from tenderfx.sources.exports import EXPORT_SUFFIX, is_main_export, read_exports
 from tenderfx.sources.storage import materialize, scratch_scope
 
 AWARD_SUFFIX = "awards.csv"
+LINKED_SUFFIXES = (EXPORT_SUFFIX, AWARD_SUFFIX)
 AWARD_CELLS = ("x_link", "_link_main", "value_amount", "value_currency")
 TENDER_CELLS = ("x_link", "ocid", "release_date", "tender_value_amount", *CURRENCY_COLUMNS)
 LINK_KEY = ("main_file_id", "link")
@@ -29,18 +30,23 @@ def link_awards(
     rates: DataFrame,
     output: str,
     selection: Selection = FURNITURE,
+    files: str | DataFrame | None = None,
 ) -> DataFrame:
     """Write each award record beside its tender to ``<output>/awards``, and return that table.
 
     Links are line numbers, which recur, so they count only within one main export, and only if
     exactly one of its records has them. An award is converted at the rate of its tender's month.
     Records with surplus cells go to ``<output>/quarantine``.
+
+    ``files`` may be the folder of the unpacked deliveries, where a large file is split over tasks.
+    The table then supplies only their names and times.
     """
+    files = deliveries if files is None else files
     spark, pairs = deliveries.sparkSession, materialize(main_export_of_awards(deliveries))
     awards, tenders = run_together(
         spark,
-        lambda: materialize(read_cells(read_deliveries(deliveries, AWARD_SUFFIX), AWARD_CELLS)),
-        lambda: materialize(_linked_records(deliveries, pairs, selection)),
+        lambda: materialize(read_cells(read_exports(spark, files, AWARD_SUFFIX), AWARD_CELLS)),
+        lambda: materialize(_linked_records(read_exports(spark, files), pairs, selection)),
     )
     claims = lookup_join(accepted(awards), pairs, ["file_id"]).select(
         "file_id",
@@ -79,7 +85,7 @@ def main_export_of_awards(deliveries: DataFrame) -> DataFrame:
     One publisher may make most deliveries, so they are ordered hour by hour, and only each hour's
     last export is carried forward to later hours.
     """
-    kinds = "|".join(map(re.escape, (EXPORT_SUFFIX, AWARD_SUFFIX)))
+    kinds = "|".join(map(re.escape, LINKED_SUFFIXES))
     files = deliveries.where(F.col("file_name").rlike(rf"({kinds})\z")).select(
         "file_id",
         "delivered_at",
@@ -100,12 +106,12 @@ def main_export_of_awards(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _linked_records(deliveries: DataFrame, pairs: DataFrame, selection: Selection) -> DataFrame:
+def _linked_records(exports: DataFrame, pairs: DataFrame, selection: Selection) -> DataFrame:
     """The records of the main exports that awards refer to. No text is shuffled to pick them."""
     linked = materialize(pairs.select(F.col("main_file_id").alias("file_id")).distinct())
     if are_few := can_broadcast(linked):
-        deliveries = deliveries.join(F.broadcast(linked), "file_id", "left_semi")
+        exports = exports.join(F.broadcast(linked), "file_id", "left_semi")
     texts = sorted(set(selection.columns) - set(TENDER_CELLS))
-    cells = read_cells(read_deliveries(deliveries), [*TENDER_CELLS, *texts])
+    cells = read_cells(exports, [*TENDER_CELLS, *texts])
     records = cells.withColumn("is_match", selection.matches()).drop(*texts)
     return records if are_few else lookup_join(records, linked, ["file_id"], "left_semi")

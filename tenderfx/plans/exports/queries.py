@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderfx.jobs.awards import link_awards
+from tenderfx.jobs.awards import LINKED_SUFFIXES, link_awards
 from tenderfx.jobs.country_values import analyse_exports, report_as_one_table, report_on_exports
 from tenderfx.jobs.ingest import CORE_COLUMNS, ExportLoader, ingest_exports
 from tenderfx.jobs.loads import split_by_arrival
@@ -44,9 +44,13 @@ def _restore_files(data: Inputs, folder: str) -> tuple[str | DataFrame, str]:
 
 
 def awards_linked_to_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered award beside its tender, with both values in US dollars."""
-    data, folder = Inputs(spark, data_dir, heavy=True), scratch_folder(spark, "awards")
-    linked = link_awards(data.deliveries, data.legend, data.rates, folder)
+    """Each delivered award beside its tender, with both values in US dollars.
+
+    The archived award files and main exports are restored as CSV files and read from there.
+    """
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "awards")
+    files = data.restored_exports(LINKED_SUFFIXES)
+    linked = link_awards(data.deliveries, data.legend, data.rates, folder, files=files)
     return linked.withColumnRenamed("is_match", "is_furniture")
 
 

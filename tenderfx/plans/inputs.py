@@ -1,6 +1,7 @@
 """The tables of a data folder, and the views of them that many queries start from."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from tenderfx.operators.filters import keep_complete, keep_where
 from tenderfx.operators.quotes import STUDY_PERIOD, standing_closes
 from tenderfx.operators.rate_series import monthly_rates
 from tenderfx.operators.selection import FURNITURE
-from tenderfx.sources.exports import can_unpack_to, unpack_deliveries
+from tenderfx.sources.exports import EXPORT_SUFFIX, can_unpack_to, unpack_deliveries
 from tenderfx.sources.storage import scratch_folder
 from tenderfx.sources.tables import may_leave_cores_idle, read_table, stream_table
 
@@ -88,13 +89,13 @@ class Inputs:
         """The stored monthly rates."""
         return rename_column(self.table("monthly_rates"), "rate_month", "month")
 
-    def restored_exports(self) -> str | DataFrame:
+    def restored_exports(self, suffixes: Sequence[str] = (EXPORT_SUFFIX,)) -> str | DataFrame:
         """The deliveries as a folder of files; as a table if tasks cannot write such files."""
         folder = scratch_folder(self.spark, "exports")
         if not can_unpack_to(folder):
             log.warning("tasks cannot write files to %s; reading the table instead", folder)
             return self.deliveries
-        return unpack_deliveries(self.deliveries, folder)
+        return unpack_deliveries(self.deliveries, folder, suffixes)
 
     def study_closes(self) -> DataFrame:
         """The standing closes of the period under study."""

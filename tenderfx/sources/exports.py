@@ -7,7 +7,9 @@ every piece carries its own header, one scan serves any number of different head
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tenderfx.functions import csv_text
 from tenderfx.operators.sizes import planned_bytes
 from tenderfx.sources.large_csv import cut_into_pieces
-from tenderfx.sources.storage import make_folder, paths_in, write_file
+from tenderfx.sources.storage import arrow_uri, make_folder, paths_in, write_file
 
 EXPORT_SUFFIX = "main.csv"
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
@@ -36,10 +38,13 @@ def is_main_export() -> Column:
     return F.col("file_name").endswith(EXPORT_SUFFIX)
 
 
-def read_exports(spark: SparkSession, exports: str | DataFrame) -> DataFrame:
-    """The main exports in a folder or in a table of deliveries."""
-    is_folder = isinstance(exports, str)
-    return read_export_folder(spark, exports) if is_folder else read_deliveries(exports)
+def read_exports(
+    spark: SparkSession, exports: str | DataFrame, suffix: str = EXPORT_SUFFIX
+) -> DataFrame:
+    """The files of one kind, by default the main exports, in a folder or a table of deliveries."""
+    if isinstance(exports, str):
+        return read_export_folder(spark, exports, suffix)
+    return read_deliveries(exports, suffix)
 
 
 def read_deliveries(deliveries: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
@@ -49,21 +54,24 @@ def read_deliveries(deliveries: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataF
 
 
 def read_export_folder(
-    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    suffix: str = EXPORT_SUFFIX,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The main exports in a folder; if its path ends in ``/**``, also those in its subfolders.
+    """The files of one kind in a folder; if its path ends in ``/**``, also those in its subfolders.
 
     A file up to ``max_whole_file_bytes`` is read whole, and a larger one is split over tasks.
     Only files from ``unpack_deliveries`` have a ``file_id``.
     """
     root = folder.removesuffix("/**")
-    listing = {"pathGlobFilter": f"*{EXPORT_SUFFIX}", "recursiveFileLookup": root != folder}
+    listing = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": root != folder}
     files = spark.read.load(root, "binaryFile", **listing)
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     whole = files.where(is_small).select(F.col("_metadata.file_path").alias("path"), "content")
     whole = _gather_tiny_files(whole)
     is_unpacked = any(paths_in(spark, root, UNPACKED_MARKER))
-    if not is_unpacked and (unlisted := list(_underscored_exports(spark, root, root != folder))):
+    if not is_unpacked and (unlisted := list(_underscored(spark, root, suffix, root != folder))):
         whole = whole.union(_read_unlisted(spark, unlisted))
     pieces = whole.select("path", *_piece(F.col("content").cast("string")))
     if not files.where(~is_small).isEmpty():
@@ -72,19 +80,22 @@ def read_export_folder(
     return pieces.select(*_identity(F.col("path"), is_unpacked), "header", "records")
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Restore archived deliveries as files, and return the path for ``read_export_folder``.
+def unpack_deliveries(
+    deliveries: DataFrame, folder: str, suffixes: Sequence[str] = (EXPORT_SUFFIX,)
+) -> str:
+    """Restore the deliveries of some kinds as files, and return the path for ``read_exports``.
 
     Names recur and may hold anything, so a file is called ``<file_id>~<percent-encoded name>``. A
     name that gets too long continues in a subfolder, after ``+/``. Tasks write the files, each
     under a hidden name first, so a task that is lost or run twice leaves nothing partial to read.
     """
-    uri = _arrow_uri(make_folder(deliveries.sparkSession, folder))
+    uri = arrow_uri(make_folder(deliveries.sparkSession, folder))
 
     def stored_name(file_id: int, name: str) -> str:
-        encoded = quote(name.removesuffix(EXPORT_SUFFIX), safe="")
+        suffix = next(filter(name.endswith, suffixes))
+        encoded = quote(name.removesuffix(suffix), safe="")
         parts = [encoded[n : n + MAX_NAME_PART] for n in range(0, len(encoded), MAX_NAME_PART)]
-        return f"{file_id // DELIVERIES_PER_FOLDER}/{file_id}~{'+/'.join(parts)}{EXPORT_SUFFIX}"
+        return f"{file_id // DELIVERIES_PER_FOLDER}/{file_id}~{'+/'.join(parts)}{suffix}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
@@ -100,7 +111,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
                 files.move(unfinished, path)
             yield batch.select(["file_id"])
 
-    exports = deliveries.where(is_main_export()).select("file_id", "file_name", "csv_text")
+    is_wanted = reduce(or_, map(F.col("file_name").endswith, suffixes))
+    exports = deliveries.where(is_wanted).select("file_id", "file_name", "csv_text")
     exports.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
     if not any(paths_in(deliveries.sparkSession, folder, UNPACKED_MARKER)):
         write_file(deliveries.sparkSession, f"{folder}/{UNPACKED_MARKER}", b"")
@@ -110,21 +122,17 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
 def can_unpack_to(folder_uri: str) -> bool:
     """True if PyArrow, through which tasks write named files, can reach this existing folder."""
     try:
-        files, path = FileSystem.from_uri(_arrow_uri(folder_uri))
+        files, path = FileSystem.from_uri(arrow_uri(folder_uri))
         return files.get_file_info(path).type == FileType.Directory
     except (OSError, pa.ArrowException):
         return False
 
 
-def _arrow_uri(hadoop_uri: str) -> str:
-    return quote(hadoop_uri, safe=":/@").replace("s3a://", "s3://", 1)
-
-
-def _underscored_exports(spark: SparkSession, root: str, is_recursive: bool) -> Iterator[str]:
+def _underscored(spark: SparkSession, root: str, suffix: str, is_recursive: bool) -> Iterator[str]:
     """The exports whose names begin with ``_``, which Spark's readers take for their own files."""
     level = ""
     while True:
-        yield from paths_in(spark, root, f"{level}_*{EXPORT_SUFFIX}")
+        yield from paths_in(spark, root, f"{level}_*{suffix}")
         level += "[^_.]*/"
         if not is_recursive or not any(paths_in(spark, root, f"{level}*")):
             return
@@ -139,7 +147,7 @@ def _read_unlisted(spark: SparkSession, paths: list[str]) -> DataFrame:
             with files.open_input_stream(path) as stream:
                 yield pa.record_batch({"path": [uri], "content": [stream.read()]})
 
-    listed = spark.createDataFrame(pa.table({"path": list(map(_arrow_uri, paths))}))
+    listed = spark.createDataFrame(pa.table({"path": list(map(arrow_uri, paths))}))
     return listed.mapInArrow(read_files, "path string, content binary")
 
 

@@ -1,11 +1,13 @@
 """Folders on the cluster's shared file system: scratch space and all-or-nothing outputs."""
 
 import posixpath
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -42,6 +44,11 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return files.makeQualified(folder).toString()
 
 
+def arrow_uri(hadoop_path: str) -> str:
+    """A full Hadoop path as the URI by which PyArrow knows the same place."""
+    return re.sub("^s3[an]:", "s3:", quote(hadoop_path, safe=":/@"))
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file; an existing one is an error."""
     files, location = _locate(spark, path)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from tenderfx.jobs.awards import LINKED_SUFFIXES, link_awards
 from tenderfx.jobs.ingest import ingest_exports, only_files, write_records
 from tenderfx.operators import stacking
 from tenderfx.operators.joins import BROADCAST_ROWS_SETTING
@@ -232,3 +233,14 @@ def test_the_scan_and_the_union_carry_every_cell(spark, sample_dir):
     united, tenders = steps.union_by_name(spark, sample_dir), Inputs(spark, sample_dir).tenders
     assert_same_table(united.where("row_id IS NULL").select(*scanned.columns), scanned)
     assert_same_table(united.where("file_id IS NULL").select(*tenders.columns), tenders)
+
+
+def test_awards_link_alike_from_restored_files_and_from_the_table(spark, sample_dir, tmp_path):
+    data = Inputs(spark, sample_dir)
+    folder = exports.unpack_deliveries(data.deliveries, f"{tmp_path}/files", LINKED_SUFFIXES)
+    lookups = data.legend, data.rates
+    listing = data.deliveries.drop("csv_text")
+    from_files = link_awards(listing, *lookups, f"{tmp_path}/from_files", files=folder)
+    from_table = link_awards(data.deliveries, *lookups, f"{tmp_path}/from_table")
+    assert not from_files.where("n_matches = 1").isEmpty()
+    assert_same_table(from_files, from_table.toArrow())

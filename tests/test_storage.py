@@ -180,3 +180,15 @@ def test_a_rate_file_in_another_layout_is_an_error(spark, tmp_path, text):
     (tmp_path / "rates.csv").write_text(text)
     with pytest.raises((PySparkException, Py4JJavaError)):
         rate_files.read_long_rates(spark, str(tmp_path / "rates.csv")).collect()
+
+
+@pytest.mark.parametrize(
+    ("path", "uri"),
+    [
+        # The bucket and the host are made up for the test.
+        ("s3a://bucket/a b", "s3://bucket/a%20b"),
+        ("hdfs://host:8020/s3a:/100%", "hdfs://host:8020/s3a:/100%25"),
+    ],
+)
+def test_hadoop_paths_are_spelled_as_pyarrow_expects(path, uri):
+    assert storage.arrow_uri(path) == uri
