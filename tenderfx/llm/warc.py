@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,7 +26,7 @@ from tenderfx.llm.frames import attach, keyed, raw_text, store
 from tenderfx.llm.tasks import BATCH_BYTES, Batches, batch_of, map_batches
 from tenderfx.llm.warc_format import Chunk, parse_chunks, serialize_chunks
 from tenderfx.operators.joins import lookup_join
-from tenderfx.sources.storage import make_folder, paths_in, scratch_scope, write_file
+from tenderfx.sources.storage import arrow_uri, make_folder, paths_in, scratch_scope, write_file
 
 CHUNK_BYTES = 1024**2
 MIN_REVISIT_BYTES = 100
@@ -197,7 +197,7 @@ def _write_in_order(chunks: DataFrame, folder: str) -> None:
 
     def write(batches: Batches) -> Batches:
         task = TaskContext.get()
-        files, root = FileSystem.from_uri(quote(uri, safe=":/@"))
+        files, root = FileSystem.from_uri(arrow_uri(uri))
         name = f"part-{task.partitionId():06}.warc.gz"
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         if (first := next(rows, None)) is None:
@@ -214,7 +214,7 @@ def _write_in_order(chunks: DataFrame, folder: str) -> None:
 
 
 def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(arrow_uri(unquote(uri)))
     with files.open_input_stream(path, compression=None) as file:
         plain = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
         try:
