@@ -9,7 +9,7 @@ marked in a bitfield and never tried again, which keeps the time linear.
 
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import groupby, pairwise
 
 import ahocorasick
@@ -24,8 +24,7 @@ Kind = ModelProto.SentencePiece
 
 SPACE_MARK = "▁"
 NO_PIECE = -1
-REMEMBERED_WORDS = 2**18
-REMEMBERED_PAIRS = 2**18
+REMEMBERED_RESULTS = 2**18
 # Longer words seldom recur, and remembering them would leave a worker's memory unbounded.
 MAX_REMEMBERED_BYTES = 48
 
@@ -55,6 +54,21 @@ def _surface(piece: Kind, unknown: str) -> bytes:
     return special.get(piece.type, piece.piece.replace(SPACE_MARK, " ")).encode()
 
 
+class _Memo(dict):
+    """A function's results, all forgotten when full; half as large as an ``lru_cache``."""
+
+    def __init__(self, function: Callable, is_worthwhile: Callable = lambda _: True):
+        self._function, self._is_worthwhile = function, is_worthwhile
+
+    def __missing__(self, argument):
+        result = self._function(argument)
+        if len(self) >= REMEMBERED_RESULTS:
+            self.clear()
+        if self._is_worthwhile(argument):
+            self[argument] = result
+        return result
+
+
 class PieceModel:
     """Encodes and decodes batches. Inside, a blank stands for the model's space mark."""
 
@@ -87,8 +101,8 @@ class PieceModel:
         for before, after in {pair for text in ids for pair in pairwise(text.encode())}:
             self._may_cut[before, after] = False
 
-        self._recall_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
+        self._word_ids = _Memo(self._encode_word, lambda word: len(word) <= MAX_REMEMBERED_BYTES)
+        self._compatible = _Memo(lambda pair: self._survive_merging(*divmod(pair, 1 << 32)))
 
     def _ids_of(self, kind: int) -> list[int]:
         return np.flatnonzero(self._kinds == kind).tolist()
@@ -105,11 +119,9 @@ class PieceModel:
         words = Ragged(data, np.flatnonzero(cut))
 
         coded = words.to_bytes().dictionary_encode()
-        packed = [
-            (self._recall_word if len(word) <= MAX_REMEMBERED_BYTES else self._encode_word)(word)
-            for word in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = Ragged.of_bytes(pa.array(packed, pa.binary()).take(coded.indices), np.int32)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([self._word_ids[word] for word in distinct], pa.binary())
+        ids = Ragged.of_bytes(packed.take(coded.indices), np.int32)
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, whole.offsets)])
 
     def _encode_word(self, word: bytes) -> bytes:
@@ -136,7 +148,7 @@ class PieceModel:
         chosen, position, piece = [NO_PIECE], 0, longest[0]
         while True:
             stop = position + sizes[piece]
-            if not failed[stop >> 3] >> (stop & 7) & 1 and compatible(chosen[-1], piece):
+            if not failed[stop >> 3] >> (stop & 7) & 1 and compatible[chosen[-1] << 32 | piece]:
                 chosen.append(piece)
                 if stop == len(longest):
                     return chosen[1:]

@@ -18,7 +18,7 @@ from tenderfx.llm.ragged import Ragged
 from tenderfx.llm.tasks import map_in_portions, read_model_file, struct_of
 
 # Large, because each distinct word is looked up once per portion.
-PORTION_BYTES = 2 * 1024**2
+PORTION_BYTES = 1024**2
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tenderfx.sources.storage import application_folder, write_file
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 1024**2
+BATCH_BYTES = 4 * 1024**2
 # The arrays made from this much text stay in the processor's cache.
 PORTION_BYTES = 256 * 1024
 
@@ -51,10 +51,20 @@ def _prepare(spark: SparkSession) -> None:
     _PREPARED.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the most memory that any has needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -77,8 +87,14 @@ def map_columns(
 ) -> Column:
     """Call a function of this package on Arrow arrays of some columns."""
     _prepare(spark)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        result = function(*arrays)
+        _return_free_memory()
+        return result
+
     # If it counted as deterministic, the optimizer would copy the call into filters on its result.
-    return F.arrow_udf(function, result_type).asNondeterministic()(*columns)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
 
 
 def _portions(values: pa.Array, limit: int) -> Iterator[slice]:

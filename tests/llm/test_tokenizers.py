@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tenderfx.llm import queries
+from tenderfx.llm import piece_model, queries
 from tenderfx.llm.inputs import BYTE_PAIR_FILE, PIECE_MODEL_FILE, tokenizer_path
 from tenderfx.llm.piece_model import PieceModel
 from tenderfx.llm.ragged import Ragged
@@ -67,6 +67,12 @@ def test_backtracking_gives_the_ids_of_merging(texts):
     assert model.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
 
 
+def test_forgetting_remembered_words_and_pairs_changes_no_id(monkeypatch):
+    monkeypatch.setattr(piece_model, "REMEMBERED_RESULTS", 5)
+    (library, model), texts = pieces(), [prose("forgotten", 300)]
+    assert model.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 280) | st.sampled_from([1, 2, 132, 153, 229, 28705]))))
 def test_any_ids_decode_as_in_the_library(lists):
