@@ -3,6 +3,8 @@
 Texts are cut into overlapping passages and weighted by TF-IDF. A randomised SVD over all passages
 gives a latent space, in which each passage is compared with those of the items. Where the cosine
 is high, the longest common subsequence with the item and the presence of its answer decide.
+Short quotations and loose paraphrases can have a low cosine, so an exact index of the items adds
+every passage in which a leak is possible. The result is that of checking each item in each text.
 
 The benchmark is searched in blocks of bounded size, and only what derives from one block is ever
 broadcast or collected. Texts are read once per block and are never shuffled for the search.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.llm import passages
 from tenderfx.llm.frames import attach, keyed, store, store_step, unwrap, valid_text
+from tenderfx.llm.leak_candidates import CandidateIndex
 from tenderfx.llm.paraphrase_checks import ItemMatcher, LeakRule
 from tenderfx.llm.ragged import Ragged, ranges
 from tenderfx.llm.randomized_svd import distributed_sum, right_singular_vectors
@@ -36,7 +39,10 @@ _LEAKS = "key long, item long, share double, has_answer boolean"
 
 @dataclass(frozen=True)
 class Retrieval:
-    """The latent space's rank, a candidate's cosine, and the size of a block of the benchmark."""
+    """The latent space's rank, a candidate's cosine, and the size of a block of the benchmark.
+
+    They affect the work done, but not which leaks are found.
+    """
 
     rank: int = 256
     min_cosine: float = 0.35
@@ -91,6 +97,7 @@ class _Block:
         self.n_codes = len(self._vocabulary) + 1
         self._code_type = np.min_scalar_type(self.n_codes)
         questions, answers = self.encode(questions), self.encode(answers)
+        self.questions, self.quoted_words = questions, rule.min_quoted_words
         self.passages, self.item_of_passage = passages.item_passages(questions)
         self.matchers = [
             ItemMatcher(q.tolist(), a.tolist() or q[-IMPLIED_ANSWER_WORDS:].tolist(), rule)
@@ -116,9 +123,10 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Index:
-    """The passages of a block's items in latent space."""
+    """The passages of a block's items in latent space, and the exact index of those items."""
 
     block: _Block
+    exact: CandidateIndex
     terms: passages.TermWeights
     basis: np.ndarray
     min_cosine: float
@@ -133,17 +141,21 @@ class _Index:
                 np.argwhere((band @ self.basis) @ sought.T >= self.min_cosine) + (first, 0)
                 for first, band in self.terms.vectors(texts).bands()
             ]
-            leaks = list(self._check(texts, *np.concatenate(close).T))
+            passage, item_passage = np.concatenate(close).T
+            pairs = [passage << 32 | self.block.item_of_passage[item_passage]]
+            for places, items in self.exact.search(texts.values):
+                pairs.append(np.unique(passages.passages_at(texts, places) << 32 | items))
+            leaks = list(self._check(texts, *np.divmod(np.concatenate(pairs), 1 << 32)))
             if leaks:
                 rows, items, shares, answers = map(np.array, zip(*leaks))
                 yield batch_of(key=keys[rows], item=items, share=shares, has_answer=answers)
 
     def _check(
-        self, texts: Ragged, passage: np.ndarray, sought: np.ndarray
+        self, texts: Ragged, passage: np.ndarray, items: np.ndarray
     ) -> Iterator[tuple[int, int, float, bool]]:
         counts, step = passages.passage_counts(texts), passages.STEP_WORDS
         rows, starts = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * step
-        hits = np.column_stack([rows[passage], self.block.item_of_passage[sought], starts[passage]])
+        hits = np.column_stack([rows[passage], items, starts[passage]])
         candidates = defaultdict(lambda: defaultdict(set))
         for row, item, start in hits.tolist():
             candidates[row][item].add((start, start + 2 * step))
@@ -175,4 +187,6 @@ def _search_block(texts: DataFrame, block: _Block, retrieval: Retrieval) -> Data
         return of_corpus / frequencies[0] + of_items / len(block.passages)
 
     basis = right_singular_vectors(gram_product, len(terms.rarity), retrieval.rank)
-    return map_batches(packed, _Index(block, terms, basis, retrieval.min_cosine).search, _LEAKS)
+    exact = CandidateIndex(block.questions, block.matchers, block.quoted_words, frequencies)
+    index = _Index(block, exact, terms, basis, retrieval.min_cosine)
+    return map_batches(packed, index.search, _LEAKS)

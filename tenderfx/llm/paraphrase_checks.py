@@ -30,7 +30,9 @@ class ItemMatcher:
         self._length, self._answer, self._reach = len(question), answer, rule.answer_reach
         self._question, self._quoted_words = question, rule.min_quoted_words
         self._enough = max(math.ceil(rule.min_share * len(question)), rule.min_words)
-        self._least = max(math.ceil(rule.min_share_with_answer * len(question)), rule.min_words)
+        with_answer = math.ceil(rule.min_share_with_answer * len(question))
+        self.least_words = max(with_answer, rule.min_words, 1)
+        self.span = math.ceil(1.5 * len(question))
         self._places = defaultdict(int)
         for place, word in enumerate(question):
             self._places[word] |= 1 << place
@@ -54,7 +56,7 @@ class ItemMatcher:
         return not self._quotations.isdisjoint(self._runs(words))
 
     def _may_leak(self, words: list[int], common: int) -> bool:
-        return common >= self._least or (common >= self._quoted_words and self._quotes(words))
+        return common >= self.least_words or (common >= self._quoted_words and self._quotes(words))
 
     def _holds_answer(self, words: list[int]) -> bool:
         size = len(self._answer)
@@ -67,7 +69,7 @@ class ItemMatcher:
 
         Only stretches that overlap one of the ``passages``, given by start and stop, are tried.
         """
-        span, step = math.ceil(1.5 * self._length), max(self._length // 4, 1)
+        span, step = self.span, max(self._length // 4, 1)
         starts = set()
         for start, stop in passages:
             first = max(start - span, 0) // step * step

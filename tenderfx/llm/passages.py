@@ -18,6 +18,13 @@ def passage_counts(texts: Ragged) -> np.ndarray:
     return np.maximum(-(-texts.lengths // STEP_WORDS) - 1, 1)
 
 
+def passages_at(texts: Ragged, places: np.ndarray) -> np.ndarray:
+    """For each place among the words of all texts, the number of a passage that holds it."""
+    text, counts = np.searchsorted(texts.offsets, places, "right") - 1, passage_counts(texts)
+    step = np.minimum((places - texts.offsets[text]) // STEP_WORDS, counts[text] - 1)
+    return (np.cumsum(counts) - counts)[text] + step
+
+
 def item_passages(items: Ragged) -> tuple[Ragged, np.ndarray]:
     """Cut items evenly into passages, and tell the item of each."""
     counts = -(-items.lengths // STEP_WORDS)

@@ -2,12 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tenderfx.llm.decontamination import Retrieval, find_leaks
+from tenderfx.llm.decontamination import IMPLIED_ANSWER_WORDS, Retrieval, find_leaks
 from tenderfx.llm.paraphrase_checks import ItemMatcher, LeakRule
 from tenderfx.llm.passages import STEP_WORDS
 from tenderfx.llm.queries import benchmark_leaks
@@ -29,6 +30,32 @@ def leaked_items(searched):
     return [(doc_id, [leak["item_id"] for leak in leaks]) for doc_id, leaks in found]
 
 
+def plain_words(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def leaks_by_brute_force(documents, items):
+    matchers = [
+        (n, set(item), ItemMatcher(item, item[-IMPLIED_ANSWER_WORDS:], LeakRule()))
+        for n, item in items
+    ]
+    for doc_id, text in documents:
+        words = plain_words(text)
+        for n, own, matcher in matchers:
+            if not own.isdisjoint(words) and (leak := matcher.best_leak(words, [(0, len(words))])):
+                yield doc_id, n, *leak
+
+
+def planted(data_dir, insertions):
+    """Each list of words, somewhere in the opening of a stored document."""
+    hosts = [plain_words(text[:700]) for _, text in corpora.stored_documents(data_dir)]
+    chance = random.Random(0)
+    for doc_id, words in enumerate(insertions):
+        host = chance.choice(hosts)
+        place = chance.randint(0, len(host))
+        yield doc_id, " ".join(host[:place] + words + host[place:])
+
+
 def sparse(dense):
     places = np.nonzero(dense)
     return SparseMatrix(*places, dense[places], dense.shape)
@@ -107,6 +134,35 @@ def test_thirteen_quoted_words_of_a_long_item_are_a_leak_and_twelve_are_not(spar
     assert_rows(leaked_items(find_leaks(frame(spark, documents), benchmark)), [(12, []), (13, [7])])
 
 
+def test_quotations_are_found_at_every_offset_of_every_item(spark, large_dir):
+    benchmark = spark.read.parquet(f"{large_dir}/benchmark.parquet")
+    quotations = [
+        (n, item[start : start + size])
+        for n, item in ((n, plain_words(text)) for n, text in rows(benchmark))
+        for size in range(13, 21)
+        for start in range(len(item) - size + 1)
+    ]
+    documents = list(planted(large_dir, (words for _, words in quotations)))
+    found = dict(leaked_items(find_leaks(frame(spark, documents, 8), benchmark)))
+    n_missed = sum(n not in found[doc_id] for doc_id, (n, _) in enumerate(quotations))
+    assert n_missed == 0, f"{n_missed} of {len(quotations)} missed"
+
+
+def test_leaks_without_an_items_rarest_words_match_brute_force(spark, large_dir):
+    benchmark = spark.read.parquet(f"{large_dir}/benchmark.parquet")
+    items = [(n, plain_words(text)) for n, text in rows(benchmark)]
+    uses, insertions = Counter(word for _, item in items for word in item), []
+    for _, item in items:
+        by_rarity = sorted(range(len(item) - IMPLIED_ANSWER_WORDS), key=lambda p: uses[item[p]])
+        for n_lost in (3 * len(item) // 10, len(item) // 2, len(item) // 2 + 1):
+            insertions.append(["xx" if p in by_rarity[:n_lost] else w for p, w in enumerate(item)])
+        insertions += [item[len(item) // 2 - 6 :][:size] for size in (12, 13)]
+    documents = list(planted(large_dir, insertions))
+    searched = find_leaks(frame(spark, documents), benchmark).selectExpr("doc_id", "inline(leaks)")
+    found, expected = set(rows(searched)), set(leaks_by_brute_force(documents, items))
+    assert found == expected, f"{len(expected - found)} of {len(expected)} missed"
+
+
 def test_odd_rows_and_an_item_that_is_nearly_everywhere(spark):
     item, other = prose("item", 20), prose("other", 200)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (5, item[:9]), (None, other)]
