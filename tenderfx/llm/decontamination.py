@@ -61,6 +61,9 @@ def find_leaks(
     punctuation are ignored. Null and empty texts hold no item, such items are found nowhere, and
     repeated items count once. Repeated documents each get the same leaks.
 
+    An item is too short to be found if its text has no words, or if text and answer together have
+    fewer than ``rule.min_words``. If only its text is that short, it is found only with its answer.
+
     Texts of any length are read whole, an empty table gives an empty result, and further columns
     pass through unless a result has their name.
     """
@@ -100,8 +103,8 @@ class _Block:
         self.questions, self.quoted_words = questions, rule.min_quoted_words
         self.passages, self.item_of_passage = passages.item_passages(questions)
         self.matchers = [
-            ItemMatcher(q.tolist(), a.tolist() or q[-IMPLIED_ANSWER_WORDS:].tolist(), rule)
-            for q, a in zip(questions, answers)
+            ItemMatcher(q, a or q[-IMPLIED_ANSWER_WORDS:], rule, implied=not a)
+            for q, a in zip(map(np.ndarray.tolist, questions), map(np.ndarray.tolist, answers))
         ]
 
     def encode(self, texts: pa.Array) -> Ragged:

@@ -12,8 +12,9 @@ class LeakRule:
     """How much of an item must occur, in order, within one and a half times its length.
 
     It takes ``min_share`` of the item's words, or ``min_share_with_answer`` if the answer stands
-    there or within ``answer_reach`` words after it. Fewer than ``min_words`` prove nothing, while a
-    quotation of ``min_quoted_words`` in a row is a leak however long the item is.
+    there or within ``answer_reach`` words after it. Fewer than ``min_words``, of question and answer
+    together, prove nothing, while a quotation of ``min_quoted_words`` in a row is a leak however
+    long the item is.
     """
 
     min_share: float = 0.7
@@ -24,14 +25,21 @@ class LeakRule:
 
 
 class ItemMatcher:
-    """Longest common subsequences with one item, by the bit-vector method (Hyyrö, 2004)."""
+    """Longest common subsequences with one item, by the bit-vector method (Hyyrö, 2004).
 
-    def __init__(self, question: list[int], answer: list[int], rule: LeakRule):
+    An ``implied`` answer is only a part of the question, so it adds no words of its own.
+    """
+
+    def __init__(
+        self, question: list[int], answer: list[int], rule: LeakRule, implied: bool = False
+    ):
         self._length, self._answer, self._reach = len(question), answer, rule.answer_reach
         self._question, self._quoted_words = question, rule.min_quoted_words
         self._enough = max(math.ceil(rule.min_share * len(question)), rule.min_words)
         with_answer = math.ceil(rule.min_share_with_answer * len(question))
-        self.least_words = max(with_answer, rule.min_words, 1)
+        self._min_words = rule.min_words
+        self._beside_answer = rule.min_words - (0 if implied else len(answer))
+        self.least_words = max(with_answer, self._beside_answer, 1)
         self.span = math.ceil(1.5 * len(question))
         self._places = defaultdict(int)
         for place, word in enumerate(question):
@@ -58,9 +66,15 @@ class ItemMatcher:
     def _may_leak(self, words: list[int], common: int) -> bool:
         return common >= self.least_words or (common >= self._quoted_words and self._quotes(words))
 
-    def _holds_answer(self, words: list[int]) -> bool:
-        size = len(self._answer)
-        return size > 0 and any(words[i : i + size] == self._answer for i in range(len(words)))
+    def _holds_answer(self, words: list[int], common: int) -> bool:
+        """Whether the answer is there and makes up ``min_words``, with no word counted twice."""
+        size, stretch = len(self._answer), words[: self.span]
+        return size > 0 and any(
+            common >= self._min_words
+            or self.common_words(stretch[:i] + stretch[i + size :]) >= self._beside_answer
+            for i in range(len(words))
+            if words[i : i + size] == self._answer
+        )
 
     def best_leak(
         self, words: list[int], passages: Iterable[tuple[int, int]]
@@ -81,7 +95,7 @@ class ItemMatcher:
             stretch = words[start : start + span]
             if self._may_leak(stretch, common := self.common_words(stretch)):
                 end = start + span + self._reach + len(self._answer)
-                has_answer = self._holds_answer(words[start:end])
+                has_answer = self._holds_answer(words[start:end], common)
                 if has_answer or common >= self._enough or self._quotes(stretch):
                     leaks.append((common / self._length, has_answer))
         return max(leaks, default=None)

@@ -36,7 +36,7 @@ def plain_words(text):
 
 def leaks_by_brute_force(documents, items):
     matchers = [
-        (n, set(item), ItemMatcher(item, item[-IMPLIED_ANSWER_WORDS:], LeakRule()))
+        (n, set(item), ItemMatcher(item, item[-IMPLIED_ANSWER_WORDS:], LeakRule(), implied=True))
         for n, item in items
     ]
     for doc_id, text in documents:
@@ -127,6 +127,31 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     )
 
 
+def test_a_short_question_is_a_leak_if_its_answer_makes_up_the_words(spark):
+    # These questions and texts are made up for the test.
+    items = [
+        (1, "Who wrote Pride and Prejudice?", "Jane Austen"),
+        (2, "Is blood red or blue?", "Red"),
+        (3, "Capital of Peru?", "Lima"),
+        (4, "Name the largest known planet", None),
+        (5, "Motto?", "All for one, one for all"),
+        (6, "?", "All for one, one for all"),
+    ]
+    cases = [
+        ("Quiz: who wrote Pride and Prejudice? Jane Austen.", [1]),
+        ("Who wrote Pride and Prejudice? Nobody knows.", []),
+        ("Jane Austen lived in Bath.", []),
+        ("Is blood red or blue? Red!", [2]),
+        ("Is blood red or blue?", []),
+        ("Capital of Peru? Lima.", []),
+        ("Name the largest known planet, the largest known planet!", []),
+        ("Their motto: all for one, one for all.", [5]),
+    ]
+    documents = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    searched = find_leaks(documents, spark.createDataFrame(items, f"{ITEMS}, answer string"))
+    assert_rows(leaked_items(searched), [(n, leaks) for n, (_, leaks) in enumerate(cases)])
+
+
 def test_thirteen_quoted_words_of_a_long_item_are_a_leak_and_twelve_are_not(spark):
     item = corpora.words("long item", 100)
     documents = [(n, " ".join([prose(n, 40), *item[27 : 27 + n], prose(-n, 9)])) for n in (12, 13)]
