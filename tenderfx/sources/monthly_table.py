@@ -1,7 +1,6 @@
 """An upsert table of which a merge reads and rewrites only the months that it touches."""
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,23 +11,23 @@ from tenderfx.operators.sizes import collect_bounded
 from tenderfx.sources.batch_tables import BatchTable
 from tenderfx.sources.storage import paths_in, publish_parts
 
-# A month that has this many parts is folded into one snapshot by its next merge.
-MAX_PARTS = 32
 CALENDAR_MONTHS = 12 * 10_001
 
-_PART = re.compile(r"/batch=(\d+)/part=(-?\d+)_(snapshot|changes)$")
+_PART = re.compile(r"/batch=(\d+)/month=(-?\d+)$")
 
 
 class MonthlyTable:
-    """One current row per key, the last merged, in folders ``batch=<n>/part=<month>_<kind>``.
+    """One current row per month and key, the last merged, in folders ``batch=<n>/month=<month>``.
 
-    A month consists of its last snapshot and the changes since. Superseded parts that this object
+    A month's latest folder is plain Parquet with all its rows. Superseded folders that this object
     wrote are removed one merge later, when no replayed batch can need them any more.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], day: str):
+        if any(paths_in(spark, path, "batch=*/part=*")):
+            raise ValueError(f"{path} holds a change log, not whole months; use a new folder")
         self._batches = BatchTable(spark, path)
-        self._schema = f"{schema}, merged_in long"
+        self._schema = schema
         self._keys = list(keys)
         self._day = day
         self._removers: dict[str, Callable[[], object]] = {}
@@ -41,49 +40,28 @@ class MonthlyTable:
     def read(self, months: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
         """The current rows of some or all months, or those current before the given batch."""
         live = self._live_parts(before)
-        chosen = [live[month] for month in (list(live) if months is None else months)]
-        return self._current(chosen).drop("merged_in")
+        chosen = [live[month] for month in (live if months is None else months) if month in live]
+        return self._batches.spark.read.schema(self._schema).parquet(*chosen)
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Merge stored rows with distinct keys. Batch numbers rise, but the last may repeat."""
-        live, months = self._live_parts(before=batch_id), self.months_of(rows)
-        needed = {part for parts in live.values() for part in parts}
-        for part in self._removers.keys() - needed:
+        for part in self._removers.keys() - self._live_parts(before=batch_id).values():
             if int(_PART.search(part)[1]) < batch_id:
                 self._removers.pop(part)()
 
-        folded = [month for month in months if len(live[month]) >= MAX_PARTS]
-        is_folded = self._month().isin(folded)
-        rows = rows.withColumn("merged_in", F.lit(batch_id).cast("long"))
-        old = self._scan([part for month in folded for part in live[month]])
-        snapshots = self._latest(old.unionByName(rows.where(is_folded)))
-        part = F.concat_ws("_", self._month(), F.when(is_folded, "snapshot").otherwise("changes"))
-        parts = snapshots.unionByName(rows.where(~is_folded)).withColumn("part", part)
-        writer = parts.hint("rebalance", "part").write.format("parquet")
+        old = self.read(self.months_of(rows), before=batch_id).withColumn("is_new", F.lit(False))
+        both = old.unionByName(rows.withColumn("is_new", F.lit(True)))
+        by_month = both.withColumn("month", self._month())
+        current = latest_per_key(by_month, ["month", *self._keys], ["is_new"]).drop("is_new")
+        writer = current.hint("rebalance", "month").write.format("parquet")
         folder = self._batches.folder(batch_id)
-        self._removers |= publish_parts(rows.sparkSession, writer, folder, "part")
+        self._removers |= publish_parts(rows.sparkSession, writer, folder, "month")
 
     def _month(self) -> Column:
         return F.year(self._day) * 100 + F.month(self._day)
 
-    def _live_parts(self, before: int | None) -> dict[int, list[str]]:
-        finished, live = set(self._batches.batch_ids(before)), defaultdict(list)
-        paths = paths_in(self._batches.spark, self._batches.path, "batch=*/part=*")
-        for found in sorted(map(_PART.search, paths), key=lambda found: int(found[1])):
-            batch_id, month, kind = found.groups()
-            if int(batch_id) in finished:
-                earlier = live[int(month)] if kind == "changes" else []
-                live[int(month)] = [*earlier, found.string]
-        return live
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self._batches.spark.read.schema(self._schema).parquet(*parts)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["merged_in"])
-
-    def _current(self, parts_by_month: list[list[str]]) -> DataFrame:
-        """Only months with several parts can hold a key twice."""
-        single = self._scan([parts[0] for parts in parts_by_month if len(parts) == 1])
-        several = [part for parts in parts_by_month if len(parts) > 1 for part in parts]
-        return single.union(self._latest(self._scan(several))) if several else single
+    def _live_parts(self, before: int | None) -> dict[int, str]:
+        finished = set(self._batches.batch_ids(before))
+        paths = paths_in(self._batches.spark, self._batches.path, "batch=*/month=*")
+        parts = sorted(map(_PART.search, paths), key=lambda part: int(part[1]))
+        return {int(part[2]): part.string for part in parts if int(part[1]) in finished}

@@ -109,8 +109,7 @@ def test_many_tiny_changes_are_folded_too(spark, tmp_path, monkeypatch):
     assert table.snapshots.batch_ids() == [0, 3]
 
 
-def test_a_monthly_table_folds_and_expires_only_the_busy_month(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tenderfx.sources.monthly_table.MAX_PARTS", 2)
+def test_a_monthly_table_rewrites_and_expires_only_the_busy_month(spark, tmp_path):
     schema = "id long, day date, version long"
     table = MonthlyTable(spark, str(tmp_path), schema, ["id"], "day")
     table.merge(0, spark.createDataFrame([(1, JANUARY, 0), (2, FEBRUARY, 0)], schema))
@@ -118,13 +117,28 @@ def test_a_monthly_table_folds_and_expires_only_the_busy_month(spark, tmp_path,
         table.merge(batch_id, spark.createDataFrame([(3, FEBRUARY, batch_id)], schema))
 
     assert_rows(table.read(), [(1, JANUARY, 0), (2, FEBRUARY, 0), (3, FEBRUARY, 3)])
-    assert sorted(str(part.relative_to(tmp_path)) for part in tmp_path.glob("batch=*/part=*")) == [
-        "batch=0/part=202101_changes",
-        "batch=2/part=202102_snapshot",
-        "batch=3/part=202102_changes",
+    assert sorted(str(part.relative_to(tmp_path)) for part in tmp_path.glob("batch=*/month=*")) == [
+        "batch=0/month=202101",
+        "batch=2/month=202102",
+        "batch=3/month=202102",
     ]
 
 
+def test_a_merge_publishes_whole_months_as_plain_parquet(spark, tmp_path):
+    schema = "id long, day date, version long"
+    table = MonthlyTable(spark, str(tmp_path), schema, ["id"], "day")
+    table.merge(0, spark.createDataFrame([(1, JANUARY, 5), (2, JANUARY, 5)], schema))
+    table.merge(1, spark.createDataFrame([(2, JANUARY, None)], schema))
+    published = spark.read.parquet(f"{tmp_path}/batch=1").select("id", "version")
+    assert_rows(published, [(1, 5), (2, None)])
+
+
+def test_a_monthly_table_refuses_a_folder_with_a_change_log(spark, tmp_path):
+    (tmp_path / "batch=0/part=202101_changes").mkdir(parents=True)
+    with pytest.raises(ValueError, match="change log"):
+        MonthlyTable(spark, str(tmp_path), "id long, day date", ["id"], "day")
+
+
 def test_only_scratch_tables_can_be_released(spark, tmp_path):
     scratch = storage.materialize(spark.range(3))
     output = write_table(spark.range(3), f"{tmp_path}/output")

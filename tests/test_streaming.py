@@ -137,7 +137,7 @@ def test_a_revised_quote_reads_and_writes_only_its_month(spark, awkward_dir, inb
     arrive(2, 100.0)
 
     # Spoiled on purpose, so that any attempt to read the other months fails.
-    others = {p: p.read_bytes() for p in tmp_path.glob("job/table/*/part=20210[12]_*/*.parquet")}
+    others = {p: p.read_bytes() for p in tmp_path.glob("job/table/*/month=20210[12]/*.parquet")}
     assert len(others) == 2
     for path in others:
         path.write_bytes(b"spoiled")
@@ -145,5 +145,5 @@ def test_a_revised_quote_reads_and_writes_only_its_month(spark, awkward_dir, inb
     for path, content in others.items():
         path.write_bytes(content)
 
-    assert [p.name for p in tmp_path.glob("job/table/batch=1/part=*")] == ["part=202103_changes"]
+    assert [p.name for p in tmp_path.glob("job/table/batch=1/month=*")] == ["month=202103"]
     assert_rows(rows(job.read(), "row_id", "value_usd"), [(1, None), (2, None), (3, 8.0)])
