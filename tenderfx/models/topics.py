@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderfx.functions.text import words
 from tenderfx.models import features
+from tenderfx.models.co_occurrences import TOPIC, WORD, co_occurrences, pack_texts, topic_presence
 from tenderfx.operators.joins import lookup_join
 from tenderfx.operators.ranking import top_per_group
 from tenderfx.sources.storage import materialize, materialize_step, release
@@ -35,9 +36,6 @@ GATHERING_PASSES = 2
 # The passes end when one adds less than this share to the evidence of all words.
 MIN_GAIN = 0.005
 
-# What a count is about: a word, a topic, or any text's title or description.
-_WORD, _TOPIC, _ANY_TITLE, _ANY_DESCRIPTION = range(4)
-
 
 def discover_topics(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per tender its ``topic``, that topic's ``topic_words`` and the ``keep`` columns.
@@ -67,8 +65,9 @@ def fit_topics(tokenized: DataFrame) -> DataFrame:
     texts = tokenized.select("_title", "_further").where("size(_title) * size(_further) > 0")
     texts = materialize(texts.distinct().withColumn("text", F.monotonically_increasing_id()))
     tokens = texts.select(
-        "text", "_title", F.posexplode(F.concat("_title", "_further")).alias("place", "word")
-    ).select("text", "word", (F.col("place") < F.size("_title")).alias("in_title"))
+        F.size("_title").alias("n_title_words"),
+        F.posexplode(F.concat("_title", "_further")).alias("place", "word"),
+    ).select("word", (F.col("place") < F.col("n_title_words")).alias("in_title"))
     vocabulary = materialize(
         tokens.groupBy("word")
         .agg(
@@ -79,10 +78,12 @@ def fit_topics(tokenized: DataFrame) -> DataFrame:
         .withColumns({"subject": F.xxhash64("word"), "label": F.xxhash64("word")})
     )
 
-    n_texts, explained = texts.count(), 0.0
+    spark, n_texts, explained = texts.sparkSession, texts.count(), 0.0
+    blocks = materialize_step(spark, partial(pack_texts, texts, vocabulary))
+    release(texts)
     for number in count():
-        step = partial(_associations, tokens, vocabulary, n_texts)
-        associations = materialize_step(texts.sparkSession, step)
+        step = partial(_associations, blocks, vocabulary, n_texts, number >= GATHERING_PASSES)
+        associations = materialize_step(spark, step)
         best = _best_topics(associations)
         before, explained = explained, best.agg(F.sum("evidence")).first()[0] or 0.0
         if explained <= before * (1 + MIN_GAIN) and (number > GATHERING_PASSES or not explained):
@@ -101,64 +102,26 @@ def fit_topics(tokenized: DataFrame) -> DataFrame:
 
 def _tokenize(tenders: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The distinct words of each title, and the further words of its description."""
-    title = F.array_sort(F.array_distinct(words(features.folded_text("tender_title"))))
-    further = F.array_sort(F.array_except(features.description_words(), "_title"))
+    title = F.sort_array(F.array_distinct(words(features.folded_text("tender_title"))))
+    further = F.sort_array(F.array_except(features.description_words(), "_title"))
     return tenders.withColumn("_title", title).select(
         *keep, "_title", further.alias("_further"), F.monotonically_increasing_id().alias("_row")
     )
 
 
-def _co_occurrences(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """In how many texts each subject has a ``candidate`` topic on its other side.
-
-    A topic counts once per text, so the many words of one stock phrase weigh no more than one.
-    """
-
-    def side(is_here: Column, any_text: int) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    F.lit(kind).alias("kind"),
-                    subjects.alias("subjects"),
-                    F.collect_set(F.when(~is_here, F.col("label"))).alias("candidates"),
-                )
-                for kind, subjects in [
-                    (_WORD, F.collect_set(F.when(is_here, F.col("subject")))),
-                    (_TOPIC, F.collect_set(F.when(is_here, F.col("label")))),
-                    (any_text, F.array(F.lit(0).cast("long"))),
-                ]
-            )
-        )
-
-    in_title = F.col("in_title")
-    sides = F.concat(side(in_title, _ANY_TITLE), side(~in_title, _ANY_DESCRIPTION))
-    return (
-        lookup_join(tokens, vocabulary, ["word"], "inner")
-        .repartition("text")
-        .groupBy("text")
-        .agg(sides.alias("sides"))
-        .select(F.inline("sides"))
-        .select("kind", "candidates", F.explode("subjects").alias("subject"))
-        .select("kind", "subject", F.explode("candidates").alias("candidate"))
-        .groupBy("kind", "subject", "candidate")
-        .agg(F.count("*").alias("observed"))
-    )
-
-
-def _associations(tokens: DataFrame, vocabulary: DataFrame, n_texts: int) -> DataFrame:
+def _associations(
+    blocks: DataFrame, vocabulary: DataFrame, n_texts: int, of_topics: bool
+) -> DataFrame:
     """The words and topics that predict a candidate topic better than chance could explain."""
-    counts = materialize(_co_occurrences(tokens, vocabulary))
-    kind, observed = F.col("kind"), F.col("observed")
-    presence = (
-        counts.where(kind.isin(_ANY_TITLE, _ANY_DESCRIPTION))
-        .groupBy(F.col("candidate").alias("subject"))
-        .agg(
-            F.sum(F.when(kind == _ANY_DESCRIPTION, observed).otherwise(0)).alias("n_titles"),
-            F.sum(F.when(kind == _ANY_TITLE, observed).otherwise(0)).alias("n_descriptions"),
-        )
-    )
-    exposure = vocabulary.select(*presence.columns, F.lit(_WORD).alias("kind")).union(
-        presence.withColumn("kind", F.lit(_TOPIC))
+    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    labelled = materialize(places.join(vocabulary.hint("merge"), "word").drop("word"))
+    presence = materialize(topic_presence(blocks, labelled))
+    block_words = labelled.join(presence, "label")
+    counts = co_occurrences(blocks, block_words, n_texts, EVIDENCE_TO_MOVE, of_topics)
+
+    presence, observed = presence.toDF("subject", "n_titles", "n_descriptions"), F.col("observed")
+    exposure = vocabulary.select(*presence.columns, F.lit(WORD).alias("kind")).union(
+        presence.withColumn("kind", F.lit(TOPIC))
     )
     chances = presence.select(
         F.col("subject").alias("candidate"),
@@ -192,12 +155,12 @@ def _strongest(associations: DataFrame) -> DataFrame:
 
 
 def _best_topics(associations: DataFrame) -> DataFrame:
-    return _strongest(associations.where(F.col("kind") == _WORD))
+    return _strongest(associations.where(F.col("kind") == WORD))
 
 
 def _merges(associations: DataFrame) -> DataFrame:
     """The topics that are part of one with a greater ``label``."""
-    between = associations.where(F.col("kind") == _TOPIC)
+    between = associations.where(F.col("kind") == TOPIC)
     own = between.where("subject = candidate").select("subject", "log_lift")
     alike = (
         between.where("subject < candidate")

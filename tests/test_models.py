@@ -1,24 +1,30 @@
 """Iterative and learned results, against brute force or on rows held out from learning."""
 
+from collections import Counter
+from itertools import product
+from math import log
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tenderfx.models.bands import size_bands
 from tenderfx.models.bootstrap import mean_intervals
 from tenderfx.models.classifier import classify_tenders
 from tenderfx.models.clipping import clipped_means
+from tenderfx.models.co_occurrences import TOPIC, WORD, pack_texts
 from tenderfx.models.features import is_held_out
 from tenderfx.models.regression import fit_source_and_year
-from tenderfx.models.topics import discover_topics
+from tenderfx.models.topics import EVIDENCE_TO_MOVE, _associations, discover_topics
 from tenderfx.models.value_estimates import estimate_values
 from tenderfx.operators.keywords import majority_labels
 from tenderfx.plans.distributions import queries as distributions
 from tenderfx.plans.inputs import Inputs
 from tenderfx.plans.learning import queries as learning
+from tenderfx.sources.storage import materialize
 from tests.helpers import assert_rows, assert_same_table, rows, run_sql, settings
 
 TEXT_SCHEMA = "row_id long, tender_title string, tender_description string"
@@ -238,6 +244,69 @@ def test_a_kind_that_most_tenders_buy_is_a_topic_too(spark):
     assert sorted(found.topic.value_counts()) == [300, 1200] and found.topic.min() > 0
 
 
+def test_words_that_meet_by_chance_are_not_stored_pair_by_pair(spark, monkeypatch):
+    # Made-up tenders: two kinds of goods, amid made-up words that say nothing about them.
+    goods, random = ["sofa lamp shelf bench", "rice maize beans salt"], Random(7)
+    filler, tenders = ["".join(random.choices("abcdefgh", k=9)) for _ in range(300)], []
+    for n in range(1500):
+        (first, second), other = random.sample(goods[n % 2].split(), 2), random.sample(filler, 20)
+        tenders.append((n, " ".join([first, *other[:10]]), " ".join([second, *other[10:]])))
+
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    found = discover_topics(spark.createDataFrame(tenders, TEXT_SCHEMA), ["row_id"]).toPandas()
+    assert sorted(found.topic.value_counts()) == [750, 750] and found.topic.min() > 0
+    assert max(stored) <= len(tenders)
+
+
+@pytest.mark.parametrize("mentions_per_block", [10, 500, 100_000])
+def test_associations_counted_in_blocks_equal_brute_force(spark, monkeypatch, mentions_per_block):
+    monkeypatch.setattr("tenderfx.models.co_occurrences.MENTIONS_PER_BLOCK", mentions_per_block)
+    monkeypatch.setattr("tenderfx.models.co_occurrences.PAIRS_PER_SLICE", 50)
+    # Made-up words from very common to rare. Most share a label, and some texts have no known word.
+    random, texts = Random(8), [([f"x{n}"], [f"y{n}"]) for n in range(100)]
+    for _ in range(300):
+        title = {int(random.paretovariate(0.4)) % 80 for _ in range(3)}
+        further = {max(title) + 1, *random.choices(range(80), k=3)} - title
+        texts.append(([str(word) for word in title], [str(word) for word in further]))
+    labels = {word: word % 50 - 25 for word in range(81)}
+
+    uses, met = Counter(), Counter()
+    for text in texts:
+        known = [[int(word) for word in side if word.isdigit()] for side in text]
+        topics = [{labels[word] for word in side} for side in known]
+        for side, (kind, subjects) in product([0, 1], [(WORD, known), (TOPIC, topics)]):
+            uses.update(product([kind], subjects[side], [side]))
+            met.update(product([kind], subjects[side], topics[1 - side]))
+    wanted = []
+    for (kind, subject, topic), observed in met.items():
+        trials = [uses[kind, subject, side] for side in (0, 1)]
+        expected = sum(trials[side] * uses[TOPIC, topic, 1 - side] for side in (0, 1)) / len(texts)
+        if observed > expected and (kind == WORD or subject <= topic):
+            missed = sum(trials) - observed
+            evidence = observed * log(observed / expected)
+            evidence += missed and missed * log(missed / (sum(trials) - expected))
+            if evidence >= EVIDENCE_TO_MOVE:
+                wanted.append((kind, subject, topic, evidence))
+
+    table = spark.createDataFrame(
+        [(n, *text) for n, text in enumerate(texts)], ["text", "_title", "_further"]
+    )
+    vocabulary = spark.createDataFrame(
+        [(str(w), uses[WORD, w, 0], uses[WORD, w, 1], w, label) for w, label in labels.items()],
+        ["word", "n_titles", "n_descriptions", "subject", "label"],
+    )
+    blocks = materialize(pack_texts(table, vocabulary))
+    found = _associations(blocks, vocabulary, len(texts), of_topics=True)
+    assert {kind for kind, *_ in wanted} == {WORD, TOPIC}
+    assert_rows(rows(found, "kind", "subject", "candidate", "evidence"), wanted)
+
+
 def test_topics_do_not_depend_on_partitions(spark, sample_dir):
     tenders = Inputs(spark, sample_dir).tenders
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
